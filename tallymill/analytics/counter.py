@@ -1,4 +1,4 @@
-"""Reports on counter sales, which arrive typed: `id`, `city`, `product`, `quantity`, `unit_price`."""
+"""Reports on typed counter sales: `id`, `city`, `product`, `quantity`, `unit_price`."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill import schemas
 from tallymill.functions.coercion import parse_flag, parse_time
-from tallymill.functions.columns import fingerprint, or_zero, sums_of
+from tallymill.functions.columns import fingerprint, or_zero
 from tallymill.operators.dedup import first_with_count, keep_first
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import with_place

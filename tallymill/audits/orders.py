@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.coercion import is_paid, parse_date
@@ -12,7 +12,14 @@ from tallymill.operators.joins import lookup_join
 from tallymill.operators.reshape import decimals_to_doubles
 from tallymill.operators.sets import append_by_name
 from tallymill.sales.customers import customer_status
-from tallymill.sales.lines import is_rejected, item_lines, priced
+from tallymill.sales.lines import (
+    explode_lists,
+    is_rejected,
+    item_lines,
+    item_lists,
+    leading_prices,
+    priced,
+)
 from tallymill.sales.orders import Keep, earliest, kept_lines, order_totals
 from tallymill.sources.records import from_records
 
@@ -42,7 +49,7 @@ BUCKETS = (
 def stage_counts(records: DataFrame, customers: DataFrame) -> DataFrame:
     """Count the rows that pass each of the `STAGES` of cleaning, numbered by `step`."""
     opens_record, is_line = F.col("line_no") <= 1, F.col("line_no") > 0
-    before_dedup = _paid_lines_or_record(records).agg(
+    before_dedup = _paid_lines_or_record(records, F.col("item_unit_price")).agg(
         F.count_if(opens_record).alias("records"),
         F.count_if(opens_record & F.col("paid")).alias("paid_records"),
         F.count_if(is_line).alias("lines"),
@@ -77,13 +84,13 @@ def deciding_lines(records: DataFrame) -> DataFrame:
     shortfall = (
         F.when(~F.col("paid"), 3).when(F.col("line_no") == 0, 2).when(is_rejected(), 1).otherwise(0)
     )
-    lines = _paid_lines_or_record(records).withColumn("shortfall", shortfall)
+    lines = _paid_lines_or_record(records, leading_prices()).withColumn("shortfall", shortfall)
     return keep_first(lines, ["order_id"], ["shortfall", *earliest(records)]).select(
         "order_id", "customer_id", *earliest(records), F.get(reasons, "shortfall").alias("stopped")
     )
 
 
-def judge(deciding: DataFrame, customers: DataFrame, profile: DataFrame) -> DataFrame:
+def with_outcome(deciding: DataFrame, customers: DataFrame, profile: DataFrame) -> DataFrame:
     """Add to each of the `deciding_lines` its `outcome`: the first rule to stop it, if any."""
     outcome = (
         F.when(F.isnotnull("stopped"), F.col("stopped"))
@@ -93,15 +100,15 @@ def judge(deciding: DataFrame, customers: DataFrame, profile: DataFrame) -> Data
         .otherwise("reported")
     )
     status = customer_status(customers)
-    judged = lookup_join(deciding, status, "customer_id", "left", profile=profile)
-    return judged.withColumn("outcome", outcome)
+    known = lookup_join(deciding, status, "customer_id", "left", profile=profile)
+    return known.withColumn("outcome", outcome)
 
 
 def order_outcomes(records: DataFrame, customers: DataFrame) -> DataFrame:
     """Tell for every order whether it is `reported`, and if not, which rule stops it."""
     kept_record = F.when(F.isnull("stopped"), F.col("record_id"))
-    judged = judge(deciding_lines(records), customers, profile=records)
-    return judged.select("order_id", "outcome", kept_record.alias("record_id"))
+    orders = with_outcome(deciding_lines(records), customers, profile=records)
+    return orders.select("order_id", "outcome", kept_record.alias("record_id"))
 
 
 def reconcile_revenue(records: DataFrame, customers: DataFrame) -> DataFrame:
@@ -179,12 +186,14 @@ def late_arrivals(records: DataFrame) -> DataFrame:
             firsts.select("file_date", days_late, F.lit(True).alias("is_first")),
         )
         .groupBy("file_date", "days_late")
-        .agg(F.count("is_record").alias("record_count"), F.count("is_first").alias("first_arrivals"))
+        .agg(
+            F.count("is_record").alias("record_count"), F.count("is_first").alias("first_arrivals")
+        )
     )
 
 
-def _paid_lines_or_record(records: DataFrame) -> DataFrame:
-    """Give the lines of paid records, and one row with `line_no` 0 for every other record."""
-    flagged = records.withColumn("paid", is_paid("payment_status"))
-    only_paid_items = flagged.withColumn("items", F.when(F.col("paid"), F.col("items")))
-    return item_lines(only_paid_items, keep_empty=True)
+def _paid_lines_or_record(records: DataFrame, prices: Column) -> DataFrame:
+    """Give a line for each of a paid record's `prices`; any other record gets a line 0."""
+    lists = item_lists(records).withColumn("paid", is_paid("payment_status"))
+    only_paid = lists.withColumn("item_unit_price", F.when(F.col("paid"), prices))
+    return explode_lists(only_paid, keep_empty=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill import schemas
-from tallymill.audits.orders import deciding_lines, judge
+from tallymill.audits.orders import deciding_lines, with_outcome
 from tallymill.functions.coercion import coerce_amount
 from tallymill.operators.reshape import decimals_to_doubles
 from tallymill.sales.orders import whole_orders
@@ -21,7 +21,7 @@ def unreported_refunds(records: DataFrame, customers: DataFrame, refunds: DataFr
         .when(F.col("outcome") != "reported", "order_dropped")
     )
     return (
-        judge(refunded, customers, profile=records)
+        with_outcome(refunded, customers, profile=records)
         .select("order_id", reason.alias("reason"), "refund_count", "refunds_eur")
         .where("reason IS NOT NULL")
         .transform(decimals_to_doubles)

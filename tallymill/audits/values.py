@@ -31,7 +31,7 @@ TIME_COLUMNS = ("created_at",)
 def quality_profile(records: DataFrame, customers: DataFrame, refunds: DataFrame) -> DataFrame:
     """Count the null, blank, distinct and unreadable values of every raw column.
 
-    All columns share one count per distinct value, and each distinct value is judged once.
+    All columns share one count per distinct value, and each distinct value is parsed once.
     """
     sources = {
         "orders": records.select(*schemas.ORDER_HEADER),

@@ -40,7 +40,7 @@ def parse_number(text: ColumnOrName) -> Column:
     """
     text = as_column(text)
     digits = F.regexp_extract(text, _ANY_NUMBER, 1)
-    # Judging the size as a double first keeps a huge exponent from being written out in full.
+    # Taking the size as a double first keeps a huge exponent from being written out in full.
     size = F.abs(digits.try_cast("double"))
     return (
         F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(NUMBER_TYPE))

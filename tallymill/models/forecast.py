@@ -30,12 +30,11 @@ def forecast_city_orders(
     is_recent = is_past & (F.col("day") >= first_day - timedelta(weeks=history_weeks))
     recent = dict(counts.where(is_recent).groupBy("day").sum("orders_count").collect())
 
-    recent_orders = or_zero(F.sum(F.when(is_recent, F.col("orders_count"))))
-    city_share = recent_orders / max(sum(recent.values()), 1)
+    city_share = _orders_when(is_recent) / max(sum(recent.values()), 1)
     outlook = [
         F.struct(
             F.lit(day).alias("day"),
-            or_zero(F.sum(F.when(F.col("day") == day, F.col("orders_count")))).alias("orders_count"),
+            _orders_when(F.col("day") == day).alias("orders_count"),
             _poisson_median(city_share * _usual_total(recent, first_day, day)).alias("forecast"),
         )
         for day in (first_day + timedelta(days=ahead) for ahead in range(days))
@@ -48,6 +47,10 @@ def forecast_city_orders(
     )
 
 
+def _orders_when(condition: Column) -> Column:
+    return or_zero(F.sum(F.when(condition, F.col("orders_count"))))
+
+
 def _usual_total(totals: dict[date, int], first_day: date, day: date) -> float:
     """Average the totals of the same weekday as `day`, or of all days if there is none yet."""
     span = (first_day - min(totals, default=first_day)).days

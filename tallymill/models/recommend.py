@@ -33,7 +33,7 @@ def companions(records: DataFrame, min_baskets: int, min_confidence: float) -> D
 def recommend(
     records: DataFrame, k: int = 5, min_baskets: int = 2, min_confidence: float = 0.02
 ) -> DataFrame:
-    """Give every buyer `k` articles they have not bought, best first; fewer only if none is left."""
+    """Give every buyer `k` articles they have not bought, best first, or all that are left."""
     purchases = materialize(
         paid_records(records)
         .select("customer_id", F.explode("items.sku").alias("sku"))

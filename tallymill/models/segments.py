@@ -38,8 +38,8 @@ def segment_buyers(records: DataFrame, segments: int = 5, seed: int = 1) -> Data
         F.log1p(F.greatest("mean_gross_eur", F.lit(0))),
     ]
     points = profiles.withColumn("features", array_to_vector(_standardized(profiles, logs)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def _standardized(frame: DataFrame, measures: list[Column]) -> Column:

@@ -136,7 +136,7 @@ def row_differences(
 
 
 def reach_verdict(left: DataFrame, right: DataFrame, differences: DataFrame) -> Verdict:
-    """Judge two tables by their schemas, their row counts and their listed `differences`."""
+    """Pass or fail two tables by their schemas, their row counts and their listed `differences`."""
     tallies = append_by_name(
         left.select(F.lit("left_rows").alias("issue")),
         right.select(F.lit("right_rows").alias("issue")),

@@ -12,22 +12,32 @@ from tallymill.errors import MissingFieldError
 from tallymill.functions.columns import quoted
 
 
-def explode_structs(
-    frame: DataFrame, column: str, *, prefix: str, position: str, keep_empty: bool = False
-) -> DataFrame:
-    """Give each element of an array of structs its own row, its fields lifted to columns.
+def split_fields(frame: DataFrame, column: str, prefix: str) -> DataFrame:
+    """Replace an array of structs with one array per declared field, named `prefix` + the field.
 
-    Every declared field becomes `prefix` + its name, and `position` counts the elements from 1.
-    A null element gives null fields. A null or empty array gives no row, or with `keep_empty`
-    one row at position 0.
+    Spark reads every field of a struct that it explodes. Of separate arrays, it reads only those
+    that the query uses.
     """
-    others = [quoted(name) for name in frame.columns if name != column]
     fields = frame.schema[column].dataType.elementType.fieldNames()
+    lists = [F.col(column)[field].alias(prefix + field) for field in fields]
+    return frame.select("*", *lists).drop(column)
+
+
+def explode_together(
+    frame: DataFrame, columns: Sequence[str], *, lead: str, position: str, keep_empty: bool = False
+) -> DataFrame:
+    """Give one row per element of the array `lead`, with that element of each of the `columns`.
+
+    `position` counts the elements from 1. A null or empty `lead` gives no row, or with
+    `keep_empty` one row of nulls at position 0.
+    """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    return frame.select(*others, explode(column).alias("_index", "_element")).select(
-        *others,
-        F.coalesce(F.col("_index") + 1, F.lit(0)).alias(position),
-        *[F.col("_element")[field].alias(prefix + field) for field in fields],
+    elements = {name: F.get(quoted(name), "_index") for name in columns if name != lead}
+    place = F.coalesce(F.col("_index") + 1, F.lit(0))
+    return (
+        frame.select("*", explode(quoted(lead)).alias("_index", "_element"))
+        .withColumns({**elements, lead: F.col("_element"), position: place})
+        .drop("_index", "_element")
     )
 
 

@@ -22,7 +22,7 @@ def append_labelled(frames: Mapping[str, DataFrame], label: str = "source") -> D
 
 
 def common_rows(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Find the distinct rows that both tables hold, judged by the columns they share.
+    """Find the distinct rows that both tables hold, going by the columns they share.
 
     Null equals null and NaN equals NaN. This is one aggregation rather than a join, so a much
     repeated row collapses before the shuffle.

@@ -11,7 +11,7 @@ from tallymill.functions.coercion import (
     is_paid,
     parse_date,
 )
-from tallymill.operators.reshape import explode_structs, require_columns
+from tallymill.operators.reshape import explode_together, require_columns, split_fields
 
 ITEM_PREFIX = "item_"
 REQUIRED_ITEM_COLUMNS = ("item_qty", "item_unit_price")
@@ -22,11 +22,22 @@ def paid_records(records: DataFrame) -> DataFrame:
     return records.where(is_paid("payment_status"))
 
 
+def item_lists(records: DataFrame) -> DataFrame:
+    """Replace `items` with one list per declared field: `item_sku`, `item_qty` and so on."""
+    return split_fields(records, "items", ITEM_PREFIX)
+
+
+def explode_lists(lists: DataFrame, *, keep_empty: bool = False) -> DataFrame:
+    """Turn `item_lists` into one row per price, numbered by `line_no`."""
+    columns = item_columns(lists)
+    return explode_together(
+        lists, columns, lead="item_unit_price", position="line_no", keep_empty=keep_empty
+    )
+
+
 def item_lines(records: DataFrame, *, keep_empty: bool = False) -> DataFrame:
     """Give one row per item, with its `line_no` and its fields, still as text, as `item_*`."""
-    return explode_structs(
-        records, "items", prefix=ITEM_PREFIX, position="line_no", keep_empty=keep_empty
-    )
+    return explode_lists(item_lists(records), keep_empty=keep_empty)
 
 
 def item_columns(lines: DataFrame) -> list[str]:
@@ -39,7 +50,9 @@ def require_item_fields(records: DataFrame) -> None:
 
     A renamed field would otherwise read as 0 everywhere and give a report without revenue.
     """
-    require_columns(item_lines(records), REQUIRED_ITEM_COLUMNS)
+    lists = item_lists(records)
+    is_declared = set(REQUIRED_ITEM_COLUMNS) <= set(lists.columns)
+    require_columns(explode_lists(lists) if is_declared else lists, REQUIRED_ITEM_COLUMNS)
 
 
 def is_rejected() -> Column:
@@ -52,6 +65,15 @@ def valid_lines(records: DataFrame) -> DataFrame:
     return item_lines(paid_records(records)).where(~is_rejected())
 
 
+def leading_prices() -> Column:
+    """Give as much of a record's list of prices as is needed to find its first valid line.
+
+    A first price without a minus sign is valid, and that settles nearly every record.
+    """
+    prices = F.col("item_unit_price")
+    return F.slice(prices, 1, F.when(F.get(prices, 0).contains("-"), F.size(prices)).otherwise(1))
+
+
 def line_value(quantity: Column, price: Column) -> Column:
     """Multiply a whole quantity by a price, exactly."""
     return quantity.cast("decimal(12,0)") * price
