@@ -1 +1 @@
-"""Column expressions for dirty values and text. All but one run inside the JVM."""
+"""Column expressions for dirty values and text. All of them run inside the JVM."""

@@ -1,6 +1,5 @@
 """Trimming, normalizing and tokenizing text."""
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,17 +25,13 @@ def is_blank(text: ColumnOrName) -> Column:
 
 
 def composed(text: ColumnOrName) -> Column:
-    """Put text into Unicode form NFC.
+    """Put text into Unicode form NFC; null stays null.
 
-    Spark has no function for this, so the values pass through Python in Arrow batches. Apply it
-    to distinct values where possible.
+    Spark has no function for this, so it calls the ICU library that ships with Spark.
     """
-
-    @F.pandas_udf("string")
-    def normalize(values: pd.Series) -> pd.Series:
-        return values.str.normalize("NFC")
-
-    return normalize(text)
+    normalizer, compatibility_form = F.lit("com.ibm.icu.text.Normalizer"), F.lit(False)
+    normalized = F.java_method(normalizer, F.lit("compose"), text, compatibility_form)
+    return F.when(F.isnotnull(text), normalized)
 
 
 def ascii_words(text: ColumnOrName) -> Column:

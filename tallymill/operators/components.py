@@ -1,6 +1,6 @@
 """Connected components of a graph.
 
-This is the alternating star contraction of Kiveris et al., "Connected Components in MapReduce
+This is the large-star, small-star method of Kiveris et al., "Connected Components in MapReduce
 and Beyond" (2014). Long chains collapse in about a logarithmic number of passes, and the number
 of edges never grows.
 """
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _is_star_forest(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = materialize(_small_star(_large_star(links)))
     leaves = links.toDF("node", "component")
     return leaves.union(links.select("low", "low").distinct())
 

@@ -20,6 +20,7 @@ from tallymill.sales.outputs import SalesOutputs
 from tallymill.sales.refunds import with_refunds
 from tallymill.sales.report import daily_report, report_from_orders
 from tallymill.sales.settings import SalesSettings
+from tallymill.session import run_together
 from tallymill.sinks.tables import save_parquet
 from tallymill.sources.csv_files import deliveries_named
 from tallymill.sources.tables import read_table
@@ -52,8 +53,10 @@ def orders_clean(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     records, customers, _ = SalesInputs.from_tables(spark, data_dir)
     require_item_fields(records)
     matched = match_customers(materialize(order_totals(records, outputs.settings.keep)), customers)
-    outputs.set_aside_undated(matched)
-    outputs.write_orders_clean(matched)
+    outputs.check_times(matched)
+    run_together(
+        spark, lambda: outputs.write_orders_clean(matched), lambda: outputs.write_undated(matched)
+    )
     return outputs.read_orders_clean()
 
 
@@ -75,9 +78,7 @@ def daily_summary_export(spark: SparkSession, data_dir: str, **settings) -> Data
     """Export the daily report as CSV, for the period and per date, and return the lines written."""
     outputs = _outputs(spark, settings)
     inputs = SalesInputs.from_tables(spark, data_dir)
-    report = materialize(daily_report(*inputs, outputs.settings.keep))
-    outputs.write_summary(report)
-    outputs.write_summaries_by_date(report)
+    outputs.write_summaries(materialize(daily_report(*inputs, outputs.settings.keep)))
     return outputs.read_summary_lines()
 
 
@@ -117,8 +118,11 @@ def report_equivalence_check(
     """Write the report under the new and the old rules, a verdict, and where the two disagree."""
     folder = output_dir or new_work_folder(spark, "equivalence")
     inputs = SalesInputs.from_tables(spark, data_dir)
-    new = save_parquet(decimals_to_doubles(daily_report(*inputs)), f"{folder}/new_rules")
-    old = save_parquet(decimals_to_doubles(legacy_report(*inputs)), f"{folder}/old_rules")
+    new, old = run_together(
+        spark,
+        lambda: save_parquet(decimals_to_doubles(daily_report(*inputs)), f"{folder}/new_rules"),
+        lambda: save_parquet(decimals_to_doubles(legacy_report(*inputs)), f"{folder}/old_rules"),
+    )
     disagreements = save_parquet(report_disagreements(new, old), f"{folder}/disagreements")
     verdict = reach_verdict(new, old, disagreements)
     verdict.save(spark, f"{folder}/verdict")

@@ -12,19 +12,17 @@ Every step reads its input from the step before in storage and is skipped once i
 so a merge that stopped anywhere is finished by running it again.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import or_zero
 from tallymill.operators.dedup import order_key
 from tallymill.operators.reshape import decimals_to_doubles
-from tallymill.operators.sets import append_by_name
 from tallymill.sales.customers import customer_cities
 from tallymill.sales.orders import EARLIEST, Keep, order_totals
 from tallymill.sales.refunds import refund_totals
 from tallymill.sales.report import REPORT_KEYS, SUMS, group_totals, order_measures, with_net
-from tallymill.sinks.batches import KeyedTable
-from tallymill.storage import cached
+from tallymill.sinks.batches import KeyedTable, add_to_stored
 
 _KEPT_FIELDS = {
     "created_at": "string",
@@ -82,8 +80,7 @@ class LiveReport:
         Refunds have no id by which a resent one could be told from a repeated one, so it is the
         rising `batch` number that makes a second merge of the same data change nothing.
         """
-        if not self._orders.has(batch):
-            self._merge_orders(batch, records, refunds)
+        self._merge_orders(batch, records, refunds)
 
         orders = self._orders.changes(batch).select("order_id", "kept.*", "refunds_eur", "sign")
         self._customer_days.add(
@@ -119,23 +116,19 @@ class LiveReport:
 
     def _merge_orders(self, batch: int, records: DataFrame, refunds: DataFrame) -> None:
         kept = F.struct(*_KEPT_FIELDS).cast(_KEPT_TYPE).alias("kept")
-        arrived = append_by_name(
-            order_totals(records, self._keep).select("order_id", kept),
-            refund_totals(refunds.where("order_id IS NOT NULL")).select("order_id", "refunds_eur"),
+        arrived = (
+            order_totals(records, self._keep)
+            .select("order_id", kept)
+            .join(refund_totals(refunds.where("order_id IS NOT NULL")), "order_id", "full")
+            .withColumn("refunds_eur", or_zero("refunds_eur"))
         )
-        if not self._orders.next_batch():
-            self._orders.merge(_combine_orders(arrived), batch)
-            return
-        with cached(arrived):
-            old = self._orders.lookup(arrived)
-            self._orders.merge(_combine_orders(old.unionByName(arrived)), batch, replaced=old)
-
-
-def _combine_orders(parts: DataFrame) -> DataFrame:
-    place = F.when(F.isnotnull("kept"), order_key([f"kept.{name}" for name in EARLIEST]))
-    return parts.groupBy("order_id").agg(
-        F.min_by("kept", place).alias("kept"), or_zero(F.sum("refunds_eur")).alias("refunds_eur")
-    )
+        self._orders.combine(arrived, batch, {"kept": _earlier, "refunds_eur": add_to_stored})
+
+
+def _earlier(stored: Column, new: Column) -> Column:
+    """Pick the earlier of two kept lines, either of which may be null."""
+    stored_place, new_place = (order_key([line[n] for n in EARLIEST]) for line in (stored, new))
+    return F.when(new_place < stored_place, new).otherwise(stored)
 
 
 def _signed(changes: DataFrame, count: str) -> DataFrame:

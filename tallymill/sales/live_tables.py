@@ -18,7 +18,7 @@ from tallymill.sales.customers import active_customers
 from tallymill.sales.orders import EARLIEST, Keep, clean_rows, order_totals
 from tallymill.sinks.batches import BatchLog, KeyedTable
 from tallymill.sources.csv_files import has_columns, parse_deliveries, split_deliveries
-from tallymill.storage import cached
+from tallymill.storage import materialized
 
 
 class LiveOrders:
@@ -42,7 +42,7 @@ class LiveOrders:
     def merge(self, records: DataFrame, customers: DataFrame) -> None:
         """Insert new orders, and replace or remove those of which an earlier copy has come."""
         cities = active_customers(customers).withColumn("has_customer", F.lit(True))
-        with cached(order_totals(records, self._keep)) as arrived:
+        with materialized(order_totals(records, self._keep)) as arrived:
             stored = self.table.lookup(arrived).select(
                 F.col("order_id").alias("stored_id"), order_key(EARLIEST).alias("stored_place")
             )
@@ -99,11 +99,11 @@ class LiveCustomers:
         last_first = [F.desc("file_name"), F.desc("row_no")]
         last = top_per_group(rows.where("customer_id IS NOT NULL"), ["customer_id"], last_first, 1)
         source = F.struct("file_name", "row_no")
-        with cached(last):
-            stored = self.table.lookup(last).groupBy("customer_id").agg(F.max(source).alias("held"))
+        with materialized(last) as arrived:
+            stored = self.table.lookup(arrived).groupBy("customer_id")
             is_new = F.isnull("held")
             winners = (
-                last.join(stored, "customer_id", "left")
+                arrived.join(stored.agg(F.max(source).alias("held")), "customer_id", "left")
                 .where(is_new | (source > F.col("held")))
                 .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
                 .withColumn("is_active", parse_flag("is_active"))

@@ -1,7 +1,10 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""Starting a Spark session, and running independent actions side by side in it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -23,3 +26,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run actions at the same time and return their results, or raise the first one's error.
+
+    Cores that one job leaves idle, in a small stage or behind its last tasks, go to the others.
+    """
+    in_callers_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(in_callers_job_group(action)) for action in actions]
+    return [future.result() for future in futures]

@@ -5,18 +5,23 @@ A write that stops midway is therefore invisible and can be run again, and a bat
 already there is never written twice. One writer at a time is assumed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.functions.columns import sums_of
+from tallymill.functions.columns import or_zero, sums_of
 from tallymill.operators.dedup import keep_first
 from tallymill.sources.records import from_records
-from tallymill.storage import MARK_COMPLETE, cached, matching_paths
+from tallymill.storage import MARK_COMPLETE, matching_paths, materialized
+
+
+def add_to_stored(stored: Column, new: Column) -> Column:
+    """The rule for `KeyedTable.combine` that keeps a running sum."""
+    return or_zero(stored) + new
 
 
 class BatchLog:
@@ -105,41 +110,56 @@ class KeyedTable:
         """Read what a batch merged: its new rows with `sign` 1, its replaced rows with -1."""
         return self._changes.read([batch]).drop("batch")
 
-    def merge(self, rows: DataFrame, batch: int, replaced: DataFrame | None = None) -> None:
+    def merge(self, rows: DataFrame, batch: int) -> None:
         """Let `rows` take the place of all stored rows with their keys.
 
-        Keys that occur only in `replaced` are removed. A batch that has been merged before
-        changes nothing, and a new one must have a higher number than all before it.
+        Here and in `combine`, a batch that has been merged before changes nothing, and a new one
+        must have a higher number than all before it.
+        """
+        if self._is_due(batch):
+            self._log(rows.withColumn("sign", F.lit(1)), batch)
+
+    def combine(
+        self,
+        rows: DataFrame,
+        batch: int,
+        rules: Mapping[str, Callable[[Column, Column], Column]],
+        keep_while: str = "true",
+    ) -> None:
+        """Combine one row per key with the stored one, by a rule of (stored, new) per column.
+
+        The stored value is null for a new key. A key is removed once its row fails the SQL
+        condition `keep_while`. Replaced rows are logged too, so `changes` tells the difference.
         """
-        if self.has(batch):
+        if not self._is_due(batch):
             return
-        if batch < self.next_batch():
-            raise ValueError(f"Batch {batch} comes too late: a higher one has been merged.")
-        changes = rows.select(*self.columns, F.lit(1).alias("sign"))
-        if replaced is not None:
-            changes = changes.union(replaced.select(*self.columns, F.lit(-1)))
-        self._changes.append(changes.withColumn("batch", F.lit(batch)), batch)
-        if len(self._batches_since_snapshot()) >= self._compact_every:
-            whole = self.read().withColumns({"sign": F.lit(1), "batch": F.lit(batch)})
-            self._snapshots.append(whole, batch)
+        if not self.next_batch():
+            self.merge(rows.where(keep_while), batch)
+            return
+        with materialized(rows.select(self.columns)) as arrived:
+            stored = self.lookup(arrived).select(F.struct(*self.columns).alias("stored"))
+            same = [F.col(key).eqNullSafe(F.col("stored")[key]) for key in self.keys]
+            combined = arrived.join(stored, reduce(and_, same), "left").withColumns(
+                {name: rule(F.col("stored")[name], F.col(name)) for name, rule in rules.items()}
+            )
+            put_in = F.when(F.expr(keep_while), F.struct(*self.columns, F.lit(1).alias("sign")))
+            taken_out = F.col("stored").withField("sign", F.lit(-1))
+            changes = combined.select(F.inline(F.array(put_in, taken_out)))
+            self._log(changes.where("sign IS NOT NULL"), batch)
 
     def add(self, deltas: DataFrame, batch: int, *, while_counted: str) -> None:
         """Add `deltas` to the stored sums. A key goes when its `while_counted` column reaches 0.
 
         Keys whose deltas cancel out are left alone.
         """
-        if self.has(batch):
-            return
         measures = [name for name in self.columns if name not in self.keys]
-        sums = sums_of(*measures)
-        net = deltas.groupBy(self.keys).agg(*sums).where(" OR ".join(f"{m} != 0" for m in measures))
-        if not self.next_batch():
-            self.merge(net, batch)
-            return
-        with cached(net):
-            old = self.lookup(net)
-            new = old.unionByName(net).groupBy(self.keys).agg(*sums)
-            self.merge(new.where(F.col(while_counted) != 0), batch, replaced=old)
+        net = deltas.groupBy(self.keys).agg(*sums_of(*measures))
+        self.combine(
+            net.where(" OR ".join(f"{name} != 0" for name in measures)),
+            batch,
+            dict.fromkeys(measures, add_to_stored),
+            keep_while=f"{while_counted} != 0",
+        )
 
     def superseded_folders(self) -> list[str]:
         """List the folders that the last snapshot has made needless, for a clean-up to expire."""
@@ -147,6 +167,20 @@ class KeyedTable:
         logs = (self._changes, self._snapshots)
         return [log.folder(batch) for log in logs for batch in log.batches() if batch < last]
 
+    def _is_due(self, batch: int) -> bool:
+        merged = self._changes.batches()
+        if batch in merged:
+            return False
+        if merged and batch < merged[-1]:
+            raise ValueError(f"Batch {batch} comes too late: batch {merged[-1]} has been merged.")
+        return True
+
+    def _log(self, changes: DataFrame, batch: int) -> None:
+        self._changes.append(changes.withColumn("batch", F.lit(batch)), batch)
+        if len(self._batches_since_snapshot()) >= self._compact_every:
+            whole = self.read().withColumns({"sign": F.lit(1), "batch": F.lit(batch)})
+            self._snapshots.append(whole, batch)
+
     def _batches_since_snapshot(self) -> list[int]:
         last = max(self._snapshots.batches(), default=-1)
         return [batch for batch in self._changes.batches() if batch > last]

@@ -46,13 +46,13 @@ def export_csv(
 def export_csv_per_name(
     frame: DataFrame, path: str, name: Column, csv: CsvFormat, order: Sequence[str]
 ) -> None:
-    """Write one sorted export for each value of `name`, as `<path>/file=<name>`.
+    """Write one sorted file for each value of `name`, under `<path>/file=<name>`.
 
-    The rows are sorted into ranges, so a name with very many rows is written as several parts
-    by several tasks.
+    One task writes each file, so this is meant for aggregated reports, not for raw rows.
     """
-    named = frame.withColumn("file", name).orderBy("file", *order)
-    _writer(named, csv).partitionBy("file").csv(path)
+    writers = frame.sparkSession.sparkContext.defaultParallelism
+    named = frame.withColumn("file", name).repartition(writers, "file")
+    _writer(named.sortWithinPartitions("file", *order), csv).partitionBy("file").csv(path)
 
 
 def read_export(

@@ -14,7 +14,8 @@ DECLARED_SCHEMAS = {
     "text_lines": schemas.TEXT_LINE,
 }
 
-_SMALL_TABLE_BYTES = 128 * 1024 * 1024
+# Below this range a shuffle costs more than it gains; above it, Spark splits the files itself.
+_BYTES_WORTH_SPREADING = range(512 * 1024, 128 * 1024 * 1024)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
@@ -29,6 +30,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     if spread:
         cores = spark.sparkContext.defaultParallelism
         files, size = stored_size(spark, path)
-        if files < cores and size < _SMALL_TABLE_BYTES:
+        if files < cores and size in _BYTES_WORTH_SPREADING:
             return table.repartition(cores)
     return table

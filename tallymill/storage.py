@@ -52,10 +52,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     Later steps read only the columns they need, see the true size when they plan joins, and
     do not go back to the source when an executor is lost. The table lasts as long as the run.
     """
-    spark = frame.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, _new_scratch_path(frame.sparkSession))
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but only for a block, so that a long-running stream leaves no trail."""
+    path = _new_scratch_path(frame.sparkSession)
+    try:
+        yield _store(frame, path)
+    finally:
+        file_system, own_folder = _resolve(frame.sparkSession, path)
+        file_system.delete(own_folder, True)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -120,14 +128,19 @@ def _glob(spark: SparkSession, pattern: str):
     return file_system.globStatus(location) or []
 
 
-def _scratch_folder(spark: SparkSession) -> str:
-    """Make this run's own folder for intermediate tables; it goes when the run ends."""
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _new_scratch_path(spark: SparkSession) -> str:
+    """Name an unused path in a folder that this run makes for itself and removes at its end."""
     folder = f"{shared_folder(spark)}/scratch-{_RUN_ID}"
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         file_system.mkdirs(location)
         file_system.deleteOnExit(location)
-    return folder
+    return f"{folder}/{uuid.uuid4().hex}"
 
 
 @cache
