@@ -1,9 +1,8 @@
 """Top-k lists, and places and running totals over a whole table."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName, or_zero
@@ -30,9 +29,8 @@ def with_place(frame: DataFrame, order: Sequence[ColumnOrName], name: str = "pla
     together to find where each range starts. The rows come back in order.
     """
     ranges = _sorted_ranges(frame, order)
-    starts = _range_starts(ranges, {"_rows_before": F.lit(1)})
-    place = F.col("_rows_before") + F.col("_serial") - F.col("_first_serial") + 1
-    return ranges.join(starts, "_range").withColumn(name, place).select(*frame.columns, name)
+    placed = _with_range_offsets(ranges, F.lit(0)).withColumn(name, _place())
+    return placed.select(*frame.columns, name)
 
 
 def with_running_total(frame: DataFrame, order: Sequence[ColumnOrName], value: str) -> DataFrame:
@@ -40,14 +38,12 @@ def with_running_total(frame: DataFrame, order: Sequence[ColumnOrName], value: s
 
     Like `with_place`, this works range by range and adds what came before each range.
     """
-    ranges = _sorted_ranges(frame, order)
-    starts = _range_starts(ranges, {"_rows_before": F.lit(1), "_total_before": or_zero(value)})
-    so_far = Window.partitionBy("_range").orderBy("_serial")
-    return ranges.join(starts, "_range").select(
+    within_range = F.sum(or_zero(value)).over(Window.partitionBy("_range").orderBy("_serial"))
+    return _with_range_offsets(_sorted_ranges(frame, order), or_zero(value)).select(
         *frame.columns,
-        (F.col("_rows_before") + F.row_number().over(so_far)).alias("place"),
-        (F.col("_total_before") + F.sum(or_zero(value)).over(so_far)).alias("running_total"),
-        ranges.agg(F.sum(value)).scalar().alias("grand_total"),
+        _place().alias("place"),
+        (F.col("_total_before") + within_range).alias("running_total"),
+        F.col("_grand_total").alias("grand_total"),
     )
 
 
@@ -60,13 +56,24 @@ def _sorted_ranges(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame
     )
 
 
-def _range_starts(ranges: DataFrame, measures: dict[str, ColumnOrName]) -> DataFrame:
-    """Sum each measure over all earlier ranges. There is one row per shuffle partition at most."""
-    totals = ranges.groupBy("_range").agg(
-        F.min("_serial").alias("_first_serial"),
-        *[F.sum(measure).alias(name) for name, measure in measures.items()],
+def _with_range_offsets(ranges: DataFrame, value: Column) -> DataFrame:
+    """Give each row the number of rows and the sum of `value` in all earlier ranges.
+
+    The offsets have at most one row per shuffle partition, so they can be gathered and broadcast.
+    """
+    sizes = ranges.groupBy("_range").agg(F.min("_serial"), F.count("*"), F.sum(value))
+    offsets, rows, total = [], 0, 0
+    for number, first_serial, range_rows, range_total in sorted(sizes.collect()):
+        offsets.append((number, first_serial, rows, total))
+        rows, total = rows + range_rows, total + range_total
+    total_type = sizes.dtypes[-1][1]
+    schema = (
+        "_range int, _first_serial bigint, _rows_before bigint, "
+        f"_total_before {total_type}, _grand_total {total_type}"
     )
-    rows = sorted(totals.collect())
-    before = [accumulate((row[name] for row in rows), initial=0) for name in measures]
-    starts = [(row["_range"], row["_first_serial"], *sums) for row, *sums in zip(rows, *before)]
-    return F.broadcast(from_records(ranges.sparkSession, starts, totals.schema))
+    table = from_records(ranges.sparkSession, [(*offset, total) for offset in offsets], schema)
+    return ranges.join(F.broadcast(table), "_range")
+
+
+def _place() -> Column:
+    return F.col("_rows_before") + F.col("_serial") - F.col("_first_serial") + 1

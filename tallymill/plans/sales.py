@@ -121,7 +121,7 @@ def report_equivalence_check(
     new, old = run_together(
         spark,
         lambda: save_parquet(decimals_to_doubles(daily_report(*inputs)), f"{folder}/new_rules"),
-        lambda: save_parquet(decimals_to_doubles(legacy_report(*inputs)), f"{folder}/old_rules"),
+        lambda: save_parquet(legacy_report(*inputs), f"{folder}/old_rules"),
     )
     disagreements = save_parquet(report_disagreements(new, old), f"{folder}/disagreements")
     verdict = reach_verdict(new, old, disagreements)
@@ -138,7 +138,8 @@ def late_data_restatement(
 ) -> DataFrame:
     """Publish the report as of a day, merge in all that came later, and list what changed."""
     records, customers, refunds = SalesInputs.from_tables(spark, data_dir)
-    report = LiveReport(output_dir or new_work_folder(spark, "restatement"), customers)
+    report = LiveReport(spark, output_dir or new_work_folder(spark, "restatement"))
+    report.fix_customers(customers)
     filed = F.col("file_date") <= published_on
     refunded = (parse_date("created_at") <= published_on).eqNullSafe(True)
     report.merge(0, records.where(filed), refunds.where(refunded))

@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.coercion import coerce_amount, parse_date, parse_flag
 from tallymill.operators.compare import Tolerance, align
+from tallymill.operators.reshape import decimals_to_doubles
 from tallymill.sales.orders import kept_lines
 from tallymill.sales.refunds import with_refunds
 from tallymill.sales.report import REPORT_KEYS, report_from_orders
 
+# A fractional quantity times a price has twelve decimals, and sums keep six. Counted in
+# millionths of a euro, the money stays exact.
+_PARTS_PER_EURO = 1_000_000
+
 
 def legacy_report(records: DataFrame, customers: DataFrame, refunds: DataFrame) -> DataFrame:
     """Build the daily report as the old system did. It differs in four ways.
@@ -21,14 +26,20 @@ def legacy_report(records: DataFrame, customers: DataFrame, refunds: DataFrame)
         "items", F.when(F.size("items") > 0, F.col("items")).otherwise(zero_line)
     )
     customers = customers.withColumn("is_active", F.isnull("is_active") | parse_flag("is_active"))
-    orders = (
-        kept_lines(records)
-        .where("order_id IS NOT NULL AND channel IS NOT NULL")
-        .withColumn("order_date", parse_date("created_at"))
-        .withColumn("items_sold", coerce_amount("item_qty"))
-        .withColumn("gross_revenue_eur", F.col("items_sold") * coerce_amount("item_unit_price"))
+    quantity = coerce_amount("item_qty")
+    gross = (quantity * _PARTS_PER_EURO).cast("decimal(18,0)") * coerce_amount("item_unit_price")
+    kept = kept_lines(records).where("order_id IS NOT NULL AND channel IS NOT NULL")
+    orders = with_refunds(kept, refunds).withColumns(
+        {
+            "order_date": parse_date("created_at"),
+            "items_sold": quantity,
+            "gross_revenue_eur": gross,
+            "refunds_eur": F.col("refunds_eur") * _PARTS_PER_EURO,
+        }
     )
-    return report_from_orders(with_refunds(orders, refunds), customers.where("city IS NOT NULL"))
+    report = decimals_to_doubles(report_from_orders(orders, customers.where("city IS NOT NULL")))
+    money = [name for name in report.columns if name.endswith("_eur")]
+    return report.withColumns({name: F.col(name) / _PARTS_PER_EURO for name in money})
 
 
 def report_disagreements(

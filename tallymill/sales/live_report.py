@@ -12,7 +12,7 @@ Every step reads its input from the step before in storage and is skipped once i
 so a merge that stopped anywhere is finished by running it again.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import or_zero
@@ -22,7 +22,7 @@ from tallymill.sales.customers import customer_cities
 from tallymill.sales.orders import EARLIEST, Keep, order_totals
 from tallymill.sales.refunds import refund_totals
 from tallymill.sales.report import REPORT_KEYS, SUMS, group_totals, order_measures, with_net
-from tallymill.sinks.batches import KeyedTable, add_to_stored
+from tallymill.sinks.batches import BatchLog, KeyedTable, add_to_stored
 
 _KEPT_FIELDS = {
     "created_at": "string",
@@ -39,16 +39,13 @@ _SUM_COLUMNS = "items_sold bigint, gross_revenue_eur decimal(38,6), refunds_eur
 
 
 class LiveReport:
-    """The daily report under `folder`, equal after every merge to a rebuild from all batches.
+    """The daily report under `folder`, equal after every merge to a rebuild from all batches."""
 
-    `customers` must be the same for all batches: a sale is taken back from the city it was
-    added to.
-    """
-
-    def __init__(self, folder: str, customers: DataFrame, keep: Keep = Keep.FIRST_LINE):
-        spark = customers.sparkSession
-        self._cities = customer_cities(customers)
+    def __init__(self, spark: SparkSession, folder: str, keep: Keep = Keep.FIRST_LINE):
         self._keep = keep
+        self._cities = BatchLog(
+            spark, f"{folder}/customer_cities", "customer_id string, city string, listings bigint"
+        )
         self._orders = KeyedTable(
             spark,
             f"{folder}/orders",
@@ -70,6 +67,14 @@ class LiveReport:
             REPORT_KEYS,
         )
 
+    def fix_customers(self, customers: DataFrame) -> None:
+        """Store the customers that all batches are reported by. Only the first call counts.
+
+        A sale must be taken back from the same city that it was added to, so reporting by other
+        customers takes a new folder.
+        """
+        self._cities.append(customer_cities(customers), 0)
+
     def has(self, batch: int) -> bool:
         """Tell whether a batch has reached the report."""
         return self._report.has(batch)
@@ -80,6 +85,8 @@ class LiveReport:
         Refunds have no id by which a resent one could be told from a repeated one, so it is the
         rising `batch` number that makes a second merge of the same data change nothing.
         """
+        if not self._cities.has(0):
+            raise ValueError("Call fix_customers before the first merge.")
         self._merge_orders(batch, records, refunds)
 
         orders = self._orders.changes(batch).select("order_id", "kept.*", "refunds_eur", "sign")
@@ -88,7 +95,7 @@ class LiveReport:
         )
 
         days = _signed(self._customer_days.changes(batch), count="unique_customers")
-        groups = group_totals(days.join(self._cities, "customer_id"), REPORT_KEYS)
+        groups = group_totals(days.join(self._cities.read([0]), "customer_id"), REPORT_KEYS)
         self._report.add(groups, batch, while_counted="unique_customers")
 
     def read(self) -> DataFrame:

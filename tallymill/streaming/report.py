@@ -1,6 +1,6 @@
 """Keeping the daily report current while orders and refunds stream in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill import schemas
@@ -25,15 +25,23 @@ class DailyReportStream:
     replaced one added.
     """
 
-    def __init__(self, folder: str, customers: DataFrame, keep: Keep = Keep.FIRST_LINE):
+    def __init__(self, spark: SparkSession, folder: str, keep: Keep = Keep.FIRST_LINE):
         self._folder = folder
-        self.report = LiveReport(folder, customers, keep)
-        self.rejects = BatchLog(customers.sparkSession, f"{folder}/rejects_items", _REJECTED_LINE)
+        self.report = LiveReport(spark, folder, keep)
+        self.rejects = BatchLog(spark, f"{folder}/rejects_items", _REJECTED_LINE)
 
     def start(
-        self, records: DataFrame, refunds: DataFrame, options: StreamOptions = StreamOptions()
+        self,
+        records: DataFrame,
+        refunds: DataFrame,
+        customers: DataFrame,
+        options: StreamOptions = StreamOptions(),
     ) -> StreamingQuery:
-        """Start or resume the job. Both streams run as one query, so they share batch numbers."""
+        """Start or resume the job. `customers` is a table, and is fixed at the first start.
+
+        Both streams run as one query, so that they share batch numbers.
+        """
+        self.report.fix_customers(customers)
         both = append_labelled({"order": records, "refund": refunds}, "kind")
         return start_batches(both, self._folder, self._merge, self.report.has, options)
 

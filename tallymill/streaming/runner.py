@@ -7,8 +7,7 @@ Spark logs which input belongs to which batch number, and every output is writte
 number. A batch that is replayed after a stop thus finishes its outputs and never repeats them.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallymill.session import changed_settings
 from tallymill.sources.text_files import as_uploads
 
 # Used unless the session has chosen otherwise.
@@ -82,7 +82,7 @@ def start_batches(
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    with _settings(spark, settings):
+    with changed_settings(spark, settings):
         return (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{folder}/checkpoint")
@@ -110,19 +110,3 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return spark.readStream.options(**limit)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a block. A stream that starts in it keeps its own copy."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import date
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -45,6 +47,18 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
     assert_rows(frame, _tuples(expected))
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """Return the formatted plan of a DataFrame."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def exported_text(folder: Path, encoding: str = "utf-8") -> str:
+    """Return the content of an export's part files, in their order."""
+    return "".join(part.read_bytes().decode(encoding) for part in sorted(folder.glob("part-*")))
+
+
 def record(
     record_id: int,
     order_id: str | None,
