@@ -24,6 +24,13 @@ def money_ledger(records: DataFrame, refunds: DataFrame) -> DataFrame:
     return decimals_to_doubles(append_labelled({"sale": sold, "refund": refunded}, "kind"))
 
 
+def net_by_order(records: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Total each whole order's lines and refunds, whoever the customer is."""
+    orders = with_refunds(whole_orders(records), refunds)
+    shown = ("order_id", "customer_id", "channel", "order_date", "line_count", *SUMS)
+    return decimals_to_doubles(with_net(orders.select(*shown)))
+
+
 def cash_flow(records: DataFrame, refunds: DataFrame) -> DataFrame:
     """Sum money in and out by `day`, each refund on its own date, with a running balance.
 

@@ -8,7 +8,7 @@ from tallymill.functions.coercion import parse_flag, parse_time
 from tallymill.functions.columns import fingerprint, or_zero
 from tallymill.operators.dedup import first_with_count, keep_first
 from tallymill.operators.joins import lookup_join
-from tallymill.operators.ranking import with_place
+from tallymill.operators.ranking import with_place, with_place_in_group
 from tallymill.sales.lines import paid_records
 from tallymill.sales.orders import earliest, order_totals
 from tallymill.storage import materialize
@@ -26,6 +26,12 @@ def first_copies(records: DataFrame) -> DataFrame:
     return first_with_count(records, ["order_id"], earliest(records), "copies")
 
 
+def numbered_copies(records: DataFrame) -> DataFrame:
+    """Give each record that has an order id its `copy_no`; the earliest copy is number 1."""
+    headers = records.select("order_id", *earliest(records), "payment_status")
+    return with_place_in_group(headers, "order_id", earliest(records), "copy_no")
+
+
 def order_conflicts(records: DataFrame) -> DataFrame:
     """List the orders with several copies, and the fields on which the copies are `differing`.
 

@@ -1,10 +1,10 @@
 """Recommending articles to buyers from what is bought together.
 
-Each article that a buyer owns votes for its usual companions, by how often its baskets also hold
-them. Best sellers fill whatever places the votes leave open.
+Each article that a buyer owns votes for its usual companions. Best sellers fill whatever places
+the votes leave open.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.analytics.articles import basket_members
@@ -13,38 +13,44 @@ from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import top_per_group, with_place
 from tallymill.operators.sets import append_by_name
 from tallymill.sales.lines import paid_records
+from tallymill.session import run_together
 from tallymill.storage import materialize
 
+# Added to each article's meetings with others, so that a rarely sold one votes weakly.
+_UNSEEN_MEETINGS = 20
 
-def companions(records: DataFrame, min_baskets: int, min_confidence: float) -> DataFrame:
-    """List for each `sku` every `companion` that at least `min_confidence` of its baskets hold.
 
-    The threshold keeps an article's companions to its mean basket size / `min_confidence`.
+def companions(records: DataFrame, min_baskets: int, min_weight: float) -> DataFrame:
+    """List for each `sku` every `companion` whose `weight` is at least `min_weight`.
+
+    The weight is the companion's share of all the times the article was bought with another.
+    Weights add up to less than 1, so an article has fewer than 1 / `min_weight` companions.
     """
     pairs = frequent_pairs(basket_members(records), min_baskets)
-    both_ways = F.expr("stack(2, item_a, item_b, baskets_a, item_b, item_a, baskets_b)")
+    both_ways = F.expr("stack(2, item_a, item_b, item_b, item_a)").alias("sku", "companion")
+    meetings = F.sum("baskets").over(Window.partitionBy("sku")) + _UNSEEN_MEETINGS
     return (
-        pairs.select("baskets", both_ways.alias("sku", "companion", "own_baskets"))
-        .select("sku", "companion", (F.col("baskets") / F.col("own_baskets")).alias("confidence"))
-        .where(F.col("confidence") >= min_confidence)
+        pairs.select("baskets", both_ways)
+        .select("sku", "companion", (F.col("baskets") / meetings).alias("weight"))
+        .where(F.col("weight") >= min_weight)
     )
 
 
 def recommend(
-    records: DataFrame, k: int = 5, min_baskets: int = 2, min_confidence: float = 0.02
+    records: DataFrame, k: int = 5, min_baskets: int = 3, min_weight: float = 0.04
 ) -> DataFrame:
     """Give every buyer `k` articles they have not bought, best first, or all that are left."""
-    purchases = materialize(
-        paid_records(records)
-        .select("customer_id", F.explode("items.sku").alias("sku"))
-        .dropna()
-        .distinct()
+    bought = paid_records(records).select("customer_id", F.explode("items.sku").alias("sku"))
+    purchases, links = run_together(
+        records.sparkSession,
+        lambda: materialize(bought.dropna().distinct()),
+        lambda: materialize(companions(records, min_baskets, min_weight)),
     )
-    votes = lookup_join(purchases, companions(records, min_baskets, min_confidence), "sku").select(
+    votes = lookup_join(purchases, links, "sku").select(
         "customer_id",
         F.col("companion").alias("sku"),
         # Decimals add up alike in any order, so ties fall the same way in every run.
-        F.col("confidence").cast("decimal(7,6)").alias("vote"),
+        F.col("weight").cast("decimal(7,6)").alias("vote"),
     )
     owned = purchases.withColumn("owned", F.lit(True))
     scores = (

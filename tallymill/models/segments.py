@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.reshape import has_rows
 from tallymill.sales.orders import whole_orders
 from tallymill.storage import materialize
 
@@ -30,7 +31,7 @@ def segment_buyers(records: DataFrame, segments: int = 5, seed: int = 1) -> Data
     decide, and a few very large buyers would each get a segment to themselves.
     """
     profiles = materialize(buyer_profiles(records))
-    if profiles.isEmpty():
+    if not has_rows(profiles):
         return profiles.withColumn("segment", F.lit(0))
     logs = [
         F.log("orders_count"),

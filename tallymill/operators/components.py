@@ -8,6 +8,8 @@ of edges never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import lookup_join
+from tallymill.operators.reshape import has_rows
 from tallymill.storage import materialize
 
 
@@ -23,23 +25,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(materialize(_large_star(links))))
     leaves = links.toDF("node", "component")
     return leaves.union(links.select("low", "low").distinct())
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand the greater neighbours of each node over to its least neighbour."""
-    return links.join(_least_neighbours(links).toDF("low", "least"), "low", "left").select(
-        "high", F.coalesce("least", "low").alias("low")
-    )
+    handed = lookup_join(links, _least_neighbours(links).toDF("low", "least"), "low", "left")
+    return handed.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node, and its lesser neighbours, to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return (
-        links.join(_least_neighbours(links), "high")
+        lookup_join(links, _least_neighbours(links), "high")
         .select(moved.alias("high"), F.col("least").alias("low"))
         .distinct()
     )
@@ -55,4 +56,4 @@ def _is_star_forest(links: DataFrame) -> bool:
     degrees = ends.groupBy("node").agg(
         F.count("*").alias("links"), F.bool_or(F.col("end") == "high").alias("has_lesser")
     )
-    return degrees.where("has_lesser AND links > 1").isEmpty()
+    return not has_rows(degrees.where("has_lesser AND links > 1"))

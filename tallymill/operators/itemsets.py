@@ -11,10 +11,11 @@ runaway basket inside one task. Three steps prevent that, and none of them chang
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join
+from tallymill.operators.reshape import has_rows
 from tallymill.storage import materialize
 
 TILE_SIZE = 128
@@ -66,7 +67,7 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     level = materialize(
         pairs.select(F.array("item_a").alias("stem"), F.col("item_b").alias("item"), "baskets")
     )
-    paired = level.select(F.explode(F.array_append("stem", F.col("item"))).alias("item")).distinct()
+    paired = level.select(F.explode(_grown()).alias("item")).distinct()
     occurrences = _extend(
         lookup_join(members, paired, "item", "left_semi")
         .groupBy("basket")
@@ -74,8 +75,9 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
         .select(F.slice("rest", 1, 0).alias("stem"), "rest", F.lit(1).alias("baskets"))
     )
     levels = [level]
-    while not level.isEmpty():
-        occurrences = materialize(_extend(_narrow(occurrences, level)))
+    # A larger set needs two frequent sets that differ only in their last item.
+    while has_rows(level.groupBy("stem").count().where("count > 1")):
+        occurrences = _extend(_narrow(occurrences, level))
         level = materialize(
             occurrences.select("stem", F.explode("rest").alias("item"), "baskets")
             .groupBy("stem", "item")
@@ -83,8 +85,7 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
             .where(F.col("baskets") >= min_baskets)
         )
         levels.append(level)
-    found = reduce(DataFrame.union, levels)
-    return found.select(F.array_append("stem", F.col("item")).alias("items"), "baskets")
+    return reduce(DataFrame.union, levels).select(_grown().alias("items"), "baskets")
 
 
 def _count_pairs(members: DataFrame) -> DataFrame:
@@ -109,21 +110,23 @@ def _count_pairs(members: DataFrame) -> DataFrame:
 
 def _narrow(occurrences: DataFrame, level: DataFrame) -> DataFrame:
     """Keep in each `rest` only the items that form a frequent set with the `stem`."""
-    allowed = level.groupBy("stem").agg(F.collect_list("item").alias("allowed"))
-    return occurrences.join(allowed, "stem").withColumn(
-        "rest", F.sort_array(F.array_intersect("rest", "allowed"))
-    )
+    key = F.to_json("stem").alias("key")
+    allowed = level.groupBy(key).agg(F.collect_list("item").alias("allowed"))
+    rest = F.sort_array(F.array_intersect("rest", "allowed"))
+    return lookup_join(occurrences.select("*", key), allowed, "key").withColumn("rest", rest)
 
 
 def _extend(occurrences: DataFrame) -> DataFrame:
     """Move each item of `rest` onto the `stem` in turn, merging baskets that then look alike."""
     but_last = F.slice("rest", 1, F.size("rest") - 1)
-    return (
+    after = F.slice("rest", F.col("index") + 2, F.size("rest"))
+    return materialize(
         occurrences.where(F.size("rest") > 1)
         .select("*", F.posexplode(but_last).alias("index", "item"))
-        .groupBy(
-            F.array_append("stem", F.col("item")).alias("stem"),
-            F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
-        )
+        .groupBy(_grown().alias("stem"), after.alias("rest"))
         .agg(F.sum("baskets").alias("baskets"))
     )
+
+
+def _grown() -> Column:
+    return F.array_append("stem", F.col("item"))

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName, or_zero
+from tallymill.functions.columns import ColumnOrName, as_column, or_zero
+from tallymill.operators.joins import lookup_join
 from tallymill.sources.records import from_records
 from tallymill.storage import checkpoint
 
@@ -33,6 +34,21 @@ def with_place(frame: DataFrame, order: Sequence[ColumnOrName], name: str = "pla
     return placed.select(*frame.columns, name)
 
 
+def with_place_in_group(
+    frame: DataFrame, key: str, order: Sequence[ColumnOrName], name: str = "place"
+) -> DataFrame:
+    """Number the rows of each non-null `key` from 1 by `order`, nulls last.
+
+    A window would hand each group to one task. Here the whole table is numbered, so that a large
+    group spans many ranges, and each group's first number is then taken off.
+    """
+    nulls_last = [as_column(column).asc_nulls_last() for column in order]
+    placed = with_place(frame.where(F.isnotnull(key)), [key, *nulls_last], name)
+    starts = placed.groupBy(key).agg(F.min(name).alias("_start"))
+    place = (F.col(name) - F.col("_start") + 1).alias(name)
+    return lookup_join(placed, starts, key).select(*frame.columns, place)
+
+
 def with_running_total(frame: DataFrame, order: Sequence[ColumnOrName], value: str) -> DataFrame:
     """Add each row's `place` by `order`, the `running_total` of `value` and its `grand_total`.
 

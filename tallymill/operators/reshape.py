@@ -52,6 +52,11 @@ def decimals_to_doubles(frame: DataFrame) -> DataFrame:
     return cast_columns(frame, dict.fromkeys(names, "double"))
 
 
+def has_rows(frame: DataFrame) -> bool:
+    """Tell whether there is any row. `isEmpty` opens every partition; this stops at the first."""
+    return bool(frame.select(F.lit(True)).take(1))
+
+
 def require_columns(frame: DataFrame, names: Sequence[str]) -> None:
     """Raise `MissingFieldError` if a column is not declared, or is null in every row.
 
@@ -61,7 +66,7 @@ def require_columns(frame: DataFrame, names: Sequence[str]) -> None:
     missing = [name for name in names if name not in frame.columns]
     if not missing:
         complete = reduce(and_, (F.col(quoted(name)).isNotNull() for name in names))
-        if not frame.where(complete).isEmpty():
+        if has_rows(frame.where(complete)):
             return
         rows, *filled = frame.agg(F.count("*"), *[F.count(quoted(n)) for n in names]).first()
         missing = [name for name, count in zip(names, filled) if rows and not count]

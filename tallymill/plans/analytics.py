@@ -6,8 +6,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.analytics import articles, customers, revenue
+from tallymill.operators.reshape import decimals_to_doubles
 from tallymill.sales.inputs import SalesInputs
-from tallymill.sales.refunds import refund_lists
+from tallymill.sales.refunds import refund_lists, refund_totals
 from tallymill.sales.report import daily_report
 from tallymill.sources.records import from_records
 from tallymill.sources.tables import read_table
@@ -27,6 +28,17 @@ def money_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.money_ledger(inputs.records, inputs.refunds)
 
 
+def order_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the lines, gross, refunds and net of every paid order."""
+    inputs = SalesInputs.from_tables(spark, data_dir)
+    return revenue.net_by_order(inputs.records, inputs.refunds)
+
+
+def refund_totals_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and sum the refunds of each order, and count those with an unreadable amount."""
+    return decimals_to_doubles(refund_totals(read_table(spark, data_dir, "refund_records")))
+
+
 def refund_amount_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the refund amounts of each order, with their sum."""
     return refund_lists(read_table(spark, data_dir, "refund_records"))

@@ -1,6 +1,6 @@
 """What the analytics plans return, or estimate, stated in DuckDB SQL."""
 
-from tallymill.plans.terms_sql import SALES_TERMS, measures
+from tallymill.plans.terms_sql import SALES_TERMS, measures, number
 
 MONEY_LEDGER = f"""{SALES_TERMS}
 SELECT 'sale' AS kind, order_id, day AS entry_date, CAST(value AS DOUBLE) AS amount_eur
@@ -8,6 +8,20 @@ FROM valid_lines
 UNION ALL SELECT 'refund', order_id, day, CAST(value AS DOUBLE) FROM refunds
 """
 
+NET_BY_ORDER = f"""{SALES_TERMS}
+SELECT order_id, customer_id, channel, day AS order_date, line_count,
+       CAST(qty AS BIGINT) AS items_sold, CAST(value AS DOUBLE) AS gross_revenue_eur,
+       CAST(coalesce(refunded, 0) AS DOUBLE) AS refunds_eur,
+       CAST(value + coalesce(refunded, 0) AS DOUBLE) AS net_revenue_eur
+FROM whole_orders LEFT JOIN refund_sums USING (order_id)
+"""
+
+REFUND_TOTALS = f"""{SALES_TERMS}
+SELECT order_id, count(*) AS refund_count, count(*) - count({number("amount")}) AS unreadable_count,
+       CAST(sum(value) AS DOUBLE) AS refunds_eur
+FROM refunds GROUP BY order_id
+"""
+
 REFUND_LISTS = f"""{SALES_TERMS}
 SELECT order_id, list(CAST(value AS DOUBLE) ORDER BY value) AS amounts,
        CAST(sum(value) AS DOUBLE) AS refunds_eur

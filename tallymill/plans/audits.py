@@ -54,6 +54,11 @@ def orders_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.first_copies(read_table(spark, data_dir, "order_records"))
 
 
+def order_copy_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the copies of each order, earliest first, to trace how its status moved."""
+    return duplicates.numbered_copies(read_table(spark, data_dir, "order_records"))
+
+
 def duplicate_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders sent more than once, with the fields on which the copies differ."""
     return duplicates.order_conflicts(read_table(spark, data_dir, "order_records"))

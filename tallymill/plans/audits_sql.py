@@ -89,6 +89,13 @@ QUALIFY row_number() OVER (
     PARTITION BY order_id ORDER BY created_at NULLS LAST, file_date, record_id) = 1
 """
 
+NUMBERED_COPIES = """
+SELECT order_id, created_at, file_date, record_id, payment_status,
+       row_number() OVER (
+           PARTITION BY order_id ORDER BY created_at NULLS LAST, file_date, record_id) AS copy_no
+FROM order_records WHERE order_id IS NOT NULL
+"""
+
 ORDER_CONFLICTS = """
 SELECT order_id, count(*) AS copies,
        count(DISTINCT (customer_id, channel, created_at, payment_status, items)) AS versions,

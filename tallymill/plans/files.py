@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import schemas
 from tallymill.audits.files import type_drift, validate_order_files
-from tallymill.functions.coercion import parse_flag
+from tallymill.functions.coercion import coerce_amount, parse_date, parse_flag
 from tallymill.operators.reshape import decimals_to_doubles
 from tallymill.sales.lines import flat_records, item_columns
 from tallymill.sinks.tables import CatalogTables
-from tallymill.sources.csv_files import parse_deliveries, require_deliveries
+from tallymill.sources.csv_files import deliveries_named, parse_deliveries
 from tallymill.sources.order_files import load_order_records
 from tallymill.sources.tables import read_table
+from tallymill.sources.text_files import require_uploads
 from tallymill.storage import new_work_folder
 
 
@@ -23,6 +24,7 @@ def order_json_load(
     """
     folder = output_dir or new_work_folder(spark, "load")
     uploads = read_table(spark, data_dir, "order_files", spread=True)
+    require_uploads(uploads, "order")
     records = load_order_records(uploads, broken_dir=None if strict else f"{folder}/broken_files")
     lines = decimals_to_doubles(flat_records(records))
     places = ("file_name", "record_no", "line_no")
@@ -37,11 +39,29 @@ def order_file_validation(spark: SparkSession, data_dir: str, strict: bool = Fal
 
 def customer_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered customer files by their own headers, with flags as booleans."""
-    deliveries = require_deliveries(read_table(spark, data_dir, "csv_files"), "customers_")
+    deliveries = deliveries_named(read_table(spark, data_dir, "csv_files"), "customers_")
+    require_uploads(deliveries, "customer")
     rows = parse_deliveries(deliveries, schemas.CUSTOMER.names).drop("complete")
     return rows.withColumn("is_active", parse_flag("is_active"))
 
 
+def refund_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered refund files by their own headers, with typed amounts and dates.
+
+    `complete` is false for the rows of a file that lacks a column: their 0 is no real amount.
+    """
+    deliveries = deliveries_named(read_table(spark, data_dir, "csv_files"), "refunds_")
+    require_uploads(deliveries, "refund")
+    return parse_deliveries(deliveries, schemas.REFUND.names).select(
+        "file_name",
+        "row_no",
+        "order_id",
+        coerce_amount("amount").cast("double").alias("amount_eur"),
+        parse_date("created_at").alias("refund_date"),
+        "complete",
+    )
+
+
 def csv_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the delivered CSV columns whose values suggest an unusual type."""
     return type_drift(read_table(spark, data_dir, "csv_files"))

@@ -1,6 +1,6 @@
 """What the file plans return, stated in DuckDB SQL."""
 
-from tallymill.plans.terms_sql import active, amount, number, quantity, trimmed
+from tallymill.plans.terms_sql import active, amount, number, quantity, time, trimmed
 
 _ORDERS_AS_JSON = """[{
     "order_id": "VARCHAR", "customer_id": "VARCHAR", "channel": "VARCHAR",
@@ -83,6 +83,15 @@ WHERE row_no > 0 AND starts_with(file_name, 'customers_')
 
 LOADED_CUSTOMERS = f"SELECT * EXCLUDE (complete) FROM ({DELIVERED_CUSTOMERS})"
 
+LOADED_REFUNDS = f"""{_CSV_LINES}
+SELECT file_name, row_no, fields[list_position(header, 'order_id')] AS order_id,
+       CAST({amount("fields[list_position(header, 'amount')]")} AS DOUBLE) AS amount_eur,
+       CAST({time("fields[list_position(header, 'created_at')]")} AS DATE) AS refund_date,
+       list_has_all(header, ['order_id', 'amount', 'created_at']) AS complete
+FROM csv_rows JOIN headers USING (file_name)
+WHERE row_no > 0 AND starts_with(file_name, 'refunds_')
+"""
+
 COLUMN_TYPE_DRIFT = f"""{_CSV_LINES}, header_fields AS (
     SELECT file_name, unnest(header) AS name,
            CAST(generate_subscripts(header, 1) AS INTEGER) AS column_no

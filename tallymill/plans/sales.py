@@ -24,7 +24,7 @@ from tallymill.session import run_together
 from tallymill.sinks.tables import save_parquet
 from tallymill.sources.csv_files import deliveries_named
 from tallymill.sources.tables import read_table
-from tallymill.storage import is_single_machine, materialize, new_work_folder
+from tallymill.storage import is_local, materialize, new_work_folder
 
 DATABASE_SETTING = "spark.tallymill.database.url"
 
@@ -37,8 +37,7 @@ def daily_city_sales(spark: SparkSession, data_dir: str, **settings) -> DataFram
     Here and below, `settings` are fields of `SalesSettings`.
     """
     outputs = _outputs(spark, settings)
-    inputs = SalesInputs.from_tables(spark, data_dir)
-    outputs.write_report(daily_report(*inputs, outputs.settings.keep))
+    outputs.write_report(_report(spark, data_dir, outputs.settings))
     return outputs.read_report()
 
 
@@ -52,7 +51,8 @@ def orders_clean(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     outputs = _outputs(spark, settings)
     records, customers, _ = SalesInputs.from_tables(spark, data_dir)
     require_item_fields(records)
-    matched = match_customers(materialize(order_totals(records, outputs.settings.keep)), customers)
+    orders = order_totals(records, outputs.settings.keep, outputs.settings.time_formats)
+    matched = match_customers(materialize(orders), customers)
     outputs.check_times(matched)
     run_together(
         spark, lambda: outputs.write_orders_clean(matched), lambda: outputs.write_undated(matched)
@@ -77,8 +77,7 @@ def rejects_items_export(spark: SparkSession, data_dir: str, **settings) -> Data
 def daily_summary_export(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Export the daily report as CSV, for the period and per date, and return the lines written."""
     outputs = _outputs(spark, settings)
-    inputs = SalesInputs.from_tables(spark, data_dir)
-    outputs.write_summaries(materialize(daily_report(*inputs, outputs.settings.keep)))
+    outputs.write_summaries(materialize(_report(spark, data_dir, outputs.settings)))
     return outputs.read_summary_lines()
 
 
@@ -157,6 +156,11 @@ def customer_delivery_merge(
     return customers.read()
 
 
+def _report(spark: SparkSession, data_dir: str, settings: SalesSettings) -> DataFrame:
+    inputs = SalesInputs.from_tables(spark, data_dir)
+    return daily_report(*inputs, settings.keep, settings.time_formats)
+
+
 def _outputs(spark: SparkSession, settings: dict) -> SalesOutputs:
     output_dir = settings.get("output_dir") or new_work_folder(spark, "sales")
     return SalesOutputs(spark, SalesSettings(**{**settings, "output_dir": output_dir}))
@@ -164,6 +168,6 @@ def _outputs(spark: SparkSession, settings: dict) -> SalesOutputs:
 
 def _embedded_database(spark: SparkSession) -> str:
     """Name a Derby database inside this process, which executors elsewhere could not see."""
-    if not is_single_machine(spark):
+    if not is_local(spark):
         raise ValueError(f"Pass a JDBC url, or set {DATABASE_SETTING}.")
     return "jdbc:derby:memory:tallymill;create=true"

@@ -99,16 +99,15 @@ class LiveCustomers:
         last_first = [F.desc("file_name"), F.desc("row_no")]
         last = top_per_group(rows.where("customer_id IS NOT NULL"), ["customer_id"], last_first, 1)
         source = F.struct("file_name", "row_no")
-        with materialized(last) as arrived:
-            stored = self.table.lookup(arrived).groupBy("customer_id")
-            is_new = F.isnull("held")
-            winners = (
-                arrived.join(stored.agg(F.max(source).alias("held")), "customer_id", "left")
-                .where(is_new | (source > F.col("held")))
-                .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
-                .withColumn("is_active", parse_flag("is_active"))
-            )
-            self.table.merge(winners, batch)
+        stored = self.table.read().groupBy("customer_id").agg(F.max(source).alias("held"))
+        is_new = F.isnull("held")
+        winners = (
+            last.join(stored, "customer_id", "left")
+            .where(is_new | (source > F.col("held")))
+            .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
+            .withColumn("is_active", parse_flag("is_active"))
+        )
+        self.table.merge(winners, batch)
 
     def read(self) -> DataFrame:
         """Read the customers."""

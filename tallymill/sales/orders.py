@@ -4,6 +4,7 @@ An order may be sent many times. Its earliest paid copy with a valid line is the
 An order gives one sale for each active row that its customer has in the customer table.
 """
 
+from collections.abc import Sequence
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
@@ -74,7 +75,9 @@ def kept_lines(records: DataFrame, keep: Keep = Keep.FIRST_LINE) -> DataFrame:
     return kept if keep == Keep.FIRST_LINE else explode_lists(kept).where(~is_rejected())
 
 
-def order_totals(records: DataFrame, keep: Keep = Keep.FIRST_LINE) -> DataFrame:
+def order_totals(
+    records: DataFrame, keep: Keep = Keep.FIRST_LINE, time_formats: Sequence[str] = ()
+) -> DataFrame:
     """Give one row per order: its record's fields, its date and the totals of its kept lines.
 
     `order_date` is null if the time is unreadable. The sums reuse the shuffle by `order_id`.
@@ -90,7 +93,7 @@ def order_totals(records: DataFrame, keep: Keep = Keep.FIRST_LINE) -> DataFrame:
         orders = lines.select(*header, *measures)
     else:
         orders = lines.groupBy(header).agg(*sums_of(*measures))
-    return orders.withColumn("order_date", parse_date("created_at"))
+    return orders.withColumn("order_date", parse_date("created_at", time_formats))
 
 
 def whole_orders(records: DataFrame) -> DataFrame:

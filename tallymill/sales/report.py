@@ -22,13 +22,18 @@ REPORT_COLUMNS = (*REPORT_KEYS, *COUNTS, *SUMS, "net_revenue_eur")
 
 
 def daily_report(
-    records: DataFrame, customers: DataFrame, refunds: DataFrame, keep: Keep = Keep.FIRST_LINE
+    records: DataFrame,
+    customers: DataFrame,
+    refunds: DataFrame,
+    keep: Keep = Keep.FIRST_LINE,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Build the report from the raw inputs, with money as exact decimals.
 
     A refund counts on the date of its order, and only if that order is reported.
     """
-    return report_from_orders(with_refunds(order_totals(records, keep), refunds), customers)
+    orders = order_totals(records, keep, time_formats)
+    return report_from_orders(with_refunds(orders, refunds), customers)
 
 
 def report_from_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Settings of the sales job."""
 
 import re
-from dataclasses import dataclass, fields
+from collections.abc import Sequence
+from dataclasses import dataclass, field, fields
 from pathlib import Path
 from typing import Self
 
+import yaml
+
 from tallymill.sales.orders import Keep
 from tallymill.sinks.csv_export import CsvFormat
 
@@ -21,10 +24,12 @@ class SalesSettings:
         multiline_input: Whether fields of the two CSV inputs may hold line breaks.
         output_dir: Folder for the exports, and by default for the tables.
         table_target: A JDBC URL, or a folder for Parquet tables.
+        table_connections: How many connections may write to a database at once.
         csv_sep: Separator of the exports. The inputs always use commas.
         csv_encoding: Encoding of the exports.
         csv_float_format: Money format of the exports, from `%.0f` to `%.6f`.
         keep: Whether an order counts with its first line or with all its lines.
+        time_formats: Spark datetime patterns to accept besides `Y-M-D` and `Y-M-D H:M:S`.
         strict: Whether an unreadable time fails the run instead of being set aside.
     """
 
@@ -33,10 +38,12 @@ class SalesSettings:
     multiline_input: bool = False
     output_dir: str = "data/out"
     table_target: str | None = None
+    table_connections: int = 8
     csv_sep: str = ";"
     csv_encoding: str = "utf-8"
     csv_float_format: str = "%.2f"
     keep: Keep = Keep.FIRST_LINE
+    time_formats: Sequence[str] = field(default_factory=list)
     strict: bool = False
 
     def __post_init__(self) -> None:
@@ -48,10 +55,8 @@ class SalesSettings:
     @classmethod
     def from_file(cls, path: str | Path) -> Self:
         """Read settings from a YAML file. An unknown key is an error, as it is likely a typo."""
-        import yaml
-
         values = yaml.safe_load(Path(path).read_text(encoding="utf-8")) or {}
-        if unknown := sorted(values.keys() - {field.name for field in fields(cls)}):
+        if unknown := sorted(values.keys() - {known.name for known in fields(cls)}):
             raise ValueError(f"Unknown settings in {path}: {', '.join(unknown)}")
         return cls(**values)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tallymill import schemas
-from tallymill.errors import BrokenFileError, MissingInputError
+from tallymill.errors import BrokenFileError
 from tallymill.sources.records import from_records
 from tallymill.sources.text_files import read_whole_files
 from tallymill.storage import materialize, zero_length_files
@@ -75,10 +75,8 @@ def load_order_records(uploads: DataFrame, *, broken_dir: str | None = None) ->
     """Parse the uploads once and return the records of all sound files.
 
     The names of broken files are written to `broken_dir`. Without that folder the load is
-    strict and a broken file raises `BrokenFileError`. No file at all is always an error.
+    strict and a broken file raises `BrokenFileError`.
     """
-    if uploads.isEmpty():
-        raise MissingInputError("There is no order file.")
     # Flat records, with one marker row per broken file, store and scan far better than one
     # nested row per file.
     loaded = materialize(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.errors import MissingInputError
+from tallymill.operators.reshape import has_rows
 from tallymill.storage import count_matches
 
 
@@ -13,6 +14,12 @@ def require_input(spark: SparkSession, pattern: str) -> None:
         raise MissingInputError(f"No input found at {pattern}")
 
 
+def require_uploads(uploads: DataFrame, kind: str) -> None:
+    """Raise `MissingInputError` if a table of whole files holds no file."""
+    if not has_rows(uploads):
+        raise MissingInputError(f"There is no {kind} file.")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a UTF-8 text file, or a folder of them, with one row per line in column `value`."""
     require_input(spark, path)

@@ -26,19 +26,19 @@ _RUN_ID = uuid.uuid4().hex
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder.
     """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not is_single_machine(spark):
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     return _temporary_folder()
 
 
-def is_single_machine(spark: SparkSession) -> bool:
-    """Tell whether the whole session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the whole session runs inside one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:

@@ -138,5 +138,5 @@ def test_recommendations_run_short_only_when_the_catalogue_does(records):
         record(3, "3", *basket("jam"), customer="jam only"),
         record(4, None, *basket("tea", None), customer="tea only"),
     )
-    offers = recommend(feed).orderBy("customer_id", "place").collect()
+    offers = recommend(feed, min_baskets=2).orderBy("customer_id", "place").collect()
     assert [row.sku for row in offers] == ["tea", "cup", "pot", "pot", "jam", "cup"]

@@ -37,6 +37,7 @@ STATEMENTS = {
     files.order_json_load: files_sql.UPLOADED_LINES,
     files.order_file_validation: files_sql.ORDER_FILE_STATUS,
     files.customer_csv_load: files_sql.LOADED_CUSTOMERS,
+    files.refund_csv_load: files_sql.LOADED_REFUNDS,
     files.csv_type_drift: files_sql.COLUMN_TYPE_DRIFT,
     files.order_archive_table: files_sql.ARCHIVED_ORDERS,
     audits.sales_stage_counts: audits_sql.STAGE_COUNTS,
@@ -46,6 +47,7 @@ STATEMENTS = {
     audits.late_order_arrivals: audits_sql.LATE_ARRIVALS,
     audits.distinct_order_records: audits_sql.DISTINCT_VERSIONS,
     audits.orders_keep_first: audits_sql.FIRST_COPIES,
+    audits.order_copy_numbers: audits_sql.NUMBERED_COPIES,
     audits.duplicate_order_conflicts: audits_sql.ORDER_CONFLICTS,
     audits.duplicate_customer_impact: audits_sql.REPEATED_CUSTOMERS,
     audits.resubmitted_orders: audits_sql.RESUBMISSIONS,
@@ -56,6 +58,8 @@ STATEMENTS = {
     audits.payment_status_normalize: audits_sql.NORMALIZED_STATUSES,
     audits.city_spelling_groups: audits_sql.CITY_SPELLINGS,
     analytics.money_ledger: analytics_sql.MONEY_LEDGER,
+    analytics.order_net_revenue: analytics_sql.NET_BY_ORDER,
+    analytics.refund_totals_by_order: analytics_sql.REFUND_TOTALS,
     analytics.refund_amount_lists: analytics_sql.REFUND_LISTS,
     analytics.daily_cash_flow: analytics_sql.CASH_FLOW,
     analytics.monthly_sales_subtotals: analytics_sql.MONTHLY_SUBTOTALS,

@@ -100,16 +100,21 @@ def test_job_writes_every_output(spark, settings_for, tmp_path):
 
 def test_job_follows_its_settings(spark, settings_for, tmp_path):
     settings = settings_for(
-        order_pattern="orders_*-01.json",
         table_target="jdbc:derby:memory:job;create=true",
         csv_sep=",",
-        csv_encoding="iso-8859-1",
+        csv_encoding="cp1252",
         csv_float_format="%.1f",
         keep="whole_order",
+        time_formats=["yyyy-MM-dd'T'HH:mm:ss"],
+        strict=True,
     )
     assert run_sales_job(spark, settings).first().gross_revenue_eur == 122.5
-    summary = exported_text(tmp_path / "out" / "daily_summary_all", "latin-1")
-    assert summary.splitlines()[1:] == ["2025-03-01,S\xe8te,web,1,1,4,122.5,-1.3,121.3"]
+    summary = exported_text(tmp_path / "out" / "daily_summary_all", "cp1252")
+    assert summary.splitlines()[1:] == [
+        "2025-03-01,S\xe8te,web,1,1,4,122.5,-1.3,121.3",
+        "2025-03-04,,web,1,1,2,12.0,0.0,12.0",
+        "2025-03-04,S\xe8te,web,2,1,2,2.0,0.0,2.0",
+    ]
 
 
 @pytest.mark.parametrize(

@@ -5,12 +5,8 @@ import pytest
 from tallymill import schemas
 from tallymill.audits.files import validate_order_files
 from tallymill.errors import BrokenFileError, MissingFieldError, MissingInputError
-from tallymill.sources.csv_files import (
-    parse_deliveries,
-    read_csv,
-    read_csv_inferred,
-    require_deliveries,
-)
+from tallymill.plans.files import customer_csv_load, order_json_load
+from tallymill.sources.csv_files import parse_deliveries, read_csv, read_csv_inferred
 from tallymill.sources.order_files import broken_files, load_order_records, parse_order_files
 from tallymill.sources.records import from_records
 from tallymill.sources.text_files import read_lines
@@ -53,11 +49,10 @@ def test_strict_load_names_the_broken_file(uploads):
         load_order_records(uploads(first="[]", second="["))
 
 
-def test_load_needs_a_file(uploads):
+@pytest.mark.parametrize("load", [order_json_load, customer_csv_load])
+def test_load_needs_a_file(spark, empty_dir, load):
     with pytest.raises(MissingInputError):
-        load_order_records(uploads())
-    with pytest.raises(MissingInputError):
-        require_deliveries(uploads(refunds_1="order_id"), "customers_")
+        load(spark, empty_dir)
 
 
 def test_strict_validation_names_the_file_and_the_field(uploads):

@@ -27,7 +27,7 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert_rows(lasting, [(0,)])
 
 
-def test_only_a_single_machine_may_go_without_a_shared_folder():
+def test_only_a_local_session_may_go_without_a_shared_folder():
     assert Path(storage.shared_folder(session_without_shared_folder("local[2]"))).is_dir()
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
         storage.shared_folder(session_without_shared_folder("yarn"))
