@@ -8,7 +8,7 @@ from tallymill.functions.coercion import parse_number
 from tallymill.functions.text import SPACE
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import top_per_group
-from tallymill.sources.csv_files import split_deliveries, unquote
+from tallymill.sources.csv_files import read_headers, split_rows, unquote
 from tallymill.sources.order_files import parse_order_files
 from tallymill.storage import materialize
 
@@ -64,8 +64,9 @@ def type_drift(uploads: DataFrame) -> DataFrame:
     for type_name, condition in fits.items():
         inferred = inferred.when(F.bool_and(condition), type_name)
     columns = materialize(
-        split_deliveries(uploads)
-        .select("*", F.posexplode("header").alias("index", "column_name"))
+        split_rows(read_headers(uploads))
+        .select("*", F.posexplode_outer("header").alias("index", "column_name"))
+        .where("index IS NOT NULL")
         .withColumn("value", F.when(F.col("row_no") > 0, unquote(F.get("fields", "index"))))
         .groupBy("file_name", (F.col("index") + 1).alias("column_no"), "column_name")
         .agg(F.count(value).alias("filled"), inferred.otherwise("string").alias("inferred_type"))

@@ -74,6 +74,11 @@ def leading_prices() -> Column:
     return F.slice(prices, 1, F.when(F.get(prices, 0).contains("-"), F.size(prices)).otherwise(1))
 
 
+def has_valid_line() -> Column:
+    """Tell whether a record's list of prices holds one that is not rejected."""
+    return F.exists("item_unit_price", lambda price: ~is_negative(price))
+
+
 def line_value(quantity: Column, price: Column) -> Column:
     """Multiply a whole quantity by a price, exactly."""
     return quantity.cast("decimal(12,0)") * price

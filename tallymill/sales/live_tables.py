@@ -17,7 +17,7 @@ from tallymill.operators.sets import append_labelled
 from tallymill.sales.customers import active_customers
 from tallymill.sales.orders import EARLIEST, Keep, clean_rows, order_totals
 from tallymill.sinks.batches import BatchLog, KeyedTable
-from tallymill.sources.csv_files import has_columns, parse_deliveries, split_deliveries
+from tallymill.sources.csv_files import has_columns, parse_deliveries, read_headers
 from tallymill.storage import materialized
 
 
@@ -89,9 +89,9 @@ class LiveCustomers:
         batch = self.table.next_batch()
         columns = schemas.CUSTOMER.names
         rows = parse_deliveries(deliveries, columns).where("complete")
-        headers = split_deliveries(deliveries).where("row_no = 0")
+        incomplete = read_headers(deliveries).where(~has_columns(columns))
         unusable = {
-            "missing_column": headers.where(~has_columns(columns)).select("file_name", "row_no"),
+            "missing_column": incomplete.select("file_name"),
             "missing_id": rows.where("customer_id IS NULL").select("file_name", "row_no"),
         }
         self._set_aside.append(append_labelled(unusable, "reason"), batch)
@@ -114,5 +114,5 @@ class LiveCustomers:
         return self.table.read().drop("file_name", "row_no")
 
     def read_set_aside(self) -> DataFrame:
-        """List what could not be merged, with the `reason`; row 0 stands for a whole file."""
+        """List what could not be merged, with the `reason`; a whole file has no `row_no`."""
         return self._set_aside.read().distinct()

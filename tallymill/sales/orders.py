@@ -10,15 +10,15 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.coercion import is_negative, parse_date
+from tallymill.functions.coercion import parse_date
 from tallymill.functions.columns import sums_of
 from tallymill.operators.dedup import keep_first
 from tallymill.operators.joins import balanced_join
 from tallymill.sales.customers import active_customers
 from tallymill.sales.lines import (
     explode_lists,
+    has_valid_line,
     is_rejected,
-    item_columns,
     item_lists,
     leading_prices,
     paid_records,
@@ -58,21 +58,15 @@ def earliest(records: DataFrame) -> tuple[str, ...]:
 
 
 def kept_lines(records: DataFrame, keep: Keep = Keep.FIRST_LINE) -> DataFrame:
-    """Keep the valid lines that count for each `order_id`; null ids form one order.
-
-    Records compete with their first valid line. Only the winners are exploded in full.
-    """
-    candidates = (
-        item_lists(paid_records(records))
-        .select("*", F.posexplode(leading_prices()).alias("first_valid", "first_price"))
-        .where(~is_negative("first_price"))
-    )
+    """Keep the valid lines that count for each `order_id`; null ids form one order."""
+    lists = item_lists(paid_records(records))
     if keep == Keep.FIRST_LINE:
-        line = {name: F.get(name, "first_valid") for name in item_columns(candidates)}
-        candidates = candidates.withColumns(line)
-    order = [*earliest(records), "first_valid"]
-    kept = keep_first(candidates, ["order_id"], order).drop("first_valid", "first_price")
-    return kept if keep == Keep.FIRST_LINE else explode_lists(kept).where(~is_rejected())
+        leading = explode_lists(lists.withColumn("item_unit_price", leading_prices()))
+        order = [*earliest(records), "line_no"]
+        return keep_first(leading.where(~is_rejected()), ["order_id"], order)
+    # Records compete whole, and only the winners are exploded.
+    winners = keep_first(lists.where(has_valid_line()), ["order_id"], earliest(records))
+    return explode_lists(winners).where(~is_rejected())
 
 
 def order_totals(

@@ -54,20 +54,24 @@ def deliveries_named(uploads: DataFrame, prefix: str) -> DataFrame:
     return uploads.where(F.substring_index("file_name", "/", -1).startswith(prefix))
 
 
-def split_deliveries(uploads: DataFrame) -> DataFrame:
-    """Split each upload into lines: `file_name`, `header`, `row_no` and the line's `fields`.
+def read_headers(uploads: DataFrame) -> DataFrame:
+    """Give each upload's `file_name`, its `header` and its non-empty `lines`, header included.
 
-    The header line is row 0 and data rows count from 1. Empty lines are skipped. Fields are
-    still as written; `unquote` gives their values.
+    A body without any line has a null header.
     """
     lines = F.array_remove(F.split("body", r"\r?\n"), "")
     header = F.transform(_split_fields(F.get("lines", 0)), unquote)
-    return (
-        uploads.select("file_name", lines.alias("lines"))
-        .select("file_name", header.alias("header"), "lines")
-        .select("file_name", "header", F.posexplode("lines").alias("row_no", "line"))
-        .select("file_name", "header", "row_no", _split_fields(F.col("line")).alias("fields"))
-    )
+    return uploads.select("file_name", lines.alias("lines")).withColumn("header", header)
+
+
+def split_rows(files: DataFrame) -> DataFrame:
+    """Replace the `lines` of each file with one row per line: its `row_no` and its `fields`.
+
+    The header is row 0. Fields are still as written; `unquote` gives their values.
+    """
+    # With an inner explode, Spark would split each body twice more to filter out empty lists.
+    rows = files.select("*", F.posexplode_outer("lines").alias("row_no", "line"))
+    return rows.withColumn("fields", _split_fields(F.col("line"))).drop("lines", "line")
 
 
 def parse_deliveries(uploads: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -76,16 +80,19 @@ def parse_deliveries(uploads: DataFrame, names: Sequence[str]) -> DataFrame:
     A column is the first of its name in the file's own header. If the header lacks one, it is
     null and `complete` is false. Empty and missing fields are null; surplus ones are ignored.
     """
-    rows = split_deliveries(uploads).where("row_no > 0")
+    indexes = F.array(*[F.array_position("header", name) - 1 for name in names])
+    files = read_headers(uploads).withColumns(
+        {"indexes": indexes.cast("array<int>"), "complete": has_columns(names)}
+    )
     values = [
-        unquote(F.get("fields", (F.array_position("header", name) - 1).cast("int"))).alias(name)
-        for name in names
+        unquote(F.get("fields", F.col("indexes")[number])).alias(name)
+        for number, name in enumerate(names)
     ]
-    return rows.select("file_name", "row_no", *values, has_columns(names).alias("complete"))
+    return split_rows(files).where("row_no > 0").select("file_name", "row_no", *values, "complete")
 
 
 def has_columns(names: Sequence[str]) -> Column:
-    """Tell whether the `header` of a split delivery holds all the names."""
+    """Tell whether a file's `header` holds all the names."""
     return F.size(F.array_except(F.lit(list(names)), "header")) == 0
 
 
@@ -100,4 +107,5 @@ def unquote(field: Column) -> Column:
 
 
 def _split_fields(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))

@@ -64,7 +64,7 @@ def test_customer_deliveries_may_repeat_or_come_late(spark, table, customers, tm
     )
     assert_rows(
         live.read_set_aside(),
-        [("missing_id", "customers_2.csv", 3), ("missing_column", "customers_3.csv", 0)],
+        [("missing_id", "customers_2.csv", 3), ("missing_column", "customers_3.csv", None)],
     )
 
 

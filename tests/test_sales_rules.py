@@ -52,6 +52,12 @@ def test_whole_order_keeps_the_further_lines_of_that_copy(competing):
     assert_rows(kept.select("item_sku"), zip([*WINNERS, "second line"]))
 
 
+@pytest.mark.parametrize(("keep", "lines"), [(Keep.FIRST_LINE, 1), (Keep.WHOLE_ORDER, 5000)])
+def test_very_long_order_that_starts_with_a_rejected_line(records, keep, lines):
+    long_order = records(record(1, "A", item("negative", "-1"), *[item("s")] * 5000))
+    assert kept_lines(long_order, keep).count() == lines
+
+
 def test_repeated_customer_row_doubles_sums_but_no_count(records, customers, refunds):
     report = daily_report(
         records(record(1, "A", ("s", "2", "10")), record(2, None, ("s", "1", "1"))),
