@@ -35,7 +35,7 @@ def numbered_copies(records: DataFrame) -> DataFrame:
 def order_conflicts(records: DataFrame) -> DataFrame:
     """List the orders with several copies, and the fields on which the copies are `differing`.
 
-    A field differs if its least and greatest values do, so no copy is compared with another.
+    A field differs if its least and greatest hashes do, so no copy is compared with another.
     """
     versions = (
         records.where("order_id IS NOT NULL")
@@ -47,9 +47,9 @@ def order_conflicts(records: DataFrame) -> DataFrame:
             F.max("file_date").alias("last_file_date"),
         )
     )
-    # Inside a struct, null is a value that `min` and `max` do not skip.
+    # Hashes give null a value of its own, and keep the aggregation fixed in width.
     differing = [
-        F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in COMPARED_FIELDS
+        F.when(F.min(F.xxhash64(name)) != F.max(F.xxhash64(name)), name) for name in COMPARED_FIELDS
     ]
     return (
         versions.groupBy("order_id")

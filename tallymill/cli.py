@@ -74,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     plan.add_argument("name", choices=all_plans(), metavar="name")
     plan.add_argument("data_dir")
     plan.add_argument("--set", help="pass an argument to the plan", **assignments)
-    plan.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet")
+    plan.add_argument("--save", metavar="FOLDER", help="new folder for the result, as Parquet")
     plan.set_defaults(run=_run_plan)
 
     compare = commands.add_parser("compare", help="compare two Parquet tables by key")
@@ -83,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument("--key", action="append", required=True)
     compare.add_argument("--relative", type=float, default=Tolerance.relative)
     compare.add_argument("--absolute", type=float, default=Tolerance.absolute)
-    compare.add_argument("--save", metavar="FOLDER", help="write every difference as Parquet")
+    compare.add_argument("--save", metavar="FOLDER", help="new folder for the differences")
     compare.set_defaults(run=_run_compare)
 
     words = commands.add_parser("words", help="list the commonest words of a text file or folder")
@@ -156,4 +156,4 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _saved(result: DataFrame, folder: str | None) -> DataFrame:
-    return save_parquet(result, folder) if folder else result
+    return save_parquet(result, folder, "errorifexists") if folder else result

@@ -1,7 +1,7 @@
 """Forecasting each city's daily number of orders.
 
-Most cities sell too little for their own weekdays to show a pattern, so the weekly rhythm is
-learned from all cities together and each city contributes only its level.
+Most cities sell too little for their own weekdays to show a pattern, so the weekly rhythm and the
+growth are learned from all cities together, and each city contributes only its share.
 """
 
 from datetime import date, timedelta
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import or_zero, sums_of
 from tallymill.storage import materialize
 
+# Added to both sides of the growth ratio, so that chance in small counts is not taken for a trend.
+_STEADY_ORDERS = 500
+
 
 def forecast_city_orders(
     report: DataFrame, first_day: date, days: int = 7, history_weeks: int = 3
@@ -28,6 +31,7 @@ def forecast_city_orders(
     )
     is_past = F.col("day") < first_day
     is_recent = is_past & (F.col("day") >= first_day - timedelta(weeks=history_weeks))
+    # One total per day of the history.
     recent = dict(counts.where(is_recent).groupBy("day").sum("orders_count").collect())
 
     city_share = _orders_when(is_recent) / max(sum(recent.values()), 1)
@@ -35,7 +39,7 @@ def forecast_city_orders(
         F.struct(
             F.lit(day).alias("day"),
             _orders_when(F.col("day") == day).alias("orders_count"),
-            _poisson_median(city_share * _usual_total(recent, first_day, day)).alias("forecast"),
+            _poisson_median(city_share * _expected_total(recent, first_day, day)).alias("forecast"),
         )
         for day in (first_day + timedelta(days=ahead) for ahead in range(days))
     ]
@@ -51,12 +55,22 @@ def _orders_when(condition: Column) -> Column:
     return or_zero(F.sum(F.when(condition, F.col("orders_count"))))
 
 
-def _usual_total(totals: dict[date, int], first_day: date, day: date) -> float:
-    """Average the totals of the same weekday as `day`, or of all days if there is none yet."""
+def _expected_total(totals: dict[date, int], first_day: date, day: date) -> float:
+    """Average the past totals of the same weekday, each carried forward by the weekly growth.
+
+    With less than a week of history, all past days stand in for a weekday that is not there.
+    """
     span = (first_day - min(totals, default=first_day)).days
-    past = [first_day - timedelta(days=back) for back in range(1, span + 1)]
+    past = [first_day - timedelta(days=back) for back in range(span, 0, -1)]
     alike = [earlier for earlier in past if earlier.weekday() == day.weekday()] or past
-    return sum(totals.get(earlier, 0) for earlier in alike) / max(len(alike), 1)
+    growth = _weekly_growth([totals.get(earlier, 0) for earlier in past])
+    carried = [totals.get(earlier, 0) * growth ** ((day - earlier).days / 7) for earlier in alike]
+    return sum(carried) / max(len(carried), 1)
+
+
+def _weekly_growth(daily_totals: list[int]) -> float:
+    """Compare the days with those a week before them. Few orders give a growth close to none."""
+    return (sum(daily_totals[7:]) + _STEADY_ORDERS) / (sum(daily_totals[:-7]) + _STEADY_ORDERS)
 
 
 def _poisson_median(mean: Column) -> Column:

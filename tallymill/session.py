@@ -12,6 +12,7 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Lets exports use any encoding that Java knows, such as windows-1252 for spreadsheets.
     "spark.sql.legacy.javaCharsets": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.

@@ -23,8 +23,8 @@ _ROW = r'((?:[^"\r]++|"[^"]*+")*+)\r\n'
 class CsvFormat:
     """How exports are written.
 
-    Null is an empty field, and only fields that need it are quoted. Lines end in CRLF, and so
-    does a line break inside a quoted field.
+    Null is an empty field, and only fields that need it are quoted. Lines end in CRLF. Spark
+    also writes a line feed inside a field as CRLF, and both readers here turn it back.
     """
 
     separator: str = ";"
@@ -67,7 +67,7 @@ def read_export(
 def read_export_lines(
     spark: SparkSession, paths: Sequence[str], csv: CsvFormat = CsvFormat()
 ) -> DataFrame:
-    """Read the data rows of every export under `paths` as written: `file`, `line_no`, `line`."""
+    """Read the data rows of every export under `paths` as text: `file`, `line_no`, `line`."""
     rows = F.regexp_extract_all(F.decode("content", csv.encoding), F.lit(_ROW), 1)
     parts = (
         spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
@@ -83,6 +83,7 @@ def read_export_lines(
         .where("index > 0")
         .join(starts, "path")
         .select("file", (F.col("start") + F.col("index")).alias("line_no"), "line")
+        .withColumn("line", F.replace("line", F.lit("\r\n"), F.lit("\n")))
     )
 
 

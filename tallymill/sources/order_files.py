@@ -31,7 +31,7 @@ def read_order_files(spark: SparkSession, pattern: str) -> DataFrame:
     return uploads.union(from_records(spark, blank, schemas.UPLOAD)) if blank else uploads
 
 
-def parse_order_files(uploads: DataFrame, order_schema: StructType = schemas.ORDER) -> DataFrame:
+def parse_order_files(uploads: DataFrame) -> DataFrame:
     """Parse each upload into `file_name` and its list of `records`, null if it is broken.
 
     Absent fields are null, unknown ones are ignored, and numbers keep their value as text.
@@ -41,7 +41,7 @@ def parse_order_files(uploads: DataFrame, order_schema: StructType = schemas.ORD
     enveloped = F.concat(F.lit('{"arrays":['), "body", F.lit('],"closed":true}'))
     envelope = (
         StructType()
-        .add("arrays", ArrayType(ArrayType(order_schema)))
+        .add("arrays", ArrayType(ArrayType(schemas.ORDER)))
         .add("closed", "boolean")
         .add("damage", "string")
     )
@@ -59,16 +59,28 @@ def parse_order_files(uploads: DataFrame, order_schema: StructType = schemas.ORD
     return parsed.select("file_name", F.when(sound, records).alias("records"))
 
 
-def sound_records(files: DataFrame) -> DataFrame:
-    """List the records of parsed files, with `record_no` counting from 1 in each file."""
-    return files.select("file_name", F.posexplode("records").alias("index", "record")).select(
-        "file_name", (F.col("index") + 1).alias("record_no"), "record.*"
+def unpack_order_files(uploads: DataFrame) -> DataFrame:
+    """Parse the uploads into one row per record, with `record_no` counting from 1 in each file.
+
+    A file without records keeps one row, with a null `record_no`, that tells if it is `broken`.
+    """
+    records = F.posexplode_outer("records").alias("index", "record")
+    return (
+        parse_order_files(uploads)
+        .withColumn("broken", F.isnull("records"))
+        .select("file_name", "broken", records)
+        .select("file_name", "broken", (F.col("index") + 1).alias("record_no"), "record.*")
     )
 
 
-def broken_files(files: DataFrame) -> DataFrame:
-    """List the `file_name` of every parsed file that is broken."""
-    return files.where("records IS NULL").select("file_name")
+def sound_records(unpacked: DataFrame) -> DataFrame:
+    """Pick the records from unpacked files."""
+    return unpacked.where("record_no IS NOT NULL").drop("broken")
+
+
+def broken_files(unpacked: DataFrame) -> DataFrame:
+    """Pick the `file_name` of each broken file from unpacked files."""
+    return unpacked.where("broken").select("file_name")
 
 
 def load_order_records(uploads: DataFrame, *, broken_dir: str | None = None) -> DataFrame:
@@ -77,17 +89,10 @@ def load_order_records(uploads: DataFrame, *, broken_dir: str | None = None) ->
     The names of broken files are written to `broken_dir`. Without that folder the load is
     strict and a broken file raises `BrokenFileError`.
     """
-    # Flat records, with one marker row per broken file, store and scan far better than one
-    # nested row per file.
-    loaded = materialize(
-        parse_order_files(uploads)
-        .select("*", F.isnull("records").alias("broken"))
-        .select("file_name", "broken", F.posexplode_outer("records").alias("index", "record"))
-        .select("file_name", "broken", (F.col("index") + 1).alias("record_no"), "record.*")
-    )
-    broken = loaded.where("broken").select("file_name")
+    unpacked = materialize(unpack_order_files(uploads))
+    broken = broken_files(unpacked)
     if broken_dir:
         broken.hint("rebalance").write.mode("overwrite").text(broken_dir)
     elif names := [row.file_name for row in broken.orderBy("file_name").take(_NAMES_IN_ERROR)]:
         raise BrokenFileError(f"Not a JSON array of orders: {', '.join(names)}")
-    return loaded.where("record_no IS NOT NULL").drop("broken")
+    return sound_records(unpacked)

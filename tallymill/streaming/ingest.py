@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.operators.sets import append_labelled
 from tallymill.sales.lines import is_rejected, item_lines, paid_records, priced
 from tallymill.sinks.batches import BatchLog
-from tallymill.sources.order_files import broken_files, parse_order_files, sound_records
+from tallymill.sources.order_files import broken_files, sound_records, unpack_order_files
 from tallymill.storage import cached
 from tallymill.streaming.runner import StreamOptions, start_batches
 
@@ -38,7 +38,7 @@ class OrderIngest:
         return append_labelled(outputs, "output").select(*self.accepted.schema.names, "output")
 
     def _route(self, uploads: DataFrame, batch: int) -> None:
-        with cached(parse_order_files(uploads)) as files:
+        with cached(unpack_order_files(uploads)) as files:
             lines = item_lines(paid_records(sound_records(files)))
             self.broken.append(broken_files(files), batch)
             self.rejected.append(priced(lines.where(is_rejected())), batch)

@@ -24,8 +24,9 @@ def test_plans_are_listed_with_their_purpose(capsys):
 
 def test_plan_takes_typed_arguments_and_saves_its_result(spark, empty_dir, tmp_path):
     period = ["--set", "first_day=2025-01-30", "--set", "last_day=2025-02-01"]
-    assert main(["plan", "missing_order_days", empty_dir, *period, "--save", str(tmp_path)]) == 0
-    assert spark.read.parquet(str(tmp_path)).where("missing").count() == 3
+    saved = str(tmp_path / "days")
+    assert main(["plan", "missing_order_days", empty_dir, *period, "--save", saved]) == 0
+    assert spark.read.parquet(saved).where("missing").count() == 3
 
 
 def test_sales_job_reports_bad_input(tmp_path, capsys):

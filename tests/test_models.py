@@ -112,6 +112,13 @@ def test_forecast_follows_the_weekday_and_ignores_the_days_it_forecasts(table):
     assert [row.forecast for row in forecast] == [7, 7, 7, 7, 70, 7, 7]
 
 
+def test_forecast_carries_growth_forward(table):
+    past = [(f"2025-03-{4 + n:02}", "Arles", 100_000 * 2 ** (n // 7)) for n in range(21)]
+    report = table("date string, city string, orders_count bigint", *past)
+    forecast = forecast_city_orders(report, date(2025, 3, 25), days=1).first().forecast
+    assert forecast == pytest.approx(800_000, rel=0.01)
+
+
 def test_recommendations_hit_more_often_than_best_sellers(spark, sample_dir):
     owned, bought_later = defaultdict(set), set()
     for customer, sku, is_later in sql_rows(sample_dir, PURCHASES):

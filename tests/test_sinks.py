@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 
 from tallymill.errors import PublishError
 from tallymill.sinks.batches import BatchLog, KeyedTable
-from tallymill.sinks.csv_export import CsvFormat, export_csv, read_export_lines
+from tallymill.sinks.csv_export import CsvFormat, export_csv, read_export, read_export_lines
 from tallymill.sinks.tables import CatalogTables, DatabaseTables
 from tallymill.sinks.text_export import export_lines
 from tallymill.sources.text_files import read_lines
@@ -34,6 +34,14 @@ def test_csv_format_is_a_setting(spark, table, tmp_path):
     assert read_export_lines(spark, [str(tmp_path)], csv).first().line == "S\xe8te; 2|1.3"
 
 
+def test_line_breaks_inside_fields_come_back_as_they_were(spark, table, tmp_path):
+    values = ["a\nb", "c\r\nd", "e\rf"]
+    export_csv(table("text string", *values), str(tmp_path))
+    assert_rows(read_export(spark, str(tmp_path), ["text"]).select("text"), zip(values))
+    lines = read_export_lines(spark, [str(tmp_path)]).select("line")
+    assert_rows(lines, [(f'"{value}"',) for value in values])
+
+
 def test_lines_of_a_large_export_are_numbered_across_its_parts(spark, tmp_path, as_if_large):
     export_csv(spark.range(1, 101), str(tmp_path / "numbers"), order=["id"])
     assert len(list(tmp_path.glob("numbers/part-*"))) > 1

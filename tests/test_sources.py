@@ -7,7 +7,7 @@ from tallymill.audits.files import validate_order_files
 from tallymill.errors import BrokenFileError, MissingFieldError, MissingInputError
 from tallymill.plans.files import customer_csv_load, order_json_load
 from tallymill.sources.csv_files import parse_deliveries, read_csv, read_csv_inferred
-from tallymill.sources.order_files import broken_files, load_order_records, parse_order_files
+from tallymill.sources.order_files import broken_files, load_order_records, unpack_order_files
 from tallymill.sources.records import from_records
 from tallymill.sources.text_files import read_lines
 from tests.awkward_data import DAMAGED_BODIES
@@ -33,7 +33,7 @@ def test_anything_but_one_array_of_orders_is_broken(table):
     lax_json = ["[{},]", '[{"qty": NaN}]', '[{"a": 01}]', "[{}]]}", '[{"order_id": "A"}, {"ord']
     bodies = [*DAMAGED_BODIES, *lax_json]
     files = table(schemas.UPLOAD, *[(body, body) for body in [*bodies, "[]", " [{}]\n"]])
-    assert_rows(broken_files(parse_order_files(files)), [(body,) for body in bodies])
+    assert_rows(broken_files(unpack_order_files(files)), [(body,) for body in bodies])
 
 
 def test_lenient_load_sets_broken_files_aside(uploads, tmp_path):
