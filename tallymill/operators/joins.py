@@ -5,7 +5,8 @@ never for a full outer join. These joins do not depend on that: the rows of a ho
 into slices, and its partners on the other side are repeated once per slice. Which keys count as
 hot only changes the layout of the work. The result is always that of a plain join.
 
-Nothing is broadcast by hint; Spark still does so by itself when a side is small.
+If the right side is within `spark.sql.autoBroadcastJoinThreshold`, Spark broadcasts it. The left
+side is then not shuffled at all, so the search for hot keys is skipped.
 """
 
 from collections.abc import Sequence
@@ -46,6 +47,8 @@ def balanced_join(
         raise ValueError(f"Unknown join kind {how!r}; choose from {', '.join(JOIN_KINDS)}.")
     if profile is not None and how in ("right", "full"):
         raise ValueError(f"A {how} join must look for hot keys in the left side itself.")
+    if how in LOOKUP_KINDS and _will_be_broadcast(right):
+        return left.join(right, key, how)
     hot_left, hot_right = hot_keys(key, left if profile is None else profile, right)
     if how == "inner":
         return _sliced_join(left, right, key, how, hot_left, hot_right)
@@ -74,6 +77,8 @@ def lookup_join(
     """
     if how not in LOOKUP_KINDS:
         raise ValueError(f"Unknown join kind {how!r}; choose from {', '.join(LOOKUP_KINDS)}.")
+    if _will_be_broadcast(lookup):
+        return facts.join(lookup, key, how)
     (hot,) = hot_keys(key, facts if profile is None else profile)
     return _sliced_join(facts, lookup, key, how, hot, [])
 
@@ -102,6 +107,12 @@ def hot_keys(key: str, *sides: DataFrame) -> list[list]:
     return [[k for k, side in side_of.items() if side == index] for index in range(len(sides))]
 
 
+def _will_be_broadcast(frame: DataFrame) -> bool:
+    """Compare the planner's own estimate of a table's size with its limit for broadcasts."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def _sliced_join(
     left: DataFrame, right: DataFrame, key: str, how: str, hot_left: Sequence, hot_right: Sequence
 ) -> DataFrame:

@@ -13,6 +13,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Deliveries are mostly small files; at the default of 4 MB, a task would take only 32 of them.
+    "spark.sql.files.openCostInBytes": "1m",
     # Lets exports use any encoding that Java knows, such as windows-1252 for spreadsheets.
     "spark.sql.legacy.javaCharsets": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import JOIN_KINDS, LOOKUP_KINDS, balanced_join, hot_keys, lookup_join
+from tallymill.session import changed_settings
+from tests.support import physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -59,6 +61,13 @@ def test_hot_and_null_keys_reach_many_tasks(left, right):
     assert tasks["plain"] == 1
 
 
+def test_small_side_is_broadcast_and_nothing_is_sliced(spark, left, table):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        steps = physical_plan(balanced_join(left, table("key string", "hot"), "key"))
+    assert "BroadcastHashJoin" in steps
+    assert "_slice" not in steps
+
+
 def test_unusable_arguments_are_refused(left, right):
     with pytest.raises(ValueError, match="Unknown join kind"):
         balanced_join(left, right, "key", "cross")
