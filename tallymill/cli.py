@@ -4,14 +4,13 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
-from dataclasses import replace
 
 import yaml
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import schemas
 from tallymill.analytics.words import Words, top_words
-from tallymill.errors import InputError
+from tallymill.errors import InputError, SettingsError
 from tallymill.operators.compare import Tolerance, reach_verdict, row_differences
 from tallymill.plans.catalog import all_plans, purpose
 from tallymill.sales.job import run_sales_job
@@ -116,8 +115,7 @@ def _assignment(text: str) -> tuple[str, object]:
 
 
 def _run_sales(spark: SparkSession, options: argparse.Namespace) -> None:
-    settings = SalesSettings.from_file(options.settings) if options.settings else SalesSettings()
-    run_sales_job(spark, replace(settings, **dict(options.set))).show()
+    run_sales_job(spark, SalesSettings.load(options.settings, **dict(options.set))).show()
 
 
 def _run_plan(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -150,7 +148,7 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     }
     job, needed = STREAM_JOBS[options.job]
     if missing := [f"--{name}" for name in needed if not getattr(options, name)]:
-        raise InputError(f"{options.job} needs {' and '.join(missing)}")
+        raise SettingsError(f"{options.job} needs {' and '.join(missing)}")
     inputs = [readers[name](getattr(options, name)) for name in needed]
     job(spark, options.folder).start(*inputs, StreamOptions(options.interval)).awaitTermination()
 

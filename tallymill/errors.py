@@ -5,6 +5,10 @@ class InputError(ValueError):
     """The input cannot be processed as it is."""
 
 
+class SettingsError(InputError):
+    """A setting is unknown, or its value is not allowed."""
+
+
 class MissingInputError(InputError):
     """A required file is not there."""
 

@@ -9,7 +9,8 @@ hands its changes on as signed rows: what was taken back and what was put in its
 3. `daily_city_sales` is the report.
 
 Every step reads its input from the step before in storage and is skipped once it is complete,
-so a merge that stopped anywhere is finished by running it again.
+so a merge that stopped anywhere is finished by running it again. One that got past the first
+step is also finished by the next merge.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -88,15 +89,10 @@ class LiveReport:
         if not self._cities.has(0):
             raise ValueError("Call fix_customers before the first merge.")
         self._merge_orders(batch, records, refunds)
-
-        orders = self._orders.changes(batch).select("order_id", "kept.*", "refunds_eur", "sign")
-        self._customer_days.add(
-            _signed(order_measures(orders), count="sales"), batch, while_counted="sales"
-        )
-
-        days = _signed(self._customer_days.changes(batch), count="unique_customers")
-        groups = group_totals(days.join(self._cities.read([0]), "customer_id"), REPORT_KEYS)
-        self._report.add(groups, batch, while_counted="unique_customers")
+        first_pending = self._report.next_batch()
+        for stored in self._orders.batches():
+            if stored >= first_pending:
+                self._carry_to_report(stored)
 
     def read(self) -> DataFrame:
         """Read the current report."""
@@ -131,6 +127,15 @@ class LiveReport:
         )
         self._orders.combine(arrived, batch, {"kept": _earlier, "refunds_eur": add_to_stored})
 
+    def _carry_to_report(self, batch: int) -> None:
+        orders = self._orders.changes(batch).select("order_id", "kept.*", "refunds_eur", "sign")
+        sales = _signed(order_measures(orders), count="sales")
+        self._customer_days.add(sales, batch, while_counted="sales")
+
+        days = _signed(self._customer_days.changes(batch), count="unique_customers")
+        groups = group_totals(days.join(self._cities.read([0]), "customer_id"), REPORT_KEYS)
+        self._report.add(groups, batch, while_counted="unique_customers")
+
 
 def _earlier(stored: Column, new: Column) -> Column:
     """Pick the earlier of two kept lines, either of which may be null."""

@@ -8,6 +8,7 @@ from typing import Self
 
 import yaml
 
+from tallymill.errors import SettingsError
 from tallymill.sales.orders import Keep
 from tallymill.sinks.csv_export import CsvFormat
 
@@ -48,16 +49,22 @@ class SalesSettings:
 
     def __post_init__(self) -> None:
         if not _MONEY_FORMAT.fullmatch(self.csv_float_format):
-            raise ValueError(f"csv_float_format must be %.0f to %.6f, not {self.csv_float_format}")
+            raise SettingsError("csv_float_format must be one of %.0f to %.6f")
         if self.keep not in list(Keep):
-            raise ValueError(f"keep must be {' or '.join(Keep)}, not {self.keep}")
+            raise SettingsError(f"keep must be {' or '.join(Keep)}")
+        if isinstance(self.time_formats, str):
+            raise SettingsError("time_formats must be a list")
 
     @classmethod
-    def from_file(cls, path: str | Path) -> Self:
-        """Read settings from a YAML file. An unknown key is an error, as it is likely a typo."""
-        values = yaml.safe_load(Path(path).read_text(encoding="utf-8")) or {}
+    def load(cls, path: str | Path | None = None, /, **overrides) -> Self:
+        """Take settings from a YAML file, if any, and then from `overrides`.
+
+        An unknown name is an error, as it is most likely a typing mistake.
+        """
+        from_file = yaml.safe_load(Path(path).read_text(encoding="utf-8")) if path else None
+        values = {**(from_file or {}), **overrides}
         if unknown := sorted(values.keys() - {known.name for known in fields(cls)}):
-            raise ValueError(f"Unknown settings in {path}: {', '.join(unknown)}")
+            raise SettingsError(f"Unknown settings: {', '.join(unknown)}")
         return cls(**values)
 
     @property

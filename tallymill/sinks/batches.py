@@ -86,9 +86,13 @@ class KeyedTable:
         """Tell whether a batch has been merged."""
         return self._changes.has(batch)
 
+    def batches(self) -> list[int]:
+        """List the merged batches, in rising order."""
+        return self._changes.batches()
+
     def next_batch(self) -> int:
         """Return the number after that of the last merged batch."""
-        return max(self._changes.batches(), default=-1) + 1
+        return max(self.batches(), default=-1) + 1
 
     def read(self) -> DataFrame:
         """Read the current rows. The oldest, largest part is only filtered, never sorted."""
@@ -168,7 +172,7 @@ class KeyedTable:
         return [log.folder(batch) for log in logs for batch in log.batches() if batch < last]
 
     def _is_due(self, batch: int) -> bool:
-        merged = self._changes.batches()
+        merged = self.batches()
         if batch in merged:
             return False
         if merged and batch < merged[-1]:
@@ -183,7 +187,7 @@ class KeyedTable:
 
     def _batches_since_snapshot(self) -> list[int]:
         last = max(self._snapshots.batches(), default=-1)
-        return [batch for batch in self._changes.batches() if batch > last]
+        return [batch for batch in self.batches() if batch > last]
 
     def _parts(self) -> tuple[DataFrame, DataFrame | None]:
         """Return the last snapshot, or else the first batch, and the changes made since."""

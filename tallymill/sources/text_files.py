@@ -7,6 +7,8 @@ from tallymill.errors import MissingInputError
 from tallymill.operators.reshape import has_rows
 from tallymill.storage import count_matches
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def require_input(spark: SparkSession, pattern: str) -> None:
     """Raise `MissingInputError` unless a path or glob pattern matches something."""
@@ -36,7 +38,7 @@ def read_whole_files(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def as_uploads(whole_files: DataFrame) -> DataFrame:
-    """Name the rows of a batch or streaming scan of whole text files after their files."""
-    return whole_files.select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body")
-    )
+    """Turn a batch or streaming scan of whole text files into `file_name` and `body`."""
+    text = F.col("value")
+    body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return whole_files.select(F.col("_metadata.file_path").alias("file_name"), body.alias("body"))

@@ -52,21 +52,34 @@ class RefundMatch:
         return self.pairs.read()
 
     def _match(self, events: DataFrame, batch: int) -> None:
-        earlier = self.pairs.batches()
         with cached(events):
+            old_purchases, old_refunds = self._history_near(events)
             self._refunds.append(events.where("refund_date IS NOT NULL"), batch)
             key = self._purchases.schema.names
             bought = events.where("order_date IS NOT NULL").select(key).distinct()
-            # Narrowing the history to this batch first lets Spark scan it without a shuffle.
-            known = self._purchases.read(earlier).join(bought, key, "left_semi")
+            # Narrowing the history to a small batch first lets Spark scan it without a shuffle.
+            known = old_purchases.join(bought, key, "left_semi")
             self._purchases.append(bought.join(known, key, "left_anti"), batch)
 
         # A pair is new if its refund is new, or if its purchase is new and its refund is not.
-        pairs = self._pair(self._refunds.read([batch]), self._purchases.read([*earlier, batch]))
-        if earlier:
-            waiting = self._refunds.read(earlier)
-            pairs = pairs.union(self._pair(waiting, self._purchases.read([batch])))
-        self.pairs.append(pairs, batch)
+        purchases, refunds = self._purchases.read([batch]), self._refunds.read([batch])
+        pairs = self._pair(refunds, old_purchases.union(purchases))
+        self.pairs.append(pairs.union(self._pair(old_refunds, purchases)), batch)
+
+    def _history_near(self, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Read the earlier purchases and refunds within the return period of a batch's dates.
+
+        The filter reaches the Parquet files, so a batch does not pay for all the years before.
+        """
+        day = F.coalesce("order_date", "refund_date")
+        reach = self._return_days
+        ends = events.agg(F.min(day), F.max(day)).first()
+        first, last = (F.lit(end).cast("date") for end in ends)
+        earlier = self.pairs.batches()
+        return tuple(
+            log.read(earlier).where(F.col(column).between(first - reach, last + reach))
+            for log, column in ((self._purchases, "order_date"), (self._refunds, "refund_date"))
+        )
 
     def _pair(self, refunds: DataFrame, purchases: DataFrame) -> DataFrame:
         return (

@@ -68,6 +68,15 @@ def test_customer_deliveries_may_repeat_or_come_late(spark, table, customers, tm
     )
 
 
+def test_next_merge_finishes_one_that_stopped(spark, records, customers, refunds, tmp_path):
+    report = LiveReport(spark, str(tmp_path))
+    report.fix_customers(customers(("C1", "Arles", "1")))
+    report.merge(0, records(record(1, "A", ITEM)), refunds())
+    stop_before_completion(tmp_path / "daily_city_sales")
+    report.merge(1, records(), refunds(("A", "-3", None)))
+    assert_rows(report.read().select("orders_count", "net_revenue_eur"), [(1, 7.0)])
+
+
 def test_report_is_restated_once_even_after_a_stop(spark, records, customers, refunds, tmp_path):
     report = LiveReport(spark, str(tmp_path))
     report.fix_customers(customers(("C1", "Arles", "1")))

@@ -1,7 +1,6 @@
 """The sales job from files to files. All orders and customers here are made up."""
 
 import json
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -165,13 +164,11 @@ def test_run_without_orders_still_writes_tables_and_headers(spark, settings_for,
 
 def test_example_settings_file_shows_the_defaults():
     example = Path(__file__).parents[1] / "settings.example.yaml"
-    assert SalesSettings.from_file(example) == SalesSettings()
+    assert SalesSettings.load(example, strict=True) == SalesSettings(strict=True)
 
 
-def test_mistaken_settings_are_refused(tmp_path):
-    (tmp_path / "settings.yaml").write_text("csv_separator: ','")
-    with pytest.raises(ValueError, match="csv_separator"):
-        SalesSettings.from_file(tmp_path / "settings.yaml")
-    for name, value in [("csv_float_format", "%g"), ("keep", "all")]:
-        with pytest.raises(ValueError, match=name):
-            replace(SalesSettings(), **{name: value})
+@pytest.mark.parametrize("name", ["csv_separator", "csv_float_format", "keep", "time_formats"])
+def test_mistaken_settings_are_refused(tmp_path, name):
+    (tmp_path / "settings.yaml").write_text(f"{name}: anything")
+    with pytest.raises(errors.SettingsError, match=name):
+        SalesSettings.load(tmp_path / "settings.yaml")

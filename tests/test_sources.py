@@ -9,7 +9,7 @@ from tallymill.plans.files import customer_csv_load, order_json_load
 from tallymill.sources.csv_files import parse_deliveries, read_csv, read_csv_inferred
 from tallymill.sources.order_files import broken_files, load_order_records, unpack_order_files
 from tallymill.sources.records import from_records
-from tallymill.sources.text_files import read_lines
+from tallymill.sources.text_files import read_lines, read_whole_files
 from tests.awkward_data import DAMAGED_BODIES
 from tests.support import assert_rows, exported_text
 
@@ -95,6 +95,11 @@ def test_csv_types_are_inferred_from_all_files(spark, tmp_path):
     assert loaded.dtypes == [("id", "bigint"), ("price", "double"), ("code", "string")]
 
 
+def test_byte_order_mark_is_not_part_of_a_body(spark, tmp_path):
+    (tmp_path / "orders.json").write_text("[]\n", encoding="utf-8-sig")
+    assert read_whole_files(spark, f"{tmp_path}/*.json").first().body == "[]\n"
+
+
 @pytest.mark.parametrize("read", [read_csv_inferred, read_lines])
 def test_missing_file_is_an_error(spark, tmp_path, read):
     with pytest.raises(MissingInputError, match="absent"):
