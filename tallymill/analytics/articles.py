@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.components import connected_components
-from tallymill.operators.itemsets import frequent_pairs, frequent_sets
+from tallymill.operators.itemsets import Baskets, frequent_pairs, frequent_sets
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import top_per_group, with_running_total
 from tallymill.operators.reshape import decimals_to_doubles
 from tallymill.sales.customers import active_customers
 from tallymill.sales.lines import paid_records
 from tallymill.sales.orders import whole_order_lines
-from tallymill.storage import materialize
 
 
 def top_by_city(records: DataFrame, customers: DataFrame, k: int = 20) -> DataFrame:
@@ -56,14 +55,10 @@ def revenue_classes(records: DataFrame, a_percent: int = 80, b_percent: int = 95
     )
 
 
-def basket_members(records: DataFrame) -> DataFrame:
-    """Store the distinct `basket` and `item` rows: each order's articles in all its paid copies."""
-    return materialize(
-        paid_records(records)
-        .select(F.col("order_id").alias("basket"), F.explode("items.sku").alias("item"))
-        .dropna()
-        .distinct()
-    )
+def order_baskets(records: DataFrame) -> Baskets:
+    """Make a basket of each order: its articles in all its paid copies, whatever their prices."""
+    articles = paid_records(records).select("order_id", F.explode("items.sku"))
+    return Baskets.of(articles.toDF("basket", "item"))
 
 
 def bought_together(records: DataFrame, min_baskets: int = 3) -> DataFrame:
@@ -71,12 +66,12 @@ def bought_together(records: DataFrame, min_baskets: int = 3) -> DataFrame:
 
     Lift is how many times more often the two meet than they would by chance.
     """
-    members = basket_members(records)
+    baskets = order_baskets(records)
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     return (
-        frequent_pairs(members, min_baskets)
+        frequent_pairs(baskets, min_baskets)
         .withColumnsRenamed({"item_a": "sku_a", "item_b": "sku_b"})
-        .withColumn("lift", F.col("baskets").cast("double") * _count_baskets(members) / by_chance)
+        .withColumn("lift", F.col("baskets").cast("double") * baskets.count() / by_chance)
     )
 
 
@@ -84,9 +79,9 @@ def frequent_article_sets(
     records: DataFrame, min_baskets: int = 5, min_share: Fraction = Fraction(1, 2000)
 ) -> DataFrame:
     """List the sets of two or more articles in at least `min_baskets` and `min_share` of all."""
-    members = basket_members(records)
-    needed = max(min_baskets, math.ceil(_count_baskets(members) * min_share))
-    return frequent_sets(members, needed).select(
+    baskets = order_baskets(records)
+    needed = max(min_baskets, math.ceil(baskets.count() * min_share))
+    return frequent_sets(baskets, needed).select(
         F.col("items").alias("skus"), F.size("items").alias("set_size"), "baskets"
     )
 
@@ -99,16 +94,15 @@ def bundles(
     Two articles are linked if at least `min_baskets` baskets hold both, and those are at least
     `min_overlap` of the baskets that hold one or both. A bundle is all that links connect.
     """
-    members = basket_members(records)
+    baskets = order_baskets(records)
     either = F.col("baskets_a") + F.col("baskets_b") - F.col("baskets")
-    links = frequent_pairs(members, min_baskets).where(
+    links = frequent_pairs(baskets, min_baskets).where(
         F.col("baskets") * min_overlap.denominator >= either * min_overlap.numerator
     )
     linked = connected_components(links.select("item_a", "item_b")).toDF("sku", "bundle")
     sizes = linked.groupBy("bundle").agg(F.count("*").alias("bundle_size"))
     return (
-        members.select(F.col("item").alias("sku"))
-        .distinct()
+        baskets.items.select(F.col("item").alias("sku"))
         .join(lookup_join(linked, sizes, "bundle"), "sku", "left")
         .select("sku", F.coalesce("bundle", "sku").alias("bundle"), "bundle_size")
         .fillna({"bundle_size": 1})
@@ -118,7 +112,3 @@ def bundles(
 def _sold(records: DataFrame) -> DataFrame:
     lines = whole_order_lines(records).where("item_sku IS NOT NULL")
     return lines.select("customer_id", F.col("item_sku").alias("sku"), "item_qty", "line_gross")
-
-
-def _count_baskets(members: DataFrame) -> int:
-    return members.select("basket").distinct().count()

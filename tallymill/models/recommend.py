@@ -7,7 +7,7 @@ the votes leave open.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.analytics.articles import basket_members
+from tallymill.analytics.articles import order_baskets
 from tallymill.operators.itemsets import frequent_pairs
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import top_per_group, with_place
@@ -26,7 +26,7 @@ def companions(records: DataFrame, min_baskets: int, min_weight: float) -> DataF
     The weight is the companion's share of all the times the article was bought with another.
     Weights add up to less than 1, so an article has fewer than 1 / `min_weight` companions.
     """
-    pairs = frequent_pairs(basket_members(records), min_baskets)
+    pairs = frequent_pairs(order_baskets(records), min_baskets)
     both_ways = F.expr("stack(2, item_a, item_b, item_b, item_a)").alias("sku", "companion")
     meetings = F.sum("baskets").over(Window.partitionBy("sku")) + _UNSEEN_MEETINGS
     return (

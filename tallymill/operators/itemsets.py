@@ -1,7 +1,7 @@
 """Exact counts of the items that occur together in baskets.
 
-The input is a table of distinct `basket` and `item` rows. Joining it to itself would square a
-runaway basket inside one task. Three steps prevent that, and none of them changes a count:
+Joining the baskets to themselves would square a runaway basket inside one task. Three steps
+prevent that, and none of them changes a count:
 
 1. Items in too few baskets are left out, as they cannot be part of a frequent pair.
 2. The largest baskets are never expanded. A pair that must occur `n` times is still found when
@@ -9,13 +9,16 @@ runaway basket inside one task. Three steps prevent that, and none of them chang
 3. Any other large basket is cut into tiles, and each pair of tiles is counted on its own.
 """
 
+from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.reshape import has_rows
+from tallymill.session import run_together
 from tallymill.storage import materialize
 
 TILE_SIZE = 128
@@ -24,28 +27,52 @@ TILE_SIZE = 128
 _MAX_SET_ASIDE = 63
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
+@dataclass(frozen=True)
+class Baskets:
+    """Baskets and their counts, stored because every search reads them several times.
+
+    Attributes:
+        members: The distinct `basket` and `item` rows.
+        sizes: Each `basket` with its `size`.
+        items: Each `item` with the number of `baskets` that hold it.
+    """
+
+    members: DataFrame
+    sizes: DataFrame
+    items: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        """Store rows of `basket` and `item`, leaving out nulls and repeats."""
+        members = materialize(rows.dropna().distinct())
+        sizes, items = run_together(
+            rows.sparkSession,
+            lambda: materialize(members.groupBy("basket").agg(F.count("*").alias("size"))),
+            lambda: materialize(members.groupBy("item").agg(F.count("*").alias("baskets"))),
+        )
+        return cls(members, sizes, items)
+
+    def count(self) -> int:
+        """Count the baskets."""
+        return self.sizes.count()
+
+
+def frequent_pairs(baskets: Baskets, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """Find the pairs held by at least `min_baskets` baskets.
 
     Returns `item_a` < `item_b`, the `baskets` holding both, and `baskets_a` and `baskets_b`
-    holding each. `members` is read several times, so it should be stored.
+    holding each.
     """
-    large = materialize(members.groupBy("basket").count().where(F.col("count") > tile_size))
-    largest = large.orderBy(F.desc("count"), "basket").take(min(min_baskets - 1, _MAX_SET_ASIDE))
+    large = baskets.sizes.where(F.col("size") > tile_size)
+    largest = large.orderBy(F.desc("size"), "basket").take(min(min_baskets - 1, _MAX_SET_ASIDE))
     aside = [row.basket for row in largest]
+    common = baskets.items.where(F.col("baskets") >= min_baskets)
+    items = common.join(_held_by(baskets.members, aside), "item", "left").fillna({"aside": 0})
 
-    is_aside = F.col("basket").isin(aside)
-    position = F.array_position(F.lit(aside), F.col("basket")).cast("int")
-    bit = F.when(is_aside, F.call_function("shiftleft", F.lit(1).cast("long"), position - 1))
-    items = materialize(
-        members.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.bit_or(bit.otherwise(0)).alias("aside"))
-        .where(F.col("baskets") >= min_baskets)
-    )
-
-    expanded = lookup_join(members.where(~is_aside), items.select("item"), "item", "left_semi")
-    tiles = large.select("basket", F.ceil(F.col("count") / tile_size).cast("int").alias("tiles"))
-    counted = _count_pairs(expanded.join(tiles, "basket", "left").fillna({"tiles": 1}))
+    others = baskets.members.where(~F.col("basket").isin(aside))
+    expanded = lookup_join(others, common.select("item"), "item", "left_semi")
+    tiles = large.select("basket", F.ceil(F.col("size") / tile_size).cast("int").alias("tiles"))
+    counted = _count_pairs(expanded.join(materialize(tiles), "basket", "left").fillna({"tiles": 1}))
     return (
         counted.where(F.col("baskets") + len(aside) >= min_baskets)
         .join(items.toDF("item_a", "baskets_a", "aside_a"), "item_a")
@@ -56,20 +83,20 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile_size: int = TILE_S
     )
 
 
-def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
+def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Find every set of two or more `items` held by at least `min_baskets` `baskets`.
 
     Sets grow by one item per pass. Each occurrence of a frequent set carries the items of its
     basket that could still extend it, so the work shrinks as the sets grow. Those lists hold
     only frequent items, of which there are at most (rows / `min_baskets`).
     """
-    pairs = frequent_pairs(members, min_baskets)
+    pairs = frequent_pairs(baskets, min_baskets)
     level = materialize(
         pairs.select(F.array("item_a").alias("stem"), F.col("item_b").alias("item"), "baskets")
     )
     paired = level.select(F.explode(_grown()).alias("item")).distinct()
     occurrences = _extend(
-        lookup_join(members, paired, "item", "left_semi")
+        lookup_join(baskets.members, paired, "item", "left_semi")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
         .select(F.slice("rest", 1, 0).alias("stem"), "rest", F.lit(1).alias("baskets"))
@@ -88,6 +115,14 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     return reduce(DataFrame.union, levels).select(_grown().alias("items"), "baskets")
 
 
+def _held_by(members: DataFrame, aside: list) -> DataFrame:
+    """Give each item of the baskets set aside a bit mask, `aside`, of those that hold it."""
+    position = F.array_position(F.lit(aside), F.col("basket")).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position - 1)
+    held = members.where(F.col("basket").isin(aside))
+    return held.groupBy("item").agg(F.bit_or(bit).alias("aside"))
+
+
 def _count_pairs(members: DataFrame) -> DataFrame:
     """Count pairs cell by cell, a cell being two of a basket's `tiles`, or one with itself."""
     own, other = F.pmod(F.hash("item"), "tiles"), F.col("other")

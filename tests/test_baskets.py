@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators.components import connected_components
-from tallymill.operators.itemsets import frequent_pairs, frequent_sets
+from tallymill.operators.itemsets import Baskets, frequent_pairs, frequent_sets
 from tests.support import assert_rows
 
 
@@ -18,21 +18,21 @@ def random_baskets(sizes, catalogue):
 
 
 @pytest.fixture
-def members(table):
+def stored(table):
     def build(baskets):
         rows = [(f"b{number}", item) for number, items in enumerate(baskets) for item in items]
-        return table("basket string, item bigint", *rows)
+        return Baskets.of(table("basket string, item bigint", *rows, *rows[:3], (None, 1)))
 
     return build
 
 
 @pytest.mark.parametrize("min_baskets", [1, 3])
-def test_pairs_are_exact_when_baskets_are_tiled_and_set_aside(members, min_baskets):
+def test_pairs_are_exact_when_baskets_are_tiled_and_set_aside(stored, min_baskets):
     baskets = random_baskets([1, 2, 3, 4] * 10 + [9, 17, 25, 30, 40], catalogue=45)
     singles = Counter(item for items in baskets for item in items)
     pairs = Counter(pair for items in baskets for pair in combinations(items, 2))
     assert_rows(
-        frequent_pairs(members(baskets), min_baskets, tile_size=4),
+        frequent_pairs(stored(baskets), min_baskets, tile_size=4),
         [(a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= min_baskets],
     )
 
@@ -41,18 +41,18 @@ def test_runaway_basket_counts_without_being_expanded(spark):
     items = spark.range(60_000).toDF("item")
     runaway = items.select(F.lit("runaway").alias("basket"), "item")
     couples = items.select((F.col("item") / 2).cast("int").cast("string"), "item")
-    found = frequent_pairs(runaway.union(couples), min_baskets=2)
+    found = frequent_pairs(Baskets.of(runaway.union(couples)), min_baskets=2)
     assert_rows(found.groupBy(F.expr("item_b - item_a"), "baskets").count(), [(1, 2, 30_000)])
 
 
-def test_sets_of_every_size_are_found(members):
+def test_sets_of_every_size_are_found(stored):
     baskets = random_baskets([1, 2, 3, 4, 5, 6] * 5 + [9], catalogue=9)
     sets = Counter(
         subset for items in baskets for size in range(2, 10) for subset in combinations(items, size)
     )
     expected = [(subset, count) for subset, count in sets.items() if count >= 3]
     assert max(len(subset) for subset, _ in expected) >= 5
-    assert_rows(frequent_sets(members(baskets), 3), expected)
+    assert_rows(frequent_sets(stored(baskets), 3), expected)
 
 
 def test_components_of_a_chain_a_ring_and_a_hub(table):
