@@ -1,6 +1,7 @@
 """The command line: the sales job, single plans, table comparison, word counts and streams."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
@@ -101,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--customers", help="the customer table as Parquet")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--interval", help="such as '1 minute'; by default, catch up and stop")
+    stream.add_argument("--save", metavar="FOLDER", help="new folder for the result, as Parquet")
     stream.set_defaults(run=_run_stream)
     return parser
 
@@ -119,8 +121,12 @@ def _run_sales(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_plan(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = all_plans()[options.name](spark, options.data_dir, **dict(options.set))
-    _saved(result, options.save).show()
+    plan, arguments = all_plans()[options.name], dict(options.set)
+    try:
+        inspect.signature(plan).bind(spark, options.data_dir, **arguments)
+    except TypeError as error:
+        raise SettingsError(f"{options.name} {error}") from None
+    _saved(plan(spark, options.data_dir, **arguments), options.save).show()
 
 
 def _run_compare(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -146,11 +152,13 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
         "lines": lambda path: watch_lines(spark, path, limit),
         "customers": spark.read.parquet,
     }
-    job, needed = STREAM_JOBS[options.job]
+    job_class, needed = STREAM_JOBS[options.job]
     if missing := [f"--{name}" for name in needed if not getattr(options, name)]:
         raise SettingsError(f"{options.job} needs {' and '.join(missing)}")
     inputs = [readers[name](getattr(options, name)) for name in needed]
-    job(spark, options.folder).start(*inputs, StreamOptions(options.interval)).awaitTermination()
+    job = job_class(spark, options.folder)
+    job.start(*inputs, StreamOptions(options.interval)).awaitTermination()
+    _saved(job.read(), options.save).show()
 
 
 def _saved(result: DataFrame, folder: str | None) -> DataFrame:

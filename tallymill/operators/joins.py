@@ -45,9 +45,10 @@ def balanced_join(
     """
     if how not in JOIN_KINDS:
         raise ValueError(f"Unknown join kind {how!r}; choose from {', '.join(JOIN_KINDS)}.")
-    if profile is not None and how in ("right", "full"):
+    keeps_right = how in ("right", "full")
+    if keeps_right and profile is not None:
         raise ValueError(f"A {how} join must look for hot keys in the left side itself.")
-    if how in LOOKUP_KINDS and _will_be_broadcast(right):
+    if not keeps_right and _will_be_broadcast(right):
         return left.join(right, key, how)
     hot_left, hot_right = hot_keys(key, left if profile is None else profile, right)
     if how == "inner":

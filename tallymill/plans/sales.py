@@ -163,7 +163,7 @@ def _report(spark: SparkSession, data_dir: str, settings: SalesSettings) -> Data
 
 def _outputs(spark: SparkSession, settings: dict) -> SalesOutputs:
     output_dir = settings.get("output_dir") or new_work_folder(spark, "sales")
-    return SalesOutputs(spark, SalesSettings(**{**settings, "output_dir": output_dir}))
+    return SalesOutputs(spark, SalesSettings.load(**{**settings, "output_dir": output_dir}))
 
 
 def _embedded_database(spark: SparkSession) -> str:

@@ -29,6 +29,13 @@ def test_plan_takes_typed_arguments_and_saves_its_result(spark, empty_dir, tmp_p
     assert spark.read.parquet(saved).where("missing").count() == 3
 
 
+def test_plan_reports_a_missing_table_and_an_unknown_argument(empty_dir, tmp_path, capsys):
+    assert main(["plan", "revenue_by_city", str(tmp_path)]) == EXIT_BAD_INPUT
+    assert "counter_sales.parquet" in capsys.readouterr().err
+    assert main(["plan", "large_counter_sales", empty_dir, "--set", "abov=3"]) == EXIT_BAD_INPUT
+    assert "abov" in capsys.readouterr().err
+
+
 def test_sales_job_reports_bad_input(tmp_path, capsys):
     settings = [f"input_dir={tmp_path}", "csv_sep=|", "csv_float_format=%.3f"]
     assert main(["sales", *(f"--set={setting}" for setting in settings)]) == EXIT_BAD_INPUT
