@@ -11,16 +11,15 @@ from tallymill.operators.itemsets import Baskets, frequent_pairs, frequent_sets
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import top_per_group, with_running_total
 from tallymill.operators.reshape import decimals_to_doubles
-from tallymill.sales.customers import active_customers
+from tallymill.sales.customers import customer_cities
 from tallymill.sales.lines import paid_records
 from tallymill.sales.orders import whole_order_lines
 
 
 def top_by_city(records: DataFrame, customers: DataFrame, k: int = 20) -> DataFrame:
     """Rank each city's `k` articles by gross. An order counts once in each city of its customer."""
-    cities = active_customers(customers).distinct()
     totals = (
-        lookup_join(_sold(records), cities, "customer_id", profile=records)
+        lookup_join(_sold(records), customer_cities(customers), "customer_id", profile=records)
         .groupBy("city", "sku")
         .agg(F.sum("item_qty").alias("items_sold"), F.sum("line_gross").alias("gross_revenue_eur"))
     )

@@ -2,10 +2,12 @@
 
 import logging
 from datetime import date
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.errors import SettingsError
 from tallymill.functions.coercion import parse_date
 from tallymill.operators.compare import reach_verdict
 from tallymill.operators.reshape import decimals_to_doubles
@@ -24,7 +26,7 @@ from tallymill.session import run_together
 from tallymill.sinks.tables import save_parquet
 from tallymill.sources.csv_files import deliveries_named
 from tallymill.sources.tables import read_table
-from tallymill.storage import is_local, materialize, new_work_folder
+from tallymill.storage import is_local, materialize, new_work_folder, qualified
 
 DATABASE_SETTING = "spark.tallymill.database.url"
 
@@ -167,7 +169,8 @@ def _outputs(spark: SparkSession, settings: dict) -> SalesOutputs:
 
 
 def _embedded_database(spark: SparkSession) -> str:
-    """Name a Derby database inside this process, which executors elsewhere could not see."""
-    if not is_local(spark):
-        raise ValueError(f"Pass a JDBC url, or set {DATABASE_SETTING}.")
-    return "jdbc:derby:memory:tallymill;create=true"
+    """Name a new embedded Derby database. Only one process can open it, so it suits trials."""
+    folder = urlparse(qualified(spark, new_work_folder(spark, "database")))
+    if not is_local(spark) or folder.scheme != "file":
+        raise SettingsError(f"Pass a JDBC url, or set {DATABASE_SETTING}.")
+    return f"jdbc:derby:{folder.path};create=true"
