@@ -1,7 +1,10 @@
 """Every plan with an exact result is held to the SQL statement of that result."""
 
+import json
+
 import pytest
 
+from tallymill.operators import joins
 from tallymill.plans import (
     analytics,
     analytics_sql,
@@ -20,7 +23,7 @@ from tallymill.plans import (
     text_sql,
 )
 from tallymill.plans.catalog import all_plans
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, exported_text, sql_rows
 
 STATEMENTS = {
     sales.daily_city_sales: sales_sql.DAILY_CITY_SALES,
@@ -95,6 +98,34 @@ def test_plan_matches_its_statement(spark, mixed_dir, plan):
     assert_matches_sql(plan(spark, mixed_dir), mixed_dir, STATEMENTS[plan])
 
 
+@pytest.mark.parametrize(
+    "plan",
+    [
+        sales.orders_clean,
+        files.csv_type_drift,
+        audits.unreported_refunds,
+        audits.order_copy_numbers,
+        audits.suspect_prices,
+        analytics.orders_customers_full_join,
+        analytics.sku_revenue_classes,
+        analytics.sku_pairs,
+        counter.counter_sales_sorted,
+    ],
+    ids=lambda plan: plan.__name__,
+)
+def test_slices_and_ranges_change_no_result(spark, mixed_dir, as_if_large, monkeypatch, plan):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
+    assert_matches_sql(plan(spark, mixed_dir), mixed_dir, STATEMENTS[plan])
+
+
+def test_comparison_leaves_a_verdict_with_both_row_counts(spark, mixed_dir, tmp_path):
+    counter.table_diff(spark, mixed_dir, output_dir=str(tmp_path))
+    verdict = json.loads(exported_text(tmp_path / "verdict"))
+    sizes = "SELECT (SELECT count(*) FROM counter_sales), count(*) FROM counter_sales_copy"
+    assert [(verdict["left_rows"], verdict["right_rows"])] == sql_rows(mixed_dir, sizes)
+    assert verdict["passed"] is False
+
+
 def test_only_estimates_and_models_lack_a_statement():
     for name, plan in all_plans().items():
         is_exact = not name.startswith("approx_") and plan.__module__ != models.__name__
