@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.reshape import has_rows
-from tallymill.storage import materialize
+from tallymill.storage import materialize, materialized, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,7 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _is_star_forest(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        with materialized(_large_star(links)) as handed:
+            release(links)
+            links = materialize(_small_star(handed))
     leaves = links.toDF("node", "component")
     return leaves.union(links.select("low", "low").distinct())
 

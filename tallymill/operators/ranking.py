@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName, as_column, or_zero
 from tallymill.operators.joins import lookup_join
-from tallymill.sources.records import from_records
 from tallymill.storage import checkpoint
 
 
@@ -77,18 +76,22 @@ def _with_range_offsets(ranges: DataFrame, value: Column) -> DataFrame:
 
     The offsets have at most one row per shuffle partition, so they can be gathered and broadcast.
     """
-    sizes = ranges.groupBy("_range").agg(F.min("_serial"), F.count("*"), F.sum(value))
-    offsets, rows, total = [], 0, 0
-    for number, first_serial, range_rows, range_total in sorted(sizes.collect()):
-        offsets.append((number, first_serial, rows, total))
-        rows, total = rows + range_rows, total + range_total
-    total_type = sizes.dtypes[-1][1]
-    schema = (
-        "_range int, _first_serial bigint, _rows_before bigint, "
-        f"_total_before {total_type}, _grand_total {total_type}"
+    sizes = ranges.groupBy("_range").agg(
+        F.min("_serial").alias("_first_serial"),
+        F.count("*").alias("rows"),
+        F.sum(value).alias("total"),
     )
-    table = from_records(ranges.sparkSession, [(*offset, total) for offset in offsets], schema)
-    return ranges.join(F.broadcast(table), "_range")
+    in_order = Window.orderBy("_range")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = sizes.select(
+        "_range",
+        "_first_serial",
+        or_zero(F.sum("rows").over(earlier)).alias("_rows_before"),
+        or_zero(F.sum("total").over(earlier)).alias("_total_before"),
+        F.sum("total").over(every).alias("_grand_total"),
+    )
+    return ranges.join(F.broadcast(offsets), "_range")
 
 
 def _place() -> Column:

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _RUN_ID = uuid.uuid4().hex
+_SCRATCH_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,20 +52,32 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a Parquet table in shared storage and return that table.
 
     Later steps read only the columns they need, see the true size when they plan joins, and
-    do not go back to the source when an executor is lost. The table lasts as long as the run.
+    do not go back to the source when an executor is lost. The table lasts until it is released
+    or the run ends.
     """
-    return _store(frame, _new_scratch_path(frame.sparkSession))
+    path = _new_scratch_path(frame.sparkSession)
+    frame.write.parquet(path)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _SCRATCH_PATHS[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that `materialize` returned. Any other table is left alone."""
+    for table in tables:
+        if path := _SCRATCH_PATHS.pop(table, None):
+            file_system, own_folder = _resolve(table.sparkSession, path)
+            file_system.delete(own_folder, True)
 
 
 @contextmanager
 def materialized(frame: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but only for a block, so that a long-running stream leaves no trail."""
-    path = _new_scratch_path(frame.sparkSession)
+    table = materialize(frame)
     try:
-        yield _store(frame, path)
+        yield table
     finally:
-        file_system, own_folder = _resolve(frame.sparkSession, path)
-        file_system.delete(own_folder, True)
+        release(table)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -128,11 +142,6 @@ def _glob(spark: SparkSession, pattern: str):
     return file_system.globStatus(location) or []
 
 
-def _store(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def _new_scratch_path(spark: SparkSession) -> str:
     """Name an unused path in a folder that this run makes for itself and removes at its end."""
     folder = f"{shared_folder(spark)}/scratch-{_RUN_ID}"
