@@ -61,6 +61,11 @@ def contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
 
 
+def lookup(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Give each of many values its place among the known ones, or -1."""
+    return pc.index_in(pa.array(values), pa.array(known)).fill_null(-1).to_numpy()
+
+
 def list_column(values: np.ndarray | pa.Array, lengths: Sequence[int] | np.ndarray) -> pa.Array:
     """Deal values into one list per row."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)

@@ -39,3 +39,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     Spark shares no subexpression with the inside of a lambda: it would compute it per element.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def one_label_per_id(labels: DataFrame) -> DataFrame:
+    """Average the `label` rows of each `doc_id`, leaving out those with a null in either."""
+    return (
+        labels.select(F.col("doc_id").cast("long"), F.col("label").cast("double"))
+        .dropna()
+        .groupBy("doc_id")
+        .agg(F.avg("label").alias("label"))
+    )

@@ -45,7 +45,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (9003, " \t\r\n\x0b\x0c"),
         (9004, "one"),
         (9005, "ONE"),
-        (9006, "É é \x00 \x01 a\x01 🙂 字 字 ́x <|endoftext|> \x1c\x85"),
+        (9006, "É\u00a0é \x00 \x01 a\x01 🙂 字\u2003字 \u0301x <|endoftext|> \x1c\x85"),
         (9007, "x" * 20_000),
         (9008, prose(rng, 30_000)),
         (9009, "again " * 3_000),
