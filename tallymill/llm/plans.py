@@ -2,19 +2,76 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import or_zero
+from tallymill.llm.chat_format import format_conversations, masked_texts
+from tallymill.llm.chat_template import INSTRUCTION_TEMPLATE
+from tallymill.llm.decontamination import find_leaks, questions_and_answers
+from tallymill.llm.frames import or_empty
+from tallymill.llm.html_extraction import extract_main_text
 from tallymill.llm.jaccard_join import similar_documents
+from tallymill.llm.mixing import cyclic_weights, plan_mix
+from tallymill.llm.quality_classifier import score_quality
+from tallymill.llm.quality_rules import BASE_RULES, apply_quality_rules
 from tallymill.llm.substring_dedup import remove_repeated_passages
 from tallymill.llm.token_files import read_token_files, write_token_files
+from tallymill.llm.toxicity import score_toxicity
 from tallymill.sources.tables import read_table
 from tallymill.storage import new_work_folder
 
+QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.5
+SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, learning from the labels that are not held out."""
+    documents = read_table(spark, data_dir, "documents")
+    scores = score_quality(documents, training_labels(spark, data_dir, "quality"))
+    return _with_predictions(scores, QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels that are not held out."""
+    documents = read_table(spark, data_dir, "documents")
+    scores = score_toxicity(documents, training_labels(spark, data_dir, "toxic"))
+    return _with_predictions(scores, TOXICITY_THRESHOLD)
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and name the quality rules that it fails."""
+    base_measures = F.lit([rule.measure for rule in BASE_RULES])
+    return apply_quality_rules(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        F.arrays_overlap("failed", base_measures).alias("base_failed"),
+        "kept",
+        F.array_join("failed", ",").alias("failed_rules"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many words of each document a mix of the sources, as large as the corpus, takes."""
+    documents = read_table(spark, data_dir, "documents")
+    return plan_mix(documents, cyclic_weights(documents, SOURCE_WEIGHTS)).select(
+        "row.doc_id",
+        "size",
+        "source_size",
+        "target",
+        (F.col("size") * F.col("copies")).alias("taken"),
+        "copies",
+        "row.source",
+    )
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 90% of their 3-word shingles, directly or by a chain."""
     documents = read_table(spark, data_dir, "documents")
@@ -30,6 +87,28 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it gives benchmark items away, and name the clearest."""
+    items = questions_and_answers(read_table(spark, data_dir, "benchmark"))
+    found = find_leaks(read_table(spark, data_dir, "documents"), items)
+    by_score = F.transform("leaks", lambda leak: F.struct(leak["score"], leak.alias("leak")))
+    return found.withColumn("clearest", F.array_max(by_score)["leak"]).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        "clearest.item_id",
+        *(
+            or_zero(f"clearest.{name}").alias(name)
+            for name in ("score", "question_overlap", "answer_overlap")
+        ),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
 def token_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents as token files, and list what the files hold."""
     return export_tokens(read_table(spark, data_dir, "documents"), output_dir)
@@ -50,3 +129,42 @@ def export_tokens(
     return read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the trained text read back from them."""
+    formatted, newline = F.col("formatted"), F.lit("\n")
+    read_back = format_conversations(turns).select(
+        "conv_id",
+        INSTRUCTION_TEMPLATE.parse(formatted).alias("turns"),
+        F.concat_ws("", masked_texts(formatted, F.col("loss_mask"))).alias("trained"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+        "n_escaped",
+    )
+    lines = F.transform(
+        "turns", lambda turn: F.concat(or_empty(turn["role"]), newline, turn["text"], newline)
+    )
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_escaped",
+    )
+
+
+def training_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """Read one kind of label, without the fifth of the ids that is held out for evaluation."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return labels.select("doc_id", F.col(kind).alias("label"))
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
+
+
+def _with_predictions(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)

@@ -86,6 +86,6 @@ def _drops_white_space(tokenizer: Tokenizer) -> bool:
         normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
         return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
-    words = ["Ab", "cd", "'s", "12", "3", ".", "!", "é", "́", "字", "字"]
+    words = ["Ab", "cd", "'s", "12", "3", ".", "!", "é", "\u0301", "字", "字"]
     alone = [piece for word in words for piece in pieces(word)]
     return all(pieces(gap + gap.join(words) + gap) == alone for gap in [*" \t\n\v\f\r", "  \n\n"])
