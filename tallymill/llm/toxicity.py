@@ -37,6 +37,7 @@ from tallymill.llm.toxicity_features import (
 from tallymill.storage import release
 
 _FOLDS = 5
+_FORMS_PER_TEXT = 3
 # The normal quantile of the Wilson bound that weighs a term: 95% confidence.
 _CONFIDENCE = 1.96
 
@@ -143,18 +144,23 @@ def _terms_of_toxic_texts(sample: DataFrame, max_terms: int) -> np.ndarray:
 
 
 def _count_terms(sample: DataFrame, terms: np.ndarray) -> np.ndarray:
-    """Count the texts that hold each term, by term, fold and label."""
+    """Count by term, fold and label the texts that hold each term.
+
+    A text counts once for each different word with the term, up to `_FORMS_PER_TEXT`: a stem that
+    comes back in several forms is better evidence than one word, however often it is repeated.
+    """
     names = [f"count_{cell}" for cell in range(2 * _FOLDS)]
 
     def partition_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(terms), len(names)), np.int64)
         for batch in small_batches(batches):
             words = unmasked_words(batch["text"])
-            found = word_terms(words)
-            places = lookup(terms, found.ravel()).reshape(found.shape)
-            held = distinct((words.rows() << 32 | places)[places >= 0])
+            found, rows = word_terms(words), words.rows()
+            _, forms = np.unique(found[0] + rows, return_index=True)
+            places = lookup(terms, found[:, forms].ravel()).reshape(len(found), len(forms))
+            held, times = np.unique((rows[forms] << 32 | places)[places >= 0], return_counts=True)
             cells = 2 * batch["fold"].to_numpy() + (batch["label"].to_numpy() >= 0.5)
-            np.add.at(counts, (held & 0xFFFFFFFF, cells[held >> 32]), 1)
+            np.add.at(counts, (held & 0xFFFFFFFF, cells[held >> 32]), times.clip(0, _FORMS_PER_TEXT))
         seen = np.flatnonzero(counts.any(axis=1))
         yield pa.record_batch([seen, *counts[seen].T], ["place", *names])
 
