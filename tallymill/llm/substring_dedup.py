@@ -5,8 +5,8 @@ Construction for Very Long Strings" (2011), on the sparse suffixes of `suffix_tr
 
 1. The short prefixes of all suffixes are counted. A suffix that is alone under its prefix has no
    deep node above it, so its words are never sent anywhere.
-2. A prefix with too many suffixes is replaced by longer ones, until each is small enough or as
-   long as a window. In the last case it is itself a deep node, and needs no subtree.
+2. A prefix with too many suffixes is replaced by longer ones, until each is small enough. On the
+   way, suffixes that are equal to their ends are merged: they already form a deep node.
 3. Prefixes are packed into groups that fit in memory, and each group builds its subtrees.
 4. The spans under their deep nodes are merged into maximal ones and cut out of the texts.
 
@@ -14,12 +14,12 @@ Hashes only route suffixes. Whether two windows are equal is decided on their wo
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import contains, distinct, list_column, list_parts, small_batches
@@ -27,12 +27,13 @@ from tallymill.llm.frames import ids_and_texts, stored
 from tallymill.llm.suffix_trees import choose_anchors, repeats_in_group
 from tallymill.llm.words import WORD_PATTERN, Words
 from tallymill.operators.joins import lookup_join
+from tallymill.operators.sets import append_by_name
 from tallymill.storage import release
 
 # What tells rows apart even if their ids are null or repeated.
 _ROW_KEY = ["doc_key", "text_hash"]
 _LEAF_SCHEMA = (
-    "doc_key long, text_hash long, prefix long, words string, anchor long, high long, "
+    "doc_key long, text_hash long, prefix long, words string, anchor long, last_window long, "
     "starts array<long>"
 )
 _RESULT_SCHEMA = (
@@ -40,6 +41,7 @@ _RESULT_SCHEMA = (
     "removed array<struct<start: long, end: long>>"
 )
 _LEAVES_PER_BATCH = 20_000
+_SPLIT_WAYS = 5
 
 
 def remove_repeated_passages(
@@ -72,11 +74,11 @@ def remove_repeated_passages(
     leaves = stored(
         texts.join(shared, _ROW_KEY)
         .mapInArrow(partial(_leaves, window, prefix_words), _LEAF_SCHEMA)
-        .withColumns({"low": F.lit(0).cast("long"), "path": F.lit("")})
+        .withColumn("path", F.lit(""))
     )
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = max(ceil(leaves.count() / group_suffixes), 4 * partitions)
-    bounded, deep, scratch = _split_prefixes(leaves, window, prefix_words, prefix_suffixes)
+    bounded, merged, scratch = _split_prefixes(leaves, window, prefix_words, prefix_suffixes)
 
     def build_subtrees(group: pa.Table) -> pa.Table:
         return repeats_in_group(group, window)
@@ -87,12 +89,12 @@ def remove_repeated_passages(
         .groupBy("group")
         .applyInArrow(build_subtrees, "doc_key long, text_hash long, start long, end long")
     )
-    in_deep_prefixes = deep.withColumn("start", F.explode("starts")).selectExpr(
-        *_ROW_KEY, "start + low", f"start + high + {window}"
+    in_merged_leaves = merged.withColumn("start", F.explode("starts")).selectExpr(
+        *_ROW_KEY, "start", f"start + last_window + {window}"
     )
     span = F.shiftleft("start", 32) + F.col("end")
     spans = stored(
-        in_subtrees.union(in_deep_prefixes)
+        in_subtrees.union(in_merged_leaves)
         .groupBy(_ROW_KEY)
         .agg(F.collect_set(span).alias("spans"))
     )
@@ -146,7 +148,7 @@ def _leaves(
                 "prefix": prefix,
                 "words": pa.array(words.cut(first, last + window - 1)).view(pa.string()),
                 "anchor": place - first,
-                "high": last - first,
+                "last_window": last - first,
             }
             table = pa.table(leaf | {"start": first - words.bounds[rows]})
             merged = table.group_by(list(leaf), use_threads=False).aggregate([("start", "list")])
@@ -159,23 +161,28 @@ def _split_prefixes(
 ) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
     """Lengthen crowded prefixes.
 
-    Returns the leaves of prefixes within the limit, those of crowded prefixes that fill a whole
-    window, and the stored tables that both rest on.
+    Returns the leaves under prefixes within the limit, the leaves that were merged with an equal
+    one, and the stored tables that both rest on.
     """
-    key, bounded, scratch = ["prefix", "path"], [], []
+    key, content = ["prefix", "path"], ["words", "anchor", "last_window"]
+    bounded, merged, scratch = [], [leaves.limit(0)], []
     reach = window - prefix_words + 1
     while True:
         crowded = stored(leaves.groupBy(key).count().where(F.col("count") > limit).select(key))
         scratch.append(crowded)
         if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, [*bounded, leaves]), leaves.limit(0), scratch
+            return append_by_name(*bounded, leaves), append_by_name(*merged), scratch
         bounded.append(leaves.join(crowded, key, "left_anti"))
-        leaves = leaves.join(crowded, key, "left_semi")
-        if reach == 1:
-            return reduce(DataFrame.unionByName, bounded), leaves, scratch
-        reach = max(reach // 5, 1)
-        leaves = stored(_lengthen(leaves, window, reach))
-        scratch.append(leaves)
+        crowd = stored(leaves.join(crowded, key, "left_semi"))
+        alike = stored(
+            crowd.groupBy(*key, *content).agg(
+                F.count("*").alias("count"), F.min(F.struct(*_ROW_KEY, "starts")).alias("one")
+            )
+        )
+        merged.append(crowd.join(alike.where("count > 1"), content, "left_semi"))
+        reach = max(reach // _SPLIT_WAYS, 1)
+        leaves = stored(_lengthen(alike.select("one.*", "prefix", *content), window, reach))
+        scratch += [crowd, alike, leaves]
 
 
 def _lengthen(leaves: DataFrame, window: int, reach: int) -> DataFrame:
@@ -184,20 +191,27 @@ def _lengthen(leaves: DataFrame, window: int, reach: int) -> DataFrame:
     A prefix must lie within all windows of its leaf, so fewer windows allow a longer one, its
     `path`. Equal windows are equally far from their anchor, and so stay together.
     """
-    parts = F.expr(f"sequence((anchor - high) DIV {reach}, (anchor - low) DIV {reach})")
-    words = F.regexp_extract_all("words", F.lit(WORD_PATTERN), 0)
-    path = F.slice(words, F.col("anchor").cast("int") + 1, window - reach + 1)
+
+    def stretch(start: Column, length: Column) -> Column:
+        return F.array_join(F.slice("words", start.cast("int") + 1, length.cast("int")), " ")
+
+    parts = F.expr(f"sequence((anchor - last_window) DIV {reach}, anchor DIV {reach})")
+    anchor, first, last = F.col("new_anchor"), F.col("first"), F.col("last")
     return (
-        leaves.withColumn("part", F.explode(parts))
-        .withColumn("anchor", F.col("anchor") - F.col("part") * reach)
-        .withColumns(
-            {
-                "low": F.greatest("low", F.col("anchor") - reach + 1),
-                "high": F.least("high", "anchor"),
-                "path": F.array_join(path, " "),
-            }
+        leaves.withColumn("words", F.regexp_extract_all("words", F.lit(WORD_PATTERN), 0))
+        .withColumn("part", F.explode(parts))
+        .withColumn("new_anchor", F.col("anchor") - F.col("part") * reach)
+        .withColumn("first", F.greatest(anchor - reach + 1, F.lit(0)))
+        .withColumn("last", F.least("last_window", anchor))
+        .select(
+            *_ROW_KEY,
+            "prefix",
+            stretch(anchor, F.lit(window - reach + 1)).alias("path"),
+            stretch(first, last - first + window).alias("words"),
+            (anchor - first).alias("anchor"),
+            (last - first).alias("last_window"),
+            F.transform("starts", lambda start: start + first).alias("starts"),
         )
-        .drop("part")
     )
 
 

@@ -67,12 +67,12 @@ class SuffixTree:
 def repeats_in_group(leaves: pa.Table, window: int) -> pa.Table:
     """Build the subtrees of a group of prefixes, and return the word spans that repeat.
 
-    A leaf has the `words` around its `anchor`, and represents the windows `low` to `high`, all
-    counted from the start of those words. `starts` lists where its document holds them.
+    A leaf has the `words` around its `anchor`, and represents the windows up to `last_window`,
+    both counted from the start of those words. `starts` lists where its document holds them.
     """
     words = Words(leaves["words"])
     symbols, size = words.codes(), len(words.starts)
-    anchor, low, high = (leaves[name].to_numpy() for name in ("anchor", "low", "high"))
+    anchor, last_window = leaves["anchor"].to_numpy(), leaves["last_window"].to_numpy()
     starts, occurrences = list_parts(leaves["starts"])
     places = words.bounds[:-1] + anchor
     forward = SuffixTree(symbols, places, words.bounds[1:], window)
@@ -80,8 +80,8 @@ def repeats_in_group(leaves: pa.Table, window: int) -> pa.Table:
 
     # A leaf's windows all overlap, so its first and last repeated one bound a single span.
     first, last = np.full(len(anchor), -1), np.full(len(anchor), -1)
-    for back in range((anchor - low).max() + 1):
-        own = np.flatnonzero((low <= anchor - back) & (anchor - back <= high))
+    for back in range(anchor.max() + 1):
+        own = np.flatnonzero((back <= anchor) & (anchor - back <= last_window))
         nodes = forward.nodes(own, window - back) << 32 | backward.nodes(own, back)
         _, node_of = np.unique(nodes, return_inverse=True)
         repeated = own[np.bincount(node_of, occurrences[own])[node_of] > 1]
