@@ -25,5 +25,9 @@ class UnreadableTimeError(InputError):
     """An order that should be reported has a creation time that cannot be read."""
 
 
+class LostCheckpointError(InputError):
+    """A stream's outputs are ahead of its checkpoint, or were written under another one."""
+
+
 class PublishError(RuntimeError):
     """A published table does not hold the rows that were sent to it."""

@@ -26,6 +26,11 @@ def sums_of(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def is_first_in_partition() -> Column:
+    """Tell whether a row opens its partition, and so the file that is written from it."""
+    return F.monotonically_increasing_id() % 2**33 == 0
+
+
 def fingerprint(*columns: ColumnOrName) -> Column:
     """Digest values into 32 bytes, so that wide or nested rows compare without being shuffled.
 

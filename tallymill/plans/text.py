@@ -11,18 +11,18 @@ from tallymill.storage import new_work_folder
 
 def word_count_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the whole vocabulary of the documents, in any script."""
-    documents = read_table(spark, data_dir, "documents", spread=True)
+    documents = read_table(spark, data_dir, "documents")
     return words.count_words(documents, words.Words.UNICODE, "text")
 
 
 def word_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the words on which the cleaned and the raw count disagree."""
-    return words.compare_word_counts(read_table(spark, data_dir, "text_lines", spread=True))
+    return words.compare_word_counts(read_table(spark, data_dir, "text_lines"))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """Find the dominant words of the text in fixed memory."""
-    return words.dominant_words(read_table(spark, data_dir, "text_lines", spread=True), share)
+    return words.dominant_words(read_table(spark, data_dir, "text_lines"), share)
 
 
 def upper_lines_preview(spark: SparkSession, data_dir: str, first: int = 5) -> DataFrame:

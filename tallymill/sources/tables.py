@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import schemas
 from tallymill.sources.text_files import require_input
-from tallymill.storage import stored_size
 
 DECLARED_SCHEMAS = {
     "order_records": schemas.ORDER_RECORD,
@@ -15,23 +14,10 @@ DECLARED_SCHEMAS = {
     "text_lines": schemas.TEXT_LINE,
 }
 
-# Below this range a shuffle costs more than it gains; above it, Spark splits the files itself.
-_BYTES_WORTH_SPREADING = range(512 * 1024, 128 * 1024 * 1024)
 
-
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read the file or folder `<data_dir>/<name>.parquet`, by its declared schema if it has one.
-
-    Ask for `spread` when each row is costly to process. A small table in fewer files than there
-    are cores is then dealt out to all of them. A large table is never shuffled for this.
-    """
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read the file or folder `<data_dir>/<name>.parquet`, by its declared schema if it has one."""
     path = f"{data_dir}/{name}.parquet"
     require_input(spark, path)
     schema = DECLARED_SCHEMAS.get(name)
-    table = (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        files, size = stored_size(spark, path)
-        if files < cores and size in _BYTES_WORTH_SPREADING:
-            return table.repartition(cores)
-    return table
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)

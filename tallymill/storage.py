@@ -9,8 +9,9 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cache
+from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
@@ -108,7 +109,12 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List the files and folders that match a glob pattern."""
-    return [status.getPath().toString() for status in _glob(spark, pattern)]
+    statuses = _glob(spark, pattern)
+    if not len(statuses):
+        return []
+    # Joined in the JVM, so that the number of calls does not grow with the number of files.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:
@@ -116,20 +122,67 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(_glob(spark, pattern))
 
 
-def zero_length_files(spark: SparkSession, pattern: str) -> list[str]:
-    """List the matching files that hold no bytes. Spark's readers pass over these in silence."""
+def files_of_at_most(spark: SparkSession, pattern: str, size: int) -> list[str]:
+    """List the URIs of the matching files of up to `size` bytes. This asks about every file."""
     return [
-        status.getPath().toString()
+        status.getPath().toUri().toString().replace(":///", ":/")
         for status in _glob(spark, pattern)
-        if status.getLen() == 0 and status.isFile()
+        if status.getLen() <= size and status.isFile()
     ]
 
 
-def stored_size(spark: SparkSession, path: str) -> tuple[int, int]:
-    """Return the number of files and of bytes at or under `path`."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path exists and is no folder."""
     file_system, location = _resolve(spark, path)
-    summary = file_system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
+    return file_system.isFile(location)
+
+
+def stored_size(spark: SparkSession, path: str) -> int:
+    """Return the number of bytes at or under `path`."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """Return the text of a small UTF-8 file, such as one of settings."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def recorded_value(spark: SparkSession, folder: str, name: str) -> str | None:
+    """Return what `record_value` noted under this name, if anything."""
+    notes = matching_paths(spark, f"{folder}/_{name}=*")
+    return notes[0].rpartition("=")[2] if notes else None
+
+
+def record_value(spark: SparkSession, folder: str, name: str, value: object) -> None:
+    """Note a fact about a folder for good. It is kept as a name, so it cannot be half written."""
+    file_system, location = _resolve(spark, f"{folder}/_{name}={value}")
+    file_system.mkdirs(location)
+
+
+@contextmanager
+def named_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a block a new path to write `file=<name>/part-*` to, one part for each name.
+
+    Each part then becomes `<folder>/<name>`, by a rename that moves no data through this process.
+    """
+    staging = f"{folder}/staging-{uuid.uuid4().hex}"
+    file_system, own_folder = _resolve(spark, staging)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replacing[0] = hadoop.Options.Rename.OVERWRITE
+    try:
+        yield staging
+        files = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        for part in matching_paths(spark, f"{staging}/file=*/part-*"):
+            name = unquote(part.split("/")[-2].removeprefix("file="))
+            if "/" in name:
+                raise ValueError(f"{name!r} is not the name of a file.")
+            files.rename(hadoop.Path(part), hadoop.Path(f"{folder}/{name}"), replacing)
+    finally:
+        file_system.delete(own_folder, True)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -43,14 +43,21 @@ def as_if_large(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def mixed_dir(tmp_path_factory):
+def sample_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def mixed_dir(data_root, tmp_path_factory):
     """The smallest sample tables, with awkward rows added to each."""
-    smallest = Path(os.environ["TEST_DATA_DIR"], "sf0.001")
+    smallest = data_root / "sf0.001"
     tables = {
         name: pq.read_table(smallest / f"{name}.parquet").to_pylist() + awkward
         for name, awkward in awkward_tables().items()

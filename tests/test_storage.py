@@ -27,6 +27,18 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert_rows(lasting, [(0,)])
 
 
+def test_only_tables_of_its_own_making_are_released(spark, tmp_path):
+    spark.range(2).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    own = storage.materialize(given)
+    part = Path(urlparse(own.inputFiles()[0]).path)
+    storage.release(given, own.select("id"))
+    assert part.exists()
+    storage.release(own, own)
+    assert not part.exists()
+    assert given.count() == 2
+
+
 def test_only_a_local_session_may_go_without_a_shared_folder():
     assert Path(storage.shared_folder(session_without_shared_folder("local[2]"))).is_dir()
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
