@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill import schemas
 from tallymill.sales.settings import SalesSettings
 from tallymill.sources.csv_files import read_csv
-from tallymill.sources.order_files import load_order_records, read_order_files
+from tallymill.sources.order_files import load_order_files
 from tallymill.sources.tables import read_table
 
 
@@ -36,5 +36,5 @@ class SalesInputs(NamedTuple):
             read_csv(spark, f"{folder}/{name}.csv", schema, multiline=multiline)
             for name, schema in (("customers", schemas.CUSTOMER), ("refunds", schemas.REFUND))
         )
-        records = load_order_records(read_order_files(spark, f"{folder}/{settings.order_pattern}"))
+        records = load_order_files(spark, f"{folder}/{settings.order_pattern}")
         return cls(records, customers, refunds)

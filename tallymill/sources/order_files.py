@@ -3,60 +3,110 @@
 A file is sound if it is exactly one valid array of objects whose `items` are absent, null or an
 array of objects and nulls. Any other file is broken and gives no records, not even those before
 the damage: half an upload would pass for a quiet day.
+
+Files come either on disk, where they are never held as one text, or as uploads: rows of
+`file_name` and `body`. Absent fields are null, unknown ones are ignored, and bare numbers keep the
+text that they were written with.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tallymill import schemas
 from tallymill.errors import BrokenFileError
+from tallymill.session import run_together
+from tallymill.sources.json_arrays import array_outlines
 from tallymill.sources.records import from_records
-from tallymill.sources.text_files import read_whole_files
-from tallymill.storage import materialize, zero_length_files
+from tallymill.sources.text_files import BYTE_ORDER_MARK, require_input
+from tallymill.storage import count_matches, files_of_at_most, materialize, release
 
-_STRICT_JSON = {
+# Nothing but standard JSON, and none of the parser's limits on the size of values.
+STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
 }
 
 _NAMES_IN_ERROR = 10
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 
-def read_order_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read the files that match a glob pattern as uploads, those without a single byte too."""
-    uploads = read_whole_files(spark, pattern)
-    blank = [(name, "") for name in zero_length_files(spark, pattern)]
-    return uploads.union(from_records(spark, blank, schemas.UPLOAD)) if blank else uploads
+class ParsedFiles(NamedTuple):
+    """Two stored tables: all `parsed` records, and the `files` with whether each is broken."""
 
+    parsed: DataFrame
+    files: DataFrame
 
-def parse_order_files(uploads: DataFrame) -> DataFrame:
-    """Parse each upload into `file_name` and its list of `records`, null if it is broken.
+    def records(self) -> DataFrame:
+        """Give the records of the sound files, with `record_no` counting from 1 in each."""
+        record_no = (F.col("serial") - F.col("first_serial") + 1).cast("int")
+        return self.parsed.join(self.files.where("NOT broken"), "file_name").select(
+            "file_name", record_no.alias("record_no"), *schemas.ORDER.names
+        )
 
-    Absent fields are null, unknown ones are ignored, and numbers keep their value as text.
+
+def read_order_files(spark: SparkSession, paths: Sequence[str]) -> ParsedFiles:
+    """Parse the files that match glob patterns, each as a stream in one task.
+
+    Spark passes over a file that has no text at all, so such a file is not listed.
     """
-    # On its own, `from_json` takes a lone object for an array and ignores whatever follows the
-    # first value. Set inside an envelope, a body parses only if it is one whole array.
-    enveloped = F.concat(F.lit('{"arrays":['), "body", F.lit('],"closed":true}'))
-    envelope = (
-        StructType()
-        .add("arrays", ArrayType(ArrayType(schemas.ORDER)))
-        .add("closed", "boolean")
-        .add("damage", "string")
+    reader = spark.read.schema(schemas.ORDER).options(**STRICT_JSON)
+    # A file is never split, so the serial rises with the place in it. Any damage drops it whole.
+    records = reader.json(list(paths), multiLine=True, mode="DROPMALFORMED").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.monotonically_increasing_id().alias("serial"),
+        *schemas.ORDER.names,
     )
-    # Unpacking with a generator keeps later filters from parsing the body a second time.
-    parsed = uploads.select(
-        "file_name", F.inline_outer(F.array(F.from_json(enveloped, envelope, _STRICT_JSON)))
+    parsed, outlines = run_together(
+        spark, lambda: materialize(records), lambda: materialize(array_outlines(spark, paths))
     )
-    records = F.get("arrays", 0)
+    firsts = parsed.groupBy("file_name").agg(F.min("serial").alias("first_serial"))
+    broken = F.expr("NOT one_array OR (first_serial IS NULL AND NOT empty)")
+    files = materialize(outlines.join(firsts, "file_name", "left").withColumn("broken", broken))
+    release(outlines)
+    return ParsedFiles(parsed, files)
+
+
+def load_order_files(
+    spark: SparkSession, pattern: str, *, broken_dir: str | None = None
+) -> DataFrame:
+    """Like `load_order_records`, for the files on disk that match a glob pattern."""
+    require_input(spark, pattern)
+    read = read_order_files(spark, [pattern])
+    broken = broken_files(read.files)
+    if read.files.count() != count_matches(spark, pattern):
+        blank = files_of_at_most(spark, pattern, len(BYTE_ORDER_MARK.encode()))
+        unread = from_records(spark, blank, broken.schema).join(read.files, "file_name", "left_anti")
+        broken = broken.union(unread)
+    _set_aside(broken, broken_dir)
+    return read.records()
+
+
+def parse_order_files(uploads: DataFrame) -> DataFrame:
+    """Add to each upload its list of `records`, null if it is broken."""
+    # On its own, `from_json` takes a lone object for an array and ignores whatever follows the
+    # first value. The body is therefore put in a list before a seal that it cannot know, and is
+    # one whole array only if the seal comes second in that very list.
+    seal = f"seal_{uuid.uuid4().hex}"
+    sealed = F.concat(
+        F.lit(f'{{"{seal}":['), _with_quoted_numbers("body"), F.lit(f',[{{"order_id":"{seal}"}}]]}}')
+    )
+    envelope = StructType().add(seal, ArrayType(ArrayType(schemas.ORDER))).add("damage", "string")
+    opened = F.from_json(sealed, envelope, {**STRICT_JSON, "columnNameOfCorruptRecord": "damage"})
+    records, after = F.get(seal, 0), F.get(seal, 1)
     sound = (
         F.isnull("damage")
-        & F.col("closed")
-        & (F.size("arrays") == 1)
+        & (F.get(after, 0)["order_id"] == seal)
         & F.forall(records, lambda record: record.isNotNull())
     )
-    return parsed.select("file_name", F.when(sound, records).alias("records"))
+    # Unpacking with a generator keeps later filters from parsing the body a second time.
+    parsed = uploads.select("file_name", "body", F.inline_outer(F.array(opened)))
+    return parsed.select("file_name", "body", F.when(sound, records).alias("records"))
 
 
 def unpack_order_files(uploads: DataFrame) -> DataFrame:
@@ -90,9 +140,21 @@ def load_order_records(uploads: DataFrame, *, broken_dir: str | None = None) ->
     strict and a broken file raises `BrokenFileError`.
     """
     unpacked = materialize(unpack_order_files(uploads))
-    broken = broken_files(unpacked)
+    _set_aside(broken_files(unpacked), broken_dir)
+    return sound_records(unpacked)
+
+
+def _set_aside(broken: DataFrame, broken_dir: str | None) -> None:
     if broken_dir:
         broken.hint("rebalance").write.mode("overwrite").text(broken_dir)
     elif names := [row.file_name for row in broken.orderBy("file_name").take(_NAMES_IN_ERROR)]:
         raise BrokenFileError(f"Not a JSON array of orders: {', '.join(names)}")
-    return sound_records(unpacked)
+
+
+def _with_quoted_numbers(body: str) -> Column:
+    """Quote the bare numbers of the declared fields, which `from_json` would read as doubles.
+
+    A quote right after a letter always closes a string, so no match can lie inside one.
+    """
+    names = "|".join([*schemas.ORDER_HEADER, *schemas.ITEM.names, r"\w*+(?:\\u\w++)++"])
+    return F.regexp_replace(body, rf'("(?:{names})"\s*+:\s*+)({_NUMBER})', '$1"$2"')

@@ -1,13 +1,12 @@
-"""Reading text files, line by line or whole."""
+"""Reading text files, and making sure that inputs are there."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymill.errors import MissingInputError
 from tallymill.operators.reshape import has_rows
 from tallymill.storage import count_matches
 
-_BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def require_input(spark: SparkSession, pattern: str) -> None:
@@ -26,19 +25,3 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a UTF-8 text file, or a folder of them, with one row per line in column `value`."""
     require_input(spark, path)
     return spark.read.text(path)
-
-
-def read_whole_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read every matching UTF-8 file as one row of `file_name` (its full path) and `body`.
-
-    One task reads a file, so many files of moderate size scale where a single huge one does not.
-    """
-    require_input(spark, pattern)
-    return as_uploads(spark.read.text(pattern, wholetext=True))
-
-
-def as_uploads(whole_files: DataFrame) -> DataFrame:
-    """Turn a batch or streaming scan of whole text files into `file_name` and `body`."""
-    text = F.col("value")
-    body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return whole_files.select(F.col("_metadata.file_path").alias("file_name"), body.alias("body"))

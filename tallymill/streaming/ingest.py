@@ -1,15 +1,23 @@
 """Taking in order files as they land."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.operators.sets import append_labelled
 from tallymill.sales.lines import is_rejected, item_lines, paid_records, priced
 from tallymill.sinks.batches import BatchLog
-from tallymill.sources.order_files import broken_files, sound_records, unpack_order_files
-from tallymill.storage import cached
+from tallymill.sources.order_files import (
+    broken_files,
+    read_order_files,
+    sound_records,
+    unpack_order_files,
+)
+from tallymill.storage import cached, release
 from tallymill.streaming.runner import StreamOptions, start_batches
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _LINE = (
     "file_name string, record_no int, line_no int, order_id string, "
     "item_sku string, item_qty bigint, item_unit_price double"
@@ -29,7 +37,10 @@ class OrderIngest:
         self.broken = BatchLog(spark, f"{folder}/broken_files", "file_name string")
 
     def start(self, uploads: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
-        """Start or resume the job on a stream of `file_name` and `body`."""
+        """Start or resume the job on a stream of `file_name` and `body`.
+
+        Without a `body`, as from `watch_uploads`, the names are paths and the files may be large.
+        """
         return start_batches(uploads, self._folder, self._route, self.accepted.has, options)
 
     def read(self) -> DataFrame:
@@ -38,8 +49,17 @@ class OrderIngest:
         return append_labelled(outputs, "output").select(*self.accepted.schema.names, "output")
 
     def _route(self, uploads: DataFrame, batch: int) -> None:
-        with cached(unpack_order_files(uploads)) as files:
-            lines = item_lines(paid_records(sound_records(files)))
-            self.broken.append(broken_files(files), batch)
-            self.rejected.append(priced(lines.where(is_rejected())), batch)
-            self.accepted.append(priced(lines.where(~is_rejected())), batch)
+        if "body" in uploads.columns:
+            with cached(unpack_order_files(uploads)) as files:
+                self._write(sound_records(files), broken_files(files), batch)
+        # Spark has listed a batch's files in this process already.
+        elif paths := [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for (path,) in uploads.collect()]:
+            read = read_order_files(uploads.sparkSession, paths)
+            self._write(read.records(), broken_files(read.files), batch)
+            release(*read)
+
+    def _write(self, records: DataFrame, broken: DataFrame, batch: int) -> None:
+        lines = item_lines(paid_records(records))
+        self.broken.append(broken, batch)
+        self.rejected.append(priced(lines.where(is_rejected())), batch)
+        self.accepted.append(priced(lines.where(~is_rejected())), batch)
