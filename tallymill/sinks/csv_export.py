@@ -3,44 +3,60 @@
 An export is a folder of part files, each with a header, whose names sort in row order. A small
 export has a single part. Writing an export replaces the earlier one as a whole, so nothing
 stale is left behind.
+
+Rows are rendered and split by column expressions. Spark's own CSV writer and reader would change
+the line breaks inside fields.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, StringType, StructField, StructType
+from pyspark.sql.types import FractionalType
 
-from tallymill.functions.columns import quoted
+from tallymill.functions.columns import is_first_in_partition, quoted
 from tallymill.functions.formatting import format_money
+from tallymill.sources.csv_files import unquote
+from tallymill.sources.text_files import BYTE_ORDER_MARK
+from tallymill.storage import materialize, named_files, stored_size
 
+_LINE_END = "\r\n"
 # One row up to its CRLF, stepping over line breaks inside quotes.
 _ROW = r'((?:[^"\r]++|"[^"]*+")*+)\r\n'
+# Encodings that begin a file with a byte order mark, and the encoding of what follows it.
+_AFTER_MARK = {"utf-8-sig": "utf-8", "utf-16": "utf-16le"}
 
 
 @dataclass(frozen=True)
 class CsvFormat:
     """How exports are written.
 
-    Null is an empty field, and only fields that need it are quoted. Lines end in CRLF. Spark
-    also writes a line feed inside a field as CRLF, and both readers here turn it back.
+    Null is an empty field, only fields that need it are quoted, and lines end in CRLF. Text is
+    never altered: a character that the encoding lacks fails the export.
     """
 
     separator: str = ";"
     encoding: str = "utf-8"
     money_places: int = 2
 
-    def options(self) -> dict[str, str | bool]:
-        """Return the options that Spark's CSV reader and writer share."""
-        return {"header": True, "sep": self.separator, "encoding": self.encoding, "escape": '"'}
+    @property
+    def charset(self) -> str:
+        """The encoding of a single line."""
+        return _AFTER_MARK.get(self.encoding.lower(), self.encoding)
 
 
 def export_csv(
     frame: DataFrame, path: str, csv: CsvFormat = CsvFormat(), order: Sequence[str] = ()
 ) -> None:
     """Write one export, sorted by `order` if given. Without rows, it holds only the header."""
-    _writer(frame.orderBy(*order) if order else frame.hint("rebalance"), csv).csv(path)
+    spark, header = frame.sparkSession, _header(frame, csv)
+    rows = frame.orderBy(*order) if order else frame.hint("rebalance")
+    lines = _encoded(csv, F.when(is_first_in_partition(), header), _row(frame, csv))
+    _writer(rows.select(lines), csv).text(path)
+    if not stored_size(spark, path):
+        _writer(spark.range(1, numPartitions=1).select(_encoded(csv, header)), csv).text(path)
 
 
 def export_csv_per_name(
@@ -51,61 +67,90 @@ def export_csv_per_name(
     One task writes each file, so this is meant for aggregated reports, not for raw rows.
     """
     writers = frame.sparkSession.sparkContext.defaultParallelism
+    is_first = F.row_number().over(Window.partitionBy("file").orderBy(*order)) == 1
+    lines = _encoded(csv, F.when(is_first, _header(frame, csv)), _row(frame, csv))
     named = frame.withColumn("file", name).repartition(writers, "file")
-    _writer(named.sortWithinPartitions("file", *order), csv).partitionBy("file").csv(path)
+    _writer(named.select("file", lines), csv).partitionBy("file").text(path)
+
+
+def export_csv_files(
+    frame: DataFrame, folder: str, name: Column, csv: CsvFormat, order: Sequence[str]
+) -> None:
+    """Like `export_csv_per_name`, but as plain files `<folder>/<name>.csv`.
+
+    Each replaces the file of its name in one step. All other files in the folder stay.
+    """
+    with named_files(frame.sparkSession, folder) as staging:
+        export_csv_per_name(frame, staging, F.concat(name, F.lit(".csv")), csv, order)
 
 
 def read_export(
     spark: SparkSession, path: str, columns: Sequence[str], csv: CsvFormat = CsvFormat()
 ) -> DataFrame:
-    """Read every export under `path` as text columns, with the export's name in `file`."""
-    schema = StructType([StructField(name, StringType()) for name in columns])
-    rows = spark.read.csv(path, schema, multiLine=True, recursiveFileLookup=True, **csv.options())
-    return rows.withColumn("file", _export_name(F.col("_metadata.file_path")))
+    """Read every export or plain file at `path` as text columns, with its name in `file`."""
+    separator = re.escape(csv.separator)
+    field = rf'(?s){separator}((?:"[^"]*+")*+(?:(?!{separator}).)*+)'
+    fields = F.regexp_extract_all(F.concat(F.lit(csv.separator), "line"), F.lit(field), 1)
+    values = [unquote(F.get("fields", place)).alias(name) for place, name in enumerate(columns)]
+    return _data_rows(spark, [path], csv).withColumn("fields", fields).select(*values, "file")
 
 
 def read_export_lines(
     spark: SparkSession, paths: Sequence[str], csv: CsvFormat = CsvFormat()
 ) -> DataFrame:
     """Read the data rows of every export under `paths` as text: `file`, `line_no`, `line`."""
-    rows = F.regexp_extract_all(F.decode("content", csv.encoding), F.lit(_ROW), 1)
-    parts = (
-        spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-        .withColumn("file", _export_name(F.col("path")))
-        .select("file", "path", rows.alias("rows"))
-    )
-    earlier_parts = Window.partitionBy("file").orderBy("path")
-    starts = parts.select("file", "path", (F.size("rows") - 1).alias("size")).select(
-        "path", (F.sum("size").over(earlier_parts) - F.col("size")).alias("start")
-    )
+    rows = materialize(_data_rows(spark, paths, csv))
+    before = F.sum("count").over(Window.partitionBy("file").orderBy("path")) - F.col("count")
+    starts = rows.groupBy("file", "path").count().select("path", before.alias("start"))
+    return rows.join(starts, "path").selectExpr("file", "start + index AS line_no", "line")
+
+
+def _data_rows(spark: SparkSession, paths: Sequence[str], csv: CsvFormat) -> DataFrame:
+    rows = F.regexp_extract_all(F.decode("content", csv.charset), F.lit(_ROW), 1)
+    name = F.regexp_extract("path", "([^/=]+)(?:/part-[^/]+)?$", 1)
     return (
-        parts.select("file", "path", F.posexplode("rows").alias("index", "line"))
+        spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+        .withColumn("file", name)
+        .select("file", "path", F.posexplode_outer(rows).alias("index", "line"))
         .where("index > 0")
-        .join(starts, "path")
-        .select("file", (F.col("start") + F.col("index")).alias("line_no"), "line")
-        .withColumn("line", F.replace("line", F.lit("\r\n"), F.lit("\n")))
     )
 
 
-def _writer(frame: DataFrame, csv: CsvFormat) -> DataFrameWriter:
-    money = {
-        field.name: format_money(quoted(field.name), csv.money_places)
-        for field in frame.schema
+def _header(frame: DataFrame, csv: CsvFormat) -> Column:
+    mark = BYTE_ORDER_MARK if csv.charset != csv.encoding else ""
+    return F.concat(F.lit(mark), _line([F.lit(name) for name in frame.columns], csv))
+
+
+def _row(frame: DataFrame, csv: CsvFormat) -> Column:
+    texts = [
+        format_money(quoted(field.name), csv.money_places)
         if isinstance(field.dataType, FractionalType)
-    }
-    return (
-        frame.withColumns(money)
-        .write.mode("overwrite")
-        .options(
-            **csv.options(),
-            lineSep="\r\n",
-            emptyValue="",
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-            partitionOverwriteMode="static",
-        )
-    )
+        else F.col(quoted(field.name)).cast("string")
+        for field in frame.schema
+    ]
+    return _line([F.coalesce(text, F.lit("")) for text in texts], csv)
+
 
+def _line(texts: Sequence[Column], csv: CsvFormat) -> Column:
+    # A lone empty field is quoted too, or readers would skip it as a blank line.
+    special = r'["\r\n]' if len(texts) > 1 else r'["\r\n]|\A\z'
 
-def _export_name(part_path: Column) -> Column:
-    return F.regexp_extract(part_path, "([^/=]+)/[^/]+$", 1)
+    def field(text: Column) -> Column:
+        enclosed = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.contains(csv.separator) | text.rlike(special), enclosed).otherwise(text)
+
+    return F.concat_ws(csv.separator, *map(field, texts))
+
+
+def _encoded(csv: CsvFormat, *lines: Column) -> Column:
+    """Join the lines that are not null. The text writer passes a string's bytes on unread."""
+    return F.encode(F.concat_ws(_LINE_END, *lines), csv.charset).cast("string").alias("value")
+
+
+def _writer(lines: DataFrame, csv: CsvFormat) -> DataFrameWriter:
+    return lines.write.mode("overwrite").options(
+        lineSep=_LINE_END,
+        encoding=csv.charset,
+        maxRecordsPerFile=0,
+        partitionOverwriteMode="static",
+    )

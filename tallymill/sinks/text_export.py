@@ -1,13 +1,23 @@
 """Saving lines as a folder of text files."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallymill.functions.columns import is_first_in_partition
+from tallymill.sources.text_files import BYTE_ORDER_MARK
 from tallymill.storage import MARK_COMPLETE
 
 
 def export_lines(lines: DataFrame, path: str, column: str = "value") -> None:
     """Write each value and a line feed as UTF-8 part files, then mark the folder `_SUCCESS`.
 
+    Readers take U+FEFF at the start of a file for a byte order mark and drop it. A file whose
+    first value starts with one therefore gets a real mark before it.
+
     If the folder exists, this fails and leaves it untouched.
     """
-    lines.select(column).write.mode("errorifexists").options(**MARK_COMPLETE).text(path)
+    line = F.col(column)
+    needs_mark = is_first_in_partition() & line.startswith(BYTE_ORDER_MARK)
+    marked = F.when(needs_mark, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+    writer = lines.select(marked.alias("value")).write.mode("errorifexists")
+    writer.options(**MARK_COMPLETE, maxRecordsPerFile=0).text(path)
