@@ -9,24 +9,26 @@ If the right side is within `spark.sql.autoBroadcastJoinThreshold`, Spark broadc
 side is then not shuffled at all, so the search for hot keys is skipped.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, StructType
 
-from tallymill.functions.columns import quoted
+from tallymill.functions.columns import or_zero, quoted
+from tallymill.sources.records import from_records
 
 JOIN_KINDS = ("inner", "left", "right", "full")
 LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
 
 HOT_KEY_ROWS = 10_000
-# Beyond this many, a key holds under a thousandth of the rows and is joined in the usual way.
-MAX_HOT_KEYS = 1_000
 
 _PROBE_FRACTION = 0.01
 _SLICES_PER_PARTITION = 4
+# So many keys can be split. Any further one holds under this fraction of an average task's rows.
+_HOT_KEYS_PER_PARTITION = 16
 
 
 def balanced_join(
@@ -51,16 +53,7 @@ def balanced_join(
     if not keeps_right and _will_be_broadcast(right):
         return left.join(right, key, how)
     hot_left, hot_right = hot_keys(key, left if profile is None else profile, right)
-    if how == "inner":
-        return _sliced_join(left, right, key, how, hot_left, hot_right)
-
-    left, right = left.withColumn("_left", F.lit(True)), right.withColumn("_right", F.lit(True))
-    joined = _sliced_join(left, right, key, how, hot_left, hot_right)
-    # A hot key was seen on its side, so a partner without a match only met an empty slice.
-    stray = (_among(key, hot_left) & F.isnull("_left")) | (
-        _among(key, hot_right) & F.isnull("_right")
-    )
-    return joined.where(~stray).drop("_left", "_right")
+    return _sliced_join(left, right, key, how, hot_left, hot_right)
 
 
 def lookup_join(
@@ -81,15 +74,18 @@ def lookup_join(
     if _will_be_broadcast(lookup):
         return facts.join(lookup, key, how)
     (hot,) = hot_keys(key, facts if profile is None else profile)
-    return _sliced_join(facts, lookup, key, how, hot, [])
+    return _sliced_join(facts, lookup, key, how, hot, {})
 
 
-def hot_keys(key: str, *sides: DataFrame) -> list[list]:
-    """List, for each side, the keys with about `HOT_KEY_ROWS` rows or more.
+def hot_keys(key: str, *sides: DataFrame) -> list[dict]:
+    """Find each side's keys with about `HOT_KEY_ROWS` rows or more, and their numbers of slices.
 
     Counts are estimated from one row in a hundred. A key that is hot on several sides is listed
-    for the side where it is heaviest.
+    for the side where it is heaviest. Slices go by a key's share, so both the keys and all their
+    slices are bounded by a multiple of the shuffle partitions, however large the tables are.
     """
+    partitions = int(sides[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_keys = _HOT_KEYS_PER_PARTITION * partitions
     probes = [
         side.select(F.col(key).alias("key"), F.lit(index).alias("side"))
         .where("key IS NOT NULL")
@@ -102,10 +98,14 @@ def hot_keys(key: str, *sides: DataFrame) -> list[list]:
         .count()
         .where(F.col("count") >= HOT_KEY_ROWS * _PROBE_FRACTION)
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .take(most_keys)
     )
-    side_of = {row.key: row.side for row in reversed(heaviest)}
-    return [[k for k, side in side_of.items() if side == index] for index in range(len(sides))]
+    total, hot = sum(count for *_, count in heaviest), [{} for _ in sides]
+    for value, side, count in heaviest:
+        if not any(value in listed for listed in hot):
+            slices = math.ceil(most_keys * count / total)
+            hot[side][value] = min(slices + 1, _SLICES_PER_PARTITION * partitions)
+    return hot
 
 
 def _will_be_broadcast(frame: DataFrame) -> bool:
@@ -115,34 +115,43 @@ def _will_be_broadcast(frame: DataFrame) -> bool:
 
 
 def _sliced_join(
-    left: DataFrame, right: DataFrame, key: str, how: str, hot_left: Sequence, hot_right: Sequence
+    left: DataFrame, right: DataFrame, key: str, how: str, hot_left: Mapping, hot_right: Mapping
 ) -> DataFrame:
     drops_null_keys = how in ("inner", "left_semi")
     if drops_null_keys and not hot_left and not hot_right:
         return left.join(right, key, how)
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = _SLICES_PER_PARTITION * partitions
-    left = _with_slice(left, key, slices, dealt=hot_left, repeated=hot_right)
-    right = _with_slice(right, key, slices, dealt=hot_right, repeated=hot_left)
-    return left.join(right, [key, "_slice"], how).drop("_slice")
+    left = _with_slice(left, key, "_left_copy", dealt=hot_left, repeated=hot_right)
+    right = _with_slice(right, key, "_right_copy", dealt=hot_right, repeated=hot_left)
+    joined = left.join(right, [key, "_slice"], how)
+    if how in ("left", "right", "full"):
+        # A hot key was seen on its side, so a copy without a match only met an empty slice.
+        joined = joined.where(
+            "(_left_copy IS NOT NULL AND _right_copy IS NOT NULL) "
+            "OR NOT coalesce(_left_copy, _right_copy)"
+        )
+    return joined.drop("_slice", "_left_copy", "_right_copy")
 
 
 def _with_slice(
-    frame: DataFrame, key: str, slices: int, *, dealt: Sequence, repeated: Sequence
+    frame: DataFrame, key: str, is_copy: str, *, dealt: Mapping, repeated: Mapping
 ) -> DataFrame:
-    """Deal the rows of some keys, and of null, into slices; put others into every slice."""
+    """Deal the rows of some keys, and of null, into slices; copy others into all their slices."""
     # The partition number parts identical rows. Unlike a random salt, it does not depend on the
     # order of the rows, so a task that is run again deals them in the same way.
     plain = [quoted(field.name) for field in frame.schema if isinstance(field.dataType, AtomicType)]
-    salt = F.pmod(F.hash(*plain, F.spark_partition_id()), F.lit(slices))
-    own = F.when(F.isnull(key) | _among(key, dealt), salt).otherwise(0)
-    frame = frame.withColumn("_slice", own)
-    if not repeated:
-        return frame
-    every = F.sequence(F.lit(0), F.lit(slices - 1))
-    targets = F.when(_among(key, repeated), every).otherwise(F.array("_slice"))
-    return frame.withColumn("_slice", F.explode(targets))
-
-
-def _among(key: str, values: Sequence) -> Column:
-    return F.isnotnull(key) & F.col(key).isin(list(values))
+    salt = F.hash(*plain, F.spark_partition_id())
+    if not dealt and not repeated:
+        own = F.when(F.isnull(key), salt).otherwise(0)
+        return frame.withColumns({"_slice": own, is_copy: F.lit(False)})
+
+    slices = [(value, dealt.get(value), repeated.get(value)) for value in (*dealt, *repeated)]
+    schema = StructType([frame.schema[key]]).add("_dealt", "integer").add("_copies", "integer")
+    own = F.when(F.isnull(key), F.col("_salt")).otherwise(or_zero(F.pmod("_salt", "_dealt")))
+    targets = F.coalesce(F.sequence(F.lit(0), F.col("_copies") - 1), F.array(own))
+    return (
+        frame.withColumn("_salt", salt)
+        .join(F.broadcast(from_records(frame.sparkSession, slices, schema)), key, "left")
+        .withColumn("_slice", F.explode(targets) if repeated else own)
+        .withColumn(is_copy, F.isnotnull("_copies"))
+        .drop("_salt", "_dealt", "_copies")
+    )

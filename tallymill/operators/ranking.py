@@ -1,5 +1,6 @@
 """Top-k lists, and places and running totals over a whole table."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -74,24 +75,30 @@ def _sorted_ranges(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame
 def _with_range_offsets(ranges: DataFrame, value: Column) -> DataFrame:
     """Give each row the number of rows and the sum of `value` in all earlier ranges.
 
-    The offsets have at most one row per shuffle partition, so they can be gathered and broadcast.
+    There is at most one range per shuffle partition, so their offsets can be gathered and put
+    into the plan as one constant.
     """
-    sizes = ranges.groupBy("_range").agg(
-        F.min("_serial").alias("_first_serial"),
-        F.count("*").alias("rows"),
-        F.sum(value).alias("total"),
+    sizes = ranges.groupBy("_range").agg(F.min("_serial"), F.count("*"), F.sum(value))
+    by_range = {number: rest for number, *rest in sizes.collect()}
+    offsets, rows, total = [], 0, 0
+    for number in range(max(by_range, default=-1) + 1):
+        first_serial, range_rows, range_total = by_range.get(number, (0, 0, 0))
+        offsets.append([first_serial, rows, str(total)])
+        rows, total = rows + range_rows, total + range_total
+    total_type = sizes.dtypes[-1][1]
+
+    def of_range(place: int, type_name: str) -> Column:
+        listed = F.lit(json.dumps([offset[place] for offset in offsets]))
+        return F.from_json(listed, "array<string>").cast(f"array<{type_name}>")[F.col("_range")]
+
+    return ranges.withColumns(
+        {
+            "_first_serial": of_range(0, "bigint"),
+            "_rows_before": of_range(1, "bigint"),
+            "_total_before": of_range(2, total_type),
+            "_grand_total": F.lit(str(total)).cast(total_type),
+        }
     )
-    in_order = Window.orderBy("_range")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = sizes.select(
-        "_range",
-        "_first_serial",
-        or_zero(F.sum("rows").over(earlier)).alias("_rows_before"),
-        or_zero(F.sum("total").over(earlier)).alias("_total_before"),
-        F.sum("total").over(every).alias("_grand_total"),
-    )
-    return ranges.join(F.broadcast(offsets), "_range")
 
 
 def _place() -> Column:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.operators import joins
 from tallymill.operators.joins import JOIN_KINDS, LOOKUP_KINDS, balanced_join, hot_keys, lookup_join
 from tallymill.session import changed_settings
 from tests.support import physical_plan
@@ -61,6 +62,15 @@ def test_hot_and_null_keys_reach_many_tasks(left, right):
     assert tasks["plain"] == 1
 
 
+def test_hot_keys_are_limited_only_by_the_number_of_partitions(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
+    facts = spark.range(3_000_000).select((F.col("id") % 1_500).alias("key"))
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        (slices,) = hot_keys("key", facts)
+    assert len(slices) == 1_500
+    assert 2 <= min(slices.values()) <= max(slices.values()) <= 5
+
+
 def test_small_side_is_broadcast_and_nothing_is_sliced(spark, left, table):
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
         steps = physical_plan(balanced_join(left, table("key string", "hot"), "key"))
