@@ -23,7 +23,8 @@ from tallymill.sales.customers import customer_cities
 from tallymill.sales.orders import EARLIEST, Keep, order_totals
 from tallymill.sales.refunds import refund_totals
 from tallymill.sales.report import REPORT_KEYS, SUMS, group_totals, order_measures, with_net
-from tallymill.sinks.batches import BatchLog, KeyedTable, add_to_stored
+from tallymill.sinks.batches import BatchLog
+from tallymill.sinks.keyed_tables import KeyedTable, add_to_stored
 
 _KEPT_FIELDS = {
     "created_at": "string",
@@ -76,6 +77,10 @@ class LiveReport:
         """
         self._cities.append(customer_cities(customers), 0)
 
+    def is_started(self) -> bool:
+        """Tell whether the folder is in use, which begins with `fix_customers`."""
+        return self._cities.has(0)
+
     def has(self, batch: int) -> bool:
         """Tell whether a batch has reached the report."""
         return self._report.has(batch)
@@ -86,7 +91,7 @@ class LiveReport:
         Refunds have no id by which a resent one could be told from a repeated one, so it is the
         rising `batch` number that makes a second merge of the same data change nothing.
         """
-        if not self._cities.has(0):
+        if not self.is_started():
             raise ValueError("Call fix_customers before the first merge.")
         self._merge_orders(batch, records, refunds)
         first_pending = self._report.next_batch()

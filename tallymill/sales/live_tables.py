@@ -16,7 +16,8 @@ from tallymill.operators.ranking import top_per_group
 from tallymill.operators.sets import append_labelled
 from tallymill.sales.customers import active_customers
 from tallymill.sales.orders import EARLIEST, Keep, clean_rows, order_totals
-from tallymill.sinks.batches import BatchLog, KeyedTable
+from tallymill.sinks.batches import BatchLog
+from tallymill.sinks.keyed_tables import KeyedTable
 from tallymill.sources.csv_files import has_columns, parse_deliveries, read_headers
 from tallymill.storage import materialized
 
@@ -99,15 +100,16 @@ class LiveCustomers:
         last_first = [F.desc("file_name"), F.desc("row_no")]
         last = top_per_group(rows.where("customer_id IS NOT NULL"), ["customer_id"], last_first, 1)
         source = F.struct("file_name", "row_no")
-        stored = self.table.read().groupBy("customer_id").agg(F.max(source).alias("held"))
         is_new = F.isnull("held")
-        winners = (
-            last.join(stored, "customer_id", "left")
-            .where(is_new | (source > F.col("held")))
-            .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
-            .withColumn("is_active", parse_flag("is_active"))
-        )
-        self.table.merge(winners, batch)
+        with materialized(last) as arrived:
+            stored = self.table.lookup(arrived).groupBy("customer_id")
+            winners = (
+                arrived.join(stored.agg(F.max(source).alias("held")), "customer_id", "left")
+                .where(is_new | (source > F.col("held")))
+                .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
+                .withColumn("is_active", parse_flag("is_active"))
+            )
+            self.table.merge(winners, batch)
 
     def read(self) -> DataFrame:
         """Read the customers."""

@@ -1,27 +1,18 @@
-"""Parquet outputs that grow or change one numbered batch at a time.
+"""Parquet outputs that grow one numbered batch at a time.
 
 Each batch goes into a new folder and counts only once Spark has marked that folder `_SUCCESS`.
 A write that stops midway is therefore invisible and can be run again, and a batch that is
 already there is never written twice. One writer at a time is assumed.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.functions.columns import or_zero, sums_of
-from tallymill.operators.dedup import keep_first
 from tallymill.sources.records import from_records
-from tallymill.storage import MARK_COMPLETE, matching_paths, materialized
-
-
-def add_to_stored(stored: Column, new: Column) -> Column:
-    """The rule for `KeyedTable.combine` that keeps a running sum."""
-    return or_zero(stored) + new
+from tallymill.storage import MARK_COMPLETE, matching_paths
 
 
 class BatchLog:
@@ -35,7 +26,7 @@ class BatchLog:
     def batches(self) -> list[int]:
         """List the numbers of the complete batches, in rising order."""
         markers = matching_paths(self._spark, f"{self._path}/batch-*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix("batch-")) for marker in markers)
+        return sorted(map(self._batch_above, markers))
 
     def has(self, batch: int) -> bool:
         """Tell whether a batch is complete."""
@@ -48,160 +39,63 @@ class BatchLog:
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store `rows` as the given batch, unless that batch is already complete."""
         if not self.has(batch):
-            typed = rows.select([F.col(f.name).cast(f.dataType) for f in self.schema])
-            typed.write.mode("overwrite").options(**MARK_COMPLETE).parquet(self.folder(batch))
+            writer = self._writer(rows).options(**MARK_COMPLETE, partitionOverwriteMode="static")
+            writer.mode("overwrite").parquet(self.folder(batch))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """Read the given batches, by default all that are complete."""
-        folders = [self.folder(n) for n in (self.batches() if batches is None else batches)]
-        if not folders:
-            return from_records(self._spark, [], self.schema)
-        return self._spark.read.schema(self.schema).parquet(*folders)
+        return self.read_folders(map(self.folder, self.batches() if batches is None else batches))
 
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """Read any number of folders that hold rows of this log's schema."""
+        return _read_folders(self._spark, self.schema, list(folders))
 
-class KeyedTable:
-    """A table whose rows are inserted, replaced and removed by key; null is a key like any other.
+    def _typed(self) -> list[Column]:
+        return [F.col(field.name).cast(field.dataType) for field in self.schema]
 
-    A merge writes only the rows that change, and a reader takes each key from the last batch
-    that mentions it. Every `compact_every` batches the table is written out whole as a snapshot,
-    so that reading stays cheap. Nothing is ever deleted; see `superseded_folders`.
-    """
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.select(self._typed()).write
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        compact_every: int = 16,
-    ):
-        self.keys = list(keys)
-        self.columns = StructType.fromDDL(schema).fieldNames()
-        self._compact_every = compact_every
-        logged = f"{schema}, sign int, batch bigint"
-        self._changes = BatchLog(spark, f"{path}/changes", logged)
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", logged)
+    @staticmethod
+    def _batch_above(path: str) -> int:
+        return int(path.split("/")[-2].removeprefix("batch-"))
 
-    def has(self, batch: int) -> bool:
-        """Tell whether a batch has been merged."""
-        return self._changes.has(batch)
 
-    def batches(self) -> list[int]:
-        """List the merged batches, in rising order."""
-        return self._changes.batches()
-
-    def next_batch(self) -> int:
-        """Return the number after that of the last merged batch."""
-        return max(self.batches(), default=-1) + 1
-
-    def read(self) -> DataFrame:
-        """Read the current rows. The oldest, largest part is only filtered, never sorted."""
-        base, newer = self._parts()
-        if newer is not None:
-            base = self._join_on_keys(base, newer, "left_anti").union(self._latest(newer))
-        return base.where("sign > 0").select(self.columns)
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """Read the current rows of the keys that occur in `wanted`."""
-        base, newer = self._parts()
-        if newer is None:
-            found = self._join_on_keys(base, wanted, "left_semi")
-        else:
-            found = self._latest(self._join_on_keys(base.union(newer), wanted, "left_semi"))
-        return found.where("sign > 0").select(self.columns)
-
-    def changes(self, batch: int) -> DataFrame:
-        """Read what a batch merged: its new rows with `sign` 1, its replaced rows with -1."""
-        return self._changes.read([batch]).drop("batch")
-
-    def merge(self, rows: DataFrame, batch: int) -> None:
-        """Let `rows` take the place of all stored rows with their keys.
-
-        Here and in `combine`, a batch that has been merged before changes nothing, and a new one
-        must have a higher number than all before it.
-        """
-        if self._is_due(batch):
-            self._log(rows.withColumn("sign", F.lit(1)), batch)
-
-    def combine(
-        self,
-        rows: DataFrame,
-        batch: int,
-        rules: Mapping[str, Callable[[Column, Column], Column]],
-        keep_while: str = "true",
-    ) -> None:
-        """Combine one row per key with the stored one, by a rule of (stored, new) per column.
-
-        The stored value is null for a new key. A key is removed once its row fails the SQL
-        condition `keep_while`. Replaced rows are logged too, so `changes` tells the difference.
-        """
-        if not self._is_due(batch):
-            return
-        if not self.next_batch():
-            self.merge(rows.where(keep_while), batch)
-            return
-        with materialized(rows.select(self.columns)) as arrived:
-            stored = self.lookup(arrived).select(F.struct(*self.columns).alias("stored"))
-            same = [F.col(key).eqNullSafe(F.col("stored")[key]) for key in self.keys]
-            combined = arrived.join(stored, reduce(and_, same), "left").withColumns(
-                {name: rule(F.col("stored")[name], F.col(name)) for name, rule in rules.items()}
-            )
-            put_in = F.when(F.expr(keep_while), F.struct(*self.columns, F.lit(1).alias("sign")))
-            taken_out = F.col("stored").withField("sign", F.lit(-1))
-            changes = combined.select(F.inline(F.array(put_in, taken_out)))
-            self._log(changes.where("sign IS NOT NULL"), batch)
-
-    def add(self, deltas: DataFrame, batch: int, *, while_counted: str) -> None:
-        """Add `deltas` to the stored sums. A key goes when its `while_counted` column reaches 0.
-
-        Keys whose deltas cancel out are left alone.
-        """
-        measures = [name for name in self.columns if name not in self.keys]
-        net = deltas.groupBy(self.keys).agg(*sums_of(*measures))
-        self.combine(
-            net.where(" OR ".join(f"{name} != 0" for name in measures)),
-            batch,
-            dict.fromkeys(measures, add_to_stored),
-            keep_while=f"{while_counted} != 0",
-        )
-
-    def superseded_folders(self) -> list[str]:
-        """List the folders that the last snapshot has made needless, for a clean-up to expire."""
-        last = max(self._snapshots.batches(), default=0)
-        logs = (self._changes, self._snapshots)
-        return [log.folder(batch) for log in logs for batch in log.batches() if batch < last]
-
-    def _is_due(self, batch: int) -> bool:
-        merged = self.batches()
-        if batch in merged:
-            return False
-        if merged and batch < merged[-1]:
-            raise ValueError(f"Batch {batch} comes too late: batch {merged[-1]} has been merged.")
-        return True
-
-    def _log(self, changes: DataFrame, batch: int) -> None:
-        self._changes.append(changes.withColumn("batch", F.lit(batch)), batch)
-        if len(self._batches_since_snapshot()) >= self._compact_every:
-            whole = self.read().withColumns({"sign": F.lit(1), "batch": F.lit(batch)})
-            self._snapshots.append(whole, batch)
-
-    def _batches_since_snapshot(self) -> list[int]:
-        last = max(self._snapshots.batches(), default=-1)
-        return [batch for batch in self.batches() if batch > last]
-
-    def _parts(self) -> tuple[DataFrame, DataFrame | None]:
-        """Return the last snapshot, or else the first batch, and the changes made since."""
-        newer = self._batches_since_snapshot()
-        if snapshots := self._snapshots.batches():
-            base = self._snapshots.read(snapshots[-1:])
-        else:
-            base, newer = self._changes.read(newer[:1]), newer[1:]
-        return base, self._changes.read(newer) if newer else None
-
-    def _latest(self, logged: DataFrame) -> DataFrame:
-        return keep_first(logged, self.keys, [-F.col("batch")], ties=True)
-
-    def _join_on_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
-        other = other.select([F.col(key).alias(f"_other_{key}") for key in self.keys])
-        same = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys]
-        return rows.join(other, reduce(and_, same), how)
+class WeeklyHistory:
+    """What the batches of one stream have seen, laid out as `week=<n>/batch=<n>` by a date column.
+
+    A batch reads the weeks that it needs and lists no others. A stream finishes each batch before
+    the next, so all earlier ones are complete, and a replayed one overwrites its own folders.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str):
+        self._spark, self._path, self._date_column = spark, path, date_column
+        self.schema = StructType.fromDDL(schema)
+
+    @staticmethod
+    def week_of(day: Column) -> Column:
+        """Number the weeks from 1970 on."""
+        return F.floor(F.unix_date(day) / 7)
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        """Store the rows of a batch."""
+        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        week = self.week_of(F.col(self._date_column)).alias("week")
+        dealt = rows.select(*typed, week, F.lit(batch).alias("batch")).hint("rebalance", "week")
+        writer = dealt.write.partitionBy("week", "batch").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._path)
+
+    def before(self, batch: int, weeks: Iterable[int]) -> DataFrame:
+        """Read what the batches before this one stored for the given weeks."""
+        names = {f"week={week}" for week in weeks}
+        stored = matching_paths(self._spark, f"{self._path}/week=*")
+        folders = [folder for folder in stored if folder.rpartition("/")[2] in names]
+        schema = StructType(list(self.schema)).add("batch", "long")
+        rows = _read_folders(self._spark, schema, folders, basePath=self._path)
+        return rows.where(F.col("batch") < batch).select(self.schema.names)
+
+
+def _read_folders(spark: SparkSession, schema: StructType, folders: list[str], **options) -> DataFrame:
+    if not folders:
+        return from_records(spark, [], schema)
+    return spark.read.schema(schema).options(**options).parquet(*folders)

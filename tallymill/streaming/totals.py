@@ -19,7 +19,7 @@ from tallymill.operators.reshape import decimals_to_doubles
 from tallymill.sales.lines import line_value, paid_records
 from tallymill.sales.orders import EARLIEST
 from tallymill.sales.refunds import refund_totals
-from tallymill.sinks.batches import KeyedTable
+from tallymill.sinks.keyed_tables import KeyedTable
 from tallymill.streaming.runner import StreamOptions, first_sightings, start_batches
 
 

@@ -1,13 +1,16 @@
 """Exports, named tables and keyed tables."""
 
+import csv
+import io
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from tallymill.errors import PublishError
-from tallymill.sinks.batches import BatchLog, KeyedTable
+from tallymill.sinks.batches import BatchLog
 from tallymill.sinks.csv_export import CsvFormat, export_csv, read_export, read_export_lines
+from tallymill.sinks.keyed_tables import KeyedTable
 from tallymill.sinks.tables import CatalogTables, DatabaseTables
 from tallymill.sinks.text_export import export_lines
 from tallymill.sources.text_files import read_lines
@@ -28,10 +31,10 @@ def test_csv_is_sorted_and_quoted_only_where_needed(table, tmp_path):
 
 
 def test_csv_format_is_a_setting(spark, table, tmp_path):
-    csv = CsvFormat(separator="|", encoding="iso-8859-1", money_places=1)
-    export_csv(table("city string, eur double", ("S\xe8te; 2", 1.25)), str(tmp_path), csv)
+    latin = CsvFormat(separator="|", encoding="iso-8859-1", money_places=1)
+    export_csv(table("city string, eur double", ("S\xe8te; 2", 1.25)), str(tmp_path), latin)
     assert exported_text(tmp_path, "latin-1") == "city|eur\r\nS\xe8te; 2|1.3\r\n"
-    assert read_export_lines(spark, [str(tmp_path)], csv).first().line == "S\xe8te; 2|1.3"
+    assert read_export_lines(spark, [str(tmp_path)], latin).first().line == "S\xe8te; 2|1.3"
 
 
 def test_line_breaks_inside_fields_come_back_as_they_were(spark, table, tmp_path):
@@ -42,6 +45,22 @@ def test_line_breaks_inside_fields_come_back_as_they_were(spark, table, tmp_path
     assert_rows(lines, [(f'"{value}"',) for value in values])
 
 
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "utf-16", "cp1252"])
+def test_another_reader_gets_every_field_as_it_was_given(spark, table, tmp_path, encoding):
+    values = ["a\nb", "c\r\nd", "e\rf", "\n", "end\r", '"', "\\", "\x00", " ", "", "€;"]
+    style, rows = CsvFormat(encoding=encoding), [[f"{n:02}", v, v] for n, v in enumerate(values)]
+    export_csv(table("n string, a string, b string", *rows), str(tmp_path), style, ["n"])
+    written = io.StringIO(exported_text(tmp_path, encoding), newline="")
+    assert list(csv.reader(written, delimiter=";")) == [["n", "a", "b"], *rows]
+    assert_rows(read_export(spark, str(tmp_path), "nab", style).drop("file").fillna(""), rows)
+
+
+def test_a_line_keeps_its_leading_zero_width_no_break_space(spark, table, tmp_path):
+    lines = table("value string", *["\ufeffword"] * 5).coalesce(2)
+    export_lines(lines, str(tmp_path / "lines"))
+    assert_rows(read_lines(spark, str(tmp_path / "lines")), lines.collect())
+
+
 def test_lines_of_a_large_export_are_numbered_across_its_parts(spark, tmp_path, as_if_large):
     export_csv(spark.range(1, 101), str(tmp_path / "numbers"), order=["id"])
     assert len(list(tmp_path.glob("numbers/part-*"))) > 1
@@ -105,7 +124,7 @@ def test_batch_counts_once_and_only_when_complete(spark, table, tmp_path):
 
 def test_keyed_table_replaces_all_rows_of_a_key_before_and_after_compaction(spark, table, tmp_path):
     schema = "key string, n int"
-    keyed = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_every=3)
+    keyed = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_every=3, buckets=1)
     batches = [[("a", 1), ("a", 1), (None, 2), ("b", 3)], [("a", 4)], [(None, 5), (None, 6)]]
     expected = []
     for batch, rows in enumerate([*batches, [("c", 7), ("a", 8)]]):
@@ -113,7 +132,31 @@ def test_keyed_table_replaces_all_rows_of_a_key_before_and_after_compaction(spar
         expected = [row for row in expected if row[0] not in dict(rows)] + rows
         assert_rows(keyed.read(), expected)
     assert_rows(keyed.lookup(table("key string", None, "a", "z")), [(None, 5), (None, 6), ("a", 8)])
-    assert [folder[-1] for folder in keyed.superseded_folders()] == ["0", "1"]
+    assert [Path(folder).parent.name[-1] for folder in keyed.superseded_folders()] == ["0", "1"]
+
+
+def test_a_batch_of_one_key_reads_and_compacts_only_its_bucket(spark, table, tmp_path):
+    schema = "key bigint, n bigint"
+    first = KeyedTable(spark, str(tmp_path), schema, ["key"], buckets=12)
+    first.merge(spark.range(500).selectExpr("id AS key", "1 AS n"), 0)
+    keyed = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_every=3)
+    for batch in (1, 2, 3):
+        keyed.add(table("key int, n bigint", (7, 10)), batch, while_counted="n")
+
+    (snapshot,) = tmp_path.glob("snapshots/*/key_bucket=*")
+    found = keyed.lookup(table("key int", 7))
+    assert len(list(tmp_path.glob("changes/*0/key_bucket=*"))) == 12
+    assert [Path(file).parent.name for file in found.inputFiles()] == [snapshot.name] * 2
+    assert_rows(found, [(7, 31)])
+    assert_rows(keyed.read(), [(key, 31 if key == 7 else 1) for key in range(500)])
+
+
+def test_keys_that_differ_only_in_nulls_or_commas_stay_apart(spark, table, tmp_path, as_if_large):
+    schema, keys = "a string, b string, n int", [(None, "x"), ("x", None), ("", "x"), (",", "x")]
+    keyed = KeyedTable(spark, str(tmp_path), schema, ["a", "b"], buckets=1)
+    keyed.merge(table(schema, *[(*key, 0) for key in keys]), 0)
+    keyed.merge(table(schema, (None, "x", 1)), 1)
+    assert_rows(keyed.read(), [(*key, int(key == keys[0])) for key in keys])
 
 
 def test_keyed_table_refuses_a_batch_out_of_order(spark, table, tmp_path):
