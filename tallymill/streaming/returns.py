@@ -1,17 +1,24 @@
 """Pairing refunds with their purchases as either arrives."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.coercion import coerce_amount, parse_date
 from tallymill.operators.joins import lookup_join
+from tallymill.operators.reshape import decimals_to_doubles
 from tallymill.operators.sets import append_by_name
 from tallymill.sales.lines import paid_records
-from tallymill.sinks.batches import BatchLog
-from tallymill.storage import cached
+from tallymill.session import run_together
+from tallymill.sinks.batches import BatchLog, WeeklyHistory
+from tallymill.storage import materialized
 from tallymill.streaming.runner import StreamOptions, start_batches
 
+_PURCHASE = "order_id string, order_date date"
+_REFUND = "order_id string, refund_date date, amount_eur double"
+
 
 class RefundMatch:
     """Appends one pair per refund and purchase of the same order within the return period.
@@ -24,10 +31,8 @@ class RefundMatch:
     def __init__(self, spark: SparkSession, folder: str, return_days: int = 30):
         self._folder = folder
         self._return_days = return_days
-        self._purchases = BatchLog(spark, f"{folder}/purchases", "order_id string, order_date date")
-        self._refunds = BatchLog(
-            spark, f"{folder}/refunds", "order_id string, refund_date date, amount_eur double"
-        )
+        self._purchases = WeeklyHistory(spark, f"{folder}/purchases", _PURCHASE, "order_date")
+        self._refunds = WeeklyHistory(spark, f"{folder}/refunds", _REFUND, "refund_date")
         self.pairs = BatchLog(
             spark,
             f"{folder}/pairs",
@@ -51,35 +56,35 @@ class RefundMatch:
         """Read all pairs written so far."""
         return self.pairs.read()
 
-    def _match(self, events: DataFrame, batch: int) -> None:
-        with cached(events):
-            old_purchases, old_refunds = self._history_near(events)
-            self._refunds.append(events.where("refund_date IS NOT NULL"), batch)
-            key = self._purchases.schema.names
+    def _match(self, arrived: DataFrame, batch: int) -> None:
+        with materialized(decimals_to_doubles(arrived)) as events:
+            weeks = self._weeks_in_reach(events)
+            old_purchases = self._purchases.before(batch, weeks)
+            old_refunds = self._refunds.before(batch, weeks)
+            refunds = events.where("refund_date IS NOT NULL").select(old_refunds.columns)
+            key = old_purchases.columns
             bought = events.where("order_date IS NOT NULL").select(key).distinct()
             # Narrowing the history to a small batch first lets Spark scan it without a shuffle.
             known = old_purchases.join(bought, key, "left_semi")
-            self._purchases.append(bought.join(known, key, "left_anti"), batch)
+            with materialized(bought.join(known, key, "left_anti")) as purchases:
+                run_together(
+                    events.sparkSession,
+                    lambda: self._refunds.store(refunds, batch),
+                    lambda: self._purchases.store(purchases, batch),
+                )
+                # A pair is new if its refund is, or if its purchase is and its refund is not.
+                pairs = self._pair(refunds, old_purchases.union(purchases))
+                self.pairs.append(pairs.union(self._pair(old_refunds, purchases)), batch)
 
-        # A pair is new if its refund is new, or if its purchase is new and its refund is not.
-        purchases, refunds = self._purchases.read([batch]), self._refunds.read([batch])
-        pairs = self._pair(refunds, old_purchases.union(purchases))
-        self.pairs.append(pairs.union(self._pair(old_refunds, purchases)), batch)
+    def _weeks_in_reach(self, events: DataFrame) -> set[int]:
+        """List the weeks within the return period of any date of a batch.
 
-    def _history_near(self, events: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Read the earlier purchases and refunds within the return period of a batch's dates.
-
-        The filter reaches the Parquet files, so a batch does not pay for all the years before.
+        A far-off date adds only its own few. The calendar bounds how many there can be.
         """
-        day = F.coalesce("order_date", "refund_date")
-        reach = self._return_days
-        ends = events.agg(F.min(day), F.max(day)).first()
-        first, last = (F.lit(end).cast("date") for end in ends)
-        earlier = self.pairs.batches()
-        return tuple(
-            log.read(earlier).where(F.col(column).between(first - reach, last + reach))
-            for log, column in ((self._purchases, "order_date"), (self._refunds, "refund_date"))
-        )
+        week = WeeklyHistory.week_of(F.coalesce("order_date", "refund_date")).alias("week")
+        reach = math.ceil(self._return_days / 7)
+        own = events.select(week).dropna().distinct().collect()
+        return {row.week + step for row in own for step in range(-reach, reach + 1)}
 
     def _pair(self, refunds: DataFrame, purchases: DataFrame) -> DataFrame:
         return (

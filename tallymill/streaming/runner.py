@@ -7,6 +7,7 @@ Spark logs which input belongs to which batch number, and every output is writte
 number. A batch that is replayed after a stop thus finishes its outputs and never repeats them.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallymill.errors import LostCheckpointError
 from tallymill.session import changed_settings
-from tallymill.sources.text_files import as_uploads
+from tallymill.storage import matching_paths, read_small_file, record_value, recorded_value
 
 # Used unless the session has chosen otherwise.
 _STATE_DEFAULTS = {
@@ -57,8 +59,10 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 def watch_uploads(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the files that land in a folder, whole. Spark never sees one that has no bytes."""
-    return as_uploads(_reader(spark, files_per_batch).text(folder, wholetext=True))
+    """Stream the `file_name` of each file that lands in a folder, unless it has no bytes."""
+    listing = "path string, modificationTime timestamp, length long, content binary"
+    files = _reader(spark, files_per_batch).load(folder, "binaryFile", listing)
+    return files.select(F.col("path").alias("file_name"))
 
 
 def start_batches(
@@ -68,16 +72,21 @@ def start_batches(
     is_written: Callable[[int], bool],
     options: StreamOptions,
 ) -> StreamingQuery:
-    """Hand each batch of new or updated rows to `write`, resuming from `<folder>/checkpoint`."""
+    """Hand each batch of new or updated rows to `write`, resuming from `<folder>/checkpoint`.
+
+    Raises `LostCheckpointError` unless that is the checkpoint that the outputs were written under.
+    """
+    spark = stream.sparkSession
+    _require_own_checkpoint(spark, folder, is_written)
 
     def write_once(rows: DataFrame, batch: int) -> None:
+        record_value(spark, folder, "query_id", _query_id(spark, folder))
         if is_written(batch):
             # The stream's own state moves on only if the batch is computed.
             rows.write.format("noop").mode("append").save()
         else:
             write(rows, batch)
 
-    spark = stream.sparkSession
     settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
@@ -107,6 +116,24 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     )
 
 
+def _require_own_checkpoint(
+    spark: SparkSession, folder: str, is_written: Callable[[int], bool]
+) -> None:
+    """Refuse to give new input a batch number that is taken, since it would pass for a replay."""
+    planned = matching_paths(spark, f"{folder}/checkpoint/offsets/[0-9]*")
+    next_batch = max((int(path.rpartition("/")[2]) + 1 for path in planned), default=0)
+    owner = recorded_value(spark, folder, "query_id")
+    if is_written(next_batch) or (owner and not (planned and owner == _query_id(spark, folder))):
+        raise LostCheckpointError(
+            f"The outputs in {folder} do not belong to its checkpoint. "
+            "Restore the checkpoint, or start again in a new folder."
+        )
+
+
+def _query_id(spark: SparkSession, folder: str) -> str:
+    return json.loads(read_small_file(spark, f"{folder}/checkpoint/metadata"))["id"]
+
+
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return spark.readStream.options(**limit)

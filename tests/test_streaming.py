@@ -9,6 +9,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.errors import LostCheckpointError
 from tallymill.plans.sales_sql import DAILY_CITY_SALES, REJECTED_LINES
 from tallymill.sales.inputs import SalesInputs
 from tallymill.streaming.ingest import OrderIngest
@@ -91,6 +92,27 @@ def test_refunds_meet_purchases_whichever_comes_first(deliver, crash, records, r
     assert_rows(pairs, [("A", 30, -1.0), ("B", 0, -2.0), ("B", 0, -2.0)])
 
 
+def test_a_far_off_date_reads_no_history_out_of_reach(deliver, records, refunds, tmp_path):
+    deliver(RefundMatch, records(record(1, "A"), record(2, "B", time="2020-06-01")), refunds())
+    # Reading this file would fail the batch; the damage is made up for the test.
+    min(tmp_path.glob("job/purchases/*/*/part-*")).write_text("unreadable")
+    late = refunds(("A", "-1", "2025-03-20"), ("B", "-1", "1999-01-01"))
+    job = deliver(RefundMatch, records(), late)
+    assert_rows(job.read().select("order_id", "delay_days"), [("A", 19)])
+
+
+def test_a_stream_without_its_own_checkpoint_does_not_start(deliver, refunds, tmp_path):
+    deliver(RefundTotals, refunds(("A", "-1", None)))
+    checkpoint = tmp_path / "job" / "checkpoint"
+    (checkpoint / ".metadata.crc").unlink()
+    (checkpoint / "metadata").write_text('{"id": "of another stream"}')
+    with pytest.raises(LostCheckpointError):
+        deliver(RefundTotals, refunds(("A", "-2", None)))
+    checkpoint.rename(tmp_path / "lost")
+    with pytest.raises(LostCheckpointError):
+        deliver(RefundTotals, refunds())
+
+
 def test_streamed_report_equals_the_rebuilt_one(spark, deliver, crash, mixed_dir):
     records, customers, refunds = SalesInputs.from_tables(spark, mixed_dir)
     for first_half in (True, False):
@@ -107,7 +129,7 @@ def test_order_files_are_routed_as_they_land(spark, crash, tmp_path):
     items = [{"qty": 2, "unit_price": "3"}, {"unit_price": -1}]
     body = json.dumps([{"items": items}, {"payment_status": "PAID", "items": items}], indent=1)
     job = OrderIngest(spark, str(tmp_path / "job"))
-    for files in ({"a.json": body, "cut.json": body[:-9]}, {"b.json": body}):
+    for files in ({"a.json": body, "cut.json": body[:-9]}, {"b [1].json": body}):
         for name, content in files.items():
             (landing / name).write_text(content)
         job.start(watch_uploads(spark, str(landing), files_per_batch=1)).awaitTermination()
@@ -117,7 +139,7 @@ def test_order_files_are_routed_as_they_land(spark, crash, tmp_path):
     lines = [(2, 1, 2, "accepted"), (2, 2, 0, "rejected")]
     assert_rows(
         job.read().select(name, "record_no", "line_no", "item_qty", "output"),
-        [(file, *line) for file in ("a.json", "b.json") for line in lines],
+        [(file, *line) for file in ("a.json", "b%20%5B1%5D.json") for line in lines],
     )
     assert_rows(job.broken.read().select(name), [("cut.json",)])
 
