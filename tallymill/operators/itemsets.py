@@ -1,12 +1,12 @@
 """Exact counts of the items that occur together in baskets.
 
-Joining the baskets to themselves would square a runaway basket inside one task. Three steps
-prevent that, and none of them changes a count:
+Joining the baskets to themselves would square every runaway basket. Three steps prevent that, and
+none of them changes a count:
 
 1. Items in too few baskets are left out, as they cannot be part of a frequent pair.
-2. The largest baskets are never expanded. A pair that must occur `n` times is still found when
-   `n - 1` baskets are set aside, so those are only looked up for pairs found elsewhere.
-3. Any other large basket is cut into tiles, and each pair of tiles is counted on its own.
+2. Only small baskets are expanded. The pairs found there are looked up in the large ones.
+3. A pair that no small basket holds needs enough large baskets that hold each of its items. Only
+   such items are paired within the large baskets, in tiles that are counted on their own.
 """
 
 from dataclasses import dataclass
@@ -16,16 +16,15 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_join
+from tallymill.functions.columns import fingerprint, sums_of
+from tallymill.operators.joins import balanced_join, lookup_join
 from tallymill.operators.reshape import has_rows
 from tallymill.session import run_together
-from tallymill.storage import materialize
+from tallymill.storage import materialize, release
 
+# The most items in a small basket, and about the number in one tile of a large basket.
 TILE_SIZE = 128
 
-# Each basket that is set aside takes one bit of a long.
-_MAX_SET_ASIDE = 63
-
 
 @dataclass(frozen=True)
 class Baskets:
@@ -56,6 +55,15 @@ class Baskets:
         """Count the baskets."""
         return self.sizes.count()
 
+    def split(self, items: DataFrame, tile_size: int) -> tuple[DataFrame, DataFrame]:
+        """Give the members that are among `items`: those of small baskets, and of large ones."""
+        members = lookup_join(self.members, items.select("item"), "item", "left_semi")
+        large = materialize(self.sizes.where(F.col("size") > tile_size).select("basket"))
+        return (
+            members.join(large, "basket", "left_anti"),
+            materialize(members.join(large, "basket", "left_semi")),
+        )
+
 
 def frequent_pairs(baskets: Baskets, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """Find the pairs held by at least `min_baskets` baskets.
@@ -63,64 +71,90 @@ def frequent_pairs(baskets: Baskets, min_baskets: int, tile_size: int = TILE_SIZ
     Returns `item_a` < `item_b`, the `baskets` holding both, and `baskets_a` and `baskets_b`
     holding each.
     """
-    large = baskets.sizes.where(F.col("size") > tile_size)
-    largest = large.orderBy(F.desc("size"), "basket").take(min(min_baskets - 1, _MAX_SET_ASIDE))
-    aside = [row.basket for row in largest]
     common = baskets.items.where(F.col("baskets") >= min_baskets)
-    items = common.join(_held_by(baskets.members, aside), "item", "left").fillna({"aside": 0})
-
-    others = baskets.members.where(~F.col("basket").isin(aside))
-    expanded = lookup_join(others, common.select("item"), "item", "left_semi")
-    tiles = large.select("basket", F.ceil(F.col("size") / tile_size).cast("int").alias("tiles"))
-    counted = _count_pairs(expanded.join(materialize(tiles), "basket", "left").fillna({"tiles": 1}))
+    small, large = baskets.split(common, tile_size)
+    counted = _count_pairs(small.withColumn("tiles", F.lit(1)))
+    if has_rows(large):
+        counted = _add_large_baskets(materialize(counted), large, min_baskets, tile_size)
     return (
-        counted.where(F.col("baskets") + len(aside) >= min_baskets)
-        .join(items.toDF("item_a", "baskets_a", "aside_a"), "item_a")
-        .join(items.toDF("item_b", "baskets_b", "aside_b"), "item_b")
-        .withColumn("baskets", F.expr("baskets + bit_count(aside_a & aside_b)"))
-        .where(F.col("baskets") >= min_baskets)
+        counted.where(F.col("baskets") >= min_baskets)
+        .join(common.toDF("item_a", "baskets_a"), "item_a")
+        .join(common.toDF("item_b", "baskets_b"), "item_b")
         .select("item_a", "item_b", "baskets", "baskets_a", "baskets_b")
     )
 
 
-def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
+def frequent_sets(baskets: Baskets, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """Find every set of two or more `items` held by at least `min_baskets` `baskets`.
 
-    Sets grow by one item per pass. Each occurrence of a frequent set carries the items of its
-    basket that could still extend it, so the work shrinks as the sets grow. Those lists hold
-    only frequent items, of which there are at most (rows / `min_baskets`).
+    Sets grow by one item per pass. In a small basket, each occurrence of a frequent set carries
+    the few items that could still extend it. In a large one it carries none: the frequent partners
+    of its last item are looked up instead, so no row or task grows with a basket.
     """
-    pairs = frequent_pairs(baskets, min_baskets)
-    level = materialize(
-        pairs.select(F.array("item_a").alias("stem"), F.col("item_b").alias("item"), "baskets")
-    )
+    pairs = materialize(frequent_pairs(baskets, min_baskets, tile_size))
+    level = pairs.select(F.array("item_a").alias("stem"), F.col("item_b").alias("item"), "baskets")
     paired = level.select(F.explode(_grown()).alias("item")).distinct()
-    occurrences = _extend(
-        lookup_join(baskets.members, paired, "item", "left_semi")
-        .groupBy("basket")
+    small, large = baskets.split(paired, tile_size)
+    partners = pairs.selectExpr("item_a AS item", "item_b AS partner")
+
+    def extend_large(occurrences: DataFrame) -> DataFrame:
+        tried = balanced_join(occurrences, partners, "item")
+        grown = tried.select("basket", _grown().alias("stem"), F.col("partner").alias("item"))
+        return materialize(grown.join(large, ["basket", "item"], "left_semi"))
+
+    in_small = _extend_small(
+        small.groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .select(F.slice("rest", 1, 0).alias("stem"), "rest", F.lit(1).alias("baskets"))
+        .select(F.slice("rest", 1, 0).alias("stem"), "rest", F.lit(1).alias("baskets")),
+        level,
     )
+    in_large = extend_large(large.withColumn("stem", F.slice(F.array("item"), 1, 0)))
     levels = [level]
     # A larger set needs two frequent sets that differ only in their last item.
     while has_rows(level.groupBy("stem").count().where("count > 1")):
-        occurrences = _extend(_narrow(occurrences, level))
+        replaced = (in_small, in_large)
+        in_large = extend_large(in_large.join(level, ["stem", "item"], "left_semi"))
         level = materialize(
-            occurrences.select("stem", F.explode("rest").alias("item"), "baskets")
+            _extensions(in_small)
+            .select("stem", "item", "baskets")
+            .union(in_large.select("stem", "item", F.lit(1)))
             .groupBy("stem", "item")
-            .agg(F.sum("baskets").alias("baskets"))
+            .agg(*sums_of("baskets"))
             .where(F.col("baskets") >= min_baskets)
         )
         levels.append(level)
+        in_small = _extend_small(in_small, level)
+        release(*replaced)
+    release(in_small, in_large, large)
     return reduce(DataFrame.union, levels).select(_grown().alias("items"), "baskets")
 
 
-def _held_by(members: DataFrame, aside: list) -> DataFrame:
-    """Give each item of the baskets set aside a bit mask, `aside`, of those that hold it."""
-    position = F.array_position(F.lit(aside), F.col("basket")).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position - 1)
-    held = members.where(F.col("basket").isin(aside))
-    return held.groupBy("item").agg(F.bit_or(bit).alias("aside"))
+def _add_large_baskets(
+    counted: DataFrame, large: DataFrame, min_baskets: int, tile_size: int
+) -> DataFrame:
+    """Add to the pair counts of the small baskets what the members of `large` ones contribute."""
+    holders = materialize(large.groupBy("item").agg(F.count("*").alias("holders")))
+    widespread = holders.where(F.col("holders") >= min_baskets).select("item")
+    expanded = lookup_join(large, widespread, "item", "left_semi")
+    tiles = F.ceil(F.count("*") / tile_size).cast("int").alias("tiles")
+    paired = _count_pairs(expanded.join(materialize(expanded.groupBy("basket").agg(tiles)), "basket"))
+
+    # Every other pair has an item in few large baskets. Its partner is looked up in those.
+    fewest, a_is_rarer = F.least("holders_a", "holders_b"), F.expr("holders_a <= holders_b")
+    undecided = (
+        counted.join(holders.toDF("item_a", "holders_a"), "item_a")
+        .join(holders.toDF("item_b", "holders_b"), "item_b")
+        .where((fewest < min_baskets) & (F.col("baskets") + fewest >= min_baskets))
+        .withColumn("item", F.when(a_is_rarer, F.col("item_a")).otherwise(F.col("item_b")))
+    )
+    looked_up = (
+        undecided.join(large, "item")
+        .withColumn("item", F.when(a_is_rarer, F.col("item_b")).otherwise(F.col("item_a")))
+        .join(large, ["basket", "item"], "left_semi")
+        .select("item_a", "item_b", F.lit(1))
+    )
+    parts = counted.union(paired).union(looked_up)
+    return parts.groupBy("item_a", "item_b").agg(*sums_of("baskets"))
 
 
 def _count_pairs(members: DataFrame) -> DataFrame:
@@ -143,23 +177,30 @@ def _count_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _narrow(occurrences: DataFrame, level: DataFrame) -> DataFrame:
-    """Keep in each `rest` only the items that form a frequent set with the `stem`."""
-    key = F.to_json("stem").alias("key")
-    allowed = level.groupBy(key).agg(F.collect_list("item").alias("allowed"))
-    rest = F.sort_array(F.array_intersect("rest", "allowed"))
-    return lookup_join(occurrences.select("*", key), allowed, "key").withColumn("rest", rest)
+def _extensions(occurrences: DataFrame) -> DataFrame:
+    """Move each item of `rest` onto the `stem` in turn, with one row for each later `item`."""
+    later = F.slice("rest", F.col("index") + 2, F.size("rest"))
+    return (
+        occurrences.select("*", F.posexplode("rest").alias("index", "item"))
+        .withColumn("stem", _grown())
+        .withColumn("item", F.explode(later))
+    )
 
 
-def _extend(occurrences: DataFrame) -> DataFrame:
-    """Move each item of `rest` onto the `stem` in turn, merging baskets that then look alike."""
-    but_last = F.slice("rest", 1, F.size("rest") - 1)
-    after = F.slice("rest", F.col("index") + 2, F.size("rest"))
+def _extend_small(occurrences: DataFrame, level: DataFrame) -> DataFrame:
+    """Grow each `stem` by an item, keeping as its `rest` what forms a set of `level` with it.
+
+    Baskets that look alike are merged, and a digest of what they hold tells the others apart.
+    """
+    merged = occurrences.groupBy("stem", "rest").agg(*sums_of("baskets"))
     return materialize(
-        occurrences.where(F.size("rest") > 1)
-        .select("*", F.posexplode(but_last).alias("index", "item"))
-        .groupBy(_grown().alias("stem"), after.alias("rest"))
-        .agg(F.sum("baskets").alias("baskets"))
+        _extensions(merged.withColumn("origin", fingerprint("rest")))
+        .select("origin", "stem", "item", "baskets")
+        .join(level, ["stem", "item"], "left_semi")
+        .groupBy("origin", "stem", "baskets")
+        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .where(F.size("rest") > 1)
+        .drop("origin")
     )
 
 

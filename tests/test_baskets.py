@@ -26,8 +26,8 @@ def stored(table):
     return build
 
 
-@pytest.mark.parametrize("min_baskets", [1, 3])
-def test_pairs_are_exact_when_baskets_are_tiled_and_set_aside(stored, min_baskets):
+@pytest.mark.parametrize("min_baskets", [1, 3, 5])
+def test_pairs_are_exact_when_baskets_are_tiled_and_looked_up(stored, min_baskets):
     baskets = random_baskets([1, 2, 3, 4] * 10 + [9, 17, 25, 30, 40], catalogue=45)
     singles = Counter(item for items in baskets for item in items)
     pairs = Counter(pair for items in baskets for pair in combinations(items, 2))
@@ -45,14 +45,26 @@ def test_runaway_basket_counts_without_being_expanded(spark):
     assert_rows(found.groupBy(F.expr("item_b - item_a"), "baskets").count(), [(1, 2, 30_000)])
 
 
-def test_sets_of_every_size_are_found(stored):
+def test_many_runaway_baskets_are_not_squared(spark):
+    # Squaring these would take two billion pairs.
+    items = spark.range(200_000).toDF("item")
+    runaways = items.select(-1 - F.floor(F.col("item") / 20_000), "item")
+    triples = [items.select(F.floor(F.col("item") / 3) * 2 + copy, "item") for copy in (0, 1)]
+    baskets = Baskets.of(runaways.union(triples[0]).union(triples[1]).toDF("basket", "item"))
+    found = frequent_sets(baskets, min_baskets=3).groupBy(F.size("items"), "baskets").count()
+    # Six triples lie across two runaways and keep one pair each, and the last has two items.
+    assert_rows(found, [(3, 3, 66_660), (2, 3, 3 * 66_660 + 7)])
+
+
+@pytest.mark.parametrize("tile_size", [1, 4, 128])
+def test_sets_of_every_size_are_found(stored, tile_size):
     baskets = random_baskets([1, 2, 3, 4, 5, 6] * 5 + [9], catalogue=9)
     sets = Counter(
         subset for items in baskets for size in range(2, 10) for subset in combinations(items, size)
     )
     expected = [(subset, count) for subset, count in sets.items() if count >= 3]
     assert max(len(subset) for subset, _ in expected) >= 5
-    assert_rows(frequent_sets(stored(baskets), 3), expected)
+    assert_rows(frequent_sets(stored(baskets), 3, tile_size), expected)
 
 
 def test_components_of_a_chain_a_ring_and_a_hub(table):
