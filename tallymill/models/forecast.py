@@ -2,9 +2,16 @@
 
 Most cities sell too little for their own weekdays to show a pattern, so the weekly rhythm and the
 growth are learned from all cities together, and each city contributes only its share.
+
+All history counts, with weights that halve as it ages. How fast they do, and whether growth is
+carried forward, is chosen by forecasting the last week of the history from the days before it.
 """
 
+import math
+from collections.abc import Iterable
 from datetime import date, timedelta
+from itertools import accumulate, product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,65 +19,108 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import or_zero, sums_of
 from tallymill.storage import materialize
 
-# Added to both sides of the growth ratio, so that chance in small counts is not taken for a trend.
-_STEADY_ORDERS = 500
+_HALF_LIVES_IN_DAYS = (28, 14, 7)
+
 
+class _Model(NamedTuple):
+    half_life: int
+    carries_growth: bool
 
-def forecast_city_orders(
-    report: DataFrame, first_day: date, days: int = 7, history_weeks: int = 3
-) -> DataFrame:
+
+def forecast_city_orders(report: DataFrame, first_day: date, days: int = 7) -> DataFrame:
     """Forecast `days` days from `first_day` on, for every city that sold before then.
 
-    `report` is the daily report. The `forecast` uses only the last `history_weeks` before
-    `first_day`; the true `orders_count` is put beside it, 0 where the report has none.
+    `report` is the daily report. The `forecast` uses only the days before `first_day`; the true
+    `orders_count` is put beside it, 0 where the report has none.
     """
     counts = materialize(
         report.groupBy("city", F.col("date").cast("date").alias("day")).agg(
             *sums_of("orders_count")
         )
     )
-    is_past = F.col("day") < first_day
-    is_recent = is_past & (F.col("day") >= first_day - timedelta(weeks=history_weeks))
-    # One total per day of the history.
-    recent = dict(counts.where(is_recent).groupBy("day").sum("orders_count").collect())
-
-    city_share = _orders_when(is_recent) / max(sum(recent.values()), 1)
-    outlook = [
-        F.struct(
-            F.lit(day).alias("day"),
-            _orders_when(F.col("day") == day).alias("orders_count"),
-            _poisson_median(city_share * _expected_total(recent, first_day, day)).alias("forecast"),
-        )
-        for day in (first_day + timedelta(days=ahead) for ahead in range(days))
-    ]
+    # One total per day of the history, by its distance from `first_day`.
+    by_age = counts.groupBy(_age(first_day).alias("age")).sum("orders_count").where("age > 0")
+    totals = {age: total for age, total in by_age.collect() if total}
+
+    model = _best_on_last_week(counts, totals, first_day)
     return (
         counts.groupBy("city")
-        .agg(F.bool_or(is_past).alias("has_history"), F.array(*outlook).alias("outlook"))
+        .agg(
+            F.bool_or(_age(first_day) > 0).alias("has_history"),
+            _outlook(model, totals, first_day, days).alias("outlook"),
+        )
         .where("has_history")
         .select("city", F.inline("outlook"))
     )
 
 
-def _orders_when(condition: Column) -> Column:
-    return or_zero(F.sum(F.when(condition, F.col("orders_count"))))
+def _best_on_last_week(counts: DataFrame, totals: dict[int, int], first_day: date) -> _Model:
+    models = [_Model(*choice) for choice in product(_HALF_LIVES_IN_DAYS, (False, True))]
+    earlier = {age - 7: total for age, total in totals.items() if age > 7}
+    outlooks = [_outlook(model, earlier, first_day - timedelta(weeks=1), 7) for model in models]
+    errors = dict(
+        counts.groupBy("city")
+        .agg(F.array(*outlooks).alias("outlooks"))
+        .select(F.posexplode("outlooks").alias("model", "outlook"))
+        .select("model", F.inline("outlook"))
+        .groupBy("model")
+        .agg(F.sum(F.abs(F.col("forecast") - F.col("orders_count"))))
+        .collect()
+    )
+    return models[min(sorted(errors), key=errors.get, default=0)]
+
+
+def _outlook(model: _Model, totals: dict[int, int], first_day: date, days: int) -> Column:
+    """Aggregate a city's counts into a list of `day`, `orders_count` and `forecast`."""
+    age, newest = _age(first_day), min(totals, default=1)
+    weighted = {each: n * 0.5 ** ((each - newest) / model.half_life) for each, n in totals.items()}
+    weight = F.when(age >= newest, F.pow(0.5, (age - newest) / model.half_life))
+    share = or_zero(F.sum(weight * F.col("orders_count"))) / max(sum(weighted.values()), 1)
+    growth = _weekly_growth(totals, weighted) if model.carries_growth else 0
+
+    def on_day(ahead: int) -> Column:
+        expected = share * _expected_total(totals, weighted, growth, ahead)
+        return F.struct(
+            F.lit(first_day + timedelta(days=ahead)).alias("day"),
+            or_zero(F.sum(F.when(age == -ahead, F.col("orders_count")))).alias("orders_count"),
+            _poisson_median(expected).alias("forecast"),
+        )
+
+    return F.array(*map(on_day, range(days)))
 
 
-def _expected_total(totals: dict[date, int], first_day: date, day: date) -> float:
-    """Average the past totals of the same weekday, each carried forward by the weekly growth.
+def _age(first_day: date) -> Column:
+    return F.datediff(F.lit(first_day), "day")
+
+
+def _expected_total(
+    totals: dict[int, int], weighted: dict[int, float], growth: float, ahead: int
+) -> float:
+    """Take the typical total of the same weekday, each carried forward by the weekly growth.
 
     With less than a week of history, all past days stand in for a weekday that is not there.
     """
-    span = (first_day - min(totals, default=first_day)).days
-    past = [first_day - timedelta(days=back) for back in range(span, 0, -1)]
-    alike = [earlier for earlier in past if earlier.weekday() == day.weekday()] or past
-    growth = _weekly_growth([totals.get(earlier, 0) for earlier in past])
-    carried = [totals.get(earlier, 0) * growth ** ((day - earlier).days / 7) for earlier in alike]
-    return sum(carried) / max(len(carried), 1)
+    alike = [age for age in totals if (age + ahead) % 7 == 0]
+    alike = alike or (list(totals) if max(totals, default=0) < 7 else [])
+    logs = [(math.log(totals[age]) + growth * (age + ahead) / 7, weighted[age]) for age in alike]
+    # A trend from long ago may not run away: no day is expected to outsell the whole history.
+    return math.exp(min(_weighted_median(logs), math.log(sum(totals.values())))) if logs else 0.0
+
+
+def _weekly_growth(totals: dict[int, int], weighted: dict[int, float]) -> float:
+    """Take the typical logarithm of a day's total over that of a week before."""
+    return _weighted_median(
+        (math.log(totals[age] / totals[age + 7]), min(weighted[age], weighted[age + 7]))
+        for age in totals
+        if age + 7 in totals
+    )
 
 
-def _weekly_growth(daily_totals: list[int]) -> float:
-    """Compare the days with those a week before them. Few orders give a growth close to none."""
-    return (sum(daily_totals[7:]) + _STEADY_ORDERS) / (sum(daily_totals[:-7]) + _STEADY_ORDERS)
+def _weighted_median(weighted_values: Iterable[tuple[float, float]]) -> float:
+    """Unlike a mean, this is not moved by the thin days before a feed began, or by a lost file."""
+    ordered = sorted(weighted_values)
+    running = list(accumulate(weight for _, weight in ordered))
+    return next((v for (v, _), so_far in zip(ordered, running) if 2 * so_far >= running[-1]), 0.0)
 
 
 def _poisson_median(mean: Column) -> Column:

@@ -1,76 +1,103 @@
 """Recommending articles to buyers from what is bought together.
 
-Each article that a buyer owns votes for its usual companions. Best sellers fill whatever places
-the votes leave open.
+Every article has a ranked list of its companions, and the best sellers are one more list that all
+buyers share. A buyer is offered the articles with the greatest weight in any of their lists.
+
+No list is cut, yet few entries are read: lists are read from the top in growing blocks, and a
+buyer leaves a list once its next entry cannot beat what they have been offered. This is the
+threshold algorithm of Fagin et al. (2001), and its result is exact. It has nothing to tune.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.analytics.articles import order_baskets
 from tallymill.operators.itemsets import frequent_pairs
-from tallymill.operators.joins import lookup_join
-from tallymill.operators.ranking import top_per_group, with_place
+from tallymill.operators.joins import balanced_join, lookup_join
+from tallymill.operators.ranking import top_per_group, with_place_in_group
+from tallymill.operators.reshape import has_rows
 from tallymill.operators.sets import append_by_name
 from tallymill.sales.lines import paid_records
 from tallymill.session import run_together
-from tallymill.storage import materialize
+from tallymill.storage import materialize, release
 
-# Added to each article's meetings with others, so that a rarely sold one votes weakly.
-_UNSEEN_MEETINGS = 20
+_BEST_SELLERS = "best sellers"
+_BLOCK_GROWTH = 16
 
 
-def companions(records: DataFrame, min_baskets: int, min_weight: float) -> DataFrame:
-    """List for each `sku` every `companion` whose `weight` is at least `min_weight`.
+def companions(records: DataFrame) -> DataFrame:
+    """Give each `sku` its `companion`s, with the share of its baskets that hold them as `weight`.
 
-    The weight is the companion's share of all the times the article was bought with another.
-    Weights add up to less than 1, so an article has fewer than 1 / `min_weight` companions.
+    One meeting of each pair is put down to chance, so articles that met only once weigh nothing.
     """
-    pairs = frequent_pairs(order_baskets(records), min_baskets)
-    both_ways = F.expr("stack(2, item_a, item_b, item_b, item_a)").alias("sku", "companion")
-    meetings = F.sum("baskets").over(Window.partitionBy("sku")) + _UNSEEN_MEETINGS
+    both_ways = F.expr("stack(2, item_a, item_b, baskets_a, item_b, item_a, baskets_b)")
     return (
-        pairs.select("baskets", both_ways)
-        .select("sku", "companion", (F.col("baskets") / meetings).alias("weight"))
-        .where(F.col("weight") >= min_weight)
+        frequent_pairs(order_baskets(records), min_baskets=2)
+        .select("baskets", both_ways.alias("sku", "companion", "own_baskets"))
+        .selectExpr("sku", "companion", "(baskets - 1) / own_baskets AS weight")
     )
 
 
-def recommend(
-    records: DataFrame, k: int = 5, min_baskets: int = 3, min_weight: float = 0.04
-) -> DataFrame:
-    """Give every buyer `k` articles they have not bought, best first, or all that are left."""
+def recommend(records: DataFrame, k: int = 5) -> DataFrame:
+    """Give every buyer `k` articles they have not bought, best first, or all that are left.
+
+    Of equal weights, the lesser `sku` comes first.
+    """
     bought = paid_records(records).select("customer_id", F.explode("items.sku").alias("sku"))
     purchases, links = run_together(
         records.sparkSession,
         lambda: materialize(bought.dropna().distinct()),
-        lambda: materialize(companions(records, min_baskets, min_weight)),
+        lambda: materialize(companions(records)),
     )
-    votes = lookup_join(purchases, links, "sku").select(
-        "customer_id",
-        F.col("companion").alias("sku"),
-        # Decimals add up alike in any order, so ties fall the same way in every run.
-        F.col("weight").cast("decimal(7,6)").alias("vote"),
+    lists = materialize(_ranked_lists(purchases, links))
+    readers = append_by_name(
+        purchases.select("customer_id", _list_of("sku")),
+        purchases.select("customer_id", F.lit(_BEST_SELLERS).alias("list")).distinct(),
     )
-    owned = purchases.withColumn("owned", F.lit(True))
-    scores = (
-        append_by_name(votes, _best_sellers(purchases, k), owned)
+    offered, read, depth = [], 0, 2 * k
+    while True:
+        block = lists.where(F.col("place").between(read + 1, depth))
+        offers = append_by_name(balanced_join(readers, block, "list"), *offered)
+        best = materialize(_best_new(offers, purchases, k))
+        next_entries = lists.where(F.col("place") == depth + 1)
+        remaining = materialize(_still_reading(readers, next_entries, best.where(f"place = {k:d}")))
+        release(readers, *offered)
+        if not has_rows(remaining):
+            release(purchases, links, lists, remaining)
+            return best.select("customer_id", "place", "sku")
+        readers, offered, read, depth = remaining, [best], depth, depth * _BLOCK_GROWTH
+
+
+def _list_of(sku: str) -> Column:
+    return F.concat(F.lit("with "), sku).alias("list")
+
+
+def _ranked_lists(purchases: DataFrame, links: DataFrame) -> DataFrame:
+    """Number the entries of every list. A best seller weighs its share of all purchases."""
+    share = F.count("*") / max(purchases.count(), 1)
+    chart = purchases.groupBy("sku").agg(share.alias("weight"), F.lit(_BEST_SELLERS).alias("list"))
+    linked = links.select(_list_of("sku"), F.col("companion").alias("sku"), "weight")
+    entries = append_by_name(chart, lookup_join(linked, chart.select("sku"), "sku", "left_semi"))
+    return with_place_in_group(entries, "list", [-F.col("weight"), "sku"])
+
+
+def _best_new(offers: DataFrame, purchases: DataFrame, k: int) -> DataFrame:
+    weights = (
+        append_by_name(offers, purchases.withColumn("owned", F.lit(True)))
         .groupBy("customer_id", "sku")
-        .agg(
-            F.sum("vote").alias("votes"),
-            F.min("popularity").alias("popularity"),
-            F.count("owned").alias("owned"),
-        )
-        .where("owned = 0")
+        .agg(F.max("weight").alias("weight"), F.count("owned").alias("times_owned"))
+        .where("times_owned = 0")
     )
-    order = [F.desc_nulls_last("votes"), F.asc_nulls_last("popularity"), "sku"]
-    return top_per_group(scores, ["customer_id"], order, k).select("customer_id", "place", "sku")
+    return top_per_group(weights, ["customer_id"], [F.desc("weight"), "sku"], k)
 
 
-def _best_sellers(purchases: DataFrame, k: int) -> DataFrame:
-    """Offer a buyer who owns n articles the n + k best sellers, of which k must be new to them."""
-    buyers = purchases.groupBy("sku").count()
-    chart = with_place(buyers, [F.desc("count"), "sku"], "popularity").drop("count")
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + k)).alias("popularity")
-    offers = purchases.groupBy("customer_id").count().select("customer_id", places)
-    return lookup_join(offers, chart, "popularity")
+def _still_reading(readers: DataFrame, next_entries: DataFrame, last_offers: DataFrame) -> DataFrame:
+    """Keep a buyer on a list if they lack offers, or if its next entry beats their last one."""
+    rank = F.struct((-F.col("weight")).alias("lightness"), "sku")
+    going_on = lookup_join(readers, next_entries.select("list", rank.alias("next")), "list")
+    bars = last_offers.select("customer_id", rank.alias("bar"))
+    return (
+        lookup_join(going_on, bars, "customer_id", "left", profile=readers)
+        .where("bar IS NULL OR next < bar")
+        .select("customer_id", "list")
+    )

@@ -1,7 +1,9 @@
 """Models beat a simple rule on data they have not seen, and never learn from that data."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -119,6 +121,40 @@ def test_forecast_carries_growth_forward(table):
     assert forecast == pytest.approx(800_000, rel=0.01)
 
 
+def test_forecast_remembers_a_city_that_sold_only_long_ago(table):
+    days = [date(2025, 3, 25) - timedelta(age) for age in range(1, 71)]
+    past = [(str(day), "Arles", 1_000) for day in days] + [(str(d), "Dax", 900) for d in days[22:]]
+    report = table("date string, city string, orders_count bigint", *past, ("1900-01-01", "Gap", 1))
+    forecasts = dict(forecast_city_orders(report, date(2025, 3, 25), 1)["city", "forecast"].collect())
+    assert 0 == forecasts["Gap"] < forecasts["Dax"] < forecasts["Arles"]
+
+
+def test_reading_lists_in_blocks_gives_the_offers_of_reading_them_whole(records):
+    dice = random.Random(5)
+    skus = [f"s{number:02}" for number in range(70)]
+    orders = [(f"C{dice.randrange(25)}", ["hub", sku]) for sku in skus * 2]
+    orders += [(f"C{dice.randrange(25)}", dice.sample(skus[:12], 3)) for _ in range(60)]
+    orders += [("walk-in", ["hub", *skus[:67]]), ("hub only", ["hub"])]
+    feed = [record(n, str(n), *basket(*held), customer=c) for n, (c, held) in enumerate(orders)]
+
+    purchases = {(customer, sku) for customer, held in orders for sku in held}
+    buyers = Counter(sku for _, sku in purchases)
+    baskets = Counter(sku for _, held in orders for sku in held)
+    meetings = Counter(pair for _, held in orders for pair in permutations(held, 2))
+
+    def offers(customer):
+        owned = {sku for buyer, sku in purchases if buyer == customer}
+        weights = {
+            sku: max(n / len(purchases), *((meetings[own, sku] - 1) / baskets[own] for own in owned))
+            for sku, n in buyers.items()
+            if sku not in owned
+        }
+        return sorted(weights, key=lambda sku: (-weights[sku], sku))[:2]
+
+    expected = [(c, n, sku) for c in dict(orders) for n, sku in enumerate(offers(c), start=1)]
+    assert_rows(recommend(records(*feed), k=2), expected)
+
+
 def test_recommendations_hit_more_often_than_best_sellers(spark, sample_dir):
     owned, bought_later = defaultdict(set), set()
     for customer, sku, is_later in sql_rows(sample_dir, PURCHASES):
@@ -145,5 +181,5 @@ def test_recommendations_run_short_only_when_the_catalogue_does(records):
         record(3, "3", *basket("jam"), customer="jam only"),
         record(4, None, *basket("tea", None), customer="tea only"),
     )
-    offers = recommend(feed, min_baskets=2).orderBy("customer_id", "place").collect()
+    offers = recommend(feed).orderBy("customer_id", "place").collect()
     assert [row.sku for row in offers] == ["tea", "cup", "pot", "pot", "jam", "cup"]
