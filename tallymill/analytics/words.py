@@ -3,12 +3,13 @@
 import math
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import ascii_words, raw_tokens, unicode_words
 from tallymill.operators.sets import append_labelled
 from tallymill.sources.records import from_records
+from tallymill.storage import cached
 
 # A frequent-items sketch with this many counters per 1/e overcounts by less than e of the total.
 _COUNTERS_PER_ERROR = 3.5
@@ -91,11 +92,9 @@ def dominant_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
 def upper_preview(lines: DataFrame, first: int = 5) -> DataFrame:
     """Upper-case the text and give its `first` lines by `line_id`, each with the `line_count`.
 
-    The lines are counted as they flow past on their way to the preview. One pass gives both
-    answers, and nothing has to be cached or released.
+    Both answers come from one cached transformation, which is released afterwards.
     """
-    seen = Observation()
-    upper = lines.select("line_id", F.upper("value").alias("value"))
-    head = upper.observe(seen, F.count("*").alias("lines")).orderBy("line_id").take(first)
-    line_count = F.lit(seen.get["lines"] if head else 0).cast("long")
+    with cached(lines.select("line_id", F.upper("value").alias("value"))) as upper:
+        line_count = F.lit(upper.count()).cast("long")
+        head = upper.orderBy("line_id").take(first)
     return from_records(lines.sparkSession, head, upper.schema).withColumn("line_count", line_count)

@@ -16,10 +16,20 @@ from pyspark.sql.types import (
     VarcharType,
 )
 
+from tallymill.errors import SettingsError
 from tallymill.functions.columns import quoted
 from tallymill.operators.sets import append_by_name
 from tallymill.sources.records import from_records
 
+DIFFERENCE_COLUMNS = (
+    "column_name",
+    "issue",
+    "left_rows",
+    "right_rows",
+    "left_value",
+    "right_value",
+)
+
 _SCHEMA_DIFFERENCE = (
     "column_name string, left_position int, right_position int, "
     "left_type string, right_type string, issue string"
@@ -72,6 +82,7 @@ def align(
 ) -> DataFrame:
     """Line two tables up by key, null being a key like any other, with one row per key.
 
+    The struct `key` holds the key columns, so that no name of theirs can clash with the rest.
     `left_rows` and `right_rows` count the key's rows, and the structs `left` and `right` hold
     one of them. `differing` lists the shared columns that do not match, each with both values.
     `issue` is `repeated_key`, `only_left`, `only_right`, `value`, or null if all is well.
@@ -79,7 +90,8 @@ def align(
     This is one aggregation over both tables. A join would multiply repeated keys, where this
     collapses them before the shuffle.
     """
-    key_columns = [quoted(name) for name in keys]
+    private = {f"key_{place}": name for place, name in enumerate(keys)}
+    key_columns = [F.col(quoted(name)).alias(inner) for inner, name in private.items()]
     shared = [name for name in left.columns if name in right.columns and name not in keys]
     values = F.struct(*[quoted(name) for name in shared])
     both = append_by_name(
@@ -98,7 +110,7 @@ def align(
         .when(F.size("differing") > 0, "value")
     )
     return (
-        both.groupBy(key_columns)
+        both.groupBy(*private)
         .agg(
             F.count("left").alias("left_rows"),
             F.count("right").alias("right_rows"),
@@ -107,6 +119,8 @@ def align(
         )
         .withColumn("differing", F.array_compact(F.array(*mismatches, nothing)))
         .withColumn("issue", issue)
+        .withColumn("key", F.struct(*[F.col(inner).alias(name) for inner, name in private.items()]))
+        .drop(*private)
     )
 
 
@@ -116,22 +130,17 @@ def row_differences(
     """List every difference: one row per repeated or one-sided key, and per differing value.
 
     Text must be equal as written. Numbers of any type match within `tolerance`; null matches
-    only null, NaN only NaN and an infinity only itself.
+    only null, NaN only NaN and an infinity only itself. The keys are followed by the
+    `DIFFERENCE_COLUMNS`, so a key with one of their names raises `SettingsError`.
     """
+    if clashing := [name for name in keys if name.lower() in DIFFERENCE_COLUMNS]:
+        raise SettingsError(f"Rename the key {', '.join(clashing)}: the result has such a column.")
     per_column = F.when(F.col("issue") == "value", F.col("differing"))
     return (
         align(left, right, keys, tolerance)
         .where("issue IS NOT NULL")
         .select("*", F.inline_outer(per_column))
-        .select(
-            *map(quoted, keys),
-            "column_name",
-            "issue",
-            "left_rows",
-            "right_rows",
-            "left_value",
-            "right_value",
-        )
+        .select("key.*", *DIFFERENCE_COLUMNS)
     )
 
 

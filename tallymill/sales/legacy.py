@@ -55,7 +55,7 @@ def report_disagreements(
         align(new, old, REPORT_KEYS, tolerance)
         .where("issue IS NOT NULL")
         .select(
-            *REPORT_KEYS,
+            "key.*",
             issue.alias("issue"),
             F.col("left.net_revenue_eur").alias("net_new_eur"),
             F.col("right.net_revenue_eur").alias("net_old_eur"),

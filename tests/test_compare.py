@@ -1,5 +1,8 @@
 """Comparing the schemas and the rows of two tables."""
 
+import pytest
+
+from tallymill.errors import SettingsError
 from tallymill.operators.compare import (
     Tolerance,
     reach_verdict,
@@ -54,6 +57,17 @@ def test_keys_may_be_null_repeated_compound_or_oddly_named(table):
     )
 
 
+@pytest.mark.parametrize("key", ["left", "right", "differing", "key", "key_0"])
+def test_a_key_may_have_a_name_that_is_used_inside(table, key):
+    left, right = (table(f"`{key}` string, issue int", ("k", value)) for value in (1, 2))
+    assert_rows(row_differences(left, right, [key]), [("k", "issue", "value", 1, 1, "1", "2")])
+
+
+def test_a_key_named_like_a_result_column_is_refused(table):
+    with pytest.raises(SettingsError, match="Issue"):
+        row_differences(table("Issue int"), table("Issue int"), ["Issue"])
+
+
 def test_equal_tables_pass(table):
     keys_only = table("id int", 1, 2)
     verdict = reach_verdict(keys_only, keys_only, row_differences(keys_only, keys_only, ["id"]))
