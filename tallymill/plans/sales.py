@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.errors import SettingsError
 from tallymill.functions.coercion import parse_date
 from tallymill.operators.compare import reach_verdict
-from tallymill.operators.reshape import decimals_to_doubles
+from tallymill.operators.reshape import cast_columns, decimals_to_doubles
 from tallymill.sales.inputs import SalesInputs
 from tallymill.sales.job import run_on_uploads
 from tallymill.sales.legacy import legacy_report, report_disagreements
@@ -54,7 +54,7 @@ def orders_clean(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     records, customers, _ = SalesInputs.from_tables(spark, data_dir)
     require_item_fields(records)
     orders = order_totals(records, outputs.settings.keep, outputs.settings.time_formats)
-    matched = match_customers(materialize(orders), customers)
+    matched = materialize(match_customers(orders, customers, profile=records))
     outputs.check_times(matched)
     run_together(
         spark, lambda: outputs.write_orders_clean(matched), lambda: outputs.write_undated(matched)
@@ -86,7 +86,7 @@ def daily_summary_export(spark: SparkSession, data_dir: str, **settings) -> Data
 def sales_job_from_uploads(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Run the whole sales job on the branches' raw JSON files, going on past broken ones."""
     return run_on_uploads(
-        read_table(spark, data_dir, "order_files", spread=True),
+        read_table(spark, data_dir, "order_files"),
         read_table(spark, data_dir, "customer_records"),
         read_table(spark, data_dir, "refund_records"),
         _outputs(spark, settings).settings,
@@ -94,12 +94,12 @@ def sales_job_from_uploads(spark: SparkSession, data_dir: str, **settings) -> Da
 
 
 def sales_database_publish(
-    spark: SparkSession, data_dir: str, url: str | None = None, times: int = 2
+    spark: SparkSession, data_dir: str, url: str | None = None, times: int = 1
 ) -> DataFrame:
     """Publish both tables to a SQL database and return the cleaned orders as it holds them.
 
-    By default this publishes twice, which shows that a rerun replaces and adds nothing. The JDBC
-    `url` may also come from the session setting `spark.tallymill.database.url`.
+    Each of the `times` that it publishes replaces the last. The JDBC `url` may also come from the
+    session setting `spark.tallymill.database.url`.
     """
     url = url or spark.conf.get(DATABASE_SETTING, None) or _embedded_database(spark)
     outputs = _outputs(spark, {"table_target": url})
@@ -119,9 +119,11 @@ def report_equivalence_check(
     """Write the report under the new and the old rules, a verdict, and where the two disagree."""
     folder = output_dir or new_work_folder(spark, "equivalence")
     inputs = SalesInputs.from_tables(spark, data_dir)
+    # The old rules keep fractions of a quantity, so both reports are written with room for them.
+    report = cast_columns(decimals_to_doubles(daily_report(*inputs)), {"items_sold": "double"})
     new, old = run_together(
         spark,
-        lambda: save_parquet(decimals_to_doubles(daily_report(*inputs)), f"{folder}/new_rules"),
+        lambda: save_parquet(report, f"{folder}/new_rules"),
         lambda: save_parquet(legacy_report(*inputs), f"{folder}/old_rules"),
     )
     disagreements = save_parquet(report_disagreements(new, old), f"{folder}/disagreements")
@@ -137,9 +139,14 @@ def late_data_restatement(
     published_on: date = date(2025, 3, 21),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Publish the report as of a day, merge in all that came later, and list what changed."""
+    """Publish the report as of a day, merge in all that came later, and list what changed.
+
+    `output_dir` must not hold a report yet. Further deliveries go in by `LiveReport.merge`.
+    """
     records, customers, refunds = SalesInputs.from_tables(spark, data_dir)
     report = LiveReport(spark, output_dir or new_work_folder(spark, "restatement"))
+    if report.is_started():
+        raise SettingsError(f"{output_dir} already holds a report; choose a new output_dir.")
     report.fix_customers(customers)
     filed = F.col("file_date") <= published_on
     refunded = (parse_date("created_at") <= published_on).eqNullSafe(True)

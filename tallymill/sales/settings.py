@@ -14,6 +14,17 @@ from tallymill.sinks.csv_export import CsvFormat
 
 _MONEY_FORMAT = re.compile(r"%\.([0-6])f")
 
+# A classic settings file has no keys but these, and comes with defaults of its own.
+_CLASSIC_KEYS = {"input_dir", "output_dir", "db_path", "csv_sep", "csv_encoding", "csv_float_format"}
+_CLASSIC_DEFAULTS = {
+    "input_dir": "./data/march-input",
+    "output_dir": "./data/out",
+    "db_path": "./data/sales_db.db",
+    "order_pattern": "orders_????-??-??.json",
+    "multiline_input": True,
+    "plain_summaries": True,
+}
+
 
 @dataclass(frozen=True)
 class SalesSettings:
@@ -24,8 +35,10 @@ class SalesSettings:
         order_pattern: Glob pattern of the order files in that folder.
         multiline_input: Whether fields of the two CSV inputs may hold line breaks.
         output_dir: Folder for the exports, and by default for the tables.
-        table_target: A JDBC URL, or a folder for Parquet tables.
+        table_target: A JDBC URL, or a folder for Parquet tables. Also known as `db_path`.
         table_connections: How many connections may write to a database at once.
+        plain_summaries: Whether each date's summary is the file `daily_summary_YYYYMMDD.csv` in
+            `output_dir`. Files of dates that a later run no longer has then stay there.
         csv_sep: Separator of the exports. The inputs always use commas.
         csv_encoding: Encoding of the exports.
         csv_float_format: Money format of the exports, from `%.0f` to `%.6f`.
@@ -40,6 +53,7 @@ class SalesSettings:
     output_dir: str = "data/out"
     table_target: str | None = None
     table_connections: int = 8
+    plain_summaries: bool = False
     csv_sep: str = ";"
     csv_encoding: str = "utf-8"
     csv_float_format: str = "%.2f"
@@ -57,12 +71,20 @@ class SalesSettings:
 
     @classmethod
     def load(cls, path: str | Path | None = None, /, **overrides) -> Self:
-        """Take settings from a YAML file, if any, and then from `overrides`.
+        """Take settings from a local YAML file, if any, and then from `overrides`."""
+        return cls.parse(Path(path).read_text(encoding="utf-8") if path else None, **overrides)
+
+    @classmethod
+    def parse(cls, text: str | None, /, **overrides) -> Self:
+        """Take settings from YAML text, if any, and then from `overrides`.
 
         An unknown name is an error, as it is most likely a typing mistake.
         """
-        from_file = yaml.safe_load(Path(path).read_text(encoding="utf-8")) if path else None
-        values = {**(from_file or {}), **overrides}
+        from_file = yaml.safe_load(text or "") or {}
+        is_classic = text is not None and from_file.keys() <= _CLASSIC_KEYS
+        values = {**(_CLASSIC_DEFAULTS if is_classic else {}), **from_file, **overrides}
+        if "db_path" in values:
+            values.setdefault("table_target", values.pop("db_path"))
         if unknown := sorted(values.keys() - {known.name for known in fields(cls)}):
             raise SettingsError(f"Unknown settings: {', '.join(unknown)}")
         return cls(**values)
