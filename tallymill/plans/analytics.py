@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.analytics import articles, customers, revenue
 from tallymill.operators.reshape import decimals_to_doubles
+from tallymill.sales.allocation import net_by_article
 from tallymill.sales.inputs import SalesInputs
 from tallymill.sales.refunds import refund_lists, refund_totals
 from tallymill.sales.report import daily_report
@@ -105,6 +106,12 @@ def sku_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.revenue_classes(read_table(spark, data_dir, "order_records"))
 
 
+def sku_refund_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread each order's refunds over its articles, and total the net revenue of each article."""
+    inputs = SalesInputs.from_tables(spark, data_dir)
+    return net_by_article(inputs.records, inputs.refunds)
+
+
 def sku_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
     """List the pairs of articles that are bought together, with their lift."""
     return articles.bought_together(read_table(spark, data_dir, "order_records"), min_baskets)

@@ -183,3 +183,24 @@ ARTICLE_BUNDLES = f"""{_WITH_PAIRS}, links AS (
 SELECT sku, bundle, count(*) OVER (PARTITION BY bundle) AS bundle_size
 FROM (SELECT sku, min(other) AS bundle FROM reached GROUP BY sku)
 """
+
+NET_BY_ARTICLE = f"""{SALES_TERMS}, articles AS (
+    SELECT order_id, sku, sum(value) AS gross,
+           CAST(sum(greatest(value, 0)) * 1000000 AS HUGEINT) AS weight, min(line_no) AS first_line
+    FROM first_copy_lines WHERE order_id IS NOT NULL GROUP BY ALL
+), weighed AS (
+    SELECT *, sum(weight) OVER (PARTITION BY order_id) AS total,
+           first_line = min(first_line) OVER (PARTITION BY order_id) AS is_first,
+           CAST(coalesce(refunded, 0) * 1000000 AS HUGEINT) AS refund
+    FROM articles LEFT JOIN refund_sums USING (order_id)
+), shares AS (
+    SELECT sku, gross, 0.000001 * CAST(
+        CASE WHEN total > 0 THEN sign(refund) * ((2 * abs(refund) * weight + total) // (2 * total))
+             WHEN is_first THEN refund ELSE 0 END AS DECIMAL(30, 0)) AS share
+    FROM weighed
+)
+SELECT sku, CAST(sum(gross) AS DOUBLE) AS gross_revenue_eur,
+       CAST(sum(share) AS DOUBLE) AS refunds_eur,
+       CAST(sum(gross + share) AS DOUBLE) AS net_revenue_eur
+FROM shares GROUP BY sku
+"""

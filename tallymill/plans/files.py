@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import schemas
 from tallymill.audits.files import type_drift, validate_order_files
+from tallymill.audits.json_schema import infer_order_schema
 from tallymill.functions.coercion import coerce_amount, parse_date, parse_flag
 from tallymill.operators.reshape import decimals_to_doubles
+from tallymill.sales.customer_history import customer_versions
 from tallymill.sales.lines import flat_records, item_columns
 from tallymill.sinks.tables import CatalogTables
 from tallymill.sources.csv_files import deliveries_named, parse_deliveries
@@ -23,7 +25,7 @@ def order_json_load(
     The names of broken files go to `<output_dir>/broken_files`; with `strict`, they fail the load.
     """
     folder = output_dir or new_work_folder(spark, "load")
-    uploads = read_table(spark, data_dir, "order_files", spread=True)
+    uploads = read_table(spark, data_dir, "order_files")
     require_uploads(uploads, "order")
     records = load_order_records(uploads, broken_dir=None if strict else f"{folder}/broken_files")
     lines = decimals_to_doubles(flat_records(records))
@@ -33,10 +35,21 @@ def order_json_load(
 
 def order_file_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Check that each uploaded order file is well formed and has quantities and prices."""
-    uploads = read_table(spark, data_dir, "order_files", spread=True)
+    uploads = read_table(spark, data_dir, "order_files")
     return validate_order_files(uploads, strict=strict)
 
 
+def order_json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the fields of the uploaded order files, and the kinds of their values."""
+    return infer_order_schema(read_table(spark, data_dir, "order_files"))
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build each customer's history of city and active flag from the delivered files."""
+    deliveries = deliveries_named(read_table(spark, data_dir, "csv_files"), "customers_")
+    return customer_versions(deliveries)
+
+
 def customer_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered customer files by their own headers, with flags as booleans."""
     deliveries = deliveries_named(read_table(spark, data_dir, "csv_files"), "customers_")
@@ -68,14 +81,10 @@ def csv_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_archive_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, times: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the raw orders as the table `order_archive`, one folder per day, and read it back.
-
-    By default this stores them twice, which shows that a rerun replaces and adds nothing.
-    """
+    """Store the raw orders as the table `order_archive`, one folder per day, and read it back."""
     records = read_table(spark, data_dir, "order_records")
     tables = CatalogTables(spark, output_dir or new_work_folder(spark, "archive"))
-    for _ in range(times):
-        tables.replace("order_archive", records, partition_by=["file_date"])
+    tables.replace("order_archive", records, partition_by=["file_date"])
     return tables.read("order_archive").select(records.columns)

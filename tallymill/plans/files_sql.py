@@ -117,3 +117,48 @@ FROM typed LEFT JOIN usual USING (column_name)
 """
 
 ARCHIVED_ORDERS = "SELECT * FROM order_records"
+
+CUSTOMER_VERSIONS = f"""
+WITH states AS (
+    SELECT * FROM ({DELIVERED_CUSTOMERS}) WHERE complete AND customer_id IS NOT NULL
+    QUALIFY row_no = max(row_no) OVER (PARTITION BY customer_id, file_name)
+), changes AS (
+    SELECT *, lag(city) OVER files IS DISTINCT FROM city
+              OR lag(is_active) OVER files IS DISTINCT FROM is_active AS changed
+    FROM states WINDOW files AS (PARTITION BY customer_id ORDER BY file_name)
+), runs AS (
+    SELECT customer_id, version, city, is_active, min(file_name) AS from_file, count(*) AS files
+    FROM (SELECT *, count(*) FILTER (changed)
+                    OVER (PARTITION BY customer_id ORDER BY file_name) AS version FROM changes)
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (files),
+       lead(from_file) OVER (PARTITION BY customer_id ORDER BY version) AS until_file,
+       files AS file_count
+FROM runs
+"""
+
+ORDER_FIELD_KINDS = f"""
+WITH orders AS (
+    SELECT file_name, unnest(json_extract(CASE WHEN json_valid(body) THEN body END, '$[*]')) AS fields
+    FROM order_files SEMI JOIN (FROM ({PARSED_ORDER_FILES}) WHERE orders IS NOT NULL) USING (file_name)
+), objects AS (
+    SELECT file_name, 'order' AS level, fields FROM orders
+    UNION ALL
+    SELECT file_name, 'item', unnest(json_extract(fields, '$.items[*]')) FROM orders
+), typed AS (
+    SELECT file_name, level, unnest(json_keys(fields)) AS field,
+           lower(unnest(json_type(fields, '$.*'))) AS type
+    FROM objects
+), kinds AS (
+    SELECT level, field,
+           CASE WHEN type = 'varchar' THEN 'string'
+                WHEN type IN ('bigint', 'ubigint', 'double') THEN 'number' ELSE type END AS kind,
+           count(*) AS value_count, count(DISTINCT file_name) AS file_count,
+           min(file_name) AS first_file
+    FROM typed GROUP BY ALL
+)
+SELECT *, CASE WHEN count(nullif(kind, 'null')) OVER same = 1
+               THEN max(nullif(kind, 'null')) OVER same ELSE 'string' END AS inferred_type
+FROM kinds WINDOW same AS (PARTITION BY level, field)
+"""

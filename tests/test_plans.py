@@ -39,6 +39,8 @@ STATEMENTS = {
     sales.customer_delivery_merge: sales_sql.MERGED_CUSTOMERS,
     files.order_json_load: files_sql.UPLOADED_LINES,
     files.order_file_validation: files_sql.ORDER_FILE_STATUS,
+    files.order_json_schema_inference: files_sql.ORDER_FIELD_KINDS,
+    files.customer_history: files_sql.CUSTOMER_VERSIONS,
     files.customer_csv_load: files_sql.LOADED_CUSTOMERS,
     files.refund_csv_load: files_sql.LOADED_REFUNDS,
     files.csv_type_drift: files_sql.COLUMN_TYPE_DRIFT,
@@ -73,6 +75,7 @@ STATEMENTS = {
     analytics.weekly_customer_retention: analytics_sql.WEEKLY_RETENTION,
     analytics.top_skus_by_city: analytics_sql.TOP_ARTICLES_BY_CITY,
     analytics.sku_revenue_classes: analytics_sql.REVENUE_CLASSES,
+    analytics.sku_refund_allocation: analytics_sql.NET_BY_ARTICLE,
     analytics.sku_pairs: analytics_sql.ARTICLE_PAIRS,
     analytics.frequent_sku_sets: analytics_sql.FREQUENT_ARTICLE_SETS,
     analytics.sku_bundles: analytics_sql.ARTICLE_BUNDLES,
