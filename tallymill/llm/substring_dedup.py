@@ -36,6 +36,7 @@ _LEAF_SCHEMA = (
     "doc_key long, text_hash long, prefix long, words string, anchor long, last_window long, "
     "starts array<long>"
 )
+_PASSAGE_SCHEMA = "doc_key long, text_hash long, starts array<long>, length long"
 _RESULT_SCHEMA = (
     "doc_id long, text string, n_words long, n_removed long, "
     "removed array<struct<start: long, end: long>>"
@@ -87,17 +88,10 @@ def remove_repeated_passages(
         bounded.withColumn("group", F.pmod(F.xxhash64("prefix", "path"), F.lit(groups)))
         .drop("prefix", "path")
         .groupBy("group")
-        .applyInArrow(build_subtrees, "doc_key long, text_hash long, start long, end long")
-    )
-    in_merged_leaves = merged.withColumn("start", F.explode("starts")).selectExpr(
-        *_ROW_KEY, "start", f"start + last_window + {window}"
-    )
-    span = F.shiftleft("start", 32) + F.col("end")
-    spans = stored(
-        in_subtrees.union(in_merged_leaves)
-        .groupBy(_ROW_KEY)
-        .agg(F.collect_set(span).alias("spans"))
+        .applyInArrow(build_subtrees, _PASSAGE_SCHEMA)
     )
+    in_merged_leaves = merged.select(*_ROW_KEY, "starts", F.col("last_window") + window)
+    spans = stored(_spans_by_row(in_subtrees.union(in_merged_leaves)))
     release(shared, leaves, *scratch)
     return texts.join(spans, _ROW_KEY, "left").mapInArrow(_cut_spans, _RESULT_SCHEMA)
 
@@ -215,6 +209,31 @@ def _lengthen(leaves: DataFrame, window: int, reach: int) -> DataFrame:
     )
 
 
+def _spans_by_row(passages: DataFrame) -> DataFrame:
+    """Gather each row's `spans`, packed as start * 2 ** 32 + end.
+
+    In periodic text a passage starts at nearly every word, so its overlapping occurrences are
+    joined before they become rows.
+    """
+
+    def apart_from_neighbour(step: int) -> Column:
+        def is_apart(start: Column, place: Column) -> Column:
+            return ~(F.abs(F.get("starts", place + step) - start) <= F.col("length")).eqNullSafe(True)
+
+        return F.filter("starts", is_apart)
+
+    spans = F.zip_with(
+        apart_from_neighbour(-1),
+        apart_from_neighbour(1),
+        lambda first, last: F.shiftleft(first, 32) + last + F.col("length"),
+    )
+    return (
+        passages.select(*_ROW_KEY, F.explode(spans).alias("span"))
+        .groupBy(_ROW_KEY)
+        .agg(F.collect_set("span").alias("spans"))
+    )
+
+
 def _cut_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = Words(batch["text"])

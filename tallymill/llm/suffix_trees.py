@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallymill.llm.arrays import list_parts, ranges, run_starts
+from tallymill.llm.arrays import list_column, list_parts, ranges, run_starts
 from tallymill.llm.words import Words, gram_hashes
 
 
@@ -65,10 +65,11 @@ class SuffixTree:
 
 
 def repeats_in_group(leaves: pa.Table, window: int) -> pa.Table:
-    """Build the subtrees of a group of prefixes, and return the word spans that repeat.
+    """Build the subtrees of a group of prefixes, and return the passages that repeat.
 
     A leaf has the `words` around its `anchor`, and represents the windows up to `last_window`,
     both counted from the start of those words. `starts` lists where its document holds them.
+    A passage comes with its own `starts` and its `length`.
     """
     words = Words(leaves["words"])
     symbols, size = words.codes(), len(words.starts)
@@ -88,13 +89,10 @@ def repeats_in_group(leaves: pa.Table, window: int) -> pa.Table:
         first[repeated] = anchor[repeated] - back
         last[repeated] = np.maximum(last[repeated], first[repeated])
 
-    owners = np.repeat(np.arange(len(anchor)), occurrences)
-    starts, owners = starts[last[owners] >= 0], owners[last[owners] >= 0]
-    return pa.table(
-        {
-            "doc_key": leaves["doc_key"].take(owners),
-            "text_hash": leaves["text_hash"].take(owners),
-            "start": starts + first[owners],
-            "end": starts + last[owners] + window,
-        }
-    )
+    passages = {
+        "doc_key": leaves["doc_key"],
+        "text_hash": leaves["text_hash"],
+        "starts": list_column(starts + np.repeat(first, occurrences), occurrences),
+        "length": last - first + window,
+    }
+    return pa.table(passages).filter(last >= 0)
