@@ -68,12 +68,13 @@ _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 class TagPath:
     """A path of block tags from the root of a page.
 
-    All paragraphs of one element share a path, as do the items of one list. Containers are told
-    apart by their place, since on a page of bare `div`s the tags alone would say nothing.
+    Elements with the same tag and class names under one path share a path. Articles and containers
+    without a name are told apart by their place, since bare `div`s would otherwise all be one.
     """
 
     def __init__(self, parent: "TagPath | None", tag: str, labels: frozenset[str]):
         self.parent, self.tag, self.labels = parent, tag, labels
+        self.elements = 1
 
 
 class Block(NamedTuple):
@@ -148,11 +149,7 @@ class _Reader:
         labels = _SURROUNDING_WORDS.intersection(names) | _SURROUNDING_TAGS.intersection([tag])
         _, path, unseen, in_link, block = self._stack[-1]
         if tag in _BLOCK_TAGS:
-            step = (path, "main" if "role=main" in names else tag, labels)
-            if tag not in _REPEATING_TAGS or step not in self._last_paths:
-                self._last_paths[step] = TagPath(*step)
-                self.paths.append(self._last_paths[step])
-            path, block = self._last_paths[step], len(self._stack)
+            path, block = self._enter(path, tag, names, labels), len(self._stack)
         elif labels or tag in _UNSEEN_TAGS:
             hidden = True
         in_link = in_link or (tag == "a" and "href" in attributes.lower())
@@ -166,6 +163,18 @@ class _Reader:
             while self._pop() != tag:
                 pass
 
+    def _enter(
+        self, parent: TagPath, tag: str, names: tuple[str, ...], labels: frozenset[str]
+    ) -> TagPath:
+        step = (parent, tag, labels if tag in _REPEATING_TAGS else names)
+        if step in self._last_paths and (tag in _REPEATING_TAGS or (names and tag != "article")):
+            self._last_paths[step].elements += 1
+        else:
+            kind = "main" if "role=main" in names else tag
+            self._last_paths[step] = TagPath(parent, kind, labels)
+            self.paths.append(self._last_paths[step])
+        return self._last_paths[step]
+
     def _close_implied(self, tag: str) -> None:
         ended = _ENDED_BY.get(tag, ())
         while True:

@@ -12,7 +12,7 @@ Paths that the page itself labels as menus, adverts, comments and the like take
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 from math import sqrt
 
@@ -30,9 +30,11 @@ _PUNCTUATION = re.compile("[.,;:!?。，、！？،؟।]")
 _MOST_LINK_SHARE = 0.5
 # Characters that tell the start of an article from the motto under a site's name.
 _SOME_PROSE = 140
-# What is left of a ratio when it passes out of a layout element, or lies outside the main region.
+# What is left of a ratio that passes out of a layout element, that lies outside the main region,
+# or that belongs to a series of small records.
 _LAYOUT_DECAY = 0.25
 _OUTSIDE_WEIGHT = 0.1
+_RECORD_WEIGHT = 0.1
 
 
 def extract_main_text(pages: DataFrame, *, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -62,13 +64,14 @@ def main_text(page: str, threshold: float = DEFAULT_THRESHOLD) -> str:
         counts[path] += 1
         lengths[path] += len(text) - link_length
         marks[path] += len(_PUNCTUATION.findall(text))
-    region, outside_weight = _main_region(paths, lengths)
-    decays = _decays(paths, counts, region)
+    region, outside_weight = _main_region(paths, counts, lengths)
+    decays, records = _decays(paths, counts, region), _records(paths, counts)
 
     def ratios(sums: Counter) -> dict[TagPath, float]:
-        # Between the sum and the mean: many blocks raise a path, but many tiny ones hardly.
         return {
-            path: (sums[path] + 1) / sqrt(count) * (1 if path in region else outside_weight)
+            path: _ratio(path, sums[path] + 1, count)
+            * (1 if path in region else outside_weight)
+            * (_RECORD_WEIGHT if path in records else 1)
             for path, count in counts.items()
         }
 
@@ -78,6 +81,11 @@ def main_text(page: str, threshold: float = DEFAULT_THRESHOLD) -> str:
     return "\n\n".join(block.text for block in blocks if fused[block.path] >= least)
 
 
+def _ratio(path: TagPath, total: int, blocks: int) -> float:
+    """Lie between the sum and the mean: many blocks raise a path only if they stand together."""
+    return total / sqrt(blocks * (path.parent or path).elements)
+
+
 def _candidate_blocks(paths: list[TagPath], blocks: list[Block]) -> list[Block]:
     """Leave out what is labelled as surroundings, and the paths that are mostly links."""
     lengths, link_lengths = Counter(), Counter()
@@ -107,11 +115,14 @@ def _candidate_blocks(paths: list[TagPath], blocks: list[Block]) -> list[Block]:
     return [block for block in blocks if block.path in wanted]
 
 
-def _main_region(paths: list[TagPath], lengths: Counter) -> tuple[set[TagPath], float]:
+def _main_region(
+    paths: list[TagPath], counts: Counter, lengths: Counter
+) -> tuple[set[TagPath], float]:
     """Find the paths where the page suggests that its content is, and the weight of the others.
 
     That is the nearest element around a title that holds some prose, or else the fullest article.
     If it is an article with a title, the page has said all, and nothing outside counts.
+    Otherwise the text may go on in the neighbours that hold a comparable run of paragraphs.
     """
     prose = _totals(paths, {path: n for path, n in lengths.items() if path.tag not in HEADINGS})
     enough = min(_SOME_PROSE, prose[paths[0]] / 5)
@@ -126,7 +137,34 @@ def _main_region(paths: list[TagPath], lengths: Counter) -> tuple[set[TagPath],
         [path for path in paths if path.tag == tag and prose[path]] for tag in ("article", "main")
     )
     top = max(titled or articles or mains or paths[:1], key=prose.__getitem__)
-    return _below(paths, {top}), 0.0 if titled and top.tag == "article" else _OUTSIDE_WEIGHT
+    region = _below(paths, {top})
+    if top.tag == "article":
+        return region, 0.0 if titled else _OUTSIDE_WEIGHT
+    ratios = {path: _ratio(path, lengths[path], count) for path, count in counts.items()}
+    best = max(ratios.get(path, 0) for path in region)
+    sequels = {
+        path.parent
+        for path, ratio in ratios.items()
+        if path.tag == "p" and path.parent.parent is top.parent
+        if counts[path] > path.parent.elements and 2 * ratio >= best
+    }
+    return region | _below(paths, sequels), _OUTSIDE_WEIGHT
+
+
+def _records(paths: list[TagPath], counts: Counter) -> set[TagPath]:
+    """Find the paths in a series of small elements of several fields, such as author and remark.
+
+    Elements with a heading are sections, and those of tables and lists are part of their text.
+    """
+    blocks, fields = _totals(paths, counts), _totals(paths, dict.fromkeys(counts, 1))
+    headings = _totals(paths, {path: 1 for path in counts if path.tag in HEADINGS})
+    series = defaultdict(list)
+    for path in paths:
+        is_small = fields[path] > 1 and blocks[path] <= 4 * path.elements
+        if path.tag in ("div", "article") and is_small and not headings[path]:
+            series[path.parent, fields[path]].append(path)
+    alike = [members for members in series.values() if sum(each.elements for each in members) > 2]
+    return _below(paths, {path for members in alike for path in members})
 
 
 def _decays(paths: list[TagPath], counts: Counter, region: set[TagPath]) -> dict[TagPath, float]:

@@ -30,6 +30,9 @@ LAYOUTS = {
         "<div>{links}</div><div>{short}</div><div>{title}{body}</div>"
         "<div>{comments}</div><div><p>{short}</p></div>"
     ),
+    "comments_beside_the_text": (
+        "<div>{links}</div><div class=qa>{title}<div class=qb>{body}</div><div>{comments}</div></div>"
+    ),
     "title_apart": (
         "<article><header>{title}<p>By someone</p></header><div class=text>{body}</div>"
         "<form><label>{short}</label></form><div class=comments>{comments}</div></article>"
@@ -74,6 +77,23 @@ def test_the_article_is_extracted_whole_and_alone(layout, paragraphs):
     assert main_text(page).split("\n\n") == ["The title", *texts, *rest]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h1>{}</h1><p>{}</div><div class=ad>Buy.</div><div><p>{}<p>{}<p>{}<p>{}</div>",
+        "<div class=a><h1>{}</h1><p>{}<p>{}<p>{}<p>{}</div><div>Buy.</div><div class=a><p>{}</div>",
+        "<div><h1>{}</h1>" + "<div>{}</div>" * 5 + "</div><div>Buy.</div>",
+        "<div><h1>{}</h1></div><div>{}<p>{}<p>{}<p>{}</p>{}</div><div>Buy.</div>",
+        "<main><h1>{}</h1><section><p>{}<p>{}<p>{}<p>{}</section><section><p>{}</section></main>Buy.",
+    ],
+    ids=["after_a_lead", "around_an_advert", "in_wrappers", "below_the_title", "in_sections"],
+)
+def test_an_article_in_several_containers_is_extracted_whole(layout):
+    rng = random.Random(14)
+    texts = ["The title", *(sentence(rng, 50) for _ in range(4)), "The end."]
+    assert main_text(layout.format(*texts)).split("\n\n") == texts
+
+
 def test_ratios_alone_find_an_article_without_title_or_labels():
     rng = random.Random(12)
     texts = [sentence(rng, 60) for _ in range(6)]
