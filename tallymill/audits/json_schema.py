@@ -12,7 +12,7 @@ from tallymill.sources.order_files import STRICT_JSON, parse_order_files
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 # Its groups hold a field's name, the bare quotes of any other string, or a number's first digit.
 _TOKEN = rf'(")(?:({_STRING_BODY})(?="\s*+:)|{_STRING_BODY})(")|-?([0-9])[0-9.eE+-]*+'
-_KIND_BY_FIRST_CHARACTER = {"": "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}
+_KIND_BY_START = {"": "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}
 
 
 def infer_order_schema(uploads: DataFrame) -> DataFrame:
@@ -72,5 +72,5 @@ def _objects(array_text: Column) -> Column:
 
 def _kind(value: Column) -> Column:
     first = F.left(value, F.lit(1))
-    known = [F.when(first == start, kind) for start, kind in _KIND_BY_FIRST_CHARACTER.items()]
+    known = [F.when(first == start, kind) for start, kind in _KIND_BY_START.items()]
     return F.coalesce(F.when(value.isNull(), "null"), *known, F.lit("number"))

@@ -91,7 +91,9 @@ def _best_new(offers: DataFrame, purchases: DataFrame, k: int) -> DataFrame:
     return top_per_group(weights, ["customer_id"], [F.desc("weight"), "sku"], k)
 
 
-def _still_reading(readers: DataFrame, next_entries: DataFrame, last_offers: DataFrame) -> DataFrame:
+def _still_reading(
+    readers: DataFrame, next_entries: DataFrame, last_offers: DataFrame
+) -> DataFrame:
     """Keep a buyer on a list if they lack offers, or if its next entry beats their last one."""
     rank = F.struct((-F.col("weight")).alias("lightness"), "sku")
     going_on = lookup_join(readers, next_entries.select("list", rank.alias("next")), "list")

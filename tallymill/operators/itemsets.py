@@ -137,7 +137,7 @@ def _add_large_baskets(
     widespread = holders.where(F.col("holders") >= min_baskets).select("item")
     expanded = lookup_join(large, widespread, "item", "left_semi")
     tiles = F.ceil(F.count("*") / tile_size).cast("int").alias("tiles")
-    paired = _count_pairs(expanded.join(materialize(expanded.groupBy("basket").agg(tiles)), "basket"))
+    tiled = expanded.join(materialize(expanded.groupBy("basket").agg(tiles)), "basket")
 
     # Every other pair has an item in few large baskets. Its partner is looked up in those.
     fewest, a_is_rarer = F.least("holders_a", "holders_b"), F.expr("holders_a <= holders_b")
@@ -153,7 +153,7 @@ def _add_large_baskets(
         .join(large, ["basket", "item"], "left_semi")
         .select("item_a", "item_b", F.lit(1))
     )
-    parts = counted.union(paired).union(looked_up)
+    parts = counted.union(_count_pairs(tiled)).union(looked_up)
     return parts.groupBy("item_a", "item_b").agg(*sums_of("baskets"))
 
 

@@ -139,9 +139,12 @@ FROM runs
 """
 
 ORDER_FIELD_KINDS = f"""
-WITH orders AS (
-    SELECT file_name, unnest(json_extract(CASE WHEN json_valid(body) THEN body END, '$[*]')) AS fields
-    FROM order_files SEMI JOIN (FROM ({PARSED_ORDER_FILES}) WHERE orders IS NOT NULL) USING (file_name)
+WITH sound AS (
+    SELECT file_name FROM ({PARSED_ORDER_FILES}) WHERE orders IS NOT NULL
+), orders AS (
+    SELECT file_name,
+           unnest(json_extract(CASE WHEN json_valid(body) THEN body END, '$[*]')) AS fields
+    FROM order_files SEMI JOIN sound USING (file_name)
 ), objects AS (
     SELECT file_name, 'order' AS level, fields FROM orders
     UNION ALL

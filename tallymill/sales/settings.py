@@ -15,7 +15,7 @@ from tallymill.sinks.csv_export import CsvFormat
 _MONEY_FORMAT = re.compile(r"%\.([0-6])f")
 
 # A classic settings file has no keys but these, and comes with defaults of its own.
-_CLASSIC_KEYS = {"input_dir", "output_dir", "db_path", "csv_sep", "csv_encoding", "csv_float_format"}
+_CLASSIC_KEYS = set("input_dir output_dir db_path csv_sep csv_encoding csv_float_format".split())
 _CLASSIC_DEFAULTS = {
     "input_dir": "./data/march-input",
     "output_dir": "./data/out",

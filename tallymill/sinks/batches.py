@@ -95,7 +95,9 @@ class WeeklyHistory:
         return rows.where(F.col("batch") < batch).select(self.schema.names)
 
 
-def _read_folders(spark: SparkSession, schema: StructType, folders: list[str], **options) -> DataFrame:
+def _read_folders(
+    spark: SparkSession, schema: StructType, folders: list[str], **options: str
+) -> DataFrame:
     if not folders:
         return from_records(spark, [], schema)
     return spark.read.schema(schema).options(**options).parquet(*folders)

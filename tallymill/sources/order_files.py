@@ -81,8 +81,8 @@ def load_order_files(
     broken = broken_files(read.files)
     if read.files.count() != count_matches(spark, pattern):
         blank = files_of_at_most(spark, pattern, len(BYTE_ORDER_MARK.encode()))
-        unread = from_records(spark, blank, broken.schema).join(read.files, "file_name", "left_anti")
-        broken = broken.union(unread)
+        tiny = from_records(spark, blank, broken.schema)
+        broken = broken.union(tiny.join(read.files, "file_name", "left_anti"))
     _set_aside(broken, broken_dir)
     return read.records()
 
@@ -93,9 +93,8 @@ def parse_order_files(uploads: DataFrame) -> DataFrame:
     # first value. The body is therefore put in a list before a seal that it cannot know, and is
     # one whole array only if the seal comes second in that very list.
     seal = f"seal_{uuid.uuid4().hex}"
-    sealed = F.concat(
-        F.lit(f'{{"{seal}":['), _with_quoted_numbers("body"), F.lit(f',[{{"order_id":"{seal}"}}]]}}')
-    )
+    before, behind = f'{{"{seal}":[', f',[{{"order_id":"{seal}"}}]]}}'
+    sealed = F.concat(F.lit(before), _with_quoted_numbers("body"), F.lit(behind))
     envelope = StructType().add(seal, ArrayType(ArrayType(schemas.ORDER))).add("damage", "string")
     opened = F.from_json(sealed, envelope, {**STRICT_JSON, "columnNameOfCorruptRecord": "damage"})
     records, after = F.get(seal, 0), F.get(seal, 1)

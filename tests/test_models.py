@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import permutations
+from itertools import permutations, product
 
 import numpy as np
 import pandas as pd
@@ -125,7 +125,8 @@ def test_forecast_remembers_a_city_that_sold_only_long_ago(table):
     days = [date(2025, 3, 25) - timedelta(age) for age in range(1, 71)]
     past = [(str(day), "Arles", 1_000) for day in days] + [(str(d), "Dax", 900) for d in days[22:]]
     report = table("date string, city string, orders_count bigint", *past, ("1900-01-01", "Gap", 1))
-    forecasts = dict(forecast_city_orders(report, date(2025, 3, 25), 1)["city", "forecast"].collect())
+    rows = forecast_city_orders(report, date(2025, 3, 25), days=1).collect()
+    forecasts = {row.city: row.forecast for row in rows}
     assert 0 == forecasts["Gap"] < forecasts["Dax"] < forecasts["Arles"]
 
 
@@ -144,11 +145,9 @@ def test_reading_lists_in_blocks_gives_the_offers_of_reading_them_whole(records)
 
     def offers(customer):
         owned = {sku for buyer, sku in purchases if buyer == customer}
-        weights = {
-            sku: max(n / len(purchases), *((meetings[own, sku] - 1) / baskets[own] for own in owned))
-            for sku, n in buyers.items()
-            if sku not in owned
-        }
+        weights = {sku: n / len(purchases) for sku, n in buyers.items() if sku not in owned}
+        for own, sku in product(owned, weights):
+            weights[sku] = max(weights[sku], (meetings[own, sku] - 1) / baskets[own])
         return sorted(weights, key=lambda sku: (-weights[sku], sku))[:2]
 
     expected = [(c, n, sku) for c in dict(orders) for n, sku in enumerate(offers(c), start=1)]

@@ -60,7 +60,8 @@ def test_bare_numbers_keep_their_text(load):
 
 
 def test_only_one_whole_array_is_sound(load):
-    endings = ['],"x":[1', '],"closed":true} junk', "]", "\n]", "]\n", " []", '"', ",[{}]]}", "\x00"]
+    endings = ['],"x":[1', '],"closed":true} junk', ",[{}]]}"]
+    endings += ["]", "\n]", "]\n", " []", '"', "\x00"]
     numbers = ["01", "1.", "1.5.2", "1e", "+1", "NaN"]
     damaged = [
         *DAMAGED_BODIES,
