@@ -1,8 +1,10 @@
-"""Telling whether a file of any size is exactly one JSON array.
+"""Reading files that each hold one JSON array of objects, in bodies of bounded size.
 
-Spark's JSON reader checks the first value of a file, but takes a lone object for an array and
-never looks at what follows. This check reads a file in pieces that end at each `]`, and follows
-the depth of the brackets that are outside strings.
+Spark's multiline JSON reader holds all records of a file at once, never looks at what follows the
+array, and goes back to the file system for the text of every bare number. Here a large file is
+read in pieces that end at each `}`, and cut where the braces outside strings are all closed.
+
+Each part is completed to an array of its own. The file is valid exactly if all its parts are.
 """
 
 from collections.abc import Sequence
@@ -10,69 +12,92 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_BLANK = r"[ \t\r\n]*+"
-_BYTE_ORDER_MARK_BYTES = 3
+from tallymill.functions.columns import or_zero
+from tallymill.sources.text_files import BYTE_ORDER_MARK
+
+# A file up to this size is one body and is not shuffled. A larger one is cut into smaller parts.
+WHOLE_FILE_BYTES = 32 << 20
+PART_BYTES = 256 << 10
 
 
-def array_outlines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Tell for each `file_name` with any text whether it is `one_array`, and if that is `empty`.
+def read_array_parts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Give each part of the matching files its `file_name`, `body` and `records_before`.
 
-    What is inside the array is not checked. Only a few numbers per piece are shuffled.
+    If there are records before it, a body starts with an empty object that stands for them. Spark
+    passes over a file that has no bytes.
     """
-    in_order = Window.partitionBy("file_name").orderBy("split_start", "serial")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    quotes = F.sum("quotes").over(so_far)
-    starts_outside, ends_outside = (quotes - F.col("quotes")) % 2 == 0, quotes % 2 == 0
-    opened = F.when(starts_outside, F.col("even_opens")).otherwise(F.col("odd_opens"))
-    is_first = F.row_number().over(in_order) == 1
-    pieces = (
-        _pieces(spark, paths)
-        .withColumns({"step": opened - ends_outside.cast("int"), "first": is_first})
-        .withColumn("trailing", ~F.col("first") & (F.sum("step").over(so_far) <= F.col("step")))
-    )
+    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
+    text = F.col("value")
+    whole = spark.read.text(list(paths), wholetext=True).where(is_small)
+    pieces = spark.read.text(list(paths), lineSep="}").where(~is_small)
+    return whole.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.substr(text, text.startswith(BYTE_ORDER_MARK).cast("int") + 1).alias("body"),
+        F.lit(0).alias("records_before"),
+    ).unionByName(_parts(_counted(pieces)))
 
-    # The reader drops the `]` after each piece and a byte order mark, so only the size of the
-    # file tells whether its last piece had a `]`.
-    unread = F.max("file_size") - F.sum(F.col("bytes") + 1)
-    ends_at_array = (F.count_if("trailing") == 0) & ~unread.isin(-1, _BYTE_ORDER_MARK_BYTES - 1)
-    ends_in_blanks = (
-        (F.count_if("trailing") == 1)
-        & F.bool_or(F.col("trailing") & F.col("blank"))
-        & ~unread.isin(0, _BYTE_ORDER_MARK_BYTES)
-    )
-    starts_array = F.bool_or(F.col("first") & F.col("starts_array"))
-    return pieces.groupBy("file_name").agg(
-        (starts_array & (ends_at_array | ends_in_blanks)).alias("one_array"),
-        F.bool_or(F.col("first") & F.col("empty_array")).alias("empty"),
+
+def _counted(pieces: DataFrame) -> DataFrame:
+    """Count each piece's quotes, and its `{` after an even and after an odd number of them."""
+    marks = F.col("marks")
+    only_marks = F.regexp_replace("value", r'(?s)(?:[^"{\\]++|\\.|"[^"{\\]*+")++', "")
+    even_opens = _count(F.regexp_replace(marks, '"[^"]*+"?', ""), "{")
+    return pieces.select("value", "_metadata", only_marks.alias("marks")).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("serial"),
+        "value",
+        _count(marks, '"').alias("quotes"),
+        even_opens.alias("even_opens"),
+        (_count(marks, "{") - even_opens).alias("odd_opens"),
     )
 
 
-def _pieces(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Count each piece's quotes, and its `[` after an even and after an odd number of them."""
-    text, marks = F.col("value"), F.col("marks")
-    only_marks = F.regexp_replace(text, r'(?s)(?:[^"\[\\]++|\\.|"[^"\[\\]*+")++', "")
-    even_opens = _count(F.regexp_replace(marks, '"[^"]*+"?', ""), "[")
-    return (
-        spark.read.text(list(paths), lineSep="]")
-        .select("value", "_metadata", only_marks.alias("marks"))
+def _parts(pieces: DataFrame) -> DataFrame:
+    """Join pieces into parts. One task follows a file's depth, spilling; many parse its parts."""
+    in_order = Window.partitionBy("file_name").orderBy("split_start", "serial")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    quotes = F.sum("quotes").over(so_far)
+    starts_outside = (quotes - F.col("quotes")) % 2 == 0
+    depth = F.sum(F.col("opens") - F.col("closes").cast("int")).over(so_far)
+    record_start = or_zero(F.max(F.when(F.col("ends_record"), F.col("end"))).over(earlier))
+    # The reader drops each `}` and a byte order mark, so only the size of the file tells whether
+    # its last piece had a `}`.
+    unread = F.col("file_size") - F.col("end")
+    closed = ~F.col("last") | unread.isin(0, len(BYTE_ORDER_MARK.encode()))
+    restored = F.concat_ws("", "value", F.when(closed, "}"))
+    placed = (
+        pieces.withColumns(
+            {
+                "opens": F.when(starts_outside, F.col("even_opens")).otherwise(F.col("odd_opens")),
+                "closes": quotes % 2 == 0,
+                "end": F.sum(F.octet_length("value") + 1).over(so_far),
+                "last": F.lead("serial").over(in_order).isNull(),
+            }
+        )
+        .withColumn("ends_record", F.col("closes") & (depth == 0))
         .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_size").alias("file_size"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.octet_length(text).alias("bytes"),
-            _count(marks, '"').alias("quotes"),
-            even_opens.alias("even_opens"),
-            (_count(marks, "[") - even_opens).alias("odd_opens"),
-            _begins_with(text, rf"{_BLANK}\z").alias("blank"),
-            _begins_with(text, rf"{_BLANK}\[").alias("starts_array"),
-            _begins_with(text, rf"{_BLANK}\[{_BLANK}\z").alias("empty_array"),
+            "file_name",
+            "last",
+            F.floor(record_start / PART_BYTES).alias("part"),
+            F.count_if("ends_record").over(earlier).alias("records_before"),
+            F.struct("end", restored.alias("text")).alias("piece"),
         )
     )
-
-
-def _begins_with(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{pattern}")
+    body = F.concat_ws(
+        "",
+        F.when(F.col("part") > 0, "[{}"),
+        F.sort_array(F.collect_list("piece"))["text"],
+        F.when(~F.bool_or("last"), "]"),
+    )
+    return (
+        placed.groupBy("file_name", "part")
+        .agg(body.alias("body"), F.min("records_before").cast("int").alias("records_before"))
+        .drop("part")
+        .hint("rebalance", "file_name", "records_before")
+    )
 
 
 def _count(text: Column, character: str) -> Column:

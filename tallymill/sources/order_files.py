@@ -4,14 +4,12 @@ A file is sound if it is exactly one valid array of objects whose `items` are ab
 array of objects and nulls. Any other file is broken and gives no records, not even those before
 the damage: half an upload would pass for a quiet day.
 
-Files come either on disk, where they are never held as one text, or as uploads: rows of
+Files come either on disk, where a large one is read in parts, or as uploads: rows of
 `file_name` and `body`. Absent fields are null, unknown ones are ignored, and bare numbers keep the
 text that they were written with.
 """
 
 import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +17,11 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tallymill import schemas
 from tallymill.errors import BrokenFileError
-from tallymill.session import run_together
-from tallymill.sources.json_arrays import array_outlines
+from tallymill.operators.joins import lookup_join
+from tallymill.sources.json_arrays import read_array_parts
 from tallymill.sources.records import from_records
-from tallymill.sources.text_files import BYTE_ORDER_MARK, require_input
-from tallymill.storage import count_matches, files_of_at_most, materialize, release
+from tallymill.sources.text_files import require_input
+from tallymill.storage import count_matches, materialize, zero_length_files
 
 # Nothing but standard JSON, and none of the parser's limits on the size of values.
 STRICT_JSON = {
@@ -36,57 +34,6 @@ _NAMES_IN_ERROR = 10
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 
-class ParsedFiles(NamedTuple):
-    """Two stored tables: all `parsed` records, and the `files` with whether each is broken."""
-
-    parsed: DataFrame
-    files: DataFrame
-
-    def records(self) -> DataFrame:
-        """Give the records of the sound files, with `record_no` counting from 1 in each."""
-        record_no = (F.col("serial") - F.col("first_serial") + 1).cast("int")
-        return self.parsed.join(self.files.where("NOT broken"), "file_name").select(
-            "file_name", record_no.alias("record_no"), *schemas.ORDER.names
-        )
-
-
-def read_order_files(spark: SparkSession, paths: Sequence[str]) -> ParsedFiles:
-    """Parse the files that match glob patterns, each as a stream in one task.
-
-    Spark passes over a file that has no text at all, so such a file is not listed.
-    """
-    reader = spark.read.schema(schemas.ORDER).options(**STRICT_JSON)
-    # A file is never split, so the serial rises with the place in it. Any damage drops it whole.
-    records = reader.json(list(paths), multiLine=True, mode="DROPMALFORMED").select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.monotonically_increasing_id().alias("serial"),
-        *schemas.ORDER.names,
-    )
-    parsed, outlines = run_together(
-        spark, lambda: materialize(records), lambda: materialize(array_outlines(spark, paths))
-    )
-    firsts = parsed.groupBy("file_name").agg(F.min("serial").alias("first_serial"))
-    broken = F.expr("NOT one_array OR (first_serial IS NULL AND NOT empty)")
-    files = materialize(outlines.join(firsts, "file_name", "left").withColumn("broken", broken))
-    release(outlines)
-    return ParsedFiles(parsed, files)
-
-
-def load_order_files(
-    spark: SparkSession, pattern: str, *, broken_dir: str | None = None
-) -> DataFrame:
-    """Like `load_order_records`, for the files on disk that match a glob pattern."""
-    require_input(spark, pattern)
-    read = read_order_files(spark, [pattern])
-    broken = broken_files(read.files)
-    if read.files.count() != count_matches(spark, pattern):
-        blank = files_of_at_most(spark, pattern, len(BYTE_ORDER_MARK.encode()))
-        tiny = from_records(spark, blank, broken.schema)
-        broken = broken.union(tiny.join(read.files, "file_name", "left_anti"))
-    _set_aside(broken, broken_dir)
-    return read.records()
-
-
 def parse_order_files(uploads: DataFrame) -> DataFrame:
     """Add to each upload its list of `records`, null if it is broken."""
     # On its own, `from_json` takes a lone object for an array and ignores whatever follows the
@@ -104,32 +51,38 @@ def parse_order_files(uploads: DataFrame) -> DataFrame:
         & F.forall(records, lambda record: record.isNotNull())
     )
     # Unpacking with a generator keeps later filters from parsing the body a second time.
-    parsed = uploads.select("file_name", "body", F.inline_outer(F.array(opened)))
-    return parsed.select("file_name", "body", F.when(sound, records).alias("records"))
+    parsed = uploads.select("*", F.inline_outer(F.array(opened)))
+    return parsed.select(*uploads.columns, F.when(sound, records).alias("records"))
 
 
 def unpack_order_files(uploads: DataFrame) -> DataFrame:
     """Parse the uploads into one row per record, with `record_no` counting from 1 in each file.
 
-    A file without records keeps one row, with a null `record_no`, that tells if it is `broken`.
+    Every body leaves at least one row, with a null `record_no` if it holds no record, that tells
+    whether it is `broken`. The uploads may also be parts of files, from `read_array_parts`.
     """
+    if "records_before" not in uploads.columns:
+        uploads = uploads.withColumn("records_before", F.lit(0))
+    before, index = F.col("records_before"), F.col("index")
+    record_no = F.when(before == 0, index + 1).when(index > 0, before + index)
     records = F.posexplode_outer("records").alias("index", "record")
     return (
         parse_order_files(uploads)
         .withColumn("broken", F.isnull("records"))
-        .select("file_name", "broken", records)
-        .select("file_name", "broken", (F.col("index") + 1).alias("record_no"), "record.*")
+        .select("file_name", "broken", before, records)
+        .select("file_name", "broken", record_no.alias("record_no"), "record.*")
     )
 
 
-def sound_records(unpacked: DataFrame) -> DataFrame:
-    """Pick the records from unpacked files."""
-    return unpacked.where("record_no IS NOT NULL").drop("broken")
+def sound_records(unpacked: DataFrame, broken: DataFrame | None = None) -> DataFrame:
+    """Pick the records from unpacked files. Files that came in parts need their `broken_files`."""
+    records = unpacked.where("record_no IS NOT NULL").drop("broken")
+    return records if broken is None else lookup_join(records, broken, "file_name", "left_anti")
 
 
 def broken_files(unpacked: DataFrame) -> DataFrame:
     """Pick the `file_name` of each broken file from unpacked files."""
-    return unpacked.where("broken").select("file_name")
+    return unpacked.where("broken").select("file_name").distinct()
 
 
 def load_order_records(uploads: DataFrame, *, broken_dir: str | None = None) -> DataFrame:
@@ -143,9 +96,23 @@ def load_order_records(uploads: DataFrame, *, broken_dir: str | None = None) ->
     return sound_records(unpacked)
 
 
+def load_order_files(
+    spark: SparkSession, pattern: str, *, broken_dir: str | None = None
+) -> DataFrame:
+    """Like `load_order_records`, for the files on disk that match a glob pattern."""
+    require_input(spark, pattern)
+    unpacked = materialize(unpack_order_files(read_array_parts(spark, [pattern])))
+    broken = broken_files(unpacked)
+    files_read = unpacked.where("coalesce(record_no, 1) = 1").select("file_name").distinct().count()
+    if files_read != count_matches(spark, pattern):
+        broken = broken.union(from_records(spark, zero_length_files(spark, pattern), broken.schema))
+    _set_aside(broken, broken_dir)
+    return sound_records(unpacked, materialize(broken) if broken_dir else None)
+
+
 def _set_aside(broken: DataFrame, broken_dir: str | None) -> None:
     if broken_dir:
-        broken.hint("rebalance").write.mode("overwrite").text(broken_dir)
+        broken.write.mode("overwrite").text(broken_dir)
     elif names := [row.file_name for row in broken.orderBy("file_name").take(_NAMES_IN_ERROR)]:
         raise BrokenFileError(f"Not a JSON array of orders: {', '.join(names)}")
 

@@ -122,12 +122,12 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(_glob(spark, pattern))
 
 
-def files_of_at_most(spark: SparkSession, pattern: str, size: int) -> list[str]:
-    """List the URIs of the matching files of up to `size` bytes. This asks about every file."""
+def zero_length_files(spark: SparkSession, pattern: str) -> list[str]:
+    """List the URIs of the matching files that hold no bytes. This asks about every file in turn."""
     return [
         status.getPath().toUri().toString().replace(":///", ":/")
         for status in _glob(spark, pattern)
-        if status.getLen() <= size and status.isFile()
+        if status.getLen() == 0 and status.isFile()
     ]
 
 

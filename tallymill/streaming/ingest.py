@@ -8,13 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.operators.sets import append_labelled
 from tallymill.sales.lines import is_rejected, item_lines, paid_records, priced
 from tallymill.sinks.batches import BatchLog
-from tallymill.sources.order_files import (
-    broken_files,
-    read_order_files,
-    sound_records,
-    unpack_order_files,
-)
-from tallymill.storage import cached, release
+from tallymill.sources.json_arrays import read_array_parts
+from tallymill.sources.order_files import broken_files, sound_records, unpack_order_files
+from tallymill.storage import cached
 from tallymill.streaming.runner import StreamOptions, start_batches
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
@@ -49,17 +45,12 @@ class OrderIngest:
         return append_labelled(outputs, "output").select(*self.accepted.schema.names, "output")
 
     def _route(self, uploads: DataFrame, batch: int) -> None:
-        if "body" in uploads.columns:
-            with cached(unpack_order_files(uploads)) as files:
-                self._write(sound_records(files), broken_files(files), batch)
-        # Spark has listed a batch's files in this process already.
-        elif paths := [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for (path,) in uploads.collect()]:
-            read = read_order_files(uploads.sparkSession, paths)
-            self._write(read.records(), broken_files(read.files), batch)
-            release(*read)
-
-    def _write(self, records: DataFrame, broken: DataFrame, batch: int) -> None:
-        lines = item_lines(paid_records(records))
-        self.broken.append(broken, batch)
-        self.rejected.append(priced(lines.where(is_rejected())), batch)
-        self.accepted.append(priced(lines.where(~is_rejected())), batch)
+        if "body" not in uploads.columns:
+            # Spark has listed a batch's files in this process already.
+            paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", row.file_name) for row in uploads.collect()]
+            uploads = read_array_parts(uploads.sparkSession, paths)
+        with cached(unpack_order_files(uploads)) as files:
+            self.broken.append(broken_files(files), batch)
+            lines = item_lines(paid_records(sound_records(files, self.broken.read([batch]))))
+            self.rejected.append(priced(lines.where(is_rejected())), batch)
+            self.accepted.append(priced(lines.where(~is_rejected())), batch)

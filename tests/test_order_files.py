@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill import schemas
 from tallymill.session import changed_settings
+from tallymill.sources import json_arrays
 from tallymill.sources.order_files import load_order_files, load_order_records
 from tests.awkward_data import DAMAGED_BODIES
 from tests.support import assert_rows, exported_text
@@ -16,9 +17,12 @@ from tests.support import assert_rows, exported_text
 ORDER = '{"order_id":"Y","items":[{"qty":1,"unit_price":1}]}'
 
 
-@pytest.fixture(params=["disk", "uploads"])
-def load(request, spark, table, tmp_path):
+@pytest.fixture(params=["uploads", "whole files", "files in parts"])
+def load(request, spark, table, tmp_path, monkeypatch):
     """Load bodies, and return the records and the numbers of the broken bodies."""
+    if request.param == "files in parts":
+        monkeypatch.setattr(json_arrays, "WHOLE_FILE_BYTES", 0)
+        monkeypatch.setattr(json_arrays, "PART_BYTES", 3)
 
     def load_bodies(*bodies):
         broken_dir = tmp_path / "broken"
@@ -61,7 +65,7 @@ def test_bare_numbers_keep_their_text(load):
 
 def test_only_one_whole_array_is_sound(load):
     endings = ['],"x":[1', '],"closed":true} junk', ",[{}]]}"]
-    endings += ["]", "\n]", "]\n", " []", '"', "\x00"]
+    endings += ["]", "}", " }", "\n]", "]\n", " []", '"', "\x00"]
     numbers = ["01", "1.", "1.5.2", "1e", "+1", "NaN"]
     damaged = [
         *DAMAGED_BODIES,
@@ -69,7 +73,7 @@ def test_only_one_whole_array_is_sound(load):
         *(f'[{{"order_id": {number}}}]' for number in numbers),
         *("[", "[ \n", "]", "[]]", "[] x", ORDER, f"[{ORDER}", f"[{ORDER},", f"[{ORDER}, 1]"),
         f'[{ORDER}, {{"items": 5}}, {ORDER}]',
-        f"[{ORDER}, null]",
+        *(f"[{ORDER}{rest}]" for rest in (", null", ",", f" {ORDER}", f"[{ORDER}", f",,{ORDER}")),
     ]
     records, broken = load(*damaged, "[]", " [\n]\r\n", f"\t[{ORDER}] ")
     assert broken == set(range(len(damaged)))
@@ -78,7 +82,7 @@ def test_only_one_whole_array_is_sound(load):
 
 def test_brackets_and_quotes_inside_strings_are_text(spark, load):
     dice = random.Random(6)
-    texts = ["".join(dice.choices('[]"\\{ \xe9', k=dice.randrange(9))) for _ in range(600)]
+    texts = ["".join(dice.choices('[]"\\{} \xe9', k=dice.randrange(9))) for _ in range(600)]
     orders = [{"order_id": text, "items": [{"sku": text}]} for text in texts]
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         records, broken = load(json.dumps(orders), json.dumps(orders, indent=1, ensure_ascii=False))
@@ -86,9 +90,13 @@ def test_brackets_and_quotes_inside_strings_are_text(spark, load):
     assert_rows(records.select("record_no", "order_id"), [*enumerate(texts, start=1)] * 2)
 
 
-def test_byte_order_marks_and_compression_are_no_part_of_a_file(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [0, 1_000])
+def test_byte_order_marks_and_compression_are_no_part_of_a_file(
+    spark, tmp_path, monkeypatch, whole_file_bytes
+):
+    monkeypatch.setattr(json_arrays, "WHOLE_FILE_BYTES", whole_file_bytes)
     body = '[{"order_id": 1.50}]'
     for number, ending in enumerate(["", "\n"]):
         (tmp_path / f"{number}.json").write_text(body + ending, encoding="utf-8-sig")
-    (tmp_path / "2.json.gz").write_bytes(gzip.compress(b'[{"order_id": "1.50"}]\n'))
+    (tmp_path / "2.json.gz").write_bytes(gzip.compress(body.encode()))
     assert_rows(load_order_files(spark, f"{tmp_path}/*").select("order_id"), [("1.50",)] * 3)
