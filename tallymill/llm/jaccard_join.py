@@ -6,11 +6,10 @@
 3. The others are listed under their prefix shingles. A set's family is the longest list that it
    is in, so a crowd of near copies forms a few families. A set also visits each higher family
    that it meets in a list. Every similar pair thus comes together in exactly one family.
-4. Families are cut into tiles of bounded size and joined by `jaccard_tiles`. A tile returns one
-   row per linked set, never its pairs. Connected components join up the tiles.
+4. `jaccard_families` finds the links within each family, without ever listing them in pairs.
+   Connected components join up its results.
 
-Counting the links among m near copies that all differ takes work in proportion to m squared,
-spread over many tasks. Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
+Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
 """
 
 from collections.abc import Iterable, Iterator
@@ -27,16 +26,15 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import or_zero
 from tallymill.llm.arrays import list_column, small_batches
 from tallymill.llm.frames import ids_and_texts, or_empty, stored
-from tallymill.llm.jaccard_tiles import join_tile, shingle_sets
+from tallymill.llm.jaccard_families import family_links
+from tallymill.llm.jaccard_tiles import shingle_sets
 from tallymill.operators.components import connected_components
 from tallymill.operators.joins import lookup_join
 from tallymill.storage import release
 
 _PROFILE_SCHEMA = (
-    "doc_id long, text_hash long, digest binary, size long, n_counted long, leading array<long>"
+    "doc_id long, text_hash long, digest string, size long, n_counted long, leading array<long>"
 )
-# What a set costs in a tile besides its shingles. It bounds the number of very short sets there.
-_SET_OVERHEAD = 64
 
 
 def similar_documents(
@@ -66,23 +64,15 @@ def similar_documents(
     prefixes = stored(_shared_prefixes(sets, least))
     index = stored(_index(prefixes))
     seats = stored(_seats(index, least))
-
-    def join(tile: pa.Table) -> pa.Table:
-        return join_tile(tile, shingle_words, least)
-
     # Repeated rows would bring a set's text more than once.
     contents = texts.join(prefixes, ["doc_id", "text_hash"]).dropDuplicates(["set_id"])
-    links = stored(
-        _tiles(seats, slice_shingles)
-        .join(contents.select("set_id", "copies", "n_private", "prefix", "text"), "set_id")
-        .groupBy("family", "low_slice", "high_slice")
-        .applyInArrow(join, "set_id long, root long, links long")
-    )
-    classes = stored(_classes(sets, links))
+    members = stored(seats.join(contents.drop("doc_id", "text_hash", "size"), "set_id"))
+    links = family_links(members, shingle_words, least, slice_shingles)
+    linked = stored(_linked_sets(sets, links))
+    least_ids = linked.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    classes = stored(lookup_join(linked.select("digest", "root", "n_links"), least_ids, "root"))
     result = stored(
-        profiles.drop("leading")
-        .join(classes, "digest", "left")
-        .select(
+        lookup_join(profiles.drop("leading"), classes, "digest", "left").select(
             "doc_id",
             F.col("size").alias("n_shingles"),
             F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -90,7 +80,7 @@ def similar_documents(
             "text_hash",
         )
     )
-    release(profiles, sets, prefixes, index, seats, links, classes)
+    release(profiles, sets, prefixes, index, seats, members, links, linked, classes)
     return result
 
 
@@ -141,14 +131,14 @@ def _profiles(
             for shingles, count in zip(sets, counted)
         ]
         digests = [
-            xxhash.xxh3_128_digest(shingles) if has_id and len(shingles) else None
+            xxhash.xxh3_128_hexdigest(shingles) if has_id and len(shingles) else None
             for shingles, has_id in zip(sets, batch["doc_id"].is_valid().to_pylist())
         ]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "text_hash": batch["text_hash"],
-                "digest": pa.array(digests, pa.binary()),
+                "digest": pa.array(digests, pa.string()),
                 "size": [len(shingles) for shingles in sets],
                 "n_counted": counted,
                 "leading": list_column(np.concatenate(leading), [len(each) for each in leading]),
@@ -226,32 +216,8 @@ def _seats(index: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _tiles(seats: DataFrame, slice_shingles: int) -> DataFrame:
-    """Deal each family into slices, and send a set to every tile that holds its slice."""
-    slices = F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / slice_shingles)
-    families = (
-        seats.groupBy("family")
-        .agg(F.count("*").alias("sets"), slices.alias("slices"))
-        .where("sets > 1")
-        .select("family", F.least("sets", "slices").alias("slices"))
-    )
-    return (
-        lookup_join(seats, families, "family")
-        .withColumn("slice", F.pmod(F.xxhash64("set_id"), F.col("slices")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .select(
-            "set_id",
-            "family",
-            "visitor",
-            "slice",
-            F.least("slice", "other").alias("low_slice"),
-            F.greatest("slice", "other").alias("high_slice"),
-        )
-    )
-
-
-def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """Give the digest of each set its `component_id`, and the `n_links` of each of its copies."""
+def _linked_sets(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each set with a link or a copy the `root` of its component, and its `n_links`."""
     components = connected_components(links.select("set_id", "root")).toDF("set_id", "root")
     # One aggregation brings together what three tables know of a set.
     facts = (
@@ -259,7 +225,7 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
         .unionByName(links.drop("root"), allowMissingColumns=True)
         .unionByName(components, allowMissingColumns=True)
     )
-    linked = stored(
+    return (
         facts.groupBy("set_id")
         .agg(
             F.max("digest").alias("digest"),
@@ -269,5 +235,3 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
         )
         .where("n_links > 0")
     )
-    least_ids = linked.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return lookup_join(linked, least_ids, "root").select("digest", "component_id", "n_links")

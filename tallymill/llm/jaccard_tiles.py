@@ -10,7 +10,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallymill.llm.arrays import contains, distinct, list_parts, offsets_of, ranges, run_starts
+from tallymill.llm.arrays import (
+    contains,
+    distinct,
+    list_column,
+    list_parts,
+    offsets_of,
+    ranges,
+    run_starts,
+)
 from tallymill.llm.words import Words, gram_hashes
 
 
@@ -64,6 +72,29 @@ def join_tile(tile: pa.Table, n: int, threshold: Fraction) -> pa.Table:
     return pa.table({"set_id": set_ids, "root": set_ids[roots], "links": links}).filter(links > 0)
 
 
+def centre_of(members: pa.Table, n: int) -> pa.Table:
+    """Give a family its `centre`: the shingles that most of these members hold."""
+    held = np.concatenate(shingle_sets(members["text"], n))
+    shingles, holders = np.unique(held, return_counts=True)
+    centre = shingles[2 * holders > members.num_rows]
+    return pa.table({"family": members["family"][:1], "centre": list_column(centre, [len(centre)])})
+
+
+def core_members(members: pa.Table, centre: pa.Table, n: int, threshold: Fraction) -> pa.Table:
+    """Pick the members that are so near the centre C that any two of them must link.
+
+    Sets A and B share at least |A & C| + |B & C| - |C| shingles, and need t / (1 + t) times
+    |A| + |B|. Both sides are sums over the two sets, so each can be held to its half.
+    """
+    shingles, _ = list_parts(centre["centre"])
+    share = threshold / (1 + threshold)
+    near = [
+        2 * int(contains(shingles, own).sum()) - len(shingles) >= 2 * share * len(own)
+        for own in shingle_sets(members["text"], n)
+    ]
+    return members.select(["set_id", "family"]).filter(pa.array(near, pa.bool_()))
+
+
 def _overlap_needed(size_sums: np.ndarray, threshold: Fraction) -> np.ndarray:
     return -(-threshold.numerator * size_sums // (threshold.numerator + threshold.denominator))
 

@@ -6,7 +6,9 @@ from itertools import combinations
 
 import pytest
 
+from tallymill.llm import jaccard_families
 from tallymill.llm.jaccard_join import drop_near_duplicates, similar_documents
+from tallymill.llm.jaccard_tiles import join_tile
 from tests.llm.corpus import edited, odd_rows, prose, sorted_rows, with_clashing_columns, words_of
 
 
@@ -67,6 +69,18 @@ def test_a_pair_exactly_at_the_threshold_links(documents, as_if_large):
     assert sorted_rows(found.drop("text_hash")) == expected
 
 
+def test_a_crowd_of_different_near_copies_needs_no_comparison_of_pairs(documents, monkeypatch):
+    def join_small_tile(tile, *options):
+        assert tile["low_slice"][0] == tile["high_slice"][0], "slices were compared with each other"
+        return join_tile(tile, *options)
+
+    monkeypatch.setattr(jaccard_families, "join_tile", join_small_tile)
+    words = prose(random.Random(15), 200).split()
+    texts = [" ".join([*words[: n % 200], f"own{n}", *words[n % 200 + 1 :]]) for n in range(6_000)]
+    found = similar_documents(documents(*enumerate(texts)), slice_shingles=20_000)
+    assert sorted_rows(found.groupBy("component_id", "n_links").count()) == [(0, 5_999, 6_000)]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(documents):
     rng = random.Random(2)
     text, other = prose(rng, 300), prose(rng, 300)
