@@ -1,85 +1,99 @@
 """Token ids of many texts at once, from a tokenizer file of the `tokenizers` library."""
 
-from itertools import chain
+import string
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from tallymill.llm.arrays import offsets_of, ranges
 from tallymill.llm.words import Words
 
 _CACHE_SLOT_BITS = 22
 _CACHE_IDS = 1 << 23
-_WORDS_PER_CALL = 256
-_SEPARATOR = "\x01"
+_WORDS_PER_CALL = 64
+_SEPARATOR = "~"
 
 
 class TextEncoder:
     """Encodes whole texts, without special tokens, padding or truncation.
 
-    If the tokenizer splits at white space and drops it, a word has the same ids wherever it
-    stands. Words are then encoded once and kept, by their 64-bit hash, in a cache of 100 MB.
+    If the tokenizer splits off punctuation and drops white space, a word has the same ids wherever
+    it stands. Words are then encoded once and kept, by their 64-bit hash, in a cache of 100 MB.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._separator_ids, _ = self._encode_each([_SEPARATOR])
-        self._by_word = _drops_white_space(self._tokenizer)
+        self.by_word = _works_word_by_word(self._tokenizer)
+        # Words of a-z need no normalizing or splitting, which is half the cost of encoding them.
+        self._model_alone = Tokenizer(self._tokenizer.model)
+        self._model_alone.pre_tokenizer = WhitespaceSplit()
         # A slot holds a word's hash, and the start and the number of its ids in the pool.
         self._slots = np.zeros((1 << _CACHE_SLOT_BITS, 2), np.int64)
         self._pool, self._used = np.empty(_CACHE_IDS, np.int32), 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in a row, and how many belong to each text."""
-        if not self._by_word:
-            return self._encode_each(texts.fill_null("").to_pylist())
+        if not self.by_word:
+            return _encode_each(self._tokenizer, texts.fill_null("").to_pylist())
         if self._used > _CACHE_IDS * 0.9:
             self._slots[:], self._used = 0, 0
         words = Words(texts)
+        words.detach_stops()
         hashes = words.hashes().view(np.int64)
         slots = hashes & (len(self._slots) - 1)
         cached, places = self._slots.take(slots, axis=0).T
         missing = np.flatnonzero(cached != hashes)
         _, firsts, same_as = np.unique(hashes[missing], return_index=True, return_inverse=True)
         new = missing[firsts]
-        new_places = self._remember(*self._encode_words(words.cut(new)))
+        new_places = self._add_to_pool(words.cut(new))
         self._slots[slots[new]] = np.column_stack([hashes[new], new_places])
         places[missing] = new_places[same_as]
         counts = places & 0xFFFFFFFF
         ids = self._pool.take(ranges(places >> 32, counts))
         return ids, np.diff(offsets_of(counts)[words.bounds])
 
-    def _remember(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        start, self._used = self._used, self._used + len(ids)
-        if self._used > len(self._pool):
-            self._pool = np.pad(self._pool, (0, self._used - len(self._pool)))
-        self._pool[start : self._used] = ids
-        return (start + offsets_of(counts)[:-1]) << 32 | counts
-
-    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode many words per call, parted by a separator unless its id turns up in a word."""
-        glue = f" {_SEPARATOR} ".encode()
-        firsts = range(0, len(words), _WORDS_PER_CALL)
-        lines = [glue.join([*words[at : at + _WORDS_PER_CALL], b""]).decode() for at in firsts]
-        ids, _ = self._encode_each(lines)
-        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
-        if len(ends) != len(words):
-            return self._encode_each([word.decode() for word in words])
-        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # One text per call keeps the library on the one core that the task was given.
-        encode = self._tokenizer.encode_batch_fast
-        ids = [encode([text], add_special_tokens=False)[0].ids for text in texts]
-        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
-
-
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Try whether every kind of white space parts letters, digits and signs and leaves no trace."""
-    if tokenizer.pre_tokenizer is None:
+    def _add_to_pool(self, words: list[bytes]) -> np.ndarray:
+        plain = np.array([word.isalpha() and word.islower() for word in words], bool)
+        places = np.empty(len(words), np.int64)
+        for tokenizer, chosen in ((self._model_alone, plain), (self._tokenizer, ~plain)):
+            ids, counts = _encode_words(tokenizer, list(compress(words, chosen.tolist())))
+            start, self._used = self._used, self._used + len(ids)
+            if self._used > len(self._pool):
+                self._pool = np.pad(self._pool, (0, self._used - len(self._pool)))
+            self._pool[start : self._used] = ids
+            places[chosen] = (start + offsets_of(counts)[:-1]) << 32 | counts
+        return places
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Encode many words per call, parted by a separator unless its id turns up in a word."""
+    glue, firsts = f" {_SEPARATOR} ".encode(), range(0, len(words), _WORDS_PER_CALL)
+    lines = [glue.join([*words[at : at + _WORDS_PER_CALL], b""]).decode() for at in firsts]
+    ids, _ = _encode_each(tokenizer, lines)
+    separator, _ = _encode_each(tokenizer, [_SEPARATOR])
+    ends = np.flatnonzero(np.isin(ids, separator))
+    if len(ends) != len(words):
+        return _encode_each(tokenizer, [word.decode() for word in words])
+    return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    # One text per call keeps the library on the one core that the task was given.
+    ids = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+    return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
+
+
+def _works_word_by_word(tokenizer: Tokenizer) -> bool:
+    """Try whether white space parts words without a trace, stops stand alone and a-z stay."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    gaps = [*string.whitespace, "  \n\n"]
+    meddles = any(token.isalpha() or set(token) & {*gaps, ".", ","} for token in added)
+    if meddles or tokenizer.pre_tokenizer is None:
         return False
 
     def pieces(text: str) -> list[str]:
@@ -87,5 +101,7 @@ def _drops_white_space(tokenizer: Tokenizer) -> bool:
         return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
     words = ["Ab", "cd", "'s", "12", "3", ".", "!", "é", "\u0301", "字", "字"]
-    alone = [piece for word in words for piece in pieces(word)]
-    return all(pieces(gap + gap.join(words) + gap) == alone for gap in [*" \t\n\v\f\r", "  \n\n"])
+    alone = [piece for word in [*words, "a", ".", "b", ","] for piece in pieces(word)]
+    return pieces(string.ascii_lowercase) == [string.ascii_lowercase] and all(
+        pieces(gap.join(["", *words, "a.", "b,", ""])) == alone for gap in gaps
+    )

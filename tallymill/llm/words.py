@@ -41,8 +41,11 @@ class Words:
         self._bytes = np.frombuffer(self.raw, np.uint8)
         self._in_word = (self._bytes != 0x20) & ((self._bytes < 0x09) | (self._bytes > 0x0D))
         edges = np.flatnonzero(np.diff(self._in_word, prepend=False))
-        self.starts, self.ends = edges[0::2], edges[1::2]
-        self.bounds = np.searchsorted(self.starts, self.offsets)
+        self._place(edges[0::2], edges[1::2])
+
+    def _place(self, starts: np.ndarray, ends: np.ndarray) -> None:
+        self.starts, self.ends = starts, ends
+        self.bounds = np.searchsorted(starts, self.offsets)
         self.counts = np.diff(self.bounds)
 
     @classmethod
@@ -51,6 +54,14 @@ class Words:
         lowered = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
         return cls(lowered, _PUNCTUATION_TO_SPACE)
 
+    def detach_stops(self) -> None:
+        """Make a word of each full stop or comma that follows a-z at the end of a word."""
+        last, before = self._bytes[self.ends - 1], self._bytes[self.ends - 2]
+        is_stop = (last == ord(".")) | (last == ord(","))
+        stopped = np.flatnonzero(is_stop & (before >= ord("a")) & (before <= ord("z")))
+        cuts = self.ends[stopped] - 1
+        self._place(np.insert(self.starts, stopped + 1, cuts), np.insert(self.ends, stopped, cuts))
+
     def rows(self) -> np.ndarray:
         """Give each word the number of its text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)

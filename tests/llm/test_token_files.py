@@ -54,6 +54,23 @@ def test_ids_outside_the_vocabulary_are_refused():
         encode_block(np.array([3, 10]), 10)
 
 
+def test_encoding_word_by_word_gives_the_ids_of_whole_texts(tokenizer_file):
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    encoder = tokenizing.TextEncoder(tokenizer.to_str())
+    assert encoder.by_word
+    common = [*"ab .,~'s\n1J", "\u030c", "\u0338", "\xa0", "Σ", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    pieces = st.one_of(st.sampled_from(common), st.characters(codec="utf-8"))
+
+    @settings(deadline=None, max_examples=300, database=None)
+    @given(st.lists(st.lists(pieces, max_size=30).map("".join), min_size=1, max_size=4))
+    def check(texts):
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        ids, counts = encoder.encode(pa.array(texts))
+        assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
+
+    check()
+
+
 def test_a_full_word_cache_changes_no_ids(tokenizer_file, monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHE_SLOT_BITS", 6)
     monkeypatch.setattr(tokenizing, "_CACHE_IDS", 900)
@@ -89,7 +106,8 @@ def test_a_damaged_file_fails_the_read(spark, documents, tokenizer_file, tmp_pat
     sound, damaged = str(tmp_path / "sound"), str(tmp_path / "damaged")
     write_token_files(documents((1, "a b")), sound, tokenizer_file("word_bpe_49k.json"), end_id=2)
     # The damage is made up for the test.
-    spark.read.parquet(sound).withColumn("block", F.substring("block", 1, 20)).write.parquet(damaged)
+    cut = spark.read.parquet(sound).withColumn("block", F.substring("block", 1, 20))
+    cut.write.parquet(damaged)
     with pytest.raises(PythonException, match="Damaged token block"):
         read_token_files(spark, damaged).collect()
 
