@@ -72,11 +72,8 @@ def remove_repeated_passages(
         {"doc_key": F.coalesce("doc_id", F.lit(0)), "text_hash": F.xxhash64("text")}
     )
     shared = _shared_prefixes(texts, window, prefix_words)
-    leaves = stored(
-        texts.join(shared, _ROW_KEY)
-        .mapInArrow(partial(_leaves, window, prefix_words), _LEAF_SCHEMA)
-        .withColumn("path", F.lit(""))
-    )
+    cut_out = partial(_leaves, window, prefix_words)
+    leaves = stored(texts.join(shared, _ROW_KEY).mapInArrow(cut_out, _LEAF_SCHEMA))
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = max(ceil(leaves.count() / group_suffixes), 4 * partitions)
     bounded, merged, scratch = _split_prefixes(leaves, window, prefix_words, prefix_suffixes)
@@ -85,8 +82,8 @@ def remove_repeated_passages(
         return repeats_in_group(group, window)
 
     in_subtrees = (
-        bounded.withColumn("group", F.pmod(F.xxhash64("prefix", "path"), F.lit(groups)))
-        .drop("prefix", "path")
+        bounded.withColumn("group", F.pmod(F.xxhash64("prefix"), F.lit(groups)))
+        .drop("prefix")
         .groupBy("group")
         .applyInArrow(build_subtrees, _PASSAGE_SCHEMA)
     )
@@ -158,32 +155,32 @@ def _split_prefixes(
     Returns the leaves under prefixes within the limit, the leaves that were merged with an equal
     one, and the stored tables that both rest on.
     """
-    key, content = ["prefix", "path"], ["words", "anchor", "last_window"]
     bounded, merged, scratch = [], [leaves.limit(0)], []
     reach = window - prefix_words + 1
     while True:
-        crowded = stored(leaves.groupBy(key).count().where(F.col("count") > limit).select(key))
+        crowded = stored(leaves.groupBy("prefix").count().where(F.col("count") > limit))
         scratch.append(crowded)
         if crowded.isEmpty():
             return append_by_name(*bounded, leaves), append_by_name(*merged), scratch
-        bounded.append(leaves.join(crowded, key, "left_anti"))
-        crowd = stored(leaves.join(crowded, key, "left_semi"))
+        bounded.append(lookup_join(leaves, crowded, "prefix", "left_anti"))
+        crowd = stored(lookup_join(leaves, crowded, "prefix", "left_semi"))
         alike = stored(
-            crowd.groupBy(*key, *content).agg(
+            crowd.groupBy("prefix", "words", "anchor", "last_window").agg(
                 F.count("*").alias("count"), F.min(F.struct(*_ROW_KEY, "starts")).alias("one")
             )
         )
-        merged.append(crowd.join(alike.where("count > 1"), content, "left_semi"))
+        twins = alike.where("count > 1").select("words")
+        merged.append(lookup_join(crowd, twins, "words", "left_semi"))
         reach = max(reach // _SPLIT_WAYS, 1)
-        leaves = stored(_lengthen(alike.select("one.*", "prefix", *content), window, reach))
+        leaves = stored(_lengthen(alike.select("*", "one.*"), window, reach))
         scratch += [crowd, alike, leaves]
 
 
 def _lengthen(leaves: DataFrame, window: int, reach: int) -> DataFrame:
     """Hand a leaf's windows, `reach` at a time, to suffixes that start earlier.
 
-    A prefix must lie within all windows of its leaf, so fewer windows allow a longer one, its
-    `path`. Equal windows are equally far from their anchor, and so stay together.
+    A prefix must lie within all windows of its leaf, so fewer windows allow a longer one. Equal
+    windows are equally far from their anchor, and so stay together.
     """
 
     def stretch(start: Column, length: Column) -> Column:
@@ -199,8 +196,7 @@ def _lengthen(leaves: DataFrame, window: int, reach: int) -> DataFrame:
         .withColumn("last", F.least("last_window", anchor))
         .select(
             *_ROW_KEY,
-            "prefix",
-            stretch(anchor, F.lit(window - reach + 1)).alias("path"),
+            F.xxhash64("prefix", stretch(anchor, F.lit(window - reach + 1))).alias("prefix"),
             stretch(first, last - first + window).alias("words"),
             (anchor - first).alias("anchor"),
             (last - first).alias("last_window"),
@@ -218,7 +214,8 @@ def _spans_by_row(passages: DataFrame) -> DataFrame:
 
     def apart_from_neighbour(step: int) -> Column:
         def is_apart(start: Column, place: Column) -> Column:
-            return ~(F.abs(F.get("starts", place + step) - start) <= F.col("length")).eqNullSafe(True)
+            neighbour = F.get("starts", place + step)
+            return neighbour.isNull() | (F.abs(neighbour - start) > F.col("length"))
 
         return F.filter("starts", is_apart)
 

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from tallymill.llm.substring_dedup import remove_repeated_passages
+from tallymill.operators import joins
 from tests.llm.corpus import edited, odd_rows, prose, sorted_rows, with_clashing_columns, words_of
 
 
@@ -42,11 +43,16 @@ def test_removed_words_equal_those_of_all_windows(documents, window, prefix_suff
     rows = corpus_with_passages()
     result = remove_repeated_passages(
         with_clashing_columns(documents(*rows)), window=window, prefix_suffixes=prefix_suffixes
-    )
-    found = [(row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in result.collect()]
+    ).collect()
+    found = [(row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in result]
     assert sorted_rows(found) == sorted_rows(all_windows_result(rows, window))
 
 
+def test_splitting_hot_prefixes_over_tasks_changes_nothing(documents, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
+    test_removed_words_equal_those_of_all_windows(documents, window=35, prefix_suffixes=8)
+
+
 def test_spans_are_maximal_and_the_rest_keeps_its_white_space(documents, as_if_large):
     given = documents((1, " x\ta b c d\ny  z a b c"), (2, "b\nc  d"), (3, "A b c\n"))
     found = {
