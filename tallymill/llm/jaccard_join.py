@@ -47,7 +47,8 @@ def similar_documents(
     """Link documents whose shingle sets have a Jaccard similarity of `threshold` or more.
 
     Returns for every row `doc_id`, `n_shingles`, `component_id` (the least id that links lead
-    to), `n_links` (the other rows it links with) and `text_hash` (`xxhash64` of the text).
+    to), `n_links` (the other rows it links with), `text_hash` (`xxhash64` of the text), and whether
+    it `leads` its component by having the least id and, among equal ids, the least hash.
 
     A text that is null or has no words links with nothing and is its own component. A row
     without an id links with nothing and has a null component. Rows that share an id are separate
@@ -69,15 +70,16 @@ def similar_documents(
     members = stored(seats.join(contents.drop("doc_id", "text_hash", "size"), "set_id"))
     links = family_links(members, shingle_words, least, slice_shingles)
     linked = stored(_linked_sets(sets, links))
-    least_ids = linked.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    classes = stored(lookup_join(linked.select("digest", "root", "n_links"), least_ids, "root"))
+    leaders = linked.groupBy("root").agg(F.min("first_row").alias("leader"))
+    classes = stored(lookup_join(linked.select("digest", "root", "n_links"), leaders, "root"))
     result = stored(
         lookup_join(profiles.drop("leading"), classes, "digest", "left").select(
             "doc_id",
             F.col("size").alias("n_shingles"),
-            F.coalesce("component_id", "doc_id").alias("component_id"),
+            F.coalesce("leader.doc_id", "doc_id").alias("component_id"),
             or_zero("n_links").alias("n_links"),
             "text_hash",
+            F.expr("leader IS NULL OR leader = struct(doc_id, text_hash)").alias("leads"),
         )
     )
     release(profiles, sets, prefixes, index, seats, members, links, linked, classes)
@@ -87,24 +89,21 @@ def similar_documents(
 def drop_near_duplicates(documents: DataFrame, **join_options) -> DataFrame:
     """Keep, with all its columns, the row with the least id of each group of similar documents.
 
-    Groups and options are those of `similar_documents`. An id is kept at most once: of the rows
-    that share it, one that heads its group stays. Rows without an id or without words are in no
-    group and stay.
+    Groups and options are those of `similar_documents`. Of rows with the same id and text, one
+    stays. Rows without an id or without words are in no group and stay.
     """
-    heads = stored(
-        similar_documents(documents, **join_options)
-        .where("doc_id = component_id")
-        .groupBy("doc_id")
-        .agg(F.min("text_hash").alias("text_hash"), (F.count("*") > 1).alias("repeated"))
-    )
+    key = ["doc_id", "text_hash"]
+    linked = similar_documents(documents, **join_options)
+    leaders = stored(linked.where("leads AND doc_id IS NOT NULL").groupBy(key).count())
+    release(linked)
     rows = documents.select(
         F.col("doc_id").cast("long"),
         F.xxhash64(or_empty("text")).alias("text_hash"),
         F.struct("*").alias("row"),
     )
-    kept = rows.join(heads, ["doc_id", "text_hash"], "left_semi")
-    if not heads.where("repeated").isEmpty():
-        kept = kept.dropDuplicates(["doc_id"])
+    kept = rows.join(leaders, key, "left_semi")
+    if not leaders.where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(key)
     return kept.select("row.*").union(documents.where("doc_id IS NULL"))
 
 
@@ -155,8 +154,7 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
             F.count("*").alias("copies"),
             F.first("leading").alias("leading"),
         )
-        .select("*", "first_row.*", F.monotonically_increasing_id().alias("set_id"))
-        .drop("first_row")
+        .withColumn("set_id", F.monotonically_increasing_id())
     )
 
 
@@ -177,7 +175,7 @@ def _shared_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     spare = 1 - threshold
     length = F.expr(f"size * {spare.numerator} DIV {spare.denominator} + 1 - n_private")
     return (
-        sets.select("set_id", "doc_id", "text_hash", "size", "copies", "n_counted")
+        sets.select("set_id", "first_row.*", "size", "copies", "n_counted")
         .join(ordered, "set_id")
         .withColumn("n_private", F.col("n_counted") - F.col("n_shared"))
         .where(length > 0)
@@ -221,7 +219,7 @@ def _linked_sets(sets: DataFrame, links: DataFrame) -> DataFrame:
     components = connected_components(links.select("set_id", "root")).toDF("set_id", "root")
     # One aggregation brings together what three tables know of a set.
     facts = (
-        sets.select("set_id", "digest", "doc_id", (F.col("copies") - 1).alias("links"))
+        sets.select("set_id", "digest", "first_row", (F.col("copies") - 1).alias("links"))
         .unionByName(links.drop("root"), allowMissingColumns=True)
         .unionByName(components, allowMissingColumns=True)
     )
@@ -229,7 +227,7 @@ def _linked_sets(sets: DataFrame, links: DataFrame) -> DataFrame:
         facts.groupBy("set_id")
         .agg(
             F.max("digest").alias("digest"),
-            F.max("doc_id").alias("doc_id"),
+            F.max("first_row").alias("first_row"),
             F.sum("links").alias("n_links"),
             F.coalesce(F.max("root"), "set_id").alias("root"),
         )

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.errors import SettingsError
 from tallymill.functions.columns import or_zero
 from tallymill.llm.chat_format import format_conversations, masked_texts
 from tallymill.llm.chat_template import INSTRUCTION_TEMPLATE
@@ -75,7 +76,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 90% of their 3-word shingles, directly or by a chain."""
     documents = read_table(spark, data_dir, "documents")
-    return similar_documents(documents, shingle_words=3, threshold=0.9).drop("text_hash")
+    return similar_documents(documents, shingle_words=3, threshold=0.9).drop("text_hash", "leads")
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +125,10 @@ def export_tokens(
     """
     spark = documents.sparkSession
     folder = output_dir or new_work_folder(spark, "tokens")
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not tokenizer_dir:
+        raise SettingsError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
+    tokenizer_file = os.path.join(tokenizer_dir, TOKENIZER_FILE)
     write_token_files(documents, folder, tokenizer_file, end_id=END_OF_DOCUMENT)
     return read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")

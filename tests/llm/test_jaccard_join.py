@@ -9,8 +9,11 @@ import pytest
 from tallymill.llm import jaccard_families
 from tallymill.llm.jaccard_join import drop_near_duplicates, similar_documents
 from tallymill.llm.jaccard_tiles import join_tile
+from tallymill.operators import joins
 from tests.llm.corpus import edited, odd_rows, prose, sorted_rows, with_clashing_columns, words_of
 
+RESULT = ["doc_id", "n_shingles", "component_id", "n_links"]
+
 
 def all_pairs_result(rows, n, threshold):
     def shingles(text):
@@ -56,7 +59,12 @@ def test_links_and_components_equal_those_of_all_pairs(documents, n, threshold,
         threshold=float(threshold),
         slice_shingles=slice_shingles,
     )
-    assert sorted_rows(found.drop("text_hash")) == sorted_rows(all_pairs_result(rows, n, threshold))
+    assert sorted_rows(found.select(RESULT)) == sorted_rows(all_pairs_result(rows, n, threshold))
+
+
+def test_splitting_hot_keys_over_tasks_changes_nothing(documents, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
+    test_links_and_components_equal_those_of_all_pairs(documents, 3, "0.8", slice_shingles=5_000)
 
 
 def test_a_pair_exactly_at_the_threshold_links(documents, as_if_large):
@@ -66,7 +74,7 @@ def test_a_pair_exactly_at_the_threshold_links(documents, as_if_large):
     texts = [numbered("a", 12), numbered("a", 11), numbered("b", 11), numbered("b", 10)]
     found = similar_documents(documents(*enumerate(texts)), shingle_words=3, threshold=0.9)
     expected = [(0, 10, 0, 1), (1, 9, 0, 1), (2, 9, 2, 0), (3, 8, 3, 0)]
-    assert sorted_rows(found.drop("text_hash")) == expected
+    assert sorted_rows(found.select(RESULT)) == expected
 
 
 def test_a_crowd_of_different_near_copies_needs_no_comparison_of_pairs(documents, monkeypatch):
@@ -84,7 +92,7 @@ def test_a_crowd_of_different_near_copies_needs_no_comparison_of_pairs(documents
 def test_one_row_of_each_group_stays_with_all_its_columns(documents):
     rng = random.Random(2)
     text, other = prose(rng, 300), prose(rng, 300)
-    stay = [(1, text), (4, other), (5, None), (6, ""), (None, text)]
+    stay = [(1, text), (4, other), (4, "another text"), (5, None), (6, ""), (None, text)]
     given = with_clashing_columns(documents(*stay, (1, text), (2, text), (3, text + " more")))
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
