@@ -96,7 +96,7 @@ TURN_AND_ANSWER_DIGESTS = """
     WITH joined AS (
         SELECT conv_id, count(*) AS n_turns,
                string_agg(concat(role, chr(10), text, chr(10)), '' ORDER BY turn) AS turns,
-               coalesce(string_agg(text, '' ORDER BY turn) FILTER (role = 'assistant'), '') AS answers
+               concat(string_agg(text, '' ORDER BY turn) FILTER (role = 'assistant')) AS answers
         FROM conversations GROUP BY conv_id
     )
     SELECT conv_id, n_turns, sha256(turns) AS turns_sha256,

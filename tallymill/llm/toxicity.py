@@ -160,7 +160,8 @@ def _count_terms(sample: DataFrame, terms: np.ndarray) -> np.ndarray:
             places = lookup(terms, found[:, forms].ravel()).reshape(len(found), len(forms))
             held, times = np.unique((rows[forms] << 32 | places)[places >= 0], return_counts=True)
             cells = 2 * batch["fold"].to_numpy() + (batch["label"].to_numpy() >= 0.5)
-            np.add.at(counts, (held & 0xFFFFFFFF, cells[held >> 32]), times.clip(0, _FORMS_PER_TEXT))
+            evidence = np.minimum(times, _FORMS_PER_TEXT)
+            np.add.at(counts, (held & 0xFFFFFFFF, cells[held >> 32]), evidence)
         seen = np.flatnonzero(counts.any(axis=1))
         yield pa.record_batch([seen, *counts[seen].T], ["place", *names])
 

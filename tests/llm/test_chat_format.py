@@ -56,7 +56,7 @@ def test_hostile_texts_and_roles_round_trip(table, template):
         for _ in range(300)
     ]
     conversations.append([("user", "[a<" * 200_000), ("assistant", "<" + "\\" * 200_000 + "s>")])
-    rows = [(n, at, *turn) for n, turns in enumerate(conversations) for at, turn in enumerate(turns)]
+    rows = [(n, at, *turn) for n, chat in enumerate(conversations) for at, turn in enumerate(chat)]
     rng.shuffle(rows)
     given = with_clashing_columns(table(TURN, *rows)).withColumn("part", F.lit("extra"))
     found = read_back(format_conversations(given, template).orderBy("conv_id"), template)

@@ -93,7 +93,8 @@ def test_planted_items_are_found_and_nothing_else(documents, table, shard_bytes)
 
 def test_the_last_sentence_or_line_is_the_answer(table):
     texts = ["One. Why two? Because. ", "Pick one\nB", "No end", None]
-    assert sorted_rows(questions_and_answers(table("item_id int, text string", *enumerate(texts)))) == [
+    benchmark = table("item_id int, text string", *enumerate(texts))
+    assert sorted_rows(questions_and_answers(benchmark)) == [
         (0, "One. Why two? ", "Because. "),
         (1, "Pick one\n", "B"),
         (2, "No end", ""),

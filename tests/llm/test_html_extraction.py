@@ -31,7 +31,7 @@ LAYOUTS = {
         "<div>{comments}</div><div><p>{short}</p></div>"
     ),
     "comments_beside_the_text": (
-        "<div>{links}</div><div class=qa>{title}<div class=qb>{body}</div><div>{comments}</div></div>"
+        "{links}<div class=qa>{title}<div class=qb>{body}</div><div>{comments}</div></div>"
     ),
     "title_apart": (
         "<article><header>{title}<p>By someone</p></header><div class=text>{body}</div>"
@@ -84,7 +84,7 @@ def test_the_article_is_extracted_whole_and_alone(layout, paragraphs):
         "<div class=a><h1>{}</h1><p>{}<p>{}<p>{}<p>{}</div><div>Buy.</div><div class=a><p>{}</div>",
         "<div><h1>{}</h1>" + "<div>{}</div>" * 5 + "</div><div>Buy.</div>",
         "<div><h1>{}</h1></div><div>{}<p>{}<p>{}<p>{}</p>{}</div><div>Buy.</div>",
-        "<main><h1>{}</h1><section><p>{}<p>{}<p>{}<p>{}</section><section><p>{}</section></main>Buy.",
+        "<main><h1>{}</h1><section><p>{}<p>{}<p>{}<p>{}</section><section><p>{}</main>Buy.",
     ],
     ids=["after_a_lead", "around_an_advert", "in_wrappers", "below_the_title", "in_sections"],
 )
@@ -132,6 +132,17 @@ def test_hostile_markup_takes_linear_time(piece):
     assert time.process_time() - started < 10
 
 
+def test_any_soup_of_tags_gives_trimmed_blocks():
+    rng = random.Random(16)
+    tags = "div p h1 h2 article main section header nav form ul li table tr td a b br svg".split()
+    pieces = [*(f"<{tag}>" for tag in tags), *(f"</{tag}>" for tag in tags)]
+    pieces += ["<a href=x>", "<div class=a>", "<div class=ad>", *["Word. ", "more, " * 30, " "] * 6]
+    for _ in range(3_000):
+        text = main_text("".join(rng.choices(pieces, k=rng.randint(0, 40))))
+        blocks = text.split("\n\n") if text else []
+        assert all(block and block == " ".join(block.split()) for block in blocks)
+
+
 def test_every_row_keeps_its_other_columns(table):
     long_text = "Word, " * 200_000 + "end."
     rows = [(1, "<p>é🙂", "old"), (1, "<p>é🙂", "old"), (None, None, None), (2, long_text, "")]

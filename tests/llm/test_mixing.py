@@ -1,7 +1,5 @@
 """Mixing sources: targets worked out by hand, and the draws that meet them."""
 
-from collections import Counter
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,7 +41,7 @@ def test_the_excess_of_capped_sources_is_shared_until_none_is_above(table, as_if
 
 
 def test_budget_and_missing_weights(table):
-    given = table(DOCUMENT, *ten_word_documents({"a": 10, "b": 10, "c": 10, "d": 10}), (99, "", "e"))
+    given = table(DOCUMENT, *ten_word_documents(dict.fromkeys("abcd", 10)), (99, "", "e"))
     weights = table(WEIGHT, ("a", 1.0), ("a", 3.0), ("b", 1.0), ("c", None), ("e", 5.0), ("f", 9.0))
     for budget, expected in [(0.5, [150, 50, 0, 0, 0]), (10, [300, 300, 0, 0, 0])]:
         found = by_source(plan_mix(given, weights, budget=budget))
@@ -60,7 +58,7 @@ def test_rows_are_repeated_as_planned_however_they_are_partitioned(table):
 
     mixed = mix_sources(given.repartition(5), weights)
     assert mixed.columns == given.columns
-    assert Counter(mixed.collect()) == Counter(each.row for each in plan for _ in range(each.copies))
+    assert sorted_rows(mixed) == sorted_rows(each.row for each in plan for _ in range(each.copies))
     assert sorted_rows(mix_sources(given, weights, seed=1)) != sorted_rows(mixed)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallymill.llm import plans, plans_sql
+from tallymill.llm.__main__ import main
 from tallymill.sources.tables import read_table
 from tallymill.storage import materialize
 from tests.llm.corpus import odd_rows, prose, sorted_rows, with_clashing_columns
@@ -49,7 +50,8 @@ def test_held_out_labels_are_predicted_and_never_read(spark, sample_dir, tmp_pat
     assert [rate >= 0.8 for _, rate in hit_rates.collect()] == [True, True]
 
     flipped = F.when(F.col("held_out"), 1 - F.col(kind)).otherwise(F.col(kind)).alias(kind)
-    labels.join(scores, "doc_id").select("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    misleading = labels.join(scores, "doc_id").select("doc_id", flipped)
+    misleading.write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
     again = plan(spark, str(tmp_path)).select("doc_id", "score")
     assert dict(again.collect()) == pytest.approx(dict(scores.select(again.columns).collect()))
@@ -85,6 +87,11 @@ def test_plans_of_built_in_functions_start_no_python(spark, sample_dir, capsys,
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
+def test_a_plan_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["page_texts", sample_dir, f"{tmp_path}/texts"])
+    assert spark.read.parquet(f"{tmp_path}/texts").columns == ["page_id", "url", "text", "n_chars"]
+
+
 def test_every_stage_takes_effect_and_copes_with_odd_rows(spark, sample_dir, documents):
     sample = read_table(spark, sample_dir, "documents")
     scores = plans.quality_scores(spark, sample_dir).where("score > 0.9")

@@ -53,7 +53,8 @@ def test_each_kind_of_junk_fails_its_own_rule(documents):
         "ellipsis_line_ratio": "\n".join(f"{line}... " for line in lines),
     }
     found = apply_quality_rules(documents(*enumerate(texts.values()))).orderBy("doc_id").collect()
-    assert [(",".join(row.failed), row.kept) for row in found] == [(name, not name) for name in texts]
+    assert [",".join(row.failed) for row in found] == list(texts)
+    assert [row.kept for row in found] == [not name for name in texts]
 
 
 def test_a_measure_at_its_threshold_passes(documents):
