@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import or_zero
 from tallymill.llm.frames import or_empty, stored
 from tallymill.llm.words import WORD_PATTERN
+from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import with_place
+from tallymill.storage import release
 
 _DRAW_BITS = 53
 
@@ -32,26 +34,30 @@ def plan_mix(
     *,
     budget: float = 1.0,
     max_repeats: float = 3,
-    seed: int = 0,
+    seeds: Sequence[int] = range(16),
 ) -> DataFrame:
     """Give each whole `row` its `size` in words, its `source_size` and `target`, and its `copies`.
 
     The sources share `budget` times all words by `weights` (`source`, `weight`). No target goes
     beyond `max_repeats` times its source's size; the excess is shared among the others by weight.
+    A few long documents can throw a small source far off its target, so each source draws with
+    the one of the `seeds` that brings it nearest.
 
     Null is a source like any other. A source without a positive weight is left out, and one with
     several takes the greatest. A null or blank text has size 0, and a source without words has no
-    copies. The draw depends only on `seed`, `doc_id` and the whole text, so reruns agree and
+    copies. The draw depends only on the seed, `doc_id` and the whole text, so reruns agree and
     repeated rows fare alike. An empty table gives an empty result.
     """
     rows = documents.select(
         F.struct("*").alias("row"),
         _source_key().alias("key"),
         F.regexp_count(or_empty("text"), F.lit(WORD_PATTERN)).cast("long").alias("size"),
+        F.xxhash64("doc_id", "text").alias("hash"),
     )
+    sizes = stored(rows.drop("row"))
     given = weights.groupBy(_source_key().alias("key")).agg(F.max("weight").alias("weight"))
     sources = stored(
-        rows.groupBy("key")
+        sizes.groupBy("key")
         .agg(F.sum("size").alias("source_size"))
         .join(given, "key", "left")
         .withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0)))
@@ -59,11 +65,11 @@ def plan_mix(
     cap = F.col("source_size") * float(max_repeats)
     target = F.least(cap, F.col("weight") * _words_per_weight(sources, cap, budget))
     rate = F.least(or_zero(F.try_divide(target, "source_size")), F.lit(max_repeats))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), 64 - _DRAW_BITS)
-    copies = F.floor(rate) + (draw < rate % 1 * 2**_DRAW_BITS).cast("long")
-    # Spark knows the stored table's size. It broadcasts a small one, and else splits hot sources.
-    return rows.join(sources, "key").select(
-        "row", "size", "source_size", target.alias("target"), copies.alias("copies")
+    rates = sources.select("key", "source_size", target.alias("target"), rate.alias("rate"))
+    seeded = stored(_with_nearest_seed(sizes, rates, seeds))
+    release(sizes, sources)
+    return lookup_join(rows, seeded, "key").select(
+        "row", "size", "source_size", "target", _copies(F.col("seed")).alias("copies")
     )
 
 
@@ -79,6 +85,22 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("null"))
 
 
+def _copies(seed: Column) -> Column:
+    """Take the whole part of the rate, and one more with the probability of its fraction."""
+    draw = F.shiftrightunsigned(F.xxhash64("hash", seed.cast("long")), 64 - _DRAW_BITS)
+    return F.floor("rate") + (draw < F.col("rate") % 1 * 2**_DRAW_BITS).cast("long")
+
+
+def _with_nearest_seed(sizes: DataFrame, rates: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    def trial(seed: Column) -> Column:
+        taken = F.sum(F.col("size") * _copies(seed))
+        return F.struct(F.abs(taken - F.col("target")).alias("miss"), seed.alias("seed"))
+
+    nearest = F.array_min(F.array(*(trial(F.lit(seed)) for seed in seeds)))
+    sized = lookup_join(sizes, rates, "key")
+    return sized.groupBy(rates.columns).agg(nearest["seed"].alias("seed"))
+
+
 def _words_per_weight(sources: DataFrame, cap: Column, budget: float) -> float:
     """Share out what capped sources cannot take, until no further source reaches its cap."""
     level, open_before = 0.0, None

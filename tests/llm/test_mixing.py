@@ -37,7 +37,7 @@ def test_the_excess_of_capped_sources_is_shared_until_none_is_above(table, as_if
     targets = {source: row.target for source, row in found.items()}
     assert targets == {"a": 19_500, "b": 18_000, "c": 3_000, None: 19_500}
     assert [found[source].copies for source in ("a", "b", "c", None)] == [[0, 1], [3], [3], [1, 2]]
-    assert {source: row.taken for source, row in found.items()} == pytest.approx(targets, rel=0.05)
+    assert {source: row.taken for source, row in found.items()} == pytest.approx(targets, rel=0.01)
 
 
 def test_budget_and_missing_weights(table):
@@ -59,7 +59,7 @@ def test_rows_are_repeated_as_planned_however_they_are_partitioned(table):
     mixed = mix_sources(given.repartition(5), weights)
     assert mixed.columns == given.columns
     assert sorted_rows(mixed) == sorted_rows(each.row for each in plan for _ in range(each.copies))
-    assert sorted_rows(mix_sources(given, weights, seed=1)) != sorted_rows(mixed)
+    assert sorted_rows(mix_sources(given, weights, seeds=[99])) != sorted_rows(mixed)
 
 
 def test_an_empty_table_gives_no_rows(table):
