@@ -1,17 +1,18 @@
 """Recommending articles to buyers from what is bought together.
 
 Every article has a ranked list of its companions, and the best sellers are one more list that all
-buyers share. A buyer is offered the articles with the greatest weight in any of their lists.
+buyers share. Each of a buyer's lists votes for its k best articles that the buyer does not own,
+however far down they stand, and the k with the greatest sum of weights are offered.
 
-No list is cut, yet few entries are read: lists are read from the top in growing blocks, and a
-buyer leaves a list once its next entry cannot beat what they have been offered. This is the
-threshold algorithm of Fagin et al. (2001), and its result is exact. It has nothing to tune.
+No list is cut, yet the work stays near k votes per purchase: lists are read from the top in
+growing blocks, and a buyer leaves a list once it has cast its votes.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.analytics.articles import order_baskets
+from tallymill.functions.columns import sums_of
 from tallymill.operators.itemsets import frequent_pairs
 from tallymill.operators.joins import balanced_join, lookup_join
 from tallymill.operators.ranking import top_per_group, with_place_in_group
@@ -41,7 +42,7 @@ def companions(records: DataFrame) -> DataFrame:
 def recommend(records: DataFrame, k: int = 5) -> DataFrame:
     """Give every buyer `k` articles they have not bought, best first, or all that are left.
 
-    Of equal weights, the lesser `sku` comes first.
+    Of equal sums, the lesser `sku` comes first.
     """
     bought = paid_records(records).select("customer_id", F.explode("items.sku").alias("sku"))
     purchases, links = run_together(
@@ -53,19 +54,19 @@ def recommend(records: DataFrame, k: int = 5) -> DataFrame:
     readers = append_by_name(
         purchases.select("customer_id", _list_of("sku")),
         purchases.select("customer_id", F.lit(_BEST_SELLERS).alias("list")).distinct(),
-    )
-    offered, read, depth = [], 0, 2 * k
-    while True:
+    ).withColumn("votes_left", F.lit(k))
+    votes, read, depth = [], 0, 2 * k
+    while not votes or has_rows(readers):
         block = lists.where(F.col("place").between(read + 1, depth))
-        offers = append_by_name(balanced_join(readers, block, "list"), *offered)
-        best = materialize(_best_new(offers, purchases, k))
-        next_entries = lists.where(F.col("place") == depth + 1)
-        remaining = materialize(_still_reading(readers, next_entries, best.where(f"place = {k:d}")))
-        release(readers, *offered)
-        if not has_rows(remaining):
-            release(purchases, links, lists, remaining)
-            return best.select("customer_id", "place", "sku")
-        readers, offered, read, depth = remaining, [best], depth, depth * _BLOCK_GROWTH
+        votes.append(materialize(_votes(readers, block, purchases, k)))
+        longer_lists = lists.where(F.col("place") == depth + 1).select("list")
+        remaining = materialize(_still_reading(readers, votes[-1], longer_lists))
+        release(readers)
+        readers, read, depth = remaining, depth, depth * _BLOCK_GROWTH
+    release(purchases, links, lists, readers)
+    sums = append_by_name(*votes).groupBy("customer_id", "sku").agg(*sums_of("weight"))
+    best = top_per_group(sums, ["customer_id"], [F.desc("weight"), "sku"], k)
+    return best.select("customer_id", "place", "sku")
 
 
 def _list_of(sku: str) -> Column:
@@ -81,25 +82,22 @@ def _ranked_lists(purchases: DataFrame, links: DataFrame) -> DataFrame:
     return with_place_in_group(entries, "list", [-F.col("weight"), "sku"])
 
 
-def _best_new(offers: DataFrame, purchases: DataFrame, k: int) -> DataFrame:
-    weights = (
-        append_by_name(offers, purchases.withColumn("owned", F.lit(True)))
-        .groupBy("customer_id", "sku")
-        .agg(F.max("weight").alias("weight"), F.count("owned").alias("times_owned"))
-        .where("times_owned = 0")
+def _votes(readers: DataFrame, block: DataFrame, purchases: DataFrame, k: int) -> DataFrame:
+    entries = balanced_join(readers, block.withColumnRenamed("place", "rank"), "list")
+    new = entries.join(purchases, ["customer_id", "sku"], "left_anti")
+    # Decimals add up alike in any order, so ties fall the same way in every run.
+    return (
+        top_per_group(new, ["customer_id", "list"], ["rank"], k)
+        .where("place <= votes_left")
+        .select("customer_id", "list", "sku", F.col("weight").cast("decimal(18,15)"))
     )
-    return top_per_group(weights, ["customer_id"], [F.desc("weight"), "sku"], k)
 
 
-def _still_reading(
-    readers: DataFrame, next_entries: DataFrame, last_offers: DataFrame
-) -> DataFrame:
-    """Keep a buyer on a list if they lack offers, or if its next entry beats their last one."""
-    rank = F.struct((-F.col("weight")).alias("lightness"), "sku")
-    going_on = lookup_join(readers, next_entries.select("list", rank.alias("next")), "list")
-    bars = last_offers.select("customer_id", rank.alias("bar"))
-    return (
-        lookup_join(going_on, bars, "customer_id", "left", profile=readers)
-        .where("bar IS NULL OR next < bar")
-        .select("customer_id", "list")
+def _still_reading(readers: DataFrame, votes: DataFrame, longer_lists: DataFrame) -> DataFrame:
+    unspent = (
+        append_by_name(readers, votes.withColumn("votes_left", F.lit(-1)))
+        .groupBy("customer_id", "list")
+        .agg(*sums_of("votes_left"))
+        .where("votes_left > 0")
     )
+    return lookup_join(unspent, longer_lists, "list", "left_semi", profile=readers)

@@ -123,7 +123,7 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
 
 
 def zero_length_files(spark: SparkSession, pattern: str) -> list[str]:
-    """List the URIs of the matching files that hold no bytes. This asks about every file in turn."""
+    """List the URIs of the matching files that hold no bytes, asking about each in turn."""
     return [
         status.getPath().toUri().toString().replace(":///", ":/")
         for status in _glob(spark, pattern)

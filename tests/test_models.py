@@ -3,7 +3,8 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import permutations, product
+from decimal import Decimal
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -143,12 +144,17 @@ def test_reading_lists_in_blocks_gives_the_offers_of_reading_them_whole(records)
     baskets = Counter(sku for _, held in orders for sku in held)
     meetings = Counter(pair for _, held in orders for pair in permutations(held, 2))
 
+    def best(weights, owned):
+        new = [(sku, weight) for sku, weight in weights.items() if weight > 0 and sku not in owned]
+        return dict(sorted(new, key=lambda entry: (-entry[1], entry[0]))[:2])
+
     def offers(customer):
         owned = {sku for buyer, sku in purchases if buyer == customer}
-        weights = {sku: n / len(purchases) for sku, n in buyers.items() if sku not in owned}
-        for own, sku in product(owned, weights):
-            weights[sku] = max(weights[sku], (meetings[own, sku] - 1) / baskets[own])
-        return sorted(weights, key=lambda sku: (-weights[sku], sku))[:2]
+        lists = [{sku: (meetings[own, sku] - 1) / baskets[own] for sku in buyers} for own in owned]
+        votes = Counter()
+        for weights in [*lists, {sku: n / len(purchases) for sku, n in buyers.items()}]:
+            votes.update({s: round(Decimal(str(w)), 15) for s, w in best(weights, owned).items()})
+        return best(votes, owned)
 
     expected = [(c, n, sku) for c in dict(orders) for n, sku in enumerate(offers(c), start=1)]
     assert_rows(recommend(records(*feed), k=2), expected)
