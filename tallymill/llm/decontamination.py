@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import contains, distinct, offsets_of, ranges, text_slices
 from tallymill.llm.bm25 import BlockMaxIndex
-from tallymill.llm.frames import or_empty, stored
+from tallymill.llm.frames import limit_arrow_batches, or_empty, stored
 from tallymill.llm.words import Words, gram_hashes
 from tallymill.storage import release
 
@@ -97,6 +97,7 @@ def _with_leaks(
 ) -> DataFrame:
     if min(criteria) <= 0:
         raise ValueError("All criteria of a leak must be positive.")
+    limit_arrow_batches(documents.sparkSession)
     rows = earlier = documents.select(
         F.struct("*").alias("row"), F.array().cast(_LEAKS_TYPE).alias("leaks")
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.session import changed_settings
@@ -12,6 +12,17 @@ _LEAN_WRITE = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Make this session hand texts to Python 4 MB at a time, unless it has set a size itself.
+
+    A batch is held several times over outside the heap, and Spark's default is 64 MB. The setting
+    stays, since a returned table is computed only when its caller uses it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
 
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:

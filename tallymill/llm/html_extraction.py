@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.frames import or_empty
+from tallymill.llm.frames import limit_arrow_batches, or_empty
 from tallymill.llm.html_blocks import HEADINGS, PROSE_TAGS, Block, TagPath, read_blocks
 
 DEFAULT_THRESHOLD = 0.4
@@ -49,6 +49,7 @@ def extract_main_text(pages: DataFrame, *, threshold: float = DEFAULT_THRESHOLD)
     def main_texts(documents: pa.Array) -> pa.Array:
         return pa.array([main_text(page.as_py(), threshold) for page in documents], pa.string())
 
+    limit_arrow_batches(pages.sparkSession)
     extracted = pages.withColumn("text", main_texts(or_empty("html"))).drop("html")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import or_zero
 from tallymill.llm.arrays import list_column, small_batches
-from tallymill.llm.frames import ids_and_texts, or_empty, stored
+from tallymill.llm.frames import ids_and_texts, limit_arrow_batches, or_empty, stored
 from tallymill.llm.jaccard_families import family_links
 from tallymill.llm.jaccard_tiles import shingle_sets
 from tallymill.operators.components import connected_components
@@ -58,6 +58,7 @@ def similar_documents(
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and shingles need a word.")
+    limit_arrow_batches(documents.sparkSession)
     least = Fraction(threshold).limit_denominator(1_000_000)
     texts = ids_and_texts(documents).withColumn("text_hash", F.xxhash64("text"))
     profiles = stored(texts.mapInArrow(partial(_profiles, shingle_words, least), _PROFILE_SCHEMA))

@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import as_matrix, matrix_column
 from tallymill.llm.calibration import Calibration, fit_isotonic
-from tallymill.llm.frames import ids_and_texts, one_label_per_id, or_empty, stored
+from tallymill.llm.frames import (
+    ids_and_texts,
+    limit_arrow_batches,
+    one_label_per_id,
+    or_empty,
+    stored,
+)
 from tallymill.llm.text_statistics import STATISTICS, text_statistics
 from tallymill.storage import release
 
@@ -107,6 +113,7 @@ def document_statistics(documents: DataFrame) -> DataFrame:
     def statistics(texts: pa.Array) -> pa.Array:
         return matrix_column(text_statistics(texts))
 
+    limit_arrow_batches(documents.sparkSession)
     return ids_and_texts(documents).select("doc_id", statistics("text").alias("statistics"))
 
 

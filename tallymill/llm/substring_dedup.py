@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import contains, distinct, list_column, list_parts, small_batches
-from tallymill.llm.frames import ids_and_texts, stored
+from tallymill.llm.frames import ids_and_texts, limit_arrow_batches, stored
 from tallymill.llm.suffix_trees import choose_anchors, repeats_in_group
 from tallymill.llm.words import WORD_PATTERN, Words
 from tallymill.operators.joins import lookup_join
@@ -67,6 +67,7 @@ def remove_repeated_passages(
     """
     if window < 1 or prefix_suffixes < 1:
         raise ValueError("A window needs at least one word, and a prefix at least one suffix.")
+    limit_arrow_batches(documents.sparkSession)
     prefix_words = ceil(window / 4)
     texts = ids_and_texts(documents).withColumns(
         {"doc_key": F.coalesce("doc_id", F.lit(0)), "text_hash": F.xxhash64("text")}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallymill.llm.arrays import list_column, offsets_of, small_batches
-from tallymill.llm.frames import ids_and_texts
+from tallymill.llm.frames import ids_and_texts, limit_arrow_batches
 from tallymill.llm.range_coder import decode_block, encode_block
 from tallymill.llm.tokenizing import TextEncoder
 
@@ -49,6 +49,7 @@ def write_token_files(
     ids are ordered by text, and null ids come last. Other columns are ignored, and an empty
     table gives a folder without blocks. Only the calling process reads `tokenizer_file`.
     """
+    limit_arrow_batches(documents.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     vocabulary = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
     tokenizer = documents.sparkSession.sparkContext.broadcast({"definition": definition})

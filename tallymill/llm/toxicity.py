@@ -25,7 +25,13 @@ from tallymill.llm.arrays import (
 )
 from tallymill.llm.boosting import BoostedTrees, fit_boosted_trees
 from tallymill.llm.calibration import Calibration, fit_isotonic
-from tallymill.llm.frames import ids_and_texts, one_label_per_id, or_empty, stored
+from tallymill.llm.frames import (
+    ids_and_texts,
+    limit_arrow_batches,
+    one_label_per_id,
+    or_empty,
+    stored,
+)
 from tallymill.llm.toxicity_features import (
     N_FEATURES,
     WEIGHT_TIERS,
@@ -86,6 +92,7 @@ def fit_toxicity_model(
     The lexicon is drawn from the `max_terms` terms that the most toxic ones among them hold.
     Only the counts of these terms, and one short row of features per document, are gathered.
     """
+    limit_arrow_batches(documents.sparkSession)
     sample = stored(_training_sample(ids_and_texts(documents), labels, max_training_rows))
     terms = _terms_of_toxic_texts(sample, max_terms)
     counts = _count_terms(sample, terms)
