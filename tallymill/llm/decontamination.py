@@ -40,13 +40,15 @@ class LeakCriteria(NamedTuple):
     Items are indexed in pieces of up to `piece_words`. Passages are twice as long and overlap by
     half, so any piece lies wholly inside one. A passage must reach `min_score` of a piece's own
     BM25 score. The document must then hold `min_words` of the item in runs of `run_words`, and
-    these must make up `min_overlap` of the question, or of an answer of `min_words` or more.
+    these must make up `min_overlap` of the question, or of an answer of `min_words` or more. An
+    unbroken quotation of `quote_words` is enough as well.
     """
 
-    min_score: float = 0.5
+    min_score: float = 0.4
     min_overlap: float = 0.5
     min_words: int = 8
     run_words: int = 4
+    quote_words: int = 13
     piece_words: int = 64
 
 
@@ -180,8 +182,8 @@ class _LeakFinder:
     def _verify(self, text: np.ndarray, scores: dict[int, float]) -> Iterator[tuple]:
         criteria, runs_of_text = self._criteria, {}
 
-        def words_held(part: np.ndarray) -> int:
-            n = min(criteria.run_words, len(part))
+        def words_held(part: np.ndarray, run_words: int = criteria.run_words) -> int:
+            n = min(run_words, len(part))
             if not n:
                 return 0
             if n not in runs_of_text:
@@ -194,5 +196,6 @@ class _LeakFinder:
             asked, answered = words_held(question), words_held(answer)
             overlaps = asked / max(len(question), 1), answered / max(len(answer), 1)
             telling = max(overlaps) if len(answer) >= criteria.min_words else overlaps[0]
-            if asked + answered >= criteria.min_words and telling >= criteria.min_overlap:
+            covered = asked + answered >= criteria.min_words and telling >= criteria.min_overlap
+            if covered or words_held(np.append(question, answer), criteria.quote_words):
                 yield item_id, score, *overlaps

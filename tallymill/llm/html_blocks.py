@@ -62,7 +62,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Classes that file a page under a topic or state what it has, and so name no part of it.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|tag|has|with|no)-\S*")
-_LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
+_LONG_CHARACTER_CODE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
 class TagPath:
@@ -123,7 +123,7 @@ class _Reader:
             return
         if "&" in text:
             # Python refuses to read a number of thousands of digits.
-            text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+            text = html.unescape(_LONG_CHARACTER_CODE.sub(r"&#\1", text))
         self._pieces.append(text)
         if top.in_link:
             self._link_length += len(" ".join(text.split()))

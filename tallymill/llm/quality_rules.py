@@ -1,7 +1,7 @@
 """Quality rules: a table of thresholds, compiled into one expression of built-in functions.
 
 The measures follow those of Rae et al., "Scaling Language Models" (2021), appendix A. A text is
-judged where it lies, with no shuffle and no Python, in time n log n for n words.
+measured where it lies, with no shuffle and no Python, in time n log n for n words.
 """
 
 from collections.abc import Sequence
@@ -68,7 +68,7 @@ def apply_quality_rules(
     """Give every row its `doc_id` and the fields of `quality_verdict`.
 
     A null text is empty, and has all its measures at 0. Texts are measured whole, and a measure
-    equal to its threshold passes. Rows with null or repeated ids are judged like any other.
+    equal to its threshold passes. Rows with null or repeated ids are treated like any other.
     Other columns are ignored, and an empty table gives an empty result.
     """
     verdict = quality_verdict("text", rules, stop_words)
@@ -85,7 +85,7 @@ def quality_verdict(
     if unknown:
         raise ValueError(f"Unknown measures {unknown}; choose from {[*COUNTS, *RATIOS]}.")
 
-    def judge(counts: Column) -> Column:
+    def decide(counts: Column) -> Column:
         measures = {name: counts[name] for name in COUNTS} | {
             name: counts[above] / F.greatest(counts[below], F.lit(1))
             for name, (above, below) in RATIOS.items()
@@ -102,7 +102,7 @@ def quality_verdict(
         F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
     )
-    return let(let(parts, lambda of: _counts(text, of["words"], of["lines"], stop_words)), judge)
+    return let(let(parts, lambda of: _counts(text, of["words"], of["lines"], stop_words)), decide)
 
 
 def _counts(text: Column, words: Column, lines: Column, stop_words: Sequence[str]) -> Column:

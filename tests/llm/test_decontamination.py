@@ -72,6 +72,7 @@ def test_planted_items_are_found_and_nothing_else(documents, table, shard_bytes)
         (within(whole(4)) + " " + within(whole(5)), [4, 5]),
         (within(whole(6), before=40_000), [6]),
         (within(whole(40)), [40]),
+        (within(" ".join(whole(40).split()[100:170])), [40]),
         (within(whole(43)), [None]),
         *((within(whole(7), before), [7]) for before in range(1, 140, 3)),
     ]
