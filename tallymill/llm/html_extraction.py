@@ -27,7 +27,8 @@ DEFAULT_THRESHOLD = 0.4
 
 # Marks that end a sentence or a clause, in Latin, East Asian, Arabic and Indic scripts.
 _PUNCTUATION = re.compile("[.,;:!?。，、！？،؟।]")
-_MOST_LINK_SHARE = 0.5
+# Linked characters that paragraphs may have for each plain one. All other paths may have one.
+_LINKS_IN_PROSE = 3
 # Characters that tell the start of an article from the motto under a site's name.
 _SOME_PROSE = 140
 # What is left of a ratio that passes out of a layout element, that lies outside the main region,
@@ -76,7 +77,8 @@ def main_text(page: str, threshold: float = DEFAULT_THRESHOLD) -> str:
             for path, count in counts.items()
         }
 
-    by_length, by_marks = (_smoothed(decays, ratios(sums), region) for sums in (lengths, marks))
+    by_length = _smoothed(decays, ratios(lengths), region, records)
+    by_marks = _smoothed(decays, ratios(marks), region, records)
     fused = {path: sqrt(by_length[path] * by_marks[path]) for path in counts}
     least = threshold * max(fused.values())
     return "\n\n".join(block.text for block in blocks if fused[block.path] >= least)
@@ -93,27 +95,38 @@ def _candidate_blocks(paths: list[TagPath], blocks: list[Block]) -> list[Block]:
     for path, text, link_length in blocks:
         lengths[path] += len(text) - link_length
         link_lengths[path] += link_length
-    held = _totals(paths, lengths)
-    landmarks = _totals(paths, Counter(path for path in paths if path.tag in ("main", "h1")))
-    in_article = _below(paths, {path for path in paths if path.tag in ("article", "main")})
-
-    # A form or a "sidebar-layout" around the title and most of the text is the page itself.
-    labelled = {
+    surroundings = _surroundings(paths, lengths)
+    plain = {
         path
-        for path in paths
-        if path.labels and not (landmarks[path] and 2 * held[path] > held[paths[0]])
-    } | {path for path in paths if path.tag in ("header", "nav", "footer")}
-    article_headers = {path for path in labelled & in_article if path.labels == {"header"}}
-    surroundings = _below(paths, labelled - article_headers) | {
-        path for path in _below(paths, article_headers) if path.tag not in HEADINGS
+        for path, length in lengths.items()
+        if link_lengths[path] <= length * (_LINKS_IN_PROSE if path.tag == "p" else 1)
     }
+    with_prose = {path.parent for path in plain if path.tag == "p"}
+    headings = {path for path in lengths if path.tag in HEADINGS and path.parent in with_prose}
+    wanted = (plain | headings) - surroundings
+    return [block for block in blocks if block.path in wanted]
 
-    def is_links(path: TagPath) -> bool:
-        mostly = link_lengths[path] > _MOST_LINK_SHARE * (link_lengths[path] + lengths[path])
-        return mostly and not (path in in_article and (path.tag in HEADINGS or path.tag == "p"))
 
-    wanted = {path for path in lengths if path not in surroundings and not is_links(path)}
-    return [block for block in blocks if block.path in wanted]
+def _surroundings(paths: list[TagPath], lengths: Counter) -> set[TagPath]:
+    """Find the labelled paths and all below them, bar the headings in an article's own header.
+
+    A form, or a "sidebar-layout" around the title, is the page itself if it holds the most text.
+    """
+    landmarks = _totals(paths, Counter(path for path in paths if path.tag in ("main", "h1")))
+    unlabelled = Counter(lengths)
+    for path in reversed(paths[1:]):
+        unlabelled[path.parent] += 0 if path.labels else unlabelled[path]
+    wrappers = [path for path in paths if path.labels and (landmarks[path] or path.tag == "form")]
+    page = max([paths[0], *wrappers], key=lambda path: (landmarks[path] > 0, unlabelled[path]))
+    labelled = {path for path in paths if path.labels}
+    while page and page.tag not in ("header", "nav", "footer"):
+        labelled.discard(page)
+        page = page.parent
+
+    in_article = _below(paths, {path for path in paths if path.tag in ("article", "main")})
+    headers = {path for path in labelled & in_article if path.labels == {"header"}}
+    beside_headings = {path for path in _below(paths, headers) if path.tag not in HEADINGS}
+    return _below(paths, labelled - headers) | beside_headings
 
 
 def _main_region(
@@ -186,17 +199,25 @@ def _decays(paths: list[TagPath], counts: Counter, region: set[TagPath]) -> dict
 
 
 def _smoothed(
-    decays: Mapping[TagPath, float], ratios: Mapping[TagPath, float], region: set[TagPath]
+    decays: Mapping[TagPath, float],
+    ratios: Mapping[TagPath, float],
+    region: set[TagPath],
+    records: set[TagPath],
 ) -> dict[TagPath, float]:
-    """Raise each path to the best ratio in reach: up to the elements around it, and down again."""
+    """Raise each path to the best ratio in reach: up to the elements around it, and down again.
+
+    Records gain nothing from the text around them, and the region's title rises with the region.
+    """
     smoothed = {path: ratios.get(path, 0.0) for path in decays}
     _, *below_root = decays
     for path in reversed(below_root):
         smoothed[path.parent] = max(smoothed[path.parent], smoothed[path] * decays[path])
     best_in_region = max(smoothed[path] for path in region)
     for path in below_root:
-        is_title = path.tag == "h1" and path in region
-        smoothed[path] = max(smoothed[path], best_in_region if is_title else smoothed[path.parent])
+        if path.tag == "h1" and path in region:
+            smoothed[path] = best_in_region
+        elif path not in records or path.parent in records:
+            smoothed[path] = max(smoothed[path], smoothed[path.parent])
     return smoothed
 
 

@@ -33,6 +33,11 @@ LAYOUTS = {
     "comments_beside_the_text": (
         "{links}<div class=qa>{title}<div class=qb>{body}</div><div>{comments}</div></div>"
     ),
+    "comments_within_the_article": "<article>{title}{body}<div>{comments}</div></article>",
+    "labelled_wrapper": (
+        "<div class=sidebar-left>{title}{body}</div><div class=comments>{comments}</div>"
+        "<form><p>{long}<p>{long}<p>{long}</form>"
+    ),
     "title_apart": (
         "<article><header>{title}<p>By someone</p></header><div class=text>{body}</div>"
         "<form><label>{short}</label></form><div class=comments>{comments}</div></article>"
@@ -116,8 +121,9 @@ def test_ratios_alone_find_an_article_without_title_or_labels():
         ("<p>kept<a href='cut", "kept"),
         ("<p>&#" + "9" * 5_000 + "; &#xD800;", "\ufffd \ufffd"),
         ("<nav>only a menu</nav>", ""),
+        ("<h1><a href=x>Linked title</a></h1><p>Text.", "Linked title\n\nText."),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_markup_is_read_as_a_browser_would(page, text):
     assert main_text(page) == text
