@@ -76,15 +76,16 @@ def remove_repeated_passages(
     cut_out = partial(_leaves, window, prefix_words)
     leaves = stored(texts.join(shared, _ROW_KEY).mapInArrow(cut_out, _LEAF_SCHEMA))
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = max(ceil(leaves.count() / group_suffixes), 4 * partitions)
+    groups = max(ceil(leaves.count() / group_suffixes), partitions)
     bounded, merged, scratch = _split_prefixes(leaves, window, prefix_words, prefix_suffixes)
 
     def build_subtrees(group: pa.Table) -> pa.Table:
         return repeats_in_group(group, window)
 
     in_subtrees = (
-        bounded.withColumn("group", F.pmod(F.xxhash64("prefix"), F.lit(groups)))
+        bounded.withColumn("group", F.pmod(F.hash("prefix"), F.lit(groups)))
         .drop("prefix")
+        .repartitionById(groups, "group")
         .groupBy("group")
         .applyInArrow(build_subtrees, _PASSAGE_SCHEMA)
     )
