@@ -93,7 +93,7 @@ def fit_toxicity_model(
     Only the counts of these terms, and one short row of features per document, are gathered.
     """
     limit_arrow_batches(documents.sparkSession)
-    sample = stored(_training_sample(ids_and_texts(documents), labels, max_training_rows))
+    sample = _training_sample(ids_and_texts(documents), labels, max_training_rows)
     terms = _terms_of_toxic_texts(sample, max_terms)
     counts = _count_terms(sample, terms)
     total = counts.sum(axis=1)
@@ -113,14 +113,13 @@ def fit_toxicity_model(
 
 
 def _training_sample(texts: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """Take one text for each chosen id, and each text once, so that copies add no evidence."""
-    chosen = (
-        one_label_per_id(labels)
-        .join(texts.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_rows)
-    )
-    return (
+    """Store one text for each chosen id, and each text once, so that copies add no evidence."""
+    labelled = stored(one_label_per_id(labels).join(texts.select("doc_id").distinct(), "doc_id"))
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Twice the rows wanted go to the task that picks them, not that many from every partition.
+    hopeful = labelled.where(lot * labelled.count() <= 2 * max_rows)
+    chosen = hopeful.orderBy(lot, "doc_id").limit(max_rows)
+    sample = stored(
         texts.join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
@@ -128,6 +127,8 @@ def _training_sample(texts: DataFrame, labels: DataFrame, max_rows: int) -> Data
         .agg(F.max("text").alias("text"), F.avg("label").alias("label"))
         .withColumn("fold", F.pmod("text_hash", F.lit(_FOLDS)))
     )
+    release(labelled)
+    return sample
 
 
 def _terms_of_toxic_texts(sample: DataFrame, max_terms: int) -> np.ndarray:

@@ -12,4 +12,6 @@ def documents(table):
 
 @pytest.fixture(scope="session")
 def tokenizer_file():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.fail("Set TOKENIZER_DIR to the folder that holds the tokenizers.", pytrace=False)
     return lambda name: os.path.join(os.environ["TOKENIZER_DIR"], name)
