@@ -1,20 +1,32 @@
 """A BM25 inverted index that finds all entries above a threshold by block-max WAND.
 
 The method is that of Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes"
-(2011), with a fixed threshold. The blocks of all posting lists end at the same entry numbers, so
+(2011), with fixed thresholds. The blocks of all posting lists end at the same entry numbers, so
 each range of entries is searched on its own, and many queries can move their cursors in step.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
-from tallymill.llm.arrays import lookup, ranges, run_starts
+from tallymill.llm.arrays import lookup, offsets_of, ranges, run_starts
 
 BLOCK_ENTRIES = 8
 
 # Pairs of a query and a range of entries that are searched at once.
 _SEARCHES_AT_ONCE = 8_192
+# Allows for weights that are added up in another order.
+_ROUNDING = 1e-9
+
+
+class Collection(NamedTuple):
+    """The statistics of all entries. `spread` counts those that hold each of the `words`."""
+
+    size: int
+    mean_length: float
+    words: np.ndarray
+    spread: np.ndarray
 
 
 class BlockMaxIndex:
@@ -22,18 +34,31 @@ class BlockMaxIndex:
 
     A score is the BM25 score of an entry for a query's distinct words, divided by the score for
     the entry's own words. It is 1 if the query holds them all, however long the entry is.
+
+    If the entries are part of a larger `collection`, they score as in an index of all of it. A
+    query that holds `sure_run` consecutive words of an entry finds it, whatever the threshold.
     """
 
-    def __init__(self, entries: Sequence[np.ndarray], k1: float = 1.2, b: float = 0.75):
+    def __init__(
+        self,
+        entries: Sequence[np.ndarray],
+        collection: Collection | None = None,
+        *,
+        sure_run: int | None = None,
+        k1: float = 1.2,
+        b: float = 0.75,
+    ):
         count, lengths = len(entries), np.array([len(entry) for entry in entries])
         self._vocabulary, terms = np.unique(np.concatenate(entries), return_inverse=True)
         pairs = terms * count + np.repeat(np.arange(count), lengths)
-        postings, frequencies = np.unique(pairs, return_counts=True)
+        postings, of_word, frequencies = np.unique(pairs, return_inverse=True, return_counts=True)
         terms, holders = np.divmod(postings, count)
 
-        spread = np.bincount(terms)
-        rarity = np.log1p((count - spread + 0.5) / (spread + 0.5))
-        damping = k1 * (1 - b + b * lengths / lengths.mean())
+        own = Collection(count, lengths.mean(), self._vocabulary, np.bincount(terms))
+        size, mean_length, words, spread = collection or own
+        spread = spread[lookup(words, self._vocabulary)]
+        rarity = np.log1p((size - spread + 0.5) / (spread + 0.5))
+        damping = k1 * (1 - b + b * lengths / mean_length)
         weights = rarity[terms] * frequencies * (k1 + 1) / (frequencies + damping[holders])
         weights /= np.bincount(holders, weights)[holders]
 
@@ -49,6 +74,10 @@ class BlockMaxIndex:
         self._weight_at[blocks, slots] = weights
         filled = np.where(self._weight_at > 0, np.arange(BLOCK_ENTRIES + 1), BLOCK_ENTRIES)
         self._next_from = np.minimum.accumulate(filled[:, ::-1], axis=1)[:, ::-1].astype(np.int8)
+        self._sure_scores = np.full((self._n_ranges, BLOCK_ENTRIES), np.inf)
+        if sure_run:
+            weakest = _weakest_runs(of_word, weights, lengths, sure_run)
+            self._sure_scores.flat[:count] = weakest * (1 - _ROUNDING)
 
     def terms(self, hashes: np.ndarray) -> np.ndarray:
         """Give each word its number in the index, or -1 if no entry holds it."""
@@ -61,45 +90,68 @@ class BlockMaxIndex:
 
         The queries come as distinct pairs of a query's number and a term, sorted by query.
         """
+        needed = np.minimum(self._sure_scores, threshold)
+        least_needed = needed.min(axis=1)
         step = max(_SEARCHES_AT_ONCE // self._n_ranges, 1)
         firsts, matches = run_starts(queries // step), []
         for first, end in zip(firsts, [*firsts[1:], len(queries)]):
             base = queries[first]
             searches, blocks = self._open_blocks(
-                queries[first:end] - base, terms[first:end], threshold
+                queries[first:end] - base, terms[first:end], least_needed
             )
-            matches += self._wand(searches + base * self._n_ranges, blocks, threshold)
+            matches += self._wand(searches + base * self._n_ranges, blocks, needed)
         return matches
 
     def _open_blocks(
-        self, queries: np.ndarray, terms: np.ndarray, threshold: float
+        self, queries: np.ndarray, terms: np.ndarray, least_needed: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Skip, unread, each range in which the maxima of a query's blocks add up to too little."""
         firsts = self._first_block[terms]
         counts = self._first_block[terms + 1] - firsts
         blocks = ranges(firsts, counts)
         searches = np.repeat(queries * self._n_ranges, counts) + self._block_range.take(blocks)
-        hopeful = np.bincount(searches, self._block_max.take(blocks)) >= threshold
+        most = np.bincount(searches, self._block_max.take(blocks))
+        hopeful = most >= least_needed[np.arange(len(most)) % self._n_ranges]
         opened = np.flatnonzero(hopeful.take(searches))
         return searches[opened], blocks[opened]
 
     def _wand(
-        self, searches: np.ndarray, blocks: np.ndarray, threshold: float
+        self, searches: np.ndarray, blocks: np.ndarray, needed: np.ndarray
     ) -> list[tuple[int, int, float]]:
         """Score only pivots: the first entry by which a search's cursors promise enough."""
         numbers, searches = np.unique(searches, return_inverse=True)
         queries, entry_ranges = np.divmod(numbers, self._n_ranges)
+        needed, each = needed[entry_ranges], np.arange(len(numbers))
         cursors, width, matches = self._next_from[blocks, 0], BLOCK_ENTRIES + 1, []
         while len(blocks):
             cells = searches * width + cursors
             promised = np.bincount(cells, self._block_max[blocks], len(numbers) * width)
-            enough = promised.reshape(-1, width)[:, :-1].cumsum(axis=1) >= threshold
-            pivots, going = enough.argmax(axis=1), np.flatnonzero(enough[:, -1][searches])
+            enough = promised.reshape(-1, width)[:, :-1].cumsum(axis=1) >= needed
+            pivots, going = enough.argmax(axis=1), np.flatnonzero(enough.any(axis=1)[searches])
             searches, blocks = searches[going], blocks[going]
             pivot = pivots[searches]
             scores = np.bincount(searches, self._weight_at[blocks, pivot], len(numbers))
-            found = np.flatnonzero(scores >= threshold)
+            found = np.flatnonzero(scores >= needed[each, pivots])
             entries = entry_ranges[found] * BLOCK_ENTRIES + pivots[found]
             matches += zip(queries[found].tolist(), entries.tolist(), scores[found].tolist())
             cursors = self._next_from[blocks, pivot + 1]
         return matches
+
+
+def _weakest_runs(
+    postings: np.ndarray, weights: np.ndarray, lengths: np.ndarray, run: int
+) -> np.ndarray:
+    """Give each entry the least score of `run` consecutive words, or of all if it has fewer.
+
+    `postings` names the posting of every word of every entry. A word counts once within a run.
+    """
+    order = np.argsort(postings, kind="stable")
+    last_seen = np.full(len(postings), -1)
+    last_seen[order[1:]] = np.where(np.diff(postings[order]) == 0, order[:-1], -1)
+    counts = np.maximum(lengths - run + 1, 1)
+    starts, sizes = ranges(offsets_of(lengths)[:-1], counts), np.repeat(lengths, counts)
+    scores = np.zeros(len(starts))
+    for step in range(run):
+        places = starts + np.minimum(step, sizes - 1)
+        scores += weights[postings[places]] * ((step < sizes) & (last_seen[places] < starts))
+    return np.minimum.reduceat(scores, offsets_of(counts)[:-1])

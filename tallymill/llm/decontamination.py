@@ -5,20 +5,23 @@ query. Each item that scores high enough is then verified: its question and its
 for in the document as runs of words. Case and punctuation play no part.
 
 The index travels to the documents, which are never shuffled. A large benchmark is cut into shards
-of bounded size, and the documents are read once for each.
+of bounded size, and the documents are read once for each. Words are weighed by their rarity in the
+whole benchmark, so the shards change no score.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.arrays import contains, distinct, offsets_of, ranges, text_slices
-from tallymill.llm.bm25 import BlockMaxIndex
+from tallymill.llm.arrays import contains, distinct, list_column, offsets_of, ranges, text_slices
+from tallymill.llm.bm25 import BlockMaxIndex, Collection
 from tallymill.llm.frames import limit_arrow_batches, or_empty, stored
 from tallymill.llm.words import Words, gram_hashes
 from tallymill.storage import release
@@ -37,11 +40,14 @@ _LEAKS_TYPE = (
 class LeakCriteria(NamedTuple):
     """When a document gives an item away.
 
-    Items are indexed in pieces of up to `piece_words`. Passages are twice as long and overlap by
-    half, so any piece lies wholly inside one. A passage must reach `min_score` of a piece's own
-    BM25 score. The document must then hold `min_words` of the item in runs of `run_words`, and
-    these must make up `min_overlap` of the question, or of an answer of `min_words` or more. An
-    unbroken quotation of `quote_words` is enough as well.
+    Items are indexed in overlapping pieces of up to `piece_words`. Passages are twice as long and
+    overlap by half, so any piece lies wholly inside one. A passage must reach `min_score` of a
+    piece's own BM25 score. The document must then hold `min_words` of the item in runs of
+    `run_words`, and these must make up `min_overlap` of the question, or of an answer of
+    `min_words` or more.
+
+    An unbroken quotation of `quote_words`, and a whole question or answer of `min_words`, are
+    always found: no piece asks for more than the score of its weakest such quotation.
     """
 
     min_score: float = 0.4
@@ -49,7 +55,7 @@ class LeakCriteria(NamedTuple):
     min_words: int = 8
     run_words: int = 4
     quote_words: int = 13
-    piece_words: int = 64
+    piece_words: int = 32
 
 
 def questions_and_answers(benchmark: DataFrame) -> DataFrame:
@@ -76,7 +82,7 @@ def find_leaks(
     items count once; repeated documents and null ids get a row each. Other columns are ignored.
     No documents give no rows, and no items give no leaks.
 
-    One index holds about `shard_bytes` of items, and weighs words by their rarity among these.
+    One index holds about `shard_bytes` of items; the result does not depend on that.
     """
     rows = _with_leaks(documents.select("doc_id", "text"), items, criteria, shard_bytes)
     return rows.select("row.doc_id", F.sort_array("leaks").alias("leaks"))
@@ -97,52 +103,107 @@ def drop_contaminated(
 def _with_leaks(
     documents: DataFrame, items: DataFrame, criteria: LeakCriteria, shard_bytes: int
 ) -> DataFrame:
-    if min(criteria) <= 0:
-        raise ValueError("All criteria of a leak must be positive.")
+    if min(criteria) <= 0 or criteria.quote_words > criteria.piece_words:
+        raise ValueError("All criteria of a leak must be positive, and a quotation fit in a piece.")
     limit_arrow_batches(documents.sparkSession)
     rows = earlier = documents.select(
         F.struct("*").alias("row"), F.array().cast(_LEAKS_TYPE).alias("leaks")
     )
-    for number, shard in enumerate(_shards(items, shard_bytes)):
+    for number, (shard, collection) in enumerate(_shards(items, criteria, shard_bytes)):
         if number:
             # Ends the pass of the last shard, so that no task holds two indexes.
             rows = stored(rows)
             release(earlier)
             earlier = rows
-        found = _LeakFinder(shard, criteria).leaks(F.col("row.text"))
+        found = _LeakFinder(shard, collection, criteria).leaks(F.col("row.text"))
         rows = rows.withColumn("leaks", F.concat("leaks", found))
     return rows
 
 
-def _shards(items: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
+def _shards(
+    items: DataFrame, criteria: LeakCriteria, shard_bytes: int
+) -> Iterator[tuple[pa.Table, Collection]]:
+    """Fetch one shard at a time, with the statistics of its words in the whole benchmark."""
     items = items.select(
         F.col("item_id").cast("long"),
         or_empty("question").alias("question"),
         or_empty("answer").alias("answer"),
     ).distinct()
     (size,) = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 16)).first()
-    count = ceil((size or 0) / shard_bytes)
+    if not size:
+        return
+    count = ceil(size / shard_bytes)
+    dealt = items.withColumn("shard", F.pmod(F.xxhash64("*"), F.lit(count)))
+    schema = "shard long, length long, words array<long>"
+    pieces = stored(dealt.mapInArrow(partial(_piece_words, criteria), schema))
+    totals = pieces.agg(F.count("*"), F.avg("length")).first()
+    spreads = stored(
+        pieces.select("shard", F.explode("words").alias("word"))
+        .groupBy("shard", "word")
+        .count()
+        .withColumn("count", F.sum("count").over(Window.partitionBy("word")))
+    )
     for number in range(count):
-        shard = items.where(F.pmod(F.xxhash64("*"), F.lit(count)) == number).toArrow()
-        yield shard.sort_by([(name, "ascending") for name in items.columns])
+        shard, known = (each.where(F.col("shard") == number).toArrow() for each in (dealt, spreads))
+        words, spread = known["word"].to_numpy().view(np.uint64), known["count"].to_numpy()
+        ordered = shard.sort_by([(name, "ascending") for name in items.columns])
+        yield ordered, Collection(*totals, words, spread)
+    release(pieces, spreads)
+
+
+def _hashed(items: pa.Table | pa.RecordBatch) -> list[list[np.ndarray]]:
+    """List the word hashes of every question, and those of every answer."""
+    columns = (Words.plain(items[name]) for name in ("question", "answer"))
+    return [np.split(words.hashes(), words.bounds[1:-1]) for words in columns]
+
+
+def _pieces(question: np.ndarray, answer: np.ndarray, criteria: LeakCriteria) -> list[np.ndarray]:
+    """Cut an item so that each quotation lies within a piece.
+
+    A question or an answer that is shorter than a quotation, and yet telling, is a piece too.
+    """
+    words, overlap = np.append(question, answer), criteria.quote_words - 1
+    if len(words) < criteria.min_words:
+        return []
+    quotations = max(len(words) - overlap, 1)
+    count = ceil(quotations / (criteria.piece_words - overlap))
+    cuts = [quotations * number // count for number in range(count + 1)]
+    short = [part for part in (question, answer) if criteria.min_words <= len(part) <= overlap]
+    return [words[first : end + overlap] for first, end in pairwise(cuts)] + short
+
+
+def _piece_words(
+    criteria: LeakCriteria, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Give each piece its `shard`, its `length` and its different `words`."""
+    for batch in batches:
+        by_item = [_pieces(*item, criteria) for item in zip(*_hashed(batch))]
+        if pieces := [piece for each in by_item for piece in each]:
+            words = [distinct(piece.view(np.int64)) for piece in pieces]
+            yield pa.record_batch(
+                {
+                    "shard": batch["shard"].to_numpy().repeat([len(each) for each in by_item]),
+                    "length": [len(piece) for piece in pieces],
+                    "words": list_column(np.concatenate(words), [len(each) for each in words]),
+                }
+            )
 
 
 class _LeakFinder:
     """One shard of the items, with its index."""
 
-    def __init__(self, items: pa.Table, criteria: LeakCriteria):
-        def hashed(name: str) -> list[np.ndarray]:
-            words = Words.plain(items[name])
-            return np.split(words.hashes(), words.bounds[1:-1])
-
-        every = zip(items["item_id"].to_pylist(), hashed("question"), hashed("answer"))
-        self._items = [item for item in every if len(item[1]) + len(item[2]) >= criteria.min_words]
-        self._criteria, self._item_of_piece, pieces = criteria, [], []
-        for number, (_, question, answer) in enumerate(self._items):
-            count = ceil((len(question) + len(answer)) / criteria.piece_words)
-            pieces += np.array_split(np.append(question, answer), count)
-            self._item_of_piece += [number] * count
-        self._index = BlockMaxIndex(pieces) if pieces else None
+    def __init__(self, items: pa.Table, collection: Collection, criteria: LeakCriteria):
+        self._items = list(zip(items["item_id"].to_pylist(), *_hashed(items)))
+        self._criteria, self._index = criteria, None
+        numbered = [
+            (number, piece)
+            for number, (_, question, answer) in enumerate(self._items)
+            for piece in _pieces(question, answer, criteria)
+        ]
+        if numbered:
+            # Pieces of one length weigh their words alike, which keeps the block maxima tight.
+            self._item_of_piece, pieces = zip(*sorted(numbered, key=lambda each: len(each[1])))
+            self._index = BlockMaxIndex(pieces, collection, sure_run=criteria.quote_words)
 
     def leaks(self, text: Column) -> Column:
         @F.arrow_udf(_LEAKS_TYPE)

@@ -92,6 +92,58 @@ def test_planted_items_are_found_and_nothing_else(documents, table, shard_bytes)
     assert sorted_rows(kept) == sorted_rows(with_clashing_columns(documents(*clean_rows)))
 
 
+def test_a_sure_run_is_found_whatever_the_threshold():
+    rng = np.random.default_rng(1)
+    entries = [(rng.zipf(1.3, rng.integers(1, 40)) % 500).astype(np.uint64) for _ in range(60)]
+    runs = [
+        (number, set(entry[start : start + 5]))
+        for number, entry in enumerate(entries)
+        for start in range(max(len(entry) - 4, 1))
+    ]
+    scores = dict(exhaustive_scores(entries, [run for _, run in runs]))
+    needed = dict.fromkeys(range(len(entries)), 0.9)
+    for place, (number, _) in enumerate(runs):
+        needed[number] = min(needed[number], scores[place, number] - 1e-12)
+
+    index = BlockMaxIndex(entries, sure_run=5)
+    pairs = [
+        (place, term)
+        for place, (_, run) in enumerate(runs)
+        for term in index.terms(np.array(list(run), np.uint64))
+    ]
+    found = {(query, entry) for query, entry, _ in index.search(*np.array(pairs).T, 0.9)}
+    assert found == {key for key, score in scores.items() if score >= needed[key[1]]}
+
+
+def test_every_quotation_and_a_lone_answer_of_a_long_item_are_found(documents, table):
+    # The benchmark is made up for the test.
+    rng = random.Random(21)
+    items = [(n, prose(rng, 50 + 10 * n), prose(rng, 9)) for n in range(8)]
+    quoted = [(n, answer) for n, _, answer in items]
+    for n, question, answer in items:
+        words = f"{question} {answer}".split()
+        quoted += [(n, " ".join(words[start : start + 13])) for start in range(len(words) - 12)]
+    texts = [f"{prose(rng, rng.randint(1, 99))} {part} {prose(rng, 40)}" for _, part in quoted]
+    found = find_leaks(documents(*enumerate(texts)), table(ITEM, *items))
+    expected = enumerate([n] for n, _ in quoted)
+    assert sorted_rows(found.select("doc_id", "leaks.item_id")) == sorted_rows(expected)
+
+
+def test_shards_change_no_score(documents, table):
+    # The benchmark is made up for the test.
+    rng = random.Random(22)
+    items = [(n, prose(rng, rng.randint(30, 60)), prose(rng, 5)) for n in range(6)]
+    given = documents(*((n, edited(rng, question, 4)) for n, question, _ in items))
+
+    def scores(shard_bytes):
+        found = find_leaks(given, table(ITEM, *items), shard_bytes=shard_bytes).collect()
+        return {(doc_id, leak.item_id): leak.score for doc_id, leaks in found for leak in leaks}
+
+    whole = scores(1 << 20)
+    assert len(whole) == len(items) and min(whole.values()) < 1
+    assert scores(400) == pytest.approx(whole)
+
+
 def test_the_last_sentence_or_line_is_the_answer(table):
     texts = ["One. Why two? Because. ", "Pick one\nB", "No end", None]
     benchmark = table("item_id int, text string", *enumerate(texts))
