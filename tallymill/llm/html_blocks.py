@@ -145,7 +145,10 @@ class _Reader:
         if tag in _VOID_TAGS or tag in _PAGE_TAGS or self_closed:
             return
 
-        names, hidden = _read_attributes(attributes) if attributes else ((), False)
+        names, hidden = _read_attributes(tag, attributes) if attributes else ((), False)
+        if self._open_tags["pre"] or self._open_tags["code"]:
+            # Classes in a listing colour its syntax: a "comment" there is part of the program.
+            names = ()
         labels = _SURROUNDING_WORDS.intersection(names) | _SURROUNDING_TAGS.intersection([tag])
         _, path, unseen, in_link, block = self._stack[-1]
         if tag in _BLOCK_TAGS:
@@ -191,12 +194,12 @@ class _Reader:
         return tag
 
 
-def _read_attributes(attributes: str) -> tuple[tuple[str, ...], bool]:
+def _read_attributes(tag: str, attributes: str) -> tuple[tuple[str, ...], bool]:
     """Return the words that name an element, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", values.get("class", "")))
-    # An id of many words is the slug of a title, which may mention anything.
-    if len(id_words := _NAME_WORD.findall(values.get("id", ""))) <= 3:
+    # The id of a heading, or one of many words, is the slug of a title and may mention anything.
+    if tag not in HEADINGS and len(id_words := _NAME_WORD.findall(values.get("id", ""))) <= 3:
         names += id_words
     if role := values.get("role"):
         names += [role, f"role={role}"]
@@ -205,4 +208,5 @@ def _read_attributes(attributes: str) -> tuple[tuple[str, ...], bool]:
         or values.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(values.get("style", "")))
     )
-    return tuple(name.lower() for name in names), hidden
+    lowered = (name.lower() for name in names)
+    return tuple(name for name in lowered if name != "header" or tag not in HEADINGS), hidden

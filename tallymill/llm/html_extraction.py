@@ -95,7 +95,7 @@ def _candidate_blocks(paths: list[TagPath], blocks: list[Block]) -> list[Block]:
     for path, text, link_length in blocks:
         lengths[path] += len(text) - link_length
         link_lengths[path] += link_length
-    surroundings = _surroundings(paths, lengths)
+    surroundings = _surroundings(paths, lengths, link_lengths)
     plain = {
         path
         for path, length in lengths.items()
@@ -107,10 +107,11 @@ def _candidate_blocks(paths: list[TagPath], blocks: list[Block]) -> list[Block]:
     return [block for block in blocks if block.path in wanted]
 
 
-def _surroundings(paths: list[TagPath], lengths: Counter) -> set[TagPath]:
+def _surroundings(paths: list[TagPath], lengths: Counter, link_lengths: Counter) -> set[TagPath]:
     """Find the labelled paths and all below them, bar the headings in an article's own header.
 
     A form, or a "sidebar-layout" around the title, is the page itself if it holds the most text.
+    A header is an article's own if it lies in one, or holds no links and stands beside paragraphs.
     """
     landmarks = _totals(paths, Counter(path for path in paths if path.tag in ("main", "h1")))
     unlabelled = Counter(lengths)
@@ -124,7 +125,10 @@ def _surroundings(paths: list[TagPath], lengths: Counter) -> set[TagPath]:
         page = page.parent
 
     in_article = _below(paths, {path for path in paths if path.tag in ("article", "main")})
-    headers = {path for path in labelled & in_article if path.labels == {"header"}}
+    with_prose = {path.parent for path in lengths if path.tag == "p"} - {paths[0]}
+    linked = _totals(paths, link_lengths)
+    over_prose = {path for path in labelled if path.parent in with_prose and not linked[path]}
+    headers = {path for path in in_article | over_prose if path.labels == {"header"}} & labelled
     beside_headings = {path for path in _below(paths, headers) if path.tag not in HEADINGS}
     return _below(paths, labelled - headers) | beside_headings
 

@@ -43,6 +43,10 @@ LAYOUTS = {
         "<form><label>{short}</label></form><div class=comments>{comments}</div></article>"
         "<div><article><h2>Other</h2><p>{long}</p></article></div>"
     ),
+    "header_in_a_plain_container": (
+        "<div><header><h1>Site</h1>{links}</header><div class=post><header>{title}<p>By someone</p>"
+        "</header>{body}</div></div>"
+    ),
     "teasers_alike": (
         "<article>{title}{body}</article><article><h2>Next</h2><p>{short}</p></article>"
     ),
@@ -99,6 +103,21 @@ def test_an_article_in_several_containers_is_extracted_whole(layout):
     assert main_text(layout.format(*texts)).split("\n\n") == texts
 
 
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ("<pre><code>x = 1 <span class='token comment'># one</span></code></pre>", "x = 1 # one"),
+        ("<h2 id=related-work>Related work</h2>", "Related work"),
+        ("<h2 class=section-header>Method</h2>", "Method"),
+    ],
+    ids=["comment_in_a_listing", "anchor_of_a_heading", "class_of_a_heading"],
+)
+def test_names_within_the_text_are_not_taken_for_labels(part, text):
+    lead = sentence(random.Random(18), 60)
+    page = f"{LINKS}<div><h1>The title</h1><p>{lead}</p>{part}<p>The end.</p></div>"
+    assert main_text(page).split("\n\n") == ["The title", lead, text, "The end."]
+
+
 def test_ratios_alone_find_an_article_without_title_or_labels():
     rng = random.Random(12)
     texts = [sentence(rng, 60) for _ in range(6)]
