@@ -33,6 +33,7 @@ from tallymill.llm.frames import (
     stored,
 )
 from tallymill.llm.toxicity_features import (
+    FORMS_PER_TEXT,
     N_FEATURES,
     WEIGHT_TIERS,
     Lexicon,
@@ -43,7 +44,6 @@ from tallymill.llm.toxicity_features import (
 from tallymill.storage import release
 
 _FOLDS = 5
-_FORMS_PER_TEXT = 3
 # The normal quantile of the Wilson bound that weighs a term: 95% confidence.
 _CONFIDENCE = 1.96
 
@@ -154,7 +154,7 @@ def _terms_of_toxic_texts(sample: DataFrame, max_terms: int) -> np.ndarray:
 def _count_terms(sample: DataFrame, terms: np.ndarray) -> np.ndarray:
     """Count by term, fold and label the texts that hold each term.
 
-    A text counts once for each different word with the term, up to `_FORMS_PER_TEXT`: a stem that
+    A text counts once for each different word with the term, up to `FORMS_PER_TEXT`: a stem that
     comes back in several forms is better evidence than one word, however often it is repeated.
     """
     names = [f"count_{cell}" for cell in range(2 * _FOLDS)]
@@ -168,7 +168,7 @@ def _count_terms(sample: DataFrame, terms: np.ndarray) -> np.ndarray:
             places = lookup(terms, found[:, forms].ravel()).reshape(len(found), len(forms))
             held, times = np.unique((rows[forms] << 32 | places)[places >= 0], return_counts=True)
             cells = 2 * batch["fold"].to_numpy() + (batch["label"].to_numpy() >= 0.5)
-            evidence = np.minimum(times, _FORMS_PER_TEXT)
+            evidence = np.minimum(times, FORMS_PER_TEXT)
             np.add.at(counts, (held & 0xFFFFFFFF, cells[held >> 32]), evidence)
         seen = np.flatnonzero(counts.any(axis=1))
         yield pa.record_batch([seen, *counts[seen].T], ["place", *names])

@@ -30,7 +30,9 @@ SECOND_PERSON = """
 STEM_BYTES = (4, 5, 6, 7, 8)
 # Lexicon hits are counted once for each of these least weights.
 WEIGHT_TIERS = (0.3, 0.45, 0.6, 0.8)
-N_FEATURES = 2 * (2 * len(WEIGHT_TIERS) + 1) + 10
+# So many different words with one stem count as evidence in one text.
+FORMS_PER_TEXT = 3
+N_FEATURES = 2 * (2 * len(WEIGHT_TIERS) + 1) + 11
 
 _NEAR_WORDS = 5
 # Digits and signs that are written in place of letters, and the letters they stand for.
@@ -85,6 +87,7 @@ def toxicity_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     return np.column_stack(
         [
             *densities,
+            _strongest_stems(terms, weights, rows, len(texts)),
             count(insults),
             count(insults) / sizes,
             count(abusive[distances <= _NEAR_WORDS]),
@@ -104,6 +107,21 @@ def _row_maxima(values: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray
     return maxima
 
 
+def _strongest_stems(
+    terms: np.ndarray, weights: np.ndarray, rows: np.ndarray, n_rows: int
+) -> np.ndarray:
+    """Give each text the greatest weight of a term, times the number of its forms in that text.
+
+    Several forms of one stem tell more than as many chance hits on different ones.
+    """
+    known = np.flatnonzero(weights.any(axis=0))
+    in_text = terms[:, known] + (rows[known] << 32)
+    _, forms = np.unique(in_text[0], return_index=True)
+    _, stems, times = np.unique(in_text[:, forms], return_inverse=True, return_counts=True)
+    times = np.minimum(times, FORMS_PER_TEXT)[stems].reshape(len(terms), len(forms))
+    return _row_maxima((weights[:, known[forms]] * times).max(axis=0), rows[known[forms]], n_rows)
+
+
 def _distances(places: np.ndarray, targets: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Count the words from each place to the nearest target in its own text, if there is one."""
     if not len(targets):
