@@ -11,6 +11,8 @@ from pyspark.sql.types import DecimalType
 from tallymill.errors import MissingFieldError
 from tallymill.functions.columns import quoted
 
+_REPEATS_AT_ONCE = 65_536
+
 
 def split_fields(frame: DataFrame, column: str, prefix: str) -> DataFrame:
     """Replace an array of structs with one array per declared field, named `prefix` + the field.
@@ -41,6 +43,21 @@ def explode_together(
     )
 
 
+def repeat_rows(frame: DataFrame, times: str) -> DataFrame:
+    """Replace the column `times` by that many repeats of each row: none if it is null or below 1.
+
+    Repeats are written out in blocks, so that no count is too large for an array.
+    """
+    count = F.col(quoted(times))
+    blocks = F.when(count > 0, F.sequence(count, F.lit(1), F.lit(-_REPEATS_AT_ONCE)))
+    block = F.array_repeat(F.lit(0), F.least("_left", F.lit(_REPEATS_AT_ONCE)).cast("int"))
+    return (
+        frame.withColumn("_left", F.explode(blocks))
+        .withColumn("_left", F.explode(block))
+        .drop("_left", times)
+    )
+
+
 def cast_columns(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast the named columns in place."""
     return frame.withColumns({name: F.col(quoted(name)).cast(to) for name, to in types.items()})

@@ -10,23 +10,22 @@ from pyspark.sql import functions as F
 from tallymill.errors import SettingsError
 from tallymill.functions.coercion import parse_date
 from tallymill.operators.compare import reach_verdict
-from tallymill.operators.reshape import cast_columns, decimals_to_doubles
+from tallymill.operators.reshape import cast_columns, decimals_to_doubles, repeat_rows
 from tallymill.sales.inputs import SalesInputs
-from tallymill.sales.job import run_on_uploads
+from tallymill.sales.job import run_on_uploads, store_sales
 from tallymill.sales.legacy import legacy_report, report_disagreements
 from tallymill.sales.lines import paid_line_table, rejected_lines, require_item_fields
 from tallymill.sales.live_report import LiveReport
 from tallymill.sales.live_tables import LiveCustomers
 from tallymill.sales.orders import Keep, match_customers, order_totals
 from tallymill.sales.outputs import SalesOutputs
-from tallymill.sales.refunds import with_refunds
-from tallymill.sales.report import daily_report, report_from_orders
+from tallymill.sales.report import daily_report, report_from_located
 from tallymill.sales.settings import SalesSettings
 from tallymill.session import run_together
 from tallymill.sinks.tables import save_parquet
 from tallymill.sources.csv_files import deliveries_named
 from tallymill.sources.tables import read_table
-from tallymill.storage import is_local, materialize, new_work_folder, qualified
+from tallymill.storage import is_local, materialize, new_work_folder, qualified, release
 
 DATABASE_SETTING = "spark.tallymill.database.url"
 
@@ -59,6 +58,7 @@ def orders_clean(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     run_together(
         spark, lambda: outputs.write_orders_clean(matched), lambda: outputs.write_undated(matched)
     )
+    release(matched)
     return outputs.read_orders_clean()
 
 
@@ -103,13 +103,12 @@ def sales_database_publish(
     """
     url = url or spark.conf.get(DATABASE_SETTING, None) or _embedded_database(spark)
     outputs = _outputs(spark, {"table_target": url})
-    records, customers, refunds = SalesInputs.from_tables(spark, data_dir)
-    orders = materialize(with_refunds(order_totals(records), refunds))
-    matched = match_customers(orders, customers)
-    report = materialize(report_from_orders(orders, customers))
+    sales = store_sales(SalesInputs.from_tables(spark, data_dir), outputs.settings)
+    report = materialize(report_from_located(sales))
     for _ in range(times):
-        outputs.write_orders_clean(matched)
+        outputs.write_orders_clean(repeat_rows(sales, "listings"))
         outputs.write_report(report)
+    release(sales, report)
     return outputs.read_orders_clean()
 
 

@@ -14,7 +14,7 @@ from tallymill.functions.coercion import parse_date
 from tallymill.functions.columns import sums_of
 from tallymill.operators.dedup import keep_first
 from tallymill.operators.joins import balanced_join
-from tallymill.sales.customers import active_customers
+from tallymill.sales.customers import active_customers, customer_cities
 from tallymill.sales.lines import (
     explode_lists,
     has_valid_line,
@@ -111,6 +111,14 @@ def match_customers(
     return balanced_join(orders, active_customers(customers), "customer_id", profile=profile)
 
 
+def locate_orders(orders: DataFrame, customers: DataFrame, *, profile: DataFrame) -> DataFrame:
+    """Like `match_customers`, but with one row per order and city, and its number of `listings`.
+
+    Both the cleaned orders and the report can be built from this one join.
+    """
+    return balanced_join(orders, customer_cities(customers), "customer_id", profile=profile)
+
+
 def clean_rows(matched: DataFrame, *more_columns: str) -> DataFrame:
     """Lay out the matched orders that have a readable time as the table `orders_clean`."""
     return (

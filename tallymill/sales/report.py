@@ -38,12 +38,15 @@ def daily_report(
 
 def report_from_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Build the report from one row per order that already carries `refunds_eur`."""
-    days = order_measures(orders).groupBy("customer_id", "date", "channel")
-    per_customer = days.agg(*sums_of("orders_count", *SUMS), F.lit(1).alias("unique_customers"))
-    located = per_customer.join(customer_cities(customers), "customer_id")
+    located = _per_customer(orders).join(customer_cities(customers), "customer_id")
     return with_net(group_totals(located, REPORT_KEYS))
 
 
+def report_from_located(located: DataFrame) -> DataFrame:
+    """Build the report from orders that already carry `refunds_eur`, `city` and `listings`."""
+    return with_net(group_totals(_per_customer(located, "city", "listings"), REPORT_KEYS))
+
+
 def order_measures(orders: DataFrame) -> DataFrame:
     """Keep the orders that can be reported, with their ISO `date` and their `orders_count`.
 
@@ -69,3 +72,8 @@ def group_totals(located: DataFrame, keys: Sequence[str]) -> DataFrame:
 def with_net(totals: DataFrame) -> DataFrame:
     """Add `net_revenue_eur`. Refunds are negative, so they are added to the gross."""
     return totals.withColumn("net_revenue_eur", F.col("gross_revenue_eur") + F.col("refunds_eur"))
+
+
+def _per_customer(orders: DataFrame, *more_keys: str) -> DataFrame:
+    days = order_measures(orders).groupBy("customer_id", "date", "channel", *more_keys)
+    return days.agg(*sums_of("orders_count", *SUMS), F.lit(1).alias("unique_customers"))

@@ -12,7 +12,7 @@ from tallymill.errors import MissingFieldError
 from tallymill.operators.dedup import first_with_count, keep_first
 from tallymill.operators.grouping import gather_values, positive_median
 from tallymill.operators.ranking import top_per_group, with_place, with_running_total
-from tallymill.operators.reshape import require_columns
+from tallymill.operators.reshape import repeat_rows, require_columns
 from tallymill.operators.rules import apply_rule, run_rule_chain
 from tallymill.operators.sets import append_labelled, common_rows
 from tests.support import assert_rows, rows_of
@@ -129,3 +129,11 @@ def test_rule_chain_takes_any_rules(table):
         key_type="string",
     )
     assert_rows(elements, [("A", "AB"), ("C", "CD"), ("A", "AE")])
+
+
+def test_rows_are_repeated_by_counts_of_any_size(table):
+    counts = {"once": 1, "thrice": 3, "block": 65_536, "blocks": 131_073}
+    given = table("name string, times long", *counts.items(), ("a", 0), ("b", -2), ("c", None))
+    repeated = repeat_rows(given, "times")
+    assert repeated.columns == ["name"]
+    assert dict(repeated.groupBy("name").count().collect()) == counts

@@ -65,6 +65,18 @@ def settings_for(tmp_path):
     return write_inputs
 
 
+def test_repeated_customers_multiply_sales_but_not_counts(spark, settings_for, as_if_large):
+    customers = "customer_id,city,is_active\n9,Albi,1\n9,Albi,1\n9,Caen,1\n9,Caen,0\n"
+    settings = settings_for({"customers.csv": customers})
+
+    assert rows_of(run_sales_job(spark, settings)) == [
+        ("2025-03-04", "Albi", "web", 1, 1, 4, 24.0, 0.0, 24.0),
+        ("2025-03-04", "Caen", "web", 1, 1, 2, 12.0, 0.0, 12.0),
+    ]
+    sales = SalesOutputs(spark, settings).read_orders_clean()
+    assert sorted(sale.city for sale in sales.collect()) == ["Albi", "Albi", "Caen"]
+
+
 def test_job_writes_every_output(spark, settings_for, tmp_path):
     report = run_sales_job(spark, settings_for())
 
