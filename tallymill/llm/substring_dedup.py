@@ -43,6 +43,8 @@ _RESULT_SCHEMA = (
 )
 _LEAVES_PER_BATCH = 20_000
 _SPLIT_WAYS = 5
+# Each group has a task of its own up to this number. Beyond it, a task takes several in turn.
+_TASKS_PER_PARTITION = 64
 
 
 def remove_repeated_passages(
@@ -85,7 +87,7 @@ def remove_repeated_passages(
     in_subtrees = (
         bounded.withColumn("group", F.pmod(F.hash("prefix"), F.lit(groups)))
         .drop("prefix")
-        .repartitionById(groups, "group")
+        .repartitionById(min(groups, _TASKS_PER_PARTITION * partitions), "group")
         .groupBy("group")
         .applyInArrow(build_subtrees, _PASSAGE_SCHEMA)
     )

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from tallymill.llm import substring_dedup
 from tallymill.llm.substring_dedup import remove_repeated_passages
 from tallymill.operators import joins
 from tests.llm.corpus import edited, odd_rows, prose, sorted_rows, with_clashing_columns, words_of
@@ -53,6 +54,14 @@ def test_splitting_hot_prefixes_over_tasks_changes_nothing(documents, as_if_larg
     test_removed_words_equal_those_of_all_windows(documents, window=35, prefix_suffixes=8)
 
 
+def test_a_task_may_build_many_groups_in_turn(documents, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_TASKS_PER_PARTITION", 1)
+    rows = corpus_with_passages()
+    result = remove_repeated_passages(documents(*rows), window=35, group_suffixes=10).collect()
+    found = [(row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in result]
+    assert sorted_rows(found) == sorted_rows(all_windows_result(rows, 35))
+
+
 def test_spans_are_maximal_and_the_rest_keeps_its_white_space(documents, as_if_large):
     given = documents((1, " x\ta b c d\ny  z a b c"), (2, "b\nc  d"), (3, "A b c\n"))
     found = {
