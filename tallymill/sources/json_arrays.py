@@ -2,26 +2,33 @@
 
 Spark's multiline JSON reader holds all records of a file at once, never looks at what follows the
 array, and goes back to the file system for the text of every bare number. Here a large file is
-read in pieces that end at each `}`, and cut where the braces outside strings are all closed.
+read in pieces that end at each `}`, and cut where the braces outside strings are all closed. Every
+split of the file follows its own nesting, from the totals of the splits before it.
 
 Each part is completed to an array of its own. The file is valid exactly if all its parts are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import or_zero
+from tallymill.operators.reshape import has_rows
 from tallymill.sources.text_files import BYTE_ORDER_MARK
+from tallymill.storage import materialized
 
 # A file up to this size is one body and is not shuffled. A larger one is cut into smaller parts.
 WHOLE_FILE_BYTES = 32 << 20
 PART_BYTES = 256 << 10
 
+_SPLIT = ["file_name", "split_start"]
 
-def read_array_parts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Give each part of the matching files its `file_name`, `body` and `records_before`.
+
+@contextmanager
+def read_array_parts(spark: SparkSession, paths: Sequence[str]) -> Iterator[DataFrame]:
+    """Give a block the parts of the matching files: `file_name`, `body` and `records_before`.
 
     If there are records before it, a body starts with an empty object that stands for them. Spark
     passes over a file that has no bytes.
@@ -30,11 +37,17 @@ def read_array_parts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     text = F.col("value")
     whole = spark.read.text(list(paths), wholetext=True).where(is_small)
     pieces = spark.read.text(list(paths), lineSep="}").where(~is_small)
-    return whole.select(
+    small = whole.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.substr(text, text.startswith(BYTE_ORDER_MARK).cast("int") + 1).alias("body"),
         F.lit(0).alias("records_before"),
-    ).unionByName(_parts(_counted(pieces)))
+    )
+    if not has_rows(pieces):
+        yield small
+        return
+    # Stored, since another scan may cut the files into other splits.
+    with materialized(_counted(pieces)) as counted, ExitStack() as scratch:
+        yield small.unionByName(_parts(_placed(counted, scratch)))
 
 
 def _counted(pieces: DataFrame) -> DataFrame:
@@ -48,43 +61,73 @@ def _counted(pieces: DataFrame) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("serial"),
         "value",
+        (F.octet_length("value") + 1).alias("bytes"),
+        F.col("value").rlike(r"\A\s*+\[").alias("opens_array"),
         _count(marks, '"').alias("quotes"),
         even_opens.alias("even_opens"),
         (_count(marks, "{") - even_opens).alias("odd_opens"),
     )
 
 
+def _placed(pieces: DataFrame, scratch: ExitStack) -> DataFrame:
+    """Follow the `bytes`, `quotes`, `depth`, finished `records` and last `record_end` of files."""
+    pieces = _with_running(pieces, scratch, bytes=F.sum, quotes=F.sum)
+    starts_outside = F.col("quotes_before") % 2 == 0
+    closes = (F.col("quotes_before") + F.col("quotes")) % 2 == 0
+    opens = F.when(starts_outside, F.col("even_opens")).otherwise(F.col("odd_opens"))
+    steps = {
+        "depth": opens - closes.cast("int"),
+        "arrays": (F.col("opens_array") & (F.col("bytes_before") == 0)).cast("int"),
+        "end": F.col("bytes_before") + F.col("bytes"),
+    }
+    pieces = _with_running(pieces.withColumns(steps), scratch, depth=F.sum, arrays=F.sum)
+    ends_record = closes & (F.col("depth_before") + F.col("depth") == 0)
+    ends = {"records": ends_record.cast("int"), "record_end": F.when(ends_record, F.col("end"))}
+    return _with_running(pieces.withColumns(ends), scratch, records=F.sum, record_end=F.max)
+
+
+def _with_running(
+    pieces: DataFrame, scratch: ExitStack, **totals: Callable[[str], Column]
+) -> DataFrame:
+    """Add a column's sum or maximum over the pieces `_before` each one, and over all `_in_file`.
+
+    A task sees the pieces of one split, or one row for each split of a file. Those rows are
+    stored, so that Spark knows them to be the small side of the join.
+    """
+    in_file, earlier = Window.partitionBy("file_name"), (Window.unboundedPreceding, -1)
+    earlier_splits = in_file.orderBy("split_start").rowsBetween(*earlier)
+    earlier_pieces = Window.partitionBy(_SPLIT).orderBy("serial").rowsBetween(*earlier)
+    carried, running = [], {}
+    for name, total in totals.items():
+        before, within = f"{name}_before", or_zero(total(name).over(earlier_pieces))
+        carried.append(or_zero(total(name).over(earlier_splits)).alias(before))
+        carried.append(total(name).over(in_file).alias(f"{name}_in_file"))
+        running[before] = F.greatest(before, within) if total is F.max else F.col(before) + within
+    splits = pieces.groupBy(_SPLIT).agg(*(of(name).alias(name) for name, of in totals.items()))
+    starts = scratch.enter_context(materialized(splits.select(*_SPLIT, *carried)))
+    return pieces.join(starts, _SPLIT, "left").withColumns(running)
+
+
 def _parts(pieces: DataFrame) -> DataFrame:
-    """Join pieces into parts. One task follows a file's depth, spilling; many parse its parts."""
-    in_order = Window.partitionBy("file_name").orderBy("split_start", "serial")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    quotes = F.sum("quotes").over(so_far)
-    starts_outside = (quotes - F.col("quotes")) % 2 == 0
-    depth = F.sum(F.col("opens") - F.col("closes").cast("int")).over(so_far)
-    record_start = or_zero(F.max(F.when(F.col("ends_record"), F.col("end"))).over(earlier))
+    """Join placed pieces into parts.
+
+    A file that is no array, or leaves a quote or brace open, may have nowhere to cut. It is not
+    joined, but becomes one body without text, which is as broken.
+    """
+    # The last piece counts as closing a brace, though an array does not end in one.
+    balanced = F.expr("arrays_in_file = 1 AND quotes_in_file % 2 = 0 AND depth_in_file = -1")
+    last = F.col("end") == F.col("bytes_in_file")
     # The reader drops each `}` and a byte order mark, so only the size of the file tells whether
     # its last piece had a `}`.
     unread = F.col("file_size") - F.col("end")
-    closed = ~F.col("last") | unread.isin(0, len(BYTE_ORDER_MARK.encode()))
-    restored = F.concat_ws("", "value", F.when(closed, "}"))
-    placed = (
-        pieces.withColumns(
-            {
-                "opens": F.when(starts_outside, F.col("even_opens")).otherwise(F.col("odd_opens")),
-                "closes": quotes % 2 == 0,
-                "end": F.sum(F.octet_length("value") + 1).over(so_far),
-                "last": F.lead("serial").over(in_order).isNull(),
-            }
-        )
-        .withColumn("ends_record", F.col("closes") & (depth == 0))
-        .select(
-            "file_name",
-            "last",
-            F.floor(record_start / PART_BYTES).alias("part"),
-            F.count_if("ends_record").over(earlier).alias("records_before"),
-            F.struct("end", restored.alias("text")).alias("piece"),
-        )
+    closed = ~last | unread.isin(0, len(BYTE_ORDER_MARK.encode()))
+    restored = F.when(balanced, F.concat_ws("", "value", F.when(closed, "}")))
+    placed = pieces.where(balanced | last).select(
+        "file_name",
+        last.alias("last"),
+        F.floor(F.col("record_end_before") / PART_BYTES).alias("part"),
+        "records_before",
+        F.struct("end", restored.alias("text")).alias("piece"),
     )
     body = F.concat_ws(
         "",
@@ -96,7 +139,6 @@ def _parts(pieces: DataFrame) -> DataFrame:
         placed.groupBy("file_name", "part")
         .agg(body.alias("body"), F.min("records_before").cast("int").alias("records_before"))
         .drop("part")
-        .hint("rebalance", "file_name", "records_before")
     )
 
 

@@ -101,7 +101,8 @@ def load_order_files(
 ) -> DataFrame:
     """Like `load_order_records`, for the files on disk that match a glob pattern."""
     require_input(spark, pattern)
-    unpacked = materialize(unpack_order_files(read_array_parts(spark, [pattern])))
+    with read_array_parts(spark, [pattern]) as parts:
+        unpacked = materialize(unpack_order_files(parts))
     broken = broken_files(unpacked)
     files_read = unpacked.where("coalesce(record_no, 1) = 1").select("file_name").distinct().count()
     if files_read != count_matches(spark, pattern):

@@ -37,18 +37,21 @@ class OrderIngest:
 
         Without a `body`, as from `watch_uploads`, the names are paths and the files may be large.
         """
-        return start_batches(uploads, self._folder, self._route, self.accepted.has, options)
+        route = self._route if "body" in uploads.columns else self._route_files
+        return start_batches(uploads, self._folder, route, self.accepted.has, options)
 
     def read(self) -> DataFrame:
         """Read the lines of both outputs, with the name of each line's `output`."""
         outputs = {"accepted": self.accepted.read(), "rejected": self.rejected.read()}
         return append_labelled(outputs, "output").select(*self.accepted.schema.names, "output")
 
+    def _route_files(self, listing: DataFrame, batch: int) -> None:
+        # Spark has listed a batch's files in this process already.
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", row.file_name) for row in listing.collect()]
+        with read_array_parts(listing.sparkSession, paths) as parts:
+            self._route(parts, batch)
+
     def _route(self, uploads: DataFrame, batch: int) -> None:
-        if "body" not in uploads.columns:
-            # Spark has listed a batch's files in this process already.
-            paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", row.file_name) for row in uploads.collect()]
-            uploads = read_array_parts(uploads.sparkSession, paths)
         with cached(unpack_order_files(uploads)) as files:
             self.broken.append(broken_files(files), batch)
             lines = item_lines(paid_records(sound_records(files, self.broken.read([batch]))))

@@ -100,3 +100,29 @@ def test_byte_order_marks_and_compression_are_no_part_of_a_file(
         (tmp_path / f"{number}.json").write_text(body + ending, encoding="utf-8-sig")
     (tmp_path / "2.json.gz").write_bytes(gzip.compress(body.encode()))
     assert_rows(load_order_files(spark, f"{tmp_path}/*").select("order_id"), [("1.50",)] * 3)
+
+
+@pytest.fixture
+def small_splits(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(json_arrays, "WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(json_arrays, "PART_BYTES", 500)
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        yield
+
+
+def test_a_record_may_span_many_splits(spark, tmp_path, small_splits):
+    orders = [{"order_id": '}"{' * size, "items": [{"qty": 1}] * size} for size in (1, 3_000, 2)]
+    (tmp_path / "orders.json").write_text(json.dumps(orders))
+    records = load_order_files(spark, f"{tmp_path}/*")
+    sizes = records.select("record_no", F.length("order_id"), F.size("items"))
+    assert_rows(sizes, [(1, 3, 1), (2, 9_000, 3_000), (3, 6, 2)])
+
+
+def test_a_large_file_with_nowhere_to_cut_is_never_held_whole(spark, tmp_path, small_splits):
+    orders = ",".join([ORDER] * 400)
+    bodies = [f'["{orders}]', f"[{{{orders}]", f'{{"orders": [{orders}]}}\n', f"[{orders}]"]
+    for number, body in enumerate(bodies):
+        (tmp_path / str(number)).write_text(body)
+    with json_arrays.read_array_parts(spark, [str(tmp_path)]) as parts:
+        longest = parts.groupBy("file_name").agg(F.max(F.length("body"))).collect()
+    assert [length < 600 for _, length in longest] == [True] * len(bodies)
