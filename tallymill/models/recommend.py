@@ -5,25 +5,34 @@ buyers share. Each of a buyer's lists votes for its k best articles that the buy
 however far down they stand, and the k with the greatest sum of weights are offered.
 
 No list is cut, yet the work stays near k votes per purchase: lists are read from the top in
-growing blocks, and a buyer leaves a list once it has cast its votes.
+growing blocks, and a buyer leaves a list once it has cast its votes. Most votes are found in the
+heads of the lists. These are broadcast to the buyers, so such votes are cast and summed where the
+buyer is, and are neither shuffled nor stored.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.analytics.articles import order_baskets
 from tallymill.functions.columns import sums_of
 from tallymill.operators.itemsets import frequent_pairs
 from tallymill.operators.joins import balanced_join, lookup_join
-from tallymill.operators.ranking import top_per_group, with_place_in_group
+from tallymill.operators.ranking import top_per_group, with_place, with_place_in_group
 from tallymill.operators.reshape import has_rows
 from tallymill.operators.sets import append_by_name
 from tallymill.sales.lines import paid_records
 from tallymill.session import run_together
 from tallymill.storage import materialize, release
 
-_BEST_SELLERS = "best sellers"
+# The most articles of one buyer that are held in one row. A larger account is read row by row.
+OWNED_PER_ROW = 1_024
+# The most entries of all heads together that are broadcast, at 12 bytes each.
+BROADCAST_ENTRIES = 5_000_000
+
+# Articles are numbered from 1 in the order of their skus, and a list has its article's number.
+_BEST_SELLERS = 0
 _BLOCK_GROWTH = 16
+_PURCHASES_PER_TASK = 500_000
 
 
 def companions(records: DataFrame) -> DataFrame:
@@ -45,51 +54,129 @@ def recommend(records: DataFrame, k: int = 5) -> DataFrame:
     Of equal sums, the lesser `sku` comes first.
     """
     bought = paid_records(records).select("customer_id", F.explode("items.sku").alias("sku"))
-    purchases, links = run_together(
+    named, links = run_together(
         records.sparkSession,
         lambda: materialize(bought.dropna().distinct()),
         lambda: materialize(companions(records)),
     )
-    lists = materialize(_ranked_lists(purchases, links))
-    readers = append_by_name(
-        purchases.select("customer_id", _list_of("sku")),
-        purchases.select("customer_id", F.lit(_BEST_SELLERS).alias("list")).distinct(),
-    ).withColumn("votes_left", F.lit(k))
+    count = named.count()
+    articles = materialize(_numbered_articles(named, count))
+    purchases, lists = run_together(
+        records.sparkSession,
+        lambda: materialize(_numbered(named, articles, "sku", "article")),
+        lambda: materialize(_ranked_lists(articles, links)),
+    )
+    release(named, links)
+    tasks = max(records.sparkSession.sparkContext.defaultParallelism, count // _PURCHASES_PER_TASK)
+    votes = _all_votes(purchases, lists, articles.count() + 1, k, tasks)
+    release(purchases, lists)
+    best = top_per_group(_summed(votes), ["customer_id"], [F.desc("weight"), "article"], k)
+    offers = materialize(best.drop("weight"))
+    return lookup_join(offers, articles, "article").select("customer_id", "place", "sku")
+
+
+def _numbered_articles(purchases: DataFrame, count: int) -> DataFrame:
+    """Number each `sku` as `article`. As a best seller, it weighs its share of all purchases."""
+    chart = purchases.groupBy("sku").agg((F.count("*") / max(count, 1)).alias("weight"))
+    return with_place(chart, ["sku"]).selectExpr("sku", "int(place) AS article", "weight")
+
+
+def _numbered(frame: DataFrame, articles: DataFrame, sku: str, number: str) -> DataFrame:
+    return lookup_join(frame, articles.select("sku", "article").toDF(sku, number), sku).drop(sku)
+
+
+def _ranked_lists(articles: DataFrame, links: DataFrame) -> DataFrame:
+    """Number the entries of every list."""
+    chart = articles.select(F.lit(_BEST_SELLERS).alias("list"), "article", "weight")
+    linked = _numbered(_numbered(links, articles, "sku", "list"), articles, "companion", "article")
+    entries = append_by_name(chart, linked)
+    lists = with_place_in_group(entries, "list", [-F.col("weight"), "article"])
+    # Decimals add up alike in any order, so ties fall the same way in every run.
+    return lists.withColumn("weight", F.col("weight").cast("decimal(18,15)"))
+
+
+def _all_votes(
+    purchases: DataFrame, lists: DataFrame, list_count: int, k: int, tasks: int
+) -> DataFrame:
+    """Give the votes of all buyers, those of one buyer in the same one of `tasks` partitions."""
+    depth = min(8 * k, max(2 * k, BROADCAST_ENTRIES // list_count))
+    sizes = purchases.groupBy("customer_id").count()
+    large, heads = run_together(
+        purchases.sparkSession,
+        lambda: materialize(sizes.where(F.col("count") > OWNED_PER_ROW).drop("count")),
+        lambda: materialize(_heads(lists, depth)),
+    )
+    ordinary = lookup_join(purchases, large, "customer_id", "left_anti").groupBy("customer_id")
+    buyers = materialize(ordinary.agg(F.collect_list("article").alias("owned")))
+    read = _read_heads(
+        buyers.repartition(tasks, "customer_id"), heads, k, list_count * depth <= BROADCAST_ENTRIES
+    )
+    deep_readers = append_by_name(
+        read.where("NOT settled").select("customer_id", "list"),
+        lookup_join(purchases, large, "customer_id").withColumnRenamed("article", "list"),
+        large.withColumn("list", F.lit(_BEST_SELLERS)),
+    )
+    deep_votes = _read_blocks(deep_readers, lists, purchases, k)
+    weight = F.col("weights")[F.array_position("articles", F.col("article")) - 1]
+    head_votes = read.where("settled").withColumn("article", F.explode("picks"))
+    return append_by_name(
+        head_votes.select("customer_id", "article", weight.alias("weight")),
+        deep_votes.repartition(tasks, "customer_id"),
+    )
+
+
+def _heads(lists: DataFrame, depth: int) -> DataFrame:
+    """Give each list one row with its first `depth` entries, and tell whether it `goes_on`."""
+    entry = F.when(F.col("place") <= depth, F.struct("place", "article", "weight"))
+    return (
+        lists.where(F.col("place") <= depth + 1)
+        .groupBy("list")
+        .agg(F.sort_array(F.collect_list(entry)).alias("head"), F.max("place").alias("last"))
+        .selectExpr(
+            "list", "head.article AS articles", "head.weight AS weights", f"last > {depth} goes_on"
+        )
+    )
+
+
+def _read_heads(buyers: DataFrame, heads: DataFrame, k: int, broadcast: bool) -> DataFrame:
+    """Give each buyer's lists their `picks`, which are `settled` if no later entry can be one."""
+    readers = buyers.withColumn("list", F.explode(F.array_append("owned", _BEST_SELLERS)))
+    if broadcast:
+        read = readers.join(F.broadcast(heads), "list")
+    else:
+        read = lookup_join(readers, heads, "list")
+    picked = read.withColumn("picks", F.slice(F.array_except("articles", "owned"), 1, k))
+    return picked.withColumn("settled", ~F.col("goes_on") | (F.size("picks") == k))
+
+
+def _read_blocks(readers: DataFrame, lists: DataFrame, purchases: DataFrame, k: int) -> DataFrame:
+    """Sum the votes of the given buyers' lists, reading each as far down as it takes."""
+    readers = materialize(readers.withColumn("votes_left", F.lit(k)))
+    buyers = materialize(readers.select("customer_id").distinct())
+    owned = materialize(lookup_join(purchases, buyers, "customer_id", "left_semi"))
     votes, read, depth = [], 0, 2 * k
     while not votes or has_rows(readers):
         block = lists.where(F.col("place").between(read + 1, depth))
-        votes.append(materialize(_votes(readers, block, purchases, k)))
+        votes.append(materialize(_votes(readers, block, owned, k)))
         longer_lists = lists.where(F.col("place") == depth + 1).select("list")
         remaining = materialize(_still_reading(readers, votes[-1], longer_lists))
         release(readers)
         readers, read, depth = remaining, depth, depth * _BLOCK_GROWTH
-    release(purchases, links, lists, readers)
-    sums = append_by_name(*votes).groupBy("customer_id", "sku").agg(*sums_of("weight"))
-    best = top_per_group(sums, ["customer_id"], [F.desc("weight"), "sku"], k)
-    return best.select("customer_id", "place", "sku")
+    release(buyers, owned, readers)
+    return _summed(append_by_name(*votes))
 
 
-def _list_of(sku: str) -> Column:
-    return F.concat(F.lit("with "), sku).alias("list")
-
-
-def _ranked_lists(purchases: DataFrame, links: DataFrame) -> DataFrame:
-    """Number the entries of every list. A best seller weighs its share of all purchases."""
-    share = F.count("*") / max(purchases.count(), 1)
-    chart = purchases.groupBy("sku").agg(share.alias("weight"), F.lit(_BEST_SELLERS).alias("list"))
-    linked = links.select(_list_of("sku"), F.col("companion").alias("sku"), "weight")
-    entries = append_by_name(chart, lookup_join(linked, chart.select("sku"), "sku", "left_semi"))
-    return with_place_in_group(entries, "list", [-F.col("weight"), "sku"])
+def _summed(votes: DataFrame) -> DataFrame:
+    return votes.groupBy("customer_id", "article").agg(*sums_of("weight"))
 
 
 def _votes(readers: DataFrame, block: DataFrame, purchases: DataFrame, k: int) -> DataFrame:
     entries = balanced_join(readers, block.withColumnRenamed("place", "rank"), "list")
-    new = entries.join(purchases, ["customer_id", "sku"], "left_anti")
-    # Decimals add up alike in any order, so ties fall the same way in every run.
+    new = entries.join(purchases, ["customer_id", "article"], "left_anti")
     return (
         top_per_group(new, ["customer_id", "list"], ["rank"], k)
         .where("place <= votes_left")
-        .select("customer_id", "list", "sku", F.col("weight").cast("decimal(18,15)"))
+        .select("customer_id", "list", "article", "weight")
     )
 
 

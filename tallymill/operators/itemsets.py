@@ -1,12 +1,14 @@
 """Exact counts of the items that occur together in baskets.
 
-Joining the baskets to themselves would square every runaway basket. Three steps prevent that, and
+Joining the baskets to themselves would square every runaway basket. Four steps prevent that, and
 none of them changes a count:
 
 1. Items in too few baskets are left out, as they cannot be part of a frequent pair.
 2. Only small baskets are expanded. The pairs found there are looked up in the large ones.
 3. A pair that no small basket holds needs enough large baskets that hold each of its items. Only
    such items are paired within the large baskets, in tiles that are counted on their own.
+4. The `min_baskets - 1` largest baskets cannot make a pair frequent by themselves. They are never
+   expanded: the pairs found in all others are looked up in them.
 """
 
 from dataclasses import dataclass
@@ -73,7 +75,7 @@ def frequent_pairs(baskets: Baskets, min_baskets: int, tile_size: int = TILE_SIZ
     """
     common = baskets.items.where(F.col("baskets") >= min_baskets)
     small, large = baskets.split(common, tile_size)
-    counted = _count_pairs(small.withColumn("tiles", F.lit(1)))
+    counted = _summed(_pairs(small.withColumn("tiles", F.lit(1))))
     if has_rows(large):
         counted = _add_large_baskets(materialize(counted), large, min_baskets, tile_size)
     return (
@@ -136,8 +138,16 @@ def _add_large_baskets(
     holders = materialize(large.groupBy("item").agg(F.count("*").alias("holders")))
     widespread = holders.where(F.col("holders") >= min_baskets).select("item")
     expanded = lookup_join(large, widespread, "item", "left_semi")
-    tiles = F.ceil(F.count("*") / tile_size).cast("int").alias("tiles")
-    tiled = expanded.join(materialize(expanded.groupBy("basket").agg(tiles)), "basket")
+    sizes = materialize(expanded.groupBy("basket").agg(F.count("*").alias("size")))
+    largest = sizes.orderBy(F.desc("size"), "basket").limit(max(min_baskets - 1, 0))
+    tiles = F.ceil(F.col("size") / tile_size).cast("int").alias("tiles")
+    others = sizes.join(largest, "basket", "left_anti").select("basket", tiles)
+    tiled = expanded.join(others, "basket")
+    in_largest = materialize(
+        expanded.join(largest, "basket", "left_semi")
+        .groupBy("item")
+        .agg(F.collect_list("basket").alias("largest"))
+    )
 
     # Every other pair has an item in few large baskets. Its partner is looked up in those.
     fewest, a_is_rarer = F.least("holders_a", "holders_b"), F.expr("holders_a <= holders_b")
@@ -153,12 +163,21 @@ def _add_large_baskets(
         .join(large, ["basket", "item"], "left_semi")
         .select("item_a", "item_b", F.lit(1))
     )
-    parts = counted.union(_count_pairs(tiled)).union(looked_up)
-    return parts.groupBy("item_a", "item_b").agg(*sums_of("baskets"))
+    shared = F.size(F.coalesce(F.array_intersect("largest_a", "largest_b"), F.array()))
+    return (
+        _summed(counted.union(_pairs(tiled)).union(looked_up))
+        .join(in_largest.toDF("item_a", "largest_a"), "item_a", "left")
+        .join(in_largest.toDF("item_b", "largest_b"), "item_b", "left")
+        .select("item_a", "item_b", (F.col("baskets") + shared).alias("baskets"))
+    )
+
+
+def _summed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("item_a", "item_b").agg(*sums_of("baskets"))
 
 
-def _count_pairs(members: DataFrame) -> DataFrame:
-    """Count pairs cell by cell, a cell being two of a basket's `tiles`, or one with itself."""
+def _pairs(members: DataFrame) -> DataFrame:
+    """List pairs cell by cell, a cell being two of a basket's `tiles`, or one with itself."""
     own, other = F.pmod(F.hash("item"), "tiles"), F.col("other")
     cells = (
         members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
@@ -172,8 +191,7 @@ def _count_pairs(members: DataFrame) -> DataFrame:
         cells.withColumn("x", F.explode("low_items"))
         .withColumn("y", F.explode("high_items"))
         .where("low < high OR x < y")
-        .groupBy(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"))
-        .agg(F.count("*").alias("baskets"))
+        .selectExpr("least(x, y) AS item_a", "greatest(x, y) AS item_b", "1L AS baskets")
     )
 
 

@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.operators import itemsets
 from tallymill.operators.components import connected_components
 from tallymill.operators.itemsets import Baskets, frequent_pairs, frequent_sets
 from tests.support import assert_rows
@@ -45,6 +46,20 @@ def test_runaway_basket_counts_without_being_expanded(spark):
     assert_rows(found.groupBy(F.expr("item_b - item_a"), "baskets").count(), [(1, 2, 30_000)])
 
 
+def test_runaway_basket_is_not_expanded_when_large_ones_share_its_items(stored, monkeypatch):
+    listed, pairs = [], itemsets._pairs
+
+    def counted_pairs(members):
+        listed.append(pairs(members).count())
+        return pairs(members)
+
+    monkeypatch.setattr(itemsets, "_pairs", counted_pairs)
+    fives = [range(first, first + 5) for first in range(0, 200, 5)]
+    found = frequent_pairs(stored([range(200), *fives]), min_baskets=2, tile_size=4)
+    assert_rows(found, [(*pair, 2, 2, 2) for five in fives for pair in combinations(five, 2)])
+    assert sum(listed) == 10 * len(fives)
+
+
 def test_many_runaway_baskets_are_not_squared(spark):
     # Squaring these would take two billion pairs.
     items = spark.range(200_000).toDF("item")

@@ -16,6 +16,7 @@ from tallymill.models.refund_risk import RefundRiskModel, describe_orders, score
 from tallymill.models.segments import segment_buyers
 from tallymill.plans import models
 from tallymill.plans.terms_sql import SALES_TERMS
+from tallymill.storage import materialize
 from tests.support import assert_rows, record, run_sql, sql_rows
 
 LABELLED_ORDERS = f"""{SALES_TERMS}
@@ -188,3 +189,23 @@ def test_recommendations_run_short_only_when_the_catalogue_does(records):
     )
     offers = recommend(feed).orderBy("customer_id", "place").collect()
     assert [row.sku for row in offers] == ["tea", "cup", "pot", "pot", "jam", "cup"]
+
+
+def test_votes_from_the_heads_are_not_stored_and_equal_those_read_row_by_row(records, monkeypatch):
+    dice, skus, stored_rows = random.Random(8), [f"s{number}" for number in range(12)], []
+    orders = [basket(*dice.sample(skus, 3 + number % 2)) for number in range(100)]
+    feed = records(*[record(n, str(n), *held, customer=f"C{n}") for n, held in enumerate(orders)])
+
+    def counted(frame):
+        stored = materialize(frame)
+        stored_rows.append(stored.count())
+        return stored
+
+    with monkeypatch.context() as patch:
+        patch.setattr("tallymill.models.recommend.materialize", counted)
+        offers = recommend(feed).collect()
+    assert max(stored_rows) <= len(offers) == 500
+
+    monkeypatch.setattr("tallymill.models.recommend.OWNED_PER_ROW", 3)
+    monkeypatch.setattr("tallymill.models.recommend.BROADCAST_ENTRIES", 0)
+    assert_rows(recommend(feed), offers)
