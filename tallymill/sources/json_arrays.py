@@ -5,25 +5,38 @@ array, and goes back to the file system for the text of every bare number. Here
 read in pieces that end at each `}`, and cut where the braces outside strings are all closed. Every
 split of the file follows its own nesting, from the totals of the splits before it.
 
+The file is scanned three times rather than copied: for those totals, for the records that cross
+from one split into the next, and for all others. Only the crossing records are stored and shuffled.
+
 Each part is completed to an array of its own. The file is valid exactly if all its parts are.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import or_zero
 from tallymill.operators.reshape import has_rows
+from tallymill.session import changed_settings
+from tallymill.sources import json_splits
+from tallymill.sources.json_splits import SPLIT, Start
+from tallymill.sources.records import from_records
 from tallymill.sources.text_files import BYTE_ORDER_MARK
 from tallymill.storage import materialized
 
-# A file up to this size is one body and is not shuffled. A larger one is cut into smaller parts.
+# A file up to this size is one body. A larger one is cut into smaller parts.
 WHOLE_FILE_BYTES = 32 << 20
 PART_BYTES = 256 << 10
 
-_SPLIT = ["file_name", "split_start"]
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+_SPLIT = "file_name string, split_start long, file_size long"
+_TOTALS = f"{_SPLIT}, bytes long, quotes long, depths array<long>, opens_array boolean"
+_EDGES = f"{_SPLIT}, records long, head binary, tail binary"
+_INNER_PARTS = f"{_SPLIT}, body binary, records_before long"
 
 
 @contextmanager
@@ -34,113 +47,75 @@ def read_array_parts(spark: SparkSession, paths: Sequence[str]) -> Iterator[Data
     passes over a file that has no bytes.
     """
     is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    text = F.col("value")
+    text, file_name = F.col("value"), F.col("_metadata.file_path").alias("file_name")
     whole = spark.read.text(list(paths), wholetext=True).where(is_small)
-    pieces = spark.read.text(list(paths), lineSep="}").where(~is_small)
+    large = spark.read.text(list(paths), lineSep="}").where(~is_small)
     small = whole.select(
-        F.col("_metadata.file_path").alias("file_name"),
+        file_name,
         F.substr(text, text.startswith(BYTE_ORDER_MARK).cast("int") + 1).alias("body"),
         F.lit(0).alias("records_before"),
     )
-    if not has_rows(pieces):
+    if not has_rows(large):
         yield small
         return
-    # Stored, since another scan may cut the files into other splits.
-    with materialized(_counted(pieces)) as counted, ExitStack() as scratch:
-        yield small.unionByName(_parts(_placed(counted, scratch)))
-
-
-def _counted(pieces: DataFrame) -> DataFrame:
-    """Count each piece's quotes, and its `{` after an even and after an odd number of them."""
-    marks = F.col("marks")
-    only_marks = F.regexp_replace("value", r'(?s)(?:[^"{\\]++|\\.|"[^"{\\]*+")++', "")
-    even_opens = _count(F.regexp_replace(marks, '"[^"]*+"?', ""), "{")
-    return pieces.select("value", "_metadata", only_marks.alias("marks")).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_size").alias("file_size"),
+    pieces = large.select(
+        file_name,
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("serial"),
-        "value",
-        (F.octet_length("value") + 1).alias("bytes"),
-        F.col("value").rlike(r"\A\s*+\[").alias("opens_array"),
-        _count(marks, '"').alias("quotes"),
-        even_opens.alias("even_opens"),
-        (_count(marks, "{") - even_opens).alias("odd_opens"),
+        F.col("_metadata.file_size").alias("file_size"),
+        text.cast("binary"),
     )
+    # Splits otherwise follow the number of cores, which may change between two scans.
+    least_splits = spark.conf.get(_LEAST_SPLITS, None) or str(spark.sparkContext.defaultParallelism)
+    with changed_settings(spark, {_LEAST_SPLITS: least_splits}):
+        starts, uncut = _split_starts(pieces)
+        with materialized(pieces.mapInArrow(partial(json_splits.edges, starts), _EDGES)) as edges:
+            broken = from_records(spark, [(name, "", 0) for name in uncut], small.schema)
+            yield small.unionByName(_parts(pieces, starts, edges)).unionByName(broken)
 
 
-def _placed(pieces: DataFrame, scratch: ExitStack) -> DataFrame:
-    """Follow the `bytes`, `quotes`, `depth`, finished `records` and last `record_end` of files."""
-    pieces = _with_running(pieces, scratch, bytes=F.sum, quotes=F.sum)
-    starts_outside = F.col("quotes_before") % 2 == 0
-    closes = (F.col("quotes_before") + F.col("quotes")) % 2 == 0
-    opens = F.when(starts_outside, F.col("even_opens")).otherwise(F.col("odd_opens"))
-    steps = {
-        "depth": opens - closes.cast("int"),
-        "arrays": (F.col("opens_array") & (F.col("bytes_before") == 0)).cast("int"),
-        "end": F.col("bytes_before") + F.col("bytes"),
-    }
-    pieces = _with_running(pieces.withColumns(steps), scratch, depth=F.sum, arrays=F.sum)
-    ends_record = closes & (F.col("depth_before") + F.col("depth") == 0)
-    ends = {"records": ends_record.cast("int"), "record_end": F.when(ends_record, F.col("end"))}
-    return _with_running(pieces.withColumns(ends), scratch, records=F.sum, record_end=F.max)
-
-
-def _with_running(
-    pieces: DataFrame, scratch: ExitStack, **totals: Callable[[str], Column]
-) -> DataFrame:
-    """Add a column's sum or maximum over the pieces `_before` each one, and over all `_in_file`.
-
-    A task sees the pieces of one split, or one row for each split of a file. Those rows are
-    stored, so that Spark knows them to be the small side of the join.
-    """
-    in_file, earlier = Window.partitionBy("file_name"), (Window.unboundedPreceding, -1)
-    earlier_splits = in_file.orderBy("split_start").rowsBetween(*earlier)
-    earlier_pieces = Window.partitionBy(_SPLIT).orderBy("serial").rowsBetween(*earlier)
-    carried, running = [], {}
-    for name, total in totals.items():
-        before, within = f"{name}_before", or_zero(total(name).over(earlier_pieces))
-        carried.append(or_zero(total(name).over(earlier_splits)).alias(before))
-        carried.append(total(name).over(in_file).alias(f"{name}_in_file"))
-        running[before] = F.greatest(before, within) if total is F.max else F.col(before) + within
-    splits = pieces.groupBy(_SPLIT).agg(*(of(name).alias(name) for name, of in totals.items()))
-    starts = scratch.enter_context(materialized(splits.select(*_SPLIT, *carried)))
-    return pieces.join(starts, _SPLIT, "left").withColumns(running)
-
-
-def _parts(pieces: DataFrame) -> DataFrame:
-    """Join placed pieces into parts.
+def _split_starts(pieces: DataFrame) -> tuple[dict[tuple, Start], list[str]]:
+    """Find how each split starts, from one row of totals per split, and list the uncut files.
 
     A file that is no array, or leaves a quote or brace open, may have nowhere to cut. It is not
-    joined, but becomes one body without text, which is as broken.
+    read again, but becomes one body without text, which is as broken.
     """
-    # The last piece counts as closing a brace, though an array does not end in one.
-    balanced = F.expr("arrays_in_file = 1 AND quotes_in_file % 2 = 0 AND depth_in_file = -1")
-    last = F.col("end") == F.col("bytes_in_file")
-    # The reader drops each `}` and a byte order mark, so only the size of the file tells whether
-    # its last piece had a `}`.
-    unread = F.col("file_size") - F.col("end")
-    closed = ~last | unread.isin(0, len(BYTE_ORDER_MARK.encode()))
-    restored = F.when(balanced, F.concat_ws("", "value", F.when(closed, "}")))
-    placed = pieces.where(balanced | last).select(
-        "file_name",
-        last.alias("last"),
-        F.floor(F.col("record_end_before") / PART_BYTES).alias("part"),
-        "records_before",
-        F.struct("end", restored.alias("text")).alias("piece"),
-    )
+    totals = sorted(pieces.mapInArrow(json_splits.totals, _TOTALS).collect())
+    starts, uncut = {}, []
+    for name, of_file in groupby(totals, lambda split: split.file_name):
+        splits, in_file, quotes, depth = list(of_file), {}, 0, 0
+        for split in splits:
+            in_file[split[: len(SPLIT)]] = Start(quotes, depth, split is splits[-1])
+            quotes, depth = quotes + split.quotes, depth + split.depths[quotes % 2]
+        # The reader drops each `}` and a byte order mark, so only the size of the file tells
+        # whether its last piece had a `}`. That piece counts as closing a brace either way.
+        unread = splits[0].file_size - sum(split.bytes for split in splits)
+        ends_in_brace = unread in (0, len(BYTE_ORDER_MARK.encode()))
+        if splits[0].opens_array and quotes % 2 == 0 and depth == -1 and not ends_in_brace:
+            starts |= in_file
+        else:
+            uncut.append(name)
+    return starts, uncut
+
+
+def _parts(pieces: DataFrame, starts: dict[tuple, Start], edges: DataFrame) -> DataFrame:
+    """Cut the inside of each split into parts, and join the edges that belong to one record."""
+    in_file = Window.partitionBy("file_name").orderBy("split_start")
+    earlier = F.sum("records").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = edges.select(*SPLIT, or_zero(earlier).alias("before"))
+    before = {split[: len(SPLIT)]: split.before for split in numbered.collect()}
+    cut = partial(json_splits.inner_parts, starts, before, PART_BYTES)
+
+    both_edges = F.expr("stack(2, before, string(head), before + records, string(tail))")
     body = F.concat_ws(
         "",
-        F.when(F.col("part") > 0, "[{}"),
-        F.sort_array(F.collect_list("piece"))["text"],
-        F.when(~F.bool_or("last"), "]"),
+        F.when(F.col("records_before") > 0, "[{}"),
+        F.sort_array(F.collect_list(F.struct("split_start", "text")))["text"],
     )
-    return (
-        placed.groupBy("file_name", "part")
-        .agg(body.alias("body"), F.min("records_before").cast("int").alias("records_before"))
-        .drop("part")
+    crossing = (
+        edges.join(numbered, list(SPLIT))
+        .select("file_name", "split_start", both_edges.alias("records_before", "text"))
+        .groupBy("file_name", "records_before")
+        .agg(body.alias("body"))
     )
-
-
-def _count(text: Column, character: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+    columns = ["file_name", F.col("body").cast("string"), F.col("records_before").cast("int")]
+    return pieces.mapInArrow(cut, _INNER_PARTS).select(columns).union(crossing.select(columns))

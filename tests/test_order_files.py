@@ -3,6 +3,7 @@
 import gzip
 import json
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,3 +127,28 @@ def test_a_large_file_with_nowhere_to_cut_is_never_held_whole(spark, tmp_path, s
     with json_arrays.read_array_parts(spark, [str(tmp_path)]) as parts:
         longest = parts.groupBy("file_name").agg(F.max(F.length("body"))).collect()
     assert [length < 600 for _, length in longest] == [True] * len(bodies)
+
+
+def test_a_large_file_is_cut_without_storing_its_text(spark, tmp_path, small_splits):
+    dice = random.Random(7)
+    body = json.dumps([{"order_id": dice.randbytes(20).hex()} for _ in range(20_000)])
+    (tmp_path / "orders.json").write_text(body)
+    scratch = tmp_path / "scratch"
+    with (
+        changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "256k"}),
+        mock.patch("tallymill.storage.shared_folder", return_value=str(scratch)),
+        json_arrays.read_array_parts(spark, [f"{tmp_path}/*.json"]) as parts,
+    ):
+        assert parts.agg(F.sum(F.regexp_count("body", F.lit("order_id")))).first()[0] == 20_000
+        assert 0 < sum(part.stat().st_size for part in scratch.rglob("part-*")) < len(body) / 10
+
+
+def test_a_record_may_span_many_batches_of_a_split(spark, tmp_path, small_splits):
+    orders = [{"order_id": f'{n}\\"}}', "items": [{"qty": 1}] * (n % 9)} for n in range(200)]
+    (tmp_path / "orders.json").write_text(json.dumps(orders))
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        records = load_order_files(spark, f"{tmp_path}/*")
+    assert_rows(
+        records.select("record_no", "order_id", F.size("items")),
+        [(n + 1, order["order_id"], n % 9) for n, order in enumerate(orders)],
+    )
