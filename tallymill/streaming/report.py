@@ -9,7 +9,7 @@ from tallymill.sales.lines import rejected_lines
 from tallymill.sales.live_report import LiveReport
 from tallymill.sales.orders import Keep
 from tallymill.sinks.batches import BatchLog
-from tallymill.storage import cached
+from tallymill.storage import materialized
 from tallymill.streaming.runner import StreamOptions, start_batches
 
 _REJECTED_LINE = (
@@ -50,8 +50,10 @@ class DailyReportStream:
         return self.report.read()
 
     def _merge(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            records = rows.where("kind = 'order'").select(schemas.ORDER_RECORD.names)
-            refunds = rows.where("kind = 'refund'").select(schemas.REFUND.names)
+        # Stored as Parquet, so that each step reads only its own rows and columns, in splits of
+        # bounded size. A cached block is many times the size of its files and is read whole.
+        with materialized(rows) as stored:
+            records = stored.where("kind = 'order'").select(schemas.ORDER_RECORD.names)
+            refunds = stored.where("kind = 'refund'").select(schemas.REFUND.names)
             self.rejects.append(rejected_lines(records), batch)
             self.report.merge(batch, records, refunds)

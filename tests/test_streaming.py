@@ -17,7 +17,7 @@ from tallymill.streaming.report import DailyReportStream
 from tallymill.streaming.returns import RefundMatch
 from tallymill.streaming.runner import StreamOptions, watch_lines, watch_table, watch_uploads
 from tallymill.streaming.totals import FirstCopies, HourlySales, RefundTotals, WordCounts
-from tests.support import assert_matches_sql, assert_rows, record
+from tests.support import assert_matches_sql, assert_rows, physical_plan, record
 
 OPTIONS = StreamOptions(state_partitions=2)
 
@@ -123,6 +123,21 @@ def test_streamed_report_equals_the_rebuilt_one(spark, deliver, crash, mixed_dir
     assert_matches_sql(job.rejects.read(), mixed_dir, REJECTED_LINES)
 
 
+def test_report_steps_read_their_own_columns_of_a_batch(
+    deliver, records, customers, refunds, monkeypatch
+):
+    plans = []
+    monkeypatch.setattr(
+        "tallymill.sales.live_report.LiveReport.merge",
+        lambda self, batch, records, refunds: plans.append(physical_plan(refunds)),
+    )
+    arrived = records(record(1, "A", ("s", "1", "2"))), refunds(("A", "-1", None))
+    deliver(DailyReportStream, *arrived, fixed=[customers()])
+    (plan,) = plans
+    assert "InMemoryRelation" not in plan
+    assert "Scan parquet" in plan and "items" not in plan
+
+
 def test_order_files_are_routed_as_they_land(spark, crash, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
