@@ -8,6 +8,7 @@ number. A batch that is replayed after a stop thus finishes its outputs and neve
 """
 
 import json
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -26,8 +27,12 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # An executor keeps one such buffer for each of its state partitions.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
 }
 
+ROWS_PER_PARTITION = 400_000
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -44,6 +49,15 @@ class StreamOptions:
     state_partitions: int | None = None
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """Choose `state_partitions` for a stream that is expected to bring this many rows in all.
+
+    A task sorts its partition's share of a batch, and Spark cannot split state later on. The
+    number therefore follows the rows; the cores only set its minimum.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_PARTITION))
+
+
 def watch_table(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
