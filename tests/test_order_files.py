@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill import schemas
 from tallymill.session import changed_settings
-from tallymill.sources import json_arrays
+from tallymill.sources import json_arrays, order_files
 from tallymill.sources.order_files import load_order_files, load_order_records
 from tests.awkward_data import DAMAGED_BODIES
 from tests.support import assert_rows, exported_text
@@ -152,3 +152,37 @@ def test_a_record_may_span_many_batches_of_a_split(spark, tmp_path, small_splits
         records.select("record_no", "order_id", F.size("items")),
         [(n + 1, order["order_id"], n % 9) for n, order in enumerate(orders)],
     )
+
+
+def test_a_compressed_file_is_cut_by_the_size_of_its_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_arrays, "WHOLE_FILE_BYTES", 10_000)
+    monkeypatch.setattr(json_arrays, "PART_BYTES", 500)
+    ids = [f"\xe9{{{number}" for number in range(2_000)]
+    body = json.dumps([{"order_id": text} for text in ids], ensure_ascii=False).encode()
+    assert (tmp_path / "a b%.json.gz").write_bytes(gzip.compress(body)) < 10_000 < len(body)
+    (tmp_path / "small.json.gz").write_bytes(gzip.compress(f"[{ORDER}]".encode()))
+    (tmp_path / "plain.json").write_bytes(body)
+    with json_arrays.read_array_parts(spark, [str(tmp_path)]) as parts:
+        assert parts.agg(F.max(F.length("body"))).first()[0] < 600
+    records = load_order_files(spark, f"{tmp_path}/*").select("record_no", "order_id")
+    assert_rows(records, [*enumerate(ids, start=1)] * 2 + [(1, "Y")])
+
+
+def test_a_large_compressed_file_must_end_with_its_array(spark, tmp_path, small_splits):
+    endings = ["]", "]\n", "]}", "]\n}", "]{", ""]
+    for number, ending in enumerate(endings):
+        body = f"[{ORDER},{ORDER}{ending}".encode("utf-8-sig")
+        (tmp_path / f"{number}.gz").write_bytes(gzip.compress(body))
+    records = load_order_files(spark, f"{tmp_path}/*.gz", broken_dir=str(tmp_path / "broken"))
+    broken = {name.split("/")[-1] for name in exported_text(tmp_path / "broken").split()}
+    assert broken == {"2.gz", "3.gz", "4.gz", "5.gz"}
+    assert_rows(records.select("record_no"), [(1,), (2,)] * 2)
+
+
+@pytest.mark.parametrize(
+    "names, short",
+    [([], []), (["in/a"], [""]), (["\xe9/a/2", "\xe9/b/1", "\xe9/a"], ["a/2", "b/1", "a"])],
+)
+def test_short_file_names_keep_all_that_tells_files_apart(table, names, short):
+    records = table("file_name string", *zip(names))
+    assert_rows(order_files.with_short_file_names(records), list(zip(short)))

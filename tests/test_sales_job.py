@@ -7,7 +7,7 @@ import pytest
 
 from tallymill import errors
 from tallymill.sales.inputs import SalesInputs
-from tallymill.sales.job import publish, publish_stepwise, run_sales_job
+from tallymill.sales.job import publish, publish_stepwise, run_sales_job, store_sales
 from tallymill.sales.outputs import ORDERS_CLEAN, SalesOutputs
 from tallymill.sales.settings import SalesSettings
 from tests.support import assert_rows, exported_text, record, rows_of
@@ -184,3 +184,13 @@ def test_mistaken_settings_are_refused(tmp_path, name):
     (tmp_path / "settings.yaml").write_text(f"{name}: anything")
     with pytest.raises(errors.SettingsError, match=name):
         SalesSettings.load(tmp_path / "settings.yaml")
+
+
+def test_only_unreadable_times_are_stored_with_the_sales(spark, settings_for):
+    settings = settings_for()
+    sales = store_sales(SalesInputs.from_files(spark, settings), settings)
+
+    assert_rows(
+        sales.select("order_id", "created_at"),
+        [("A", None), ("C", None), ("D", None), ("E", "2025-03-04T09:00:00")],
+    )
